@@ -1,0 +1,53 @@
+"""A fixed way to bin a payment's fields, for the models that learn by counting.
+
+The bins depend on no data: numbers fall on a logarithmic grid and texts are hashed. Counts from any
+batches can therefore be added, and a model's size is the same whatever it has seen.
+"""
+
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillwatch.functions.numbers import finite_sql
+
+_NUMBER_SLOTS = 64
+_TEXT_SLOTS = 512
+
+
+def _number(value: str, step: str = "2 * log2(1 + {0})") -> tuple[str, int]:
+    """Slot 0 is for a missing number and slot 1 for a negative one."""
+    value = finite_sql(value)
+    on_grid = f"2 + int(least({step.format(value)}, {_NUMBER_SLOTS - 3}))"
+    return f"case when {value} >= 0 then {on_grid} when {value} < 0 then 1 else 0 end", _NUMBER_SLOTS
+
+
+def _text(name: str) -> tuple[str, int]:
+    return f"pmod(hash({name}), {_TEXT_SLOTS})", _TEXT_SLOTS
+
+
+_BINNINGS = (
+    _number("amount"),
+    _text("merchant_category"),
+    _text("merchant_country"),
+    _number("hour_of_day", "{0}"),
+    _number("day_of_week", "{0}"),
+    _number("is_online", "{0}"),
+    _number("is_weekend", "{0}"),
+    _number("transactions_last_24h"),
+    _number("total_amount_last_24h", "log2(1 + {0})"),
+    _number("transactions_last_1h"),
+    _number("distance_from_home", "log2(1 + {0})"),
+)
+*FIELD_STARTS, N_SLOTS = accumulate((size for _, size in _BINNINGS), initial=0)
+_SLOTS = [f"{start} + {sql}" for start, (sql, _) in zip(FIELD_STARTS, _BINNINGS)]
+
+
+def each_slot() -> Column:
+    """Generates one row per field, with the ``slot`` that its value falls in."""
+    return F.expr(f"explode(array({', '.join(_SLOTS)})) as slot")
+
+
+def sum_over_slots(weights: str) -> Column:
+    """The sum, over the payment's fields, of their slots' entries in an array column."""
+    return F.expr(" + ".join(f"{weights}[{slot}]" for slot in _SLOTS))
