@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A job's many small plans recur, and compiling them again costs more than running them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and plans over a hundred columns would produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
