@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.support import SPREAD_OUT, settings
+from tillwatch.jobs.scoring import train_scoring_model
 from tillwatch.session import build_session
 from tillwatch.sources.tables import load
 
@@ -46,3 +47,10 @@ def awkward_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def transactions(spark, small_tables):
     return load(spark, small_tables, "card_transactions")
+
+
+@pytest.fixture(scope="session")
+def saved_model(transactions, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    train_scoring_model(transactions, folder)
+    return folder

@@ -3,9 +3,12 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from tillwatch.schema import TABLES, ddl
 from tillwatch.session import BLOCK_ROWS, BROADCAST_BYTES, CELL_POINTS, HOT_KEY_ROWS
@@ -36,6 +39,24 @@ def settings(spark, conf):
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(module, function, call=1, raises=Stop):
+    """Expect the block to be stopped when the module makes the given call of the function."""
+    original, calls = getattr(module, function), count(1)
+
+    def stop_or_continue(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with patch.object(module, function, stop_or_continue), pytest.raises(raises):
+        yield
+
+
 def sound_transaction(row_id, **changes):
     """A made-up payment that keeps every rule, unless it is changed."""
     amount = changes.get("amount", 25.0)

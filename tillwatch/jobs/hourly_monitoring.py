@@ -7,7 +7,7 @@ report is written last and marks it done; the other outputs skip records that th
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import holds
@@ -28,6 +28,7 @@ _PER_HOUR = ["hour_start"]
 _DRIFT = """hour_start timestamp_ntz, drifted_features string, drift_score double, drift_detected boolean,
     severe_drift boolean"""
 _PERFORMANCE = "hour_start timestamp_ntz, auc_roc double"
+_ALERTS = "hour_start timestamp_ntz, severity string, drift_score double, drifted_features string, action string"
 _REPORTS = """hour_start timestamp_ntz, predictions_analyzed bigint, drifted_features string,
     drift_score double, drift_detected boolean, severity string, retrain boolean, current_auc double,
     performance_degraded boolean, status string"""
@@ -71,6 +72,11 @@ def run_hourly_monitoring(
     return reports().where(in_range)
 
 
+def stored_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that the flow has raised: one for each drifted hour."""
+    return read_partitions(spark, f"{output}/alerts", _ALERTS, "json")
+
+
 def _check_drift(collected: DataFrame, reference: DataFrame | None, output: str, policy: DriftPolicy) -> DataFrame:
     if reference is None:
         return small_table(collected.sparkSession, [], _DRIFT)

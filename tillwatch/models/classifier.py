@@ -46,7 +46,7 @@ _BOOSTING = {
     "featureSubsetStrategy": "0.8",
     "seed": SEED,
 }
-_FOREST = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 2, "seed": SEED}
+_FOREST = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 2, "cacheNodeIds": True, "seed": SEED}
 _LOGISTIC = {"maxIter": 1000, "family": "binomial", "standardization": False}
 _KINDS = {
     "logistic": _Kind(LogisticRegression, LogisticRegressionModel, _LOGISTIC),
@@ -59,7 +59,7 @@ BOOSTED_KINDS = ("boosted_weighted", "boosted_balanced")
 
 _MANIFEST = "model.json"
 # Training makes hundreds of passes, so on small data fewer tasks are faster.
-_LEAST_ROWS_PER_TASK = 12_000
+_LEAST_ROWS_PER_TASK = 10_000
 # Inputs are capped here, far outside any real value, so that an absurd one cannot overflow a score.
 _LARGEST_INPUT = 1e12
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -18,9 +18,9 @@ from tillwatch.functions.tails import chi_square_tail, kolmogorov_tail, normal_t
 from tillwatch.functions.text import joined_names
 from tillwatch.plans.joins import join_on
 from tillwatch.plans.ordering import overall, scan, upto
-from tillwatch.plans.quantiles import even_cuts_sql, place_among_cuts
-from tillwatch.plans.reshape import summarize_columns, union_all
+from tillwatch.plans.reshape import summarize_columns, to_long, union_all
 from tillwatch.policy import DRIFT, DriftPolicy
+from tillwatch.schema import PROBABILITY
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.tables import small_table
 
@@ -122,7 +122,7 @@ def chi_square(
     excess = f"greatest(abs(double(cell.a) * n_cur - double(cell.b) * n_ref) - {n} / 2, 0)"
     yates = f"{n} * pow({excess}, 2) / ({product} * {in_cell} * ({n} - {in_cell}))"
     return (
-        _with_per_feature(sums, totals)
+        with_per_feature(sums, totals)
         .withColumn("dof", F.expr(f"if({product} > 0, ref_categories + cur_categories - shared - 1, null)"))
         .withColumn("statistic", F.expr(f"case when dof = 0 then 0 when dof = 1 then {yates} when dof > 1 then {pearson} end"))
         .drop("shared", "overlap", "cell")
@@ -145,7 +145,7 @@ def proportion_tests(
 
     pooled = "try_divide(ref_true + cur_true, n_ref + n_cur)"
     error = f"sqrt({pooled} * (1 - {pooled}) * (try_divide(1, n_ref) + try_divide(1, n_cur)))"
-    shares = _with_per_feature(counts(current, by, "cur"), counts(reference, [], "ref")).selectExpr(
+    shares = with_per_feature(counts(current, by, "cur"), counts(reference, [], "ref")).selectExpr(
         *by,
         "feature",
         "n_ref",
@@ -157,29 +157,17 @@ def proportion_tests(
     return _judged(shares, "two_proportions", normal_two_sided_tail(F.col("z_score")), policy)
 
 
-def estimate_distances(
-    reference: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = (), n_cuts: int = 500
-) -> DataFrame:
-    """The Kolmogorov-Smirnov distance within ``0.7 / n_cuts``, with no shuffle that grows with the rows.
+def score_drift(holdout: DataFrame, live: DataFrame, by: Sequence[str], policy: DriftPolicy = DRIFT) -> DataFrame:
+    """The Kolmogorov-Smirnov test of each model version's live probabilities against its holdout scores."""
 
-    The reference is replaced by ``n_cuts`` of its quantiles, and the distance to those is exact.
-    """
-    values = {name: finite_sql(quoted(name)) for name in columns}
-    figures = {"n_ref": "count({0})", "cuts": even_cuts_sql("{0}", n_cuts)}
-    sketch = summarize_columns(reference, [], values, figures, "feature")
-    placed = place_among_cuts(_with_per_feature(_long(current, values, by), sketch), "value", "cuts", n_cuts)
-    bins = placed.groupBy(*by, "feature", "n_ref", "cuts_below", "cuts_upto").agg(F.count("value").alias("n"))
-
-    # A group has at most two bins per cut, so a plain window is safe.
-    group = Window.partitionBy(*by, "feature")
-    running = bins.withColumns(
-        {"seen": F.sum("n").over(group.orderBy("cuts_below", "cuts_upto")), "n_cur": F.sum("n").over(group)}
-    )
-    gap = f"""greatest(abs(try_divide(seen, n_cur) - cuts_upto / {n_cuts}),
-        abs(try_divide(seen - n, n_cur) - cuts_below / {n_cuts}))"""
-    return running.groupBy(*by, "feature", "n_ref", "n_cur").agg(
-        F.expr(f"max(if(n > 0 and n_ref > 0, {gap}, null)) as statistic")
-    )
+    def counts(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        scores = rows.where("model_version is not null").selectExpr(
+            *groups, "model_version as feature", f"{finite_sql(PROBABILITY)} as value"
+        )
+        return scores.groupBy(*scores.columns).agg(F.count("value").alias("n"))
+
+    tests = kolmogorov_smirnov(counts(holdout, []), counts(live, by), by, policy)
+    return tests.withColumnRenamed("feature", "model_version").drop("test_name")
 
 
 def moments(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -190,7 +178,7 @@ def moments(reference: DataFrame, current: DataFrame, columns: Sequence[str]) ->
         figures = {f"{side}_mean": "avg({0})", f"{side}_std": sample_std_sql("{0}")}
         return summarize_columns(rows, [], values, figures, "feature")
 
-    return _with_per_feature(of(reference, "ref"), of(current, "cur"))
+    return with_per_feature(of(reference, "ref"), of(current, "cur"))
 
 
 def align_categories(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -198,7 +186,7 @@ def align_categories(reference: DataFrame, current: DataFrame, columns: Sequence
     aligned = _aligned(category_counts(reference, columns), category_counts(current, columns))
     aligned = materialize(aligned.where("value is not null"))
     totals = aligned.groupBy("feature").agg(F.sum("a").alias("all_ref"), F.sum("b").alias("all_cur"))
-    return _with_per_feature(aligned, totals).selectExpr(
+    return with_per_feature(aligned, totals).selectExpr(
         "feature",
         "value as text_value",
         "a as n_ref",
@@ -225,6 +213,11 @@ def with_drift_score(tests: DataFrame, by: Sequence[str] = (), policy: DriftPoli
     return _graded(tests.withColumn("drift_score", score), policy)
 
 
+def with_per_feature(rows: DataFrame, per_feature: DataFrame) -> DataFrame:
+    """Attach a table with one row per tested column, which is small whatever the data."""
+    return rows.join(F.broadcast(per_feature), "feature")
+
+
 def _graded(scores: DataFrame, policy: DriftPolicy) -> DataFrame:
     score = F.col("drift_score")
     return scores.withColumns(
@@ -243,19 +236,9 @@ def _require(rows: DataFrame, columns: Sequence[str]) -> None:
         raise SchemaError(f"No such columns to test for drift: {missing}")
 
 
-def _with_per_feature(rows: DataFrame, per_feature: DataFrame) -> DataFrame:
-    """Attach a table with one row per tested column, which is small whatever the data."""
-    return rows.join(F.broadcast(per_feature), "feature")
-
-
-def _long(rows: DataFrame, values: dict[str, str], by: Sequence[str]) -> DataFrame:
-    columns = [F.expr(f"{sql} as {quoted(name)}") for name, sql in values.items()]
-    return rows.unpivot(list(by), columns, "feature", "value")
-
-
 def _value_counts(rows: DataFrame, values: dict[str, str], by: Sequence[str]) -> DataFrame:
     """Missing values stay as a null with count 0, so a column without any values still gets a result."""
-    long = _long(rows, values, by)
+    long = to_long(rows, by, values, "feature")
     if not by:
         long = union_all(long, small_table(rows.sparkSession, [(name,) for name in values], "feature string"))
     return long.groupBy(*by, "feature", "value").agg(F.count("value").alias("n"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, holds, or_zero
+from tillwatch.functions.times import HOUR, seconds_between
 from tillwatch.operators.evaluation import confusion_counts, evaluate, rates
 from tillwatch.operators.labels import outcomes, with_labels
 from tillwatch.operators.predictions import distinct_predictions
@@ -126,5 +127,22 @@ def missed_frauds(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kinds.join(ranks, ["week_start", "n_missed"]).select(*kinds.columns, "miss_rank")
 
 
+def label_delays(log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per day, the share of predictions that have a label and how many hours their labels took.
+
+    Frauds are confirmed later than legitimate payments, so a day's metrics flatter until these settle.
+    """
+    by = ["scored_date"]
+    hours = (seconds_between("scored_at", "labeled_at") / HOUR).alias("hours")
+    delays = materialize(with_labels(distinct_predictions(log), verdicts).select(*by, LABEL, hours))
+    counts = delays.groupBy(*by).agg(
+        F.count("*").alias("n_predictions"),
+        (F.count(LABEL) / F.count("*")).alias("labeled_share"),
+        F.avg(F.when(F.col(LABEL) == 1, F.col("hours"))).alias("fraud_mean_hours"),
+    )
+    quantiles = exact_quantiles(delays, by, F.col("hours"), {"median_hours": 0.5, "p90_hours": 0.9})
+    return side_by_side(by, counts, quantiles)
+
+
 def _amount_of(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, finite("amount"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import double_sql, finite_sql, quoted
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.quantiles import exact_quantiles
-from tillwatch.plans.reshape import summarize_columns
+from tillwatch.plans.reshape import to_long
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.tables import small_table
 
@@ -65,28 +65,22 @@ def fit_scaler(
     if method == "none" or not columns:
         nothing = rows.selectExpr(*by, "'' as column_name", "0d as centre", "1d as scale").where("false")
         return Scaler(nothing, [], by)
-    values = {name: finite_sql(quoted(name)) for name in columns}
-    table = _by_moments(rows, values, by) if method == "standard" else _by_quartiles(rows, values, by)
+    values = to_long(rows, by, {name: finite_sql(quoted(name)) for name in columns}, "column_name")
+    table = (_by_moments if method == "standard" else _by_quartiles)(values, [*by, "column_name"])
     if by:
         return Scaler(materialize(table), columns, by)
     return Scaler(small_table(rows.sparkSession, table.collect(), table.schema), columns)
 
 
-def _by_moments(rows: DataFrame, values: dict[str, str], by: Sequence[str]) -> DataFrame:
-    figures = {"low": "min({0})", "high": "max({0})", "mean": "avg({0})", "deviation": "stddev_pop({0})"}
-    finite_rows = rows.selectExpr(*by, *[f"{sql} as {quoted(name)}" for name, sql in values.items()])
-    moments = summarize_columns(finite_rows, by, {c: quoted(c) for c in values}, figures, "column_name")
+def _by_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The extremes tell a constant column, whose computed deviation can be rounding noise instead of 0.
-    return moments.selectExpr(
-        *by,
-        "column_name",
-        "if(low = high, low, mean) as centre",
-        "if(low = high or deviation = 0, 1d, deviation) as scale",
+    is_constant = "min(value) = max(value)"
+    return values.groupBy(*keys).agg(
+        F.expr(f"if({is_constant}, min(value), avg(value)) as centre"),
+        F.expr(f"if({is_constant} or stddev_pop(value) = 0, 1d, stddev_pop(value)) as scale"),
     )
 
 
-def _by_quartiles(rows: DataFrame, values: dict[str, str], by: Sequence[str]) -> DataFrame:
-    long = rows.unpivot(list(by), [F.expr(sql).alias(c) for c, sql in values.items()], "column_name", "value")
-    levels = {"q1": 0.25, "centre": 0.5, "q3": 0.75}
-    quartiles = exact_quantiles(long, [*by, "column_name"], F.col("value"), levels)
-    return quartiles.selectExpr(*by, "column_name", "centre", "if(q3 = q1, 1d, q3 - q1) as scale")
+def _by_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    quartiles = exact_quantiles(values, keys, F.col("value"), {"q1": 0.25, "centre": 0.5, "q3": 0.75})
+    return quartiles.selectExpr(*keys, "centre", "if(q3 = q1, 1d, q3 - q1) as scale")

@@ -1,17 +1,27 @@
-"""Independent Spark actions side by side, so that one's small stages don't idle the cluster."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 8
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run the actions concurrently and return their results in order; a failure is raised."""
+    """Run independent Spark actions side by side and return their results in order; a failure is raised."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def over_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows by their unique key ahead of costly per-row work, if they come from too few file splits.
+
+    Splits follow compressed size, so a table can be slow to parse or score and still be a single split. A
+    large table has enough of them and is not shuffled.
+    """
+    has_enough = scanned.rdd.getNumPartitions() >= scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if has_enough else scanned.repartition(*keys)

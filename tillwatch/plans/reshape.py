@@ -21,6 +21,12 @@ def side_by_side(by: Sequence[str], *summaries: DataFrame) -> DataFrame:
     return stacked.groupBy(*by).agg(*[F.expr(f"first({name}, true) as {name}") for name in figures])
 
 
+def to_long(rows: DataFrame, by: Sequence[str], values: dict[str, str], name: str) -> DataFrame:
+    """One row per input row and column, with the column's name and its ``value``, given as SQL."""
+    columns = [F.expr(f"{sql} as {quoted(column)}") for column, sql in values.items()]
+    return rows.unpivot(list(by), columns, name, "value")
+
+
 def summarize_columns(
     rows: DataFrame, by: Sequence[str], values: dict[str, str], figures: dict[str, str], name: str
 ) -> DataFrame:

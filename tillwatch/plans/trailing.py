@@ -35,7 +35,7 @@ def trailing_sums(
     rows = materialize(rows)
     least_gap = 0 if include_now else 1
     counts = rows.groupBy(*by).agg(F.count("*").alias("_key_rows"))
-    busy = counts.where(F.col("_key_rows") > tuning(rows.sparkSession, HOT_KEY_ROWS))
+    busy = materialize(counts.where(F.col("_key_rows") > tuning(rows.sparkSession, HOT_KEY_ROWS)))
     if busy.isEmpty():
         return _by_frame(rows, by, time, sums, least_gap)
     marked = lookup(rows, busy, by)

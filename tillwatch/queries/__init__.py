@@ -3,3 +3,22 @@
 Whatever a query stores goes to a new folder below ``spark.checkpoint.dir``. Each ``*_sql`` module
 states the results of the module beside it in plain DuckDB SQL, which the tests compare against.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("jobs", "storage", "quality", "features", "models", "evaluation", "drift", "monitoring", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions that the area modules define."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

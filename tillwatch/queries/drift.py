@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.drift_report import write_drift_report
 from tillwatch.operators import drift
+from tillwatch.operators.drift_size import estimate_distances, stability_index
 from tillwatch.operators.predictions import distinct_predictions
 from tillwatch.plans.reshape import side_by_side
 from tillwatch.queries.periods import history_and_latest_week
@@ -59,7 +60,18 @@ def dataset_drift_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_drift_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's distance from a sketch of the history, for every numeric request field."""
-    return drift.estimate_distances(*_sides(spark, sf_dir), REQUEST_NUMBERS, _PER_DAY)
+    return estimate_distances(*_sides(spark, sf_dir), REQUEST_NUMBERS, _PER_DAY)
+
+
+def population_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each day's numeric request fields have moved from the history, as a graded effect size."""
+    return stability_index(*_sides(spark, sf_dir), REQUEST_NUMBERS, _PER_DAY)
+
+
+def prediction_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model version's daily probabilities tested against its own holdout scores; no labels needed."""
+    live = distinct_predictions(load(spark, sf_dir, "prediction_log"))
+    return drift.score_drift(load(spark, sf_dir, "holdout_scores"), live, _PER_DAY)
 
 
 def _sides(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

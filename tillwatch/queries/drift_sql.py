@@ -15,6 +15,8 @@ _NUMERIC_FIELDS = [*MEASURED_FIELDS, *FLAG_COLUMNS]
 _TEXT_FIELDS = ["merchant_category", "merchant_country"]
 _CATEGORICAL = [*_TEXT_FIELDS, "cardholder_id"]
 _ALL_PREDICTIONS = f"(select *, 0 as grp from {PREDICTIONS})"
+_DAILY_PREDICTIONS = f"(select *, scored_date as grp from {PREDICTIONS})"
+_TENTHS = f"{[tenth / 10 for tenth in range(1, 10)]}::double[]"
 _VERDICT = "case when tail < 1e-12 then 0 else tail end as p_value, coalesce(tail < 0.05, false) as drifted"
 _GRADES = "drift_score >= 0.15 as drift_detected, drift_score >= 0.20 as severe_drift"
 
@@ -35,6 +37,10 @@ def _counts(reference: str, current: str, values: dict[str, str]) -> str:
         union all select grp, '{name}', {sql}, 0, 1 from {current}"""
         for name, sql in values.items()
     )
+    return _tallied(sides)
+
+
+def _tallied(sides: str) -> str:
     return f"""(
     select *, (sum(a) over whole)::bigint as n_ref, (sum(b) over whole)::bigint as n_cur
     from (
@@ -44,10 +50,14 @@ def _counts(reference: str, current: str, values: dict[str, str]) -> str:
 
 
 def _kolmogorov_smirnov(reference: str, current: str, columns: list[str]) -> str:
+    return _largest_gaps(_counts(reference, current, {name: finite(name) for name in columns}))
+
+
+def _largest_gaps(counts: str) -> str:
     return f"""(
     with gaps as (
         select *, abs(sum(a) over rising / nullif(n_ref, 0) - sum(b) over rising / nullif(n_cur, 0)) as gap
-        from {_counts(reference, current, {name: finite(name) for name in columns})}
+        from {counts}
         window rising as (partition by grp, feature order by x)
     ), distances as (
         select grp, feature, n_ref, n_cur, max(gap) as statistic,
@@ -141,4 +151,32 @@ from {_all_tests("history", "latest", [*NUMBER_COLUMNS, *FLAG_COLUMNS], TEXT_COL
 
 DATASET_DRIFT_SCORE = f"""
 select grp as scored_date, * exclude (grp)
-from {drift_scores(f"(select *, scored_date as grp from {PREDICTIONS})")}"""
+from {drift_scores(_DAILY_PREDICTIONS)}"""
+
+PREDICTION_DRIFT = f"""
+with live as (
+    select scored_date as grp, model_version as feature, {finite("fraud_probability")} as x
+    from {PREDICTIONS} where model_version is not null
+), sides as (
+    select *, 0 as a, 1 as b from live
+    union all select grp, feature, {finite("fraud_probability")}, 1, 0
+    from (select distinct grp, feature from live) join holdout_scores on model_version = feature
+)
+select grp as scored_date, feature as model_version, n_ref, n_cur, statistic, p_value, drifted
+from {_largest_gaps(_tallied("from sides"))}"""
+
+POPULATION_STABILITY = f"""
+with counts as {_counts("card_transactions", _DAILY_PREDICTIONS, {name: finite(name) for name in MEASURED_FIELDS})},
+deciles as {_per_feature("card_transactions", MEASURED_FIELDS, f"quantile_cont({{0}}, {_TENTHS}) as cuts")},
+shares as (
+    select grp, feature, n_ref, n_cur,
+        (sum(if(len([c for c in cuts if c < x]) = bin, a, 0)) + 0.5) / (n_ref + 5) as ref_share,
+        (sum(if(len([c for c in cuts if c < x]) = bin, b, 0)) + 0.5) / (n_cur + 5) as cur_share
+    from counts join deciles using (feature), range(10) bins (bin)
+    where n_ref > 0 and n_cur > 0 group by grp, feature, n_ref, n_cur, bin
+)
+select grp as scored_date, feature, n_ref, n_cur,
+    sum((cur_share - ref_share) * ln(cur_share / ref_share)) as stability_index,
+    case when stability_index >= 0.25 then 'major' when stability_index >= 0.1 then 'moderate' else 'stable' end
+        as shift
+from shares group by grp, feature, n_ref, n_cur"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.daily_data import run_daily_data
-from tillwatch.jobs.hourly_monitoring import run_hourly_monitoring
+from tillwatch.jobs.hourly_monitoring import run_hourly_monitoring, stored_alerts
 from tillwatch.jobs.raw_transactions import publish_raw_transactions
 from tillwatch.jobs.retraining import run_retraining
 from tillwatch.jobs.scoring import run_batch_scoring, train_scoring_model
@@ -35,6 +35,13 @@ def hourly_monitoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def drift_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts that hourly monitoring raises before any label is known, each with the action to take."""
+    folder, history = scratch_folder(spark, "alerts"), load(spark, sf_dir, "card_transactions")
+    run_hourly_monitoring(load(spark, sf_dir, "prediction_log"), folder, reference=history)
+    return stored_alerts(spark, folder)
+
+
 def validate_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict and an exit code for every delivered file."""
     return validate_lines(load(spark, sf_dir, "landing_lines")).drop(*CHECKS)

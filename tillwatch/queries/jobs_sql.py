@@ -40,6 +40,10 @@ select grp as hour_start, n_predictions as predictions_analyzed, drifted_feature
     if(drift_detected or performance_degraded, 'degraded', 'healthy') as status
 from {drift_scores("(from hourly)")} left join {ranking("hourly", "grp", LIVE_SCORE)} using (grp)"""
 
+DRIFT_ALERTS = f"""
+select hour_start, severity, drift_score, drifted_features, if(retrain, 'retrain', 'watch') as action
+from ({HOURLY_MONITORING_JOB}) where drift_detected"""
+
 VALIDATE_FILES_JOB = f"""
 with records as materialized (select *, (file_name, line_no) as row_id from ({INGEST_CSV_FILES})), files as (
     select file_name, {count_where("line_no > 1 and line_text != ''")} as n_lines from landing_lines group by all

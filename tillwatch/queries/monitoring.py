@@ -42,6 +42,11 @@ def missed_fraud_review(spark: SparkSession, sf_dir: str) -> DataFrame:
     return performance.missed_frauds(*_log_and_verdicts(spark, sf_dir))
 
 
+def label_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete each day's labels are and how long they took, to judge when its metrics can be trusted."""
+    return performance.label_delays(*_log_and_verdicts(spark, sf_dir))
+
+
 def request_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Service calls per five minutes by endpoint, method and status, as requests per second."""
     return service.request_rate(load(spark, sf_dir, "api_calls"))

@@ -86,6 +86,13 @@ select *, (rank() over (partition by week_start order by n_missed desc))::int as
     from {_OUTCOMES} where is_fraud = 1 group by week_start, merchant_category, is_online
 )"""
 
+LABEL_DELAYS = f"""
+select scored_date, count(*) as n_predictions, count(is_fraud) / count(*) as labeled_share,
+    avg(delay) filter (where is_fraud = 1) as fraud_mean_hours, quantile_cont(delay, 0.5) as median_hours,
+    quantile_cont(delay, 0.9) as p90_hours
+from (select *, (epoch_us(labeled_at) - epoch_us(scored_at)) / 3.6e9 as delay from {LABELLED})
+group by scored_date"""
+
 REQUEST_RATE = f"""
 select window_start, endpoint, http_method, status_code, count(*) as n_calls,
     count(*) / 300 as requests_per_second

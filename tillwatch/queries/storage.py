@@ -22,6 +22,7 @@ from tillwatch.sources.storage import scratch_folder
 from tillwatch.sources.tables import load, small_table
 from tillwatch.streaming.feed import cut_into_deliveries
 
+_PREVIEW_ROWS = 10
 _REFERENCE_CAPACITIES = (DEFAULT_CAPACITY, 1000)
 
 
@@ -38,7 +39,7 @@ def ingest_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accept or reject each JSON scoring request; one bad item rejects its whole batch."""
     requests = load(spark, sf_dir, "score_requests").select("request_id", "payload")
-    return parse_requests(requests).drop("items").distinct()
+    return parse_requests(requests.dropDuplicates(["request_id"])).drop("items")
 
 
 def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +86,11 @@ def sort_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _published(ranked, "sorted").select("row_id", "time_rank", "ts", "transaction_id")
 
 
+def preview_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten earliest transactions in full, found without sorting the table."""
+    return load(spark, sf_dir, "card_transactions").orderBy(F.asc_nulls_last("ts"), "row_id").limit(_PREVIEW_ROWS)
+
+
 def recent_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect and store the last hour's predictions, the current data of a drift check."""
     current = _published(predictions.recent_predictions(load(spark, sf_dir, "prediction_log")), "current")

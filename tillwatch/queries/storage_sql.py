@@ -128,6 +128,8 @@ SORT_BY_TIME = """
 select row_id, row_number() over (order by ts nulls last, row_id) as time_rank, ts, transaction_id
 from card_transactions"""
 
+PREVIEW_TRANSACTIONS = "select * from card_transactions order by ts nulls last, row_id limit 10"
+
 RECENT_PREDICTIONS = f"""
 select prediction_id, transaction_id, scored_at,
     (epoch_us(max(scored_at) over ()) - epoch_us(scored_at)) / 1e6 as age_seconds, fraud_probability, prediction

@@ -17,6 +17,7 @@ from tillwatch.streaming.ingest import AuthIngest
 from tillwatch.streaming.labels import DailyConfusion, label_events
 from tillwatch.streaming.quality import QualityCounts
 from tillwatch.streaming.scoring import RequestScoring
+from tillwatch.streaming.traffic import RequestRate
 from tillwatch.streaming.velocity import PaymentVelocity, VelocityStore
 from tillwatch.streaming.windows import HourlyTotals
 
@@ -76,6 +77,12 @@ def stream_label_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.results()
 
 
+def stream_request_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Requests per second per five minutes, endpoint, method and status, kept current from the access log."""
+    job = RequestRate(spark, scratch_folder(spark, "request-rate"))
+    return _replayed(job, sf_dir, "api_calls", micros("started_at"))
+
+
 def _replayed(job: StreamJob, sf_dir: str, table: str, order: Column | None = None) -> DataFrame:
     """Feed the table to the job, by default in order of arrival, and end the stream."""
     position = micros("received_at") if order is None else order

@@ -1,7 +1,7 @@
 """What the streaming jobs hold at the end of their streams, in DuckDB SQL."""
 
 from tillwatch.queries.drift_sql import drift_scores
-from tillwatch.queries.monitoring_sql import CONFUSION_COUNTS
+from tillwatch.queries.monitoring_sql import CONFUSION_COUNTS, REQUEST_RATE
 from tillwatch.queries.quality_sql import row_violations
 from tillwatch.queries.shared_sql import (
     AUTHS,
@@ -18,6 +18,19 @@ from tillwatch.queries.shared_sql import (
 _IS_LATE = "received_at > ts + interval 1 hour"
 _RULE_NAMES = ("not_null", "pattern", "length", "allowed", "range", "consistent")
 
+
+def drift_blocks(size: int) -> str:
+    """The drift of each block of so many consecutive predictions."""
+    return f"""
+    with blocks as (select *, (row_number() over (order by prediction_id) - 1) // {size} + 1 as grp from {PREDICTIONS})
+    select grp as block_no, n_predictions, first_prediction_id, last_prediction_id, drifted_features, drift_score,
+        drift_detected, severe_drift
+    from {drift_scores("(from blocks)")} join (
+        select grp, min(prediction_id) as first_prediction_id, max(prediction_id) as last_prediction_id
+        from blocks group by grp
+    ) using (grp)"""
+
+
 STREAM_INGEST = f"""
 select auth_id, received_at, ts, cardholder_no, amount, received_at::date as received_date,
     coalesce({_IS_LATE}, false) as is_late
@@ -37,14 +50,7 @@ select date_trunc('hour', ts) as window_start, merchant_category, count(*) as n_
     max({finite("amount")}) as max_amount
 from {AUTHS} where not {_IS_LATE} group by all"""
 
-STREAM_DRIFT_BLOCKS = f"""
-with blocks as (select *, (row_number() over (order by prediction_id) + 999) // 1000 as grp from {PREDICTIONS})
-select grp as block_no, n_predictions, first_prediction_id, last_prediction_id, drifted_features, drift_score,
-    drift_detected, severe_drift
-from {drift_scores("(from blocks)")} join (
-    select grp, min(prediction_id) as first_prediction_id, max(prediction_id) as last_prediction_id
-    from blocks group by grp
-) using (grp)"""
+STREAM_DRIFT_BLOCKS = drift_blocks(1000)
 
 STREAM_QUALITY_COUNTS = f"""
 select batch_date, count(*) as n_rows, count(broken) as n_invalid, n_invalid / n_rows as invalid_share,
@@ -57,3 +63,5 @@ STREAM_LABEL_JOIN = f"""
 select scored_date, {CONFUSION_COUNTS}, {count_where("is_fraud is null")} as n_unlabeled,
     {ratio("false_negatives", "false_negatives + true_positives")} as false_negative_rate
 from {LABELLED} group by scored_date"""
+
+STREAM_REQUEST_RATE = REQUEST_RATE

@@ -5,9 +5,12 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Results depend on these: times are UTC wall-clock values, and a JSON key given twice is legal.
 REQUIRED_CONF = {
+    # The JVM only interprets a longer method, which would make the wide projections ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stored times are UTC wall-clock values.
     "spark.sql.session.timeZone": "UTC",
+    # A key given twice is legal JSON; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -17,8 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # A job's many small plans recur, and compiling them again costs more than running them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, and plans over a hundred columns would produce one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,7 +48,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session started elsewhere."""
+    """Apply the settings that the library depends on to a session started elsewhere."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return spark

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import csv_fields_sql, joined_names, typed_sql
 from tillwatch.plans.joins import lookup
+from tillwatch.plans.parallel import over_all_cores
 from tillwatch.schema import RAW_COLUMNS, RAW_TYPES
 
 IS_CSV = "endswith(file_name, '.csv')"
@@ -49,7 +50,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .where("columns_ok")
         .selectExpr("file_name", f"transform({_RAW_NAMES}, name -> int(array_position(names, name))) as places")
     )
-    split = lookup(csv_lines.where(_IS_RECORD), layouts, ["file_name"], "inner", spread_by=["line_no"]).selectExpr(
+    records = over_all_cores(csv_lines.where(_IS_RECORD), "file_name", "line_no")
+    split = lookup(records, layouts, ["file_name"], "inner", spread_by=["line_no"]).selectExpr(
         "file_name",
         "line_no",
         "places",

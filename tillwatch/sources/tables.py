@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.schema import TABLES, ddl
 from tillwatch.session import configure
+from tillwatch.sources.storage import exists
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,6 +17,11 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return configure(spark).read.schema(ddl(TABLES[table])).parquet(f"{folder}/{table}.parquet")
 
 
+def load_if_present(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """Read a declared table that a job can do without."""
+    return load(spark, folder, table) if exists(spark, f"{folder}/{table}.parquet") else None
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few Python tuples. It travels through Arrow, so no Python worker is started."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,6 +13,21 @@ from tillwatch.sources.storage import materialize
 from tillwatch.sources.versioned import Snapshot, VersionedTable
 
 
+def without_repeats(stream: DataFrame, key: str, time: str, allowance_seconds: int) -> DataFrame:
+    """Each row once, with a watermark on its ``event_time``. Copies share their key and their time.
+
+    Streaming deduplication has no map-side step. Copies are therefore dropped per input partition first,
+    so that a flood of them does not land in one task.
+    """
+    timed = stream.withColumns({"event_time": F.col(time).cast("timestamp"), "_source": F.spark_partition_id()})
+    return (
+        timed.withWatermark("event_time", f"{allowance_seconds} seconds")
+        .dropDuplicates([key, "event_time", "_source"])
+        .drop("_source")
+        .dropDuplicates([key, "event_time"])
+    )
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its output below one folder. Any streaming source can feed it."""
 

@@ -8,7 +8,7 @@ from tillwatch.functions.times import HOUR, MICROS, micros, window_start
 from tillwatch.policy import LATE_AFTER_SECONDS
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.versioned import Snapshot
-from tillwatch.streaming.base import CarryingJob, Step
+from tillwatch.streaming.base import CarryingJob, Step, without_repeats
 from tillwatch.streaming.lateness import advance_clock, is_late, settled_until
 
 
@@ -22,13 +22,8 @@ class HourlyTotals(CarryingJob):
         n_online bigint, total_amount double, max_amount double"""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Copies share their arrival time, so an id can be forgotten once the watermark has passed it."""
-        return (
-            stream.select("auth_id", "received_at", "ts", "merchant_category", "is_online", "amount")
-            .withColumn("arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("arrival", f"{LATE_AFTER_SECONDS} seconds")
-            .dropDuplicates(["auth_id", "arrival"])
-        )
+        auths = stream.select("auth_id", "received_at", "ts", "merchant_category", "is_online", "amount")
+        return without_repeats(auths, "auth_id", "received_at", LATE_AFTER_SECONDS)
 
     def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
         clock = advance_clock(delivery, state)
