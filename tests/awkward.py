@@ -225,10 +225,13 @@ def _versions(_):
 
 
 def _calls(draw):
+    def some_offset():
+        return draw.choice([7, 150 * draw.randrange(30), 900 * draw.randrange(20)])
+
     records = [
         {
             "call_id": number,
-            "started_at": START + timedelta(seconds=draw.choice([7, 150 * draw.randrange(30), 900 * draw.randrange(20)])),
+            "started_at": START + timedelta(seconds=some_offset()),
             "endpoint": draw.choice(["/predict", "/predict", "/predict/", None]),
             "http_method": draw.choice(["POST", "POST", None]),
             "status_code": draw.choice([200] * 40 + [499, 500, 599, 600, None]),

@@ -92,7 +92,8 @@ def sound_transaction(row_id, **changes):
 
 def table_of(spark, name, records):
     """A declared table from dictionaries; columns left out are null."""
-    return small_table(spark, [[record.get(column) for column in TABLES[name]] for record in records], ddl(TABLES[name]))
+    rows = [[record.get(column) for column in TABLES[name]] for record in records]
+    return small_table(spark, rows, ddl(TABLES[name]))
 
 
 def run_sql(folder, sql):

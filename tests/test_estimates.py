@@ -48,7 +48,8 @@ def test_profile_quantiles_are_values_near_their_ranks(spark, tables):
 def test_cardinalities_are_within_five_percent(spark, tables):
     table = run_sql(tables, "from card_transactions").to_pandas()
     for row in quality.approx_cardinalities(spark, tables).collect():
-        batch, so_far = (table[row.column_name][rows] for rows in (table.batch_date == row[0], table.batch_date <= row[0]))
+        batch = table.loc[table.batch_date == row.batch_date, row.column_name]
+        so_far = table.loc[table.batch_date <= row.batch_date, row.column_name]
         assert row.n_values == batch.count()
         assert row[3:] == pytest.approx((batch.nunique(), so_far.nunique()), rel=0.05)
 

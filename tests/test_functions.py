@@ -52,7 +52,8 @@ def test_a_total_on_half_a_cent_rounds_up(spark):
 
 
 def test_ids_are_padded_but_never_cut(spark):
-    assert evaluated(spark, [7, -7, 1234567], "bigint", padded_id("CH", "x", 6)) == ["CH000007", "CH-00007", "CH1234567"]
+    ids = evaluated(spark, [7, -7, 1234567], "bigint", padded_id("CH", "x", 6))
+    assert ids == ["CH000007", "CH-00007", "CH1234567"]
 
 
 def test_csv_lines_are_split_strictly(spark):

@@ -1,6 +1,7 @@
 """What the scheduled flows store, and that a run after a stop completes it without repeats."""
 
 import json
+from bisect import bisect
 from datetime import date, datetime
 
 import pytest
@@ -38,7 +39,8 @@ def test_the_daily_flow_publishes_accepted_batches_once(spark, awkward_tables, t
     assert outcomes == [("passed", 50, 50), ("failed", 0, 50), ("passed", 50, 70)]
     processed = spark.read.parquet(f"{output}/processed")
     assert processed.count() == 100
-    assert RollingReference(spark, f"{output}/reference").read().agg(F.count("*"), F.avg("is_fraud")).first() == runs[2][-2:]
+    reference = RollingReference(spark, f"{output}/reference").read()
+    assert reference.agg(F.count("*"), F.avg("is_fraud")).first() == runs[2][-2:]
     reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("quality_reports/*/part-*"))]
     assert [report["report_date"] for report in reports] == ["2025-03-20", "2025-03-22"]
 
@@ -67,7 +69,8 @@ def test_the_weekly_flow_balances_only_the_training_side_and_survives_a_stop(spa
 
 
 def test_the_hourly_flow_repeats_no_record_after_a_stop(spark, awkward_tables, tmp_path):
-    log, history, verdicts = (load(spark, awkward_tables, t) for t in ("prediction_log", "card_transactions", "fraud_labels"))
+    names = ("prediction_log", "card_transactions", "fraud_labels")
+    log, history, verdicts = (load(spark, awkward_tables, name) for name in names)
     with stopping_at(hourly_monitoring, "append_new", call=5):
         run_hourly_monitoring(log, str(tmp_path), history, verdicts, first_hour=datetime(2025, 3, 31, 1))
     assert not stored_alerts(spark, str(tmp_path)).isEmpty() and not (tmp_path / "reports").exists()
@@ -102,7 +105,7 @@ def test_scoring_logs_every_accepted_item_once_and_reports_the_rest(spark, awkwa
     assert spark.read.parquet(f"{tmp_path}/refused").count() == len(verdicts) - len(accepted)
     for row in predictions:
         assert None not in row and row.is_fraud == (row.fraud_probability > 0.5)
-        assert row.risk_level == ("low", "medium", "high")[(row.fraud_probability >= 0.3) + (row.fraud_probability >= 0.7)]
+        assert row.risk_level == ("low", "medium", "high")[bisect([0.3, 0.7], row.fraud_probability)]
 
 
 def test_raw_transactions_are_published_in_time_order_and_replaced_by_a_rerun(spark, small_tables, tmp_path):

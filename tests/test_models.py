@@ -138,10 +138,11 @@ def test_calibration_is_monotone_unbiased_and_no_worse_than_the_raw_scores(spark
         assert ((fitted - label) ** 2).mean() <= min(((raw - label) ** 2).mean(), label.var())
 
 
-def test_contributions_add_up_and_blame_the_unusual_field(spark, split, trained):
+def test_contributions_add_up_and_go_to_the_unusual_fields(spark, split, trained):
     typical = typical_payment(split)
     ordinary = {name: type(sound_transaction(0)[name])(value) for name, value in typical.items()}
-    records = [{**ordinary, "row_id": 1, "distance_from_home": 6000.0}, sound_transaction(2, amount=900.0), {"row_id": 3}]
+    far_away = {**ordinary, "row_id": 1, "distance_from_home": 6000.0}
+    records = [far_away, sound_transaction(2, amount=900.0), {"row_id": 3}]
     payments, model = table_of(spark, "card_transactions", records), trained["random_forest"]
 
     reasons = defaultdict(list)
@@ -150,9 +151,11 @@ def test_contributions_add_up_and_blame_the_unusual_field(spark, split, trained)
     for payment in model.score(payments).collect():
         rows = reasons[payment.row_id]
         assert [row.fraud_probability for row in rows] == [payment.fraud_probability] * 11
-        assert rows[0].baseline_probability + sum(row.contribution for row in rows) == pytest.approx(payment.fraud_probability)
-    assert reasons[1][0].feature == "distance_from_home"
-    assert [row.contribution for row in reasons[1][1:]] == pytest.approx([0] * 10)
+        explained = rows[0].baseline_probability + sum(row.contribution for row in rows)
+        assert explained == pytest.approx(payment.fraud_probability)
+        assert [row.contribution for row in rows] == sorted((row.contribution for row in rows), reverse=True)
+    assert [row.feature for row in reasons[1] if abs(row.contribution) > 1e-12] == ["distance_from_home"]
+    assert reasons[2][0].feature == "amount"
 
 
 def test_the_second_stage_makes_the_screens_alerts_more_precise(spark, split, tmp_path):
@@ -198,7 +201,8 @@ def test_the_registry_promotes_archives_and_audits(spark, trained, tmp_path):
     for version in (1, 2, 2):
         registry.promote(version, "a test")
 
-    assert dict(registry.versions().select("model_version", "model_stage").collect()) == {1: "Archived", 2: "Production"}
+    stages = registry.versions().select("model_version", "model_stage")
+    assert dict(stages.collect()) == {1: "Archived", 2: "Production"}
     assert [row[:3] for row in registry.stage_changes().where("reason = 'a test'").collect()] == [
         (1, "Staging", "Production"),
         (1, "Production", "Archived"),

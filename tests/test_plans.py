@@ -115,5 +115,6 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
 
 
 def test_the_row_comparison_notices_a_difference(skewed):
+    thirds, nearly = (skewed.withColumn("x", F.col("x") / divisor).toArrow() for divisor in (3, 3.0001))
     with pytest.raises(AssertionError):
-        assert_same_rows(skewed.selectExpr("id", "x / 3 as y").toArrow(), skewed.selectExpr("id", "x / 3.0001d y").toArrow())
+        assert_same_rows(thirds, nearly)

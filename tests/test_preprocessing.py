@@ -13,7 +13,8 @@ from tillwatch.sources.tables import small_table
 
 
 def test_interactions_can_be_switched_off(transactions):
-    dropped = set(with_engineered_features(transactions).columns) - set(with_engineered_features(transactions, False).columns)
+    full, plain = with_engineered_features(transactions), with_engineered_features(transactions, interactions=False)
+    dropped = set(full.columns) - set(plain.columns)
     assert len(dropped) == 5 and all("_x_" in name for name in dropped)
 
 

@@ -20,7 +20,7 @@ def labelled_ids(spark, count, partitions=3):
 
 @pytest.mark.parametrize("count", [0, 1, 15, 30_001])
 def test_each_label_gives_exactly_a_fifth_rounded_up(spark, count):
-    sizes = Counter({row[:2]: row[2] for row in with_split(labelled_ids(spark, count)).groupBy("is_fraud", "split_name").count().collect()})
+    sizes = Counter((row.is_fraud, row.split_name) for row in with_split(labelled_ids(spark, count)).collect())
     assert sizes.total() == count
     for label in (0, 1):
         assert sizes[label, "test"] == -(-(sizes[label, "test"] + sizes[label, "train"]) // 5)
@@ -28,7 +28,8 @@ def test_each_label_gives_exactly_a_fifth_rounded_up(spark, count):
 
 def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
     def chosen(rows, **options):
-        return {row.row_id for row in with_split(rows, stratify=False, **options).where("split_name = 'test'").collect()}
+        split = with_split(rows, stratify=False, **options)
+        return {row.row_id for row in split.collect() if row.split_name == "test"}
 
     test_side = chosen(labelled_ids(spark, 4000))
     assert test_side == chosen(labelled_ids(spark, 4000, 1).orderBy("is_fraud").repartition(5))

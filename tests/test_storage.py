@@ -30,9 +30,11 @@ def data_files(folder):
 @pytest.fixture(scope="module")
 def noisy_texts(spark):
     # Made-up runs of the characters that file formats treat specially.
-    draw, alphabet = random.Random(5), ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "😀", "a"]
+    draw = random.Random(5)
+    alphabet = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "😀", "a"]
     texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(1500)]
-    return small_table(spark, [(text, n, text) for n, text in enumerate(texts)], "first string, row_id bigint, last string")
+    rows = [(text, row_id, text) for row_id, text in enumerate(texts)]
+    return small_table(spark, rows, "first string, row_id bigint, last string")
 
 
 @pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
@@ -78,7 +80,9 @@ def test_a_repeated_write_touches_only_its_own_date(spark, tmp_path):
 
 
 def test_files_are_stored_in_line_order_across_blocks(spark, tmp_path):
-    lines = spark.range(1, 3000).selectExpr("'raw/a/big.txt' file_name", "id line_no", "nullif(string(id), '2') line_text")
+    lines = spark.range(1, 3000).selectExpr(
+        "'raw/a/big.txt' as file_name", "id as line_no", "nullif(string(id), '2') as line_text"
+    )
     store_files(lines.orderBy(F.rand(0)), f"{tmp_path}/root")
     assert (tmp_path / "root/raw/a/big.txt").read_text() == "1\n\n" + "".join(f"{n}\n" for n in range(3, 3000))
     assert [row.file_path for row in list_files(spark, f"{tmp_path}/root").collect()] == ["raw/a/big.txt"]

@@ -73,7 +73,8 @@ def test_copies_across_cuts_and_a_replayed_delivery_change_nothing(
 ):
     inbox, deliveries = Inbox(spark, f"{tmp_path}/inbox", table), deliveries_of(spark, awkward_tables, table, order)
     results = replay_with_a_stop(lambda: job_class(spark, str(tmp_path)), inbox, deliveries)
-    assert_same_rows(results.toArrow(), run_sql(awkward_tables, sql))
+    expected = run_sql(awkward_tables, sql)
+    assert_same_rows(results.select(*expected.column_names).toArrow(), expected)
 
 
 def test_quality_counts_survive_a_replayed_delivery(spark, awkward_tables, tmp_path):

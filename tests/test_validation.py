@@ -52,8 +52,9 @@ def test_a_whole_table_can_be_judged_as_one_batch(sound_batch):
 
 
 def test_duplicates_can_be_found_by_other_keys(sound_batch):
-    groups = duplicate_groups(sound_batch, ["cardholder_id", "merchant_category"]).collect()
-    assert sorted((row.first_row_id, row.duplicates, row.n_variants) for row in groups) == [(0, 6, 7), (1, 6, 7), (2, 5, 6)]
+    groups = duplicate_groups(sound_batch, ["cardholder_id", "merchant_category"])
+    figures = groups.select("first_row_id", "duplicates", "n_variants")
+    assert sorted(figures.collect()) == [(0, 6, 7), (1, 6, 7), (2, 5, 6)]
 
 
 def test_equal_amounts_have_no_outliers(sound_batch):

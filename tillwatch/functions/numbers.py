@@ -36,11 +36,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """A ratio that is 0 where its divisor is 0."""
-    return or_zero(F.try_divide(numerator, denominator))
-
-
 def millionths(name: str) -> Column:
     """A dollar amount in millionths of a dollar, 0 unless finite.
 

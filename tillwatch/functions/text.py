@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PLAIN_WHOLE = r"[+-]?[0-9]++(?:\.0*+)?"
+_MAYBE_WHOLE = rf"[+-]?(?:[0-9]++\.?0*+|\.0++)|(?=.*[eE]){_DECIMAL}"
+_ZERO = r"[+-]?[0.]++(?:[eE].*)?"
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
@@ -41,13 +42,10 @@ def typed_sql(text: str, kind: str) -> str:
         return f"if({matches_sql(text, _DECIMAL)}, double({text}), null)"
     if kind in ("int", "bigint"):
         exact = f"try_cast({text} as decimal(38, 18))"
-        # The comparison with the double rules out fractions too small for the decimal to hold.
-        whole_by_exponent = (
-            f"{matches_sql(text, _DECIMAL)} and {text} rlike r'[eE]|^[+-]?\\.'"
-            f" and {exact} % 1 = 0 and double({exact}) = double({text})"
-        )
-        whole = f"{matches_sql(text, _PLAIN_WHOLE)} or ({whole_by_exponent})"
-        return f"if({whole}, try_cast({exact} as {kind}), null)"
+        # The size is checked as a double first, because a decimal would expand any exponent in full.
+        return f"""case when not {matches_sql(text, _MAYBE_WHOLE)} then null
+            when abs(double({text})) between 1 and 1e19 then if({exact} % 1 = 0, try_cast({exact} as {kind}), null)
+            when {matches_sql(text, _ZERO)} then 0 end"""
     raise ValueError(f"No conversion from text to {kind}")
 
 

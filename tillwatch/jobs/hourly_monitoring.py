@@ -112,7 +112,10 @@ def _record(reports: DataFrame, output: str) -> None:
         append_new(records, f"{output}/{name}", _PER_HOUR, file_format="json")
 
     findings = ("hour_start", "drift_score", "drifted_features")
-    alerts = reports.where("drift_detected").selectExpr(*findings, "severity", "if(retrain, 'retrain', 'watch') action")
-    requests = reports.where("retrain").select(*findings)
-    run_together(reports.sparkSession, (lambda: append(alerts, "alerts"), lambda: append(requests, "retraining_requests")))
+    action = "if(retrain, 'retrain', 'watch') as action"
+    consequences = (
+        lambda: append(reports.where("drift_detected").selectExpr(*findings, "severity", action), "alerts"),
+        lambda: append(reports.where("retrain").select(*findings), "retraining_requests"),
+    )
+    run_together(reports.sparkSession, consequences)
     append(reports, "reports")

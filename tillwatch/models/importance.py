@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import double_sql
 from tillwatch.models.classifier import FraudModel, for_training
 from tillwatch.operators.oversampling import usable_rows
 from tillwatch.operators.sampling import balanced_weight, label_counts
@@ -14,6 +16,8 @@ from tillwatch.operators.scaling import fit_scaler
 from tillwatch.schema import LABEL, REQUEST_FLAGS, REQUEST_NUMBERS
 from tillwatch.sources.tables import small_table
 
+_MOST_NEWTON_STEPS = 20
+
 
 def feature_importance(spark: SparkSession, model: FraudModel, top_n: int | None = None) -> DataFrame:
     """Features ranked by their share of the trees' impurity reduction, or by absolute coefficient."""
@@ -35,16 +39,39 @@ def field_coefficients(transactions: DataFrame, top_n: int | None = None) -> Dat
         return _ranked(spark, [], [], top_n)
     scaled = fit_scaler(rows, fields).transform(rows)
     vectors = for_training(scaled.withColumn("features", array_to_vector(F.array(*fields))), counts)
+    weighted = vectors.withColumn("weight", balanced_weight(counts))
     estimator = LogisticRegression(
-        labelCol=LABEL,
-        weightCol="weight",
-        regParam=1 / sum(counts.values()),
-        standardization=False,
-        maxIter=1000,
-        tol=1e-14,
+        labelCol=LABEL, weightCol="weight", regParam=1 / sum(counts.values()), standardization=False, maxIter=1000
     )
-    fitted = estimator.fit(vectors.withColumn("weight", balanced_weight(counts)))
-    return _ranked(spark, fields, fitted.coefficients.toArray().tolist(), top_n)
+    fitted = estimator.fit(weighted)
+    *coefficients, _ = _polished(weighted, np.append(fitted.coefficients.toArray(), fitted.intercept)).tolist()
+    return _ranked(spark, fields, coefficients, top_n)
+
+
+def _polished(weighted: DataFrame, solution: np.ndarray) -> np.ndarray:
+    """Newton steps, one aggregation each, from a nearly optimal solution whose last entry is the intercept.
+
+    MLlib stops when the loss stops falling, which leaves the coefficients right to only a few digits.
+    """
+    size = len(solution)
+    inputs = weighted.withColumn("x", F.array_append(vector_to_array(F.col("features")), 1.0))
+    penalty, upper = np.diag([1.0] * (size - 1) + [0.0]), np.triu_indices(size)
+    gradient_sql = ", ".join(f"sum(slope * x[{i}])" for i in range(size))
+    hessian_sql = ", ".join(f"sum(bend * x[{i}] * x[{j}])" for i, j in zip(*upper))
+    for _ in range(_MOST_NEWTON_STEPS):
+        margin = " + ".join(f"{double_sql(value)} * x[{i}]" for i, value in enumerate(solution.tolist()))
+        losses = inputs.selectExpr(
+            "x", f"1 / (1 + exp(-({margin}))) as p", f"weight * (p - {LABEL}) as slope", "weight * p * (1 - p) as bend"
+        )
+        gradient, triangle = losses.selectExpr(f"array({gradient_sql})", f"array({hessian_sql})").first()
+        hessian = np.zeros((size, size))
+        hessian[upper] = hessian.T[upper] = triangle
+        step = np.linalg.solve(hessian + penalty, gradient + penalty @ solution)
+        solution = solution - step
+        # The error that a step leaves is about the square of its size.
+        if np.abs(step).max() < 1e-6:
+            break
+    return solution
 
 
 def _ranked(spark: SparkSession, names: Sequence[str], weights: Sequence[float], top_n: int | None) -> DataFrame:

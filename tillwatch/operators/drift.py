@@ -121,10 +121,11 @@ def chi_square(
     pearson = f"greatest({n} * (1 - {n} * overlap / {product}), 0)"
     excess = f"greatest(abs(double(cell.a) * n_cur - double(cell.b) * n_ref) - {n} / 2, 0)"
     yates = f"{n} * pow({excess}, 2) / ({product} * {in_cell} * ({n} - {in_cell}))"
+    statistic = f"case when dof = 0 then 0 when dof = 1 then {yates} when dof > 1 then {pearson} end"
     return (
         with_per_feature(sums, totals)
         .withColumn("dof", F.expr(f"if({product} > 0, ref_categories + cur_categories - shared - 1, null)"))
-        .withColumn("statistic", F.expr(f"case when dof = 0 then 0 when dof = 1 then {yates} when dof > 1 then {pearson} end"))
+        .withColumn("statistic", F.expr(statistic))
         .drop("shared", "overlap", "cell")
         .transform(_judged, "chi_square", chi_square_tail(F.col("statistic"), F.col("dof")), policy)
     )

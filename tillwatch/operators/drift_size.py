@@ -30,7 +30,8 @@ def estimate_distances(
     values = {name: finite_sql(quoted(name)) for name in columns}
     figures = {"n_ref": "count({0})", "cuts": even_cuts_sql("{0}", n_cuts)}
     sketch = summarize_columns(reference, [], values, figures, "feature")
-    placed = place_among_cuts(with_per_feature(to_long(current, by, values, "feature"), sketch), "value", "cuts", n_cuts)
+    with_cuts = with_per_feature(to_long(current, by, values, "feature"), sketch)
+    placed = place_among_cuts(with_cuts, "value", "cuts", n_cuts)
     bins = placed.groupBy(*by, "feature", "n_ref", "cuts_below", "cuts_upto").agg(F.count("value").alias("n"))
 
     # A group has at most two bins per cut, so a plain window is safe.

@@ -95,7 +95,7 @@ def estimate_ranking_metrics(rows: DataFrame, by: Sequence[str], n_cuts: int = 2
     frauds = scored.where(F.col(LABEL) == 1)
     cuts = frauds.groupBy(*by).agg(F.expr(even_cuts_sql(PROBABILITY, n_cuts)).alias("cuts"))
     placed = place_among_cuts(lookup(scored, cuts, by), PROBABILITY, "cuts", n_cuts)
-    levels = score_levels(placed.withColumn("bin", F.expr("cuts_below + cuts_upto")), by, "bin")
+    levels = score_levels(placed.withColumn("bin", F.expr("2 * cuts_below + int(cuts_upto > cuts_below)")), by, "bin")
     # Even bins lie between cuts. A fraud there is taken to have half of the bin's other rows above it.
     hits = "if(threshold % 2 = 0, tp - (frauds - 1) / 2, tp)"
     misses = "if(threshold % 2 = 0, fp - legits / 2, fp)"

@@ -7,8 +7,6 @@ from tillwatch.functions.numbers import dollars, millionths
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.plans.trailing import Trailing, trailing_sums
 
-VELOCITY_COLUMNS = ["transactions_last_24h", "total_amount_last_24h", "transactions_last_1h"]
-
 
 def distinct_payments(auths: DataFrame) -> DataFrame:
     """The authorizations that have a cardholder and a time, each once."""

@@ -104,11 +104,8 @@ def expire_old_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = archive.read().groupBy("scored_date").agg(
         F.count("*").alias("rows_kept"), F.min("scored_at").alias("oldest_kept")
     )
-    return (
-        side_by_side(["scored_date"], deleted, kept)
-        .fillna(0)
-        .selectExpr("scored_date", "rows_deleted + rows_kept as rows_before", "rows_deleted", "rows_kept", "oldest_kept")
-    )
+    dates = side_by_side(["scored_date"], deleted, kept).fillna(0)
+    return dates.selectExpr("scored_date", "rows_deleted + rows_kept as rows_before", "* except (scored_date)")
 
 
 def rolling_reference(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwatch.functions.numbers import finite
 from tillwatch.schema import TABLES, ddl
 from tillwatch.session import configure, ship_with_tasks
 from tillwatch.sources.storage import exists
+from tillwatch.sources.tables import small_table
 
 FORMATS = ("csv", "json", "parquet")
 KNOWN_TYPES = {name: kind for columns in TABLES.values() for name, kind in columns.items()}
@@ -84,7 +85,8 @@ def read_table(spark: SparkSession, source: DataFrame | str, types: Mapping[str,
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of standard CSV with a header, in which quoted values may hold line breaks."""
-    return spark.read.format("csv").options(**_CSV_OPTIONS, multiLine=True)
+    # Left unset, the second escape character is NUL, which the reader would then swallow.
+    return spark.read.format("csv").options(**_CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping='"')
 
 
 def _floating(rows: DataFrame) -> list[str]:
@@ -92,6 +94,8 @@ def _floating(rows: DataFrame) -> list[str]:
 
 
 def _json_documents(rows: DataFrame) -> DataFrame:
+    if rows.isEmpty():
+        return small_table(rows.sparkSession, [("[]",)], "value string")
     valid = rows.withColumns({name: finite(name) for name in _floating(rows)})
     options = {"ignoreNullFields": "false", "timestampNTZFormat": _TIME_FORMAT}
     return valid.select(F.to_json(F.struct("*"), options)).mapInArrow(_as_arrays, "value string")

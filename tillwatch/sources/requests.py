@@ -44,6 +44,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     is_faulty = " or ".join(f"item.{name} is null" for name in REQUEST_FIELDS)
     faults = [f"if(exists(items, item -> item.{name} is null), '{name}', null)" for name in sorted(REQUEST_FIELDS)]
+    fault_list = f"concat_ws(',', {', '.join(faults)})"
     counted = sealed.selectExpr(
         *kept, f"{items} as items", f"array_size(filter(items, item -> {is_faulty})) as n_invalid"
     )
@@ -52,7 +53,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "case when items is null then 'malformed' when n_invalid > 0 then 'rejected' else 'accepted' end as verdict",
         "array_size(items) as n_items",
         "n_invalid",
-        f"case when n_invalid = 0 then '' when n_invalid > 0 then concat_ws(',', {', '.join(faults)}) end as bad_fields",
+        f"case when n_invalid = 0 then '' when n_invalid > 0 then {fault_list} end as bad_fields",
         "items",
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.times import MICROS, micros
 from tillwatch.session import configure
 from tillwatch.sources.partitions import read_partitions, replace_partitions
 from tillwatch.sources.storage import materialize
@@ -19,7 +20,9 @@ def without_repeats(stream: DataFrame, key: str, time: str, allowance_seconds: i
     Streaming deduplication has no map-side step. Copies are therefore dropped per input partition first,
     so that a flood of them does not land in one task.
     """
-    timed = stream.withColumns({"event_time": F.col(time).cast("timestamp"), "_source": F.spark_partition_id()})
+    # A watermark starts at 1970 and would discard anything dated earlier.
+    event_time = F.timestamp_micros(F.greatest(micros(time), F.lit(MICROS)))
+    timed = stream.withColumns({"event_time": event_time, "_source": F.spark_partition_id()})
     return (
         timed.withWatermark("event_time", f"{allowance_seconds} seconds")
         .dropDuplicates([key, "event_time", "_source"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import window_start
 from tillwatch.operators.service import WINDOW_SECONDS
 from tillwatch.policy import LATE_AFTER_SECONDS
 from tillwatch.schema import ddl
@@ -24,9 +25,10 @@ class RequestRate(StreamJob):
         calls = stream.select("call_id", "started_at", *_SERIES)
         return (
             without_repeats(calls, "call_id", "started_at", LATE_AFTER_SECONDS)
-            .groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), *_SERIES)
+            .withColumn("window_start", window_start("started_at", WINDOW_SECONDS))
+            .groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), "window_start", *_SERIES)
             .agg(F.count("*").alias("n_calls"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), *_SERIES, "n_calls")
+            .drop("window")
         )
 
     def take(self, delivery: DataFrame, number: int) -> None:

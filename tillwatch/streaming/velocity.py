@@ -13,6 +13,7 @@ from tillwatch.streaming.lateness import advance_clock, is_late, settled_until
 
 _PAYMENT = ["auth_id", "cardholder_no", "ts", "amount"]
 _VELOCITY = "transactions_last_24h bigint, total_amount_last_24h double, transactions_last_1h bigint"
+_STORE = f"cardholder_no bigint, {_VELOCITY}, last_ts timestamp_ntz"
 
 
 class PaymentVelocity(CarryingJob):
@@ -77,7 +78,7 @@ class VelocityStore(StreamJob):
 
     def results(self) -> DataFrame:
         latest = self._store.latest()
-        return latest.rows if latest else small_table(self.spark, [], f"cardholder_no bigint, {_VELOCITY}, last_ts timestamp_ntz")
+        return latest.rows if latest else small_table(self.spark, [], _STORE)
 
 
 def _merged(delivery: DataFrame, state: Snapshot | None) -> DataFrame:
