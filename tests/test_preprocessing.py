@@ -24,7 +24,7 @@ def test_codes_follow_code_points_and_null_joins_the_text_nan(spark):
     entries = sorted(encoders.table.select("code", "text_value", "n_rows").collect())
     assert entries == [(0, "", 1), (1, "nan", 2), (2, "￮", 1), (3, "😀", 1)]
     later = small_table(spark, [(None,), ("NaN",)], "text string")
-    assert sorted(encoders.transform(later).collect()) == [(-1,), (1,)]
+    assert dict(encoders.transform(later).collect()) == {None: 1, "NaN": -1}
 
 
 @pytest.mark.parametrize("method", ["standard", "robust"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tillwatch.operators.neighbours import nearest_neighbours
-from tillwatch.operators.oversampling import oversample, usable_rows
+from tillwatch.operators.oversampling import minority_neighbours, oversample, usable_rows
 from tillwatch.operators.sampling import with_folds, with_split
 from tillwatch.queries import features
 from tillwatch.schema import REQUEST_NUMBERS
@@ -99,6 +99,10 @@ def test_synthetic_frauds_balance_the_classes_and_lie_between_neighbours(spark,
         assert all(row[c] == start[c] + row.fraction * (end[c] - start[c]) for c in REQUEST_NUMBERS)
 
 
+def test_without_usable_rows_there_are_no_neighbours(transactions):
+    assert minority_neighbours(usable_rows(transactions.where("false"))).isEmpty()
+
+
 def test_oversampling_is_repeatable_and_needs_two_frauds(transactions):
     usable = usable_rows(transactions)
     assert Counter(oversample(usable).select("row_id", "fraction").collect()) == Counter(

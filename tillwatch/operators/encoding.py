@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import quoted
 from tillwatch.plans.joins import fits_broadcast, hot_keys, join_on, row_bytes_sql, salted_join
 from tillwatch.plans.ordering import numbered
+from tillwatch.plans.reshape import to_long
 
 MISSING_TEXT = "nan"
 UNSEEN_CODE = -1
@@ -31,23 +32,25 @@ class Encoders:
     by: Sequence[str] = ()
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace each text column by its codes, placed last. Unseen texts get -1."""
-        others = [quoted(name) for name in rows.columns if name not in self.sizes]
-        texts = rows.selectExpr(*others, *[_text_sql(name) for name in self.sizes])
-        coded = texts
-        # Small encoders come first, so their texts are gone before any shuffle for the large ones.
+        """Add each text column's codes. Unseen texts get -1."""
+        key_of = {name: f"_text_{index}" for index, name in enumerate(self.sizes)}
+        texts = coded = rows.selectExpr("*", *[f"{_text_sql(name)} as {key}" for name, key in key_of.items()])
+        # Small encoders come first, so that texts not needed later are gone before any shuffle.
         for name in sorted(self.sizes, key=self.sizes.get):
-            keys = [*self.by, name]
+            keys = [*self.by, key_of[name]]
             entries = self.table.where(F.col("column_name") == name).selectExpr(
-                *self.by, f"text_value as {quoted(name)}", f"code as {quoted(encoded_name(name))}"
+                *self.by, f"text_value as {key_of[name]}", f"code as {quoted(encoded_name(name))}"
             )
             if fits_broadcast(rows, self.sizes[name]):
                 coded = join_on(coded, F.broadcast(entries), keys)
             else:
-                coded = salted_join(coded, entries, keys, hot_keys(texts, keys))
-            coded = coded.drop(name)
+                coded = salted_join(coded, entries, keys, hot_keys(texts, keys), spread_by=self._untouched(rows))
         codes = [quoted(encoded_name(name)) for name in self.sizes]
-        return coded.selectExpr(*others, *[f"coalesce({code}, {UNSEEN_CODE}) as {code}" for code in codes])
+        filled = [f"coalesce({code}, {UNSEEN_CODE}) as {code}" for code in codes]
+        return coded.selectExpr(*map(quoted, rows.columns), *filled)
+
+    def _untouched(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.sizes]
 
 
 def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Encoders:
@@ -56,9 +59,8 @@ def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
         nothing = rows.selectExpr(*by, "'' column_name", "'' text_value", "0L code", "0L n_rows")
         return Encoders(nothing.where("false"), {}, by)
     counts = (
-        rows.selectExpr(*by, *[_text_sql(name) for name in columns])
-        .unpivot(list(by), [quoted(name) for name in columns], "column_name", "text_value")
-        .groupBy(*by, "column_name", "text_value")
+        to_long(rows, by, {name: _text_sql(name) for name in columns}, "column_name")
+        .groupBy(*by, "column_name", F.col("value").alias("text_value"))
         .agg(F.count("*").alias("n_rows"))
     )
     table = numbered(counts, [*by, "column_name"], ["text_value"], "position").selectExpr(
@@ -69,4 +71,4 @@ def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
 
 def _text_sql(name: str) -> str:
-    return f"coalesce({quoted(name)}, '{MISSING_TEXT}') as {quoted(name)}"
+    return f"coalesce({quoted(name)}, '{MISSING_TEXT}')"

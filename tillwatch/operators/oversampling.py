@@ -32,9 +32,8 @@ def minority_neighbours(
     usable: DataFrame, columns: Sequence[str] = REQUEST_NUMBERS, minority: int = 1, tolerance: float = 0.0
 ) -> DataFrame:
     """Each minority row's nearest other minority rows, with the columns standardized over all rows."""
-    scales = {row.column_name: row.scale or 1.0 for row in fit_scaler(usable, columns).table.collect()}
-    rows = usable.where(F.col(LABEL) == minority)
-    return nearest_neighbours(rows, {name: scales[name] for name in columns}, NEIGHBOURS, tolerance)
+    scales = {name: scale or 1.0 for name, (_, scale) in fit_scaler(usable, columns).parameters().items()}
+    return nearest_neighbours(usable.where(F.col(LABEL) == minority), scales, NEIGHBOURS, tolerance)
 
 
 def oversample(

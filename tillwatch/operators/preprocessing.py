@@ -81,7 +81,9 @@ class Preprocessor:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Apply what was learned. No row affects another."""
         encoders, scaler = self._parts()
-        return scaler.transform(encoders.transform(with_engineered_features(rows, self.options.interactions)))
+        # Encoding may shuffle, so it comes while the rows are still narrow.
+        engineered = with_engineered_features(encoders.transform(rows), self.options.interactions)
+        return scaler.transform(engineered.drop(*encoders.sizes))
 
     def fit_transform(self, rows: DataFrame) -> DataFrame:
         """Fit on the rows and transform them."""

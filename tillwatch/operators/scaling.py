@@ -36,9 +36,13 @@ class Scaler:
 
         return joined.selectExpr(*[scaled(c) if c in parameters else quoted(c) for c in rows.columns])
 
-    def _constant_parameters(self) -> dict[str, tuple[str, ...]]:
+    def parameters(self) -> dict[str, tuple[float | None, float | None]]:
+        """Each column's centre and scale, of a scaler fitted without groups; None if it had no values."""
         fitted = {row.column_name: (row.centre, row.scale) for row in self.table.collect()}
-        return {name: tuple(map(double_sql, fitted.get(name, (None, None)))) for name in self.columns}
+        return {name: fitted.get(name, (None, None)) for name in self.columns}
+
+    def _constant_parameters(self) -> dict[str, tuple[str, ...]]:
+        return {name: tuple(map(double_sql, values)) for name, values in self.parameters().items()}
 
     def _joined_parameters(self, rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, ...]]]:
         names = {name: (f"_centre_{i}", f"_scale_{i}") for i, name in enumerate(self.columns)}
