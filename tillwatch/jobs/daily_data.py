@@ -20,7 +20,7 @@ from tillwatch.schema import LABEL, REQUEST_FLAGS, TABLES, ddl
 from tillwatch.sources.files import csv_reader
 from tillwatch.sources.partitions import append_new, partition_values, read_partitions, replace_partitions
 from tillwatch.sources.reference import DEFAULT_CAPACITY, ReferenceState, RollingReference
-from tillwatch.sources.storage import materialize, unique_name
+from tillwatch.sources.storage import unique_name, working_copy
 from tillwatch.sources.tables import small_table
 
 _PER_BATCH = ["batch_date"]
@@ -45,8 +45,8 @@ def run_daily_data(
     done = partition_values(_runs(spark, output), "batch_date")
     pending = transactions.where(in_range & ~F.col("batch_date").isin(done))
     if dates := partition_values(pending, "batch_date"):
-        landed = _land(pending, dates, f"{output}/landed.csv")
-        _process(landed, output, RollingReference(spark, f"{output}/reference", reference_capacity))
+        with working_copy(_land(pending, dates, f"{output}/landed.csv")) as landed:
+            _process(landed, output, RollingReference(spark, f"{output}/reference", reference_capacity))
     return _runs(spark, output).where(in_range).drop("preprocessor_path")
 
 
@@ -63,11 +63,11 @@ def _runs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _land(batches: DataFrame, dates: list[date], folder: str) -> DataFrame:
-    """Write the batches as CSV and parse that once; every later step works on what was landed."""
+    """Write the batches as CSV and read them back; every later step works on what was landed."""
     types = TABLES["card_transactions"]
     replace_partitions(batches.select(*types), folder, _PER_BATCH, "csv")
     stored = csv_reader(batches.sparkSession).schema(ddl(types)).option("mode", "FAILFAST").load(folder)
-    return materialize(stored.where(F.col("batch_date").isin(dates)).select(*types))
+    return stored.where(F.col("batch_date").isin(dates)).select(*types)
 
 
 def _process(landed: DataFrame, output: str, reference: RollingReference) -> None:

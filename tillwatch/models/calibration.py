@@ -11,8 +11,7 @@ from tillwatch.plans.quantiles import place_among_cuts
 from tillwatch.schema import PROBABILITY
 from tillwatch.session import ship_with_tasks
 
-MAPPING_SCHEMA = "model_version bigint, step_starts array<double>, probabilities array<double>"
-
+_MAPPING = "model_version bigint, step_starts array<double>, probabilities array<double>"
 _BINS = 2000
 
 
@@ -27,7 +26,7 @@ def fit_calibration(scores: DataFrame) -> DataFrame:
     bins = levels.groupBy("model_version", bin_no.alias("bin_no")).agg(
         F.min("threshold").alias("start"), F.sum("frauds").alias("frauds"), F.expr("sum(frauds + legits) as n")
     )
-    return bins.groupBy("model_version").applyInPandas(_pool_adjacent_violators, MAPPING_SCHEMA)
+    return bins.groupBy("model_version").applyInPandas(_pool_adjacent_violators, _MAPPING)
 
 
 def calibrate(scores: DataFrame, mappings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ therefore score transactions, logged predictions and live requests alike.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.ml import Model
@@ -25,6 +25,7 @@ from tillwatch.errors import NotFittedError
 from tillwatch.operators.oversampling import oversample
 from tillwatch.operators.preprocessing import Preprocessor
 from tillwatch.operators.sampling import balanced_weight, fixed_weight, label_counts, labelled
+from tillwatch.operators.thresholds import best_thresholds
 from tillwatch.plans.parallel import run_together
 from tillwatch.policy import DECISION_THRESHOLD, SEED
 from tillwatch.schema import LABEL, PROBABILITY, REQUEST_FIELDS, REQUEST_FLAGS
@@ -98,6 +99,13 @@ class FraudModel:
         threshold = self.threshold if threshold is None else threshold
         return self.score(rows).withColumn("prediction", (F.col(PROBABILITY) >= threshold).cast("int"))
 
+    def with_best_threshold(self, validation: DataFrame, metric: str = "f1") -> "FraudModel":
+        """This model with the threshold that is best for 'f1', 'precision' or 'recall' on labelled rows."""
+        best = best_thresholds(self.score(validation), [], [metric]).first()
+        if best is None:
+            raise ValueError("There are no frauds to choose a threshold by")
+        return replace(self, threshold=best.threshold)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store in a new folder. The manifest is written last, so a half-saved model cannot be loaded."""
         parts = (

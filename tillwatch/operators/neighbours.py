@@ -9,12 +9,12 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.space import Boxes, nearest
 from tillwatch.plans.joins import lookup
-from tillwatch.session import CELL_POINTS, ship_with_tasks, tuning
+from tillwatch.session import BLOCK_ROWS, CELL_POINTS, ship_with_tasks, tuning
 from tillwatch.sources.storage import materialize
 
 _MOST_CELLS = 2**16
@@ -112,9 +112,26 @@ def _search(
     at_home = searched.select("id", F.inline(F.arrays_zip("neighbour", "distance"))).where("id != neighbour")
     if not splits.value:
         return at_home
-    visitors = searched.select(F.explode("visits").alias("host"), "id", "radius", *axes).groupBy("host")
-    residents = searched.select(*[F.col(name).alias(name) for name in ("cell", "id", *axes)]).groupBy("cell")
+    visitors, residents = _visiting_parties(searched, axes)
     return at_home.unionByName(visitors.cogroup(residents).applyInPandas(search_on_visit, _PAIRS))
 
 
+def _visiting_parties(searched: DataFrame, axes: Sequence[str]) -> tuple[GroupedData, GroupedData]:
+    """Visitors in parties of bounded size, and for each party the residents of the cell it visits."""
+    party_size = tuning(searched.sparkSession, BLOCK_ROWS)
+    visitors = searched.select(F.explode("visits").alias("cell"), "id", "radius", *axes)
+    # One row per cell, and the sample bounds the number of cells.
+    hosts = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_size).alias("n_parties")))
+
+    def in_parties(points: DataFrame, party: str) -> GroupedData:
+        # Both sides stem from one table, so their columns are aliased to tell them apart.
+        columns = [f"{name} as {name}" for name in points.columns]
+        return points.join(hosts, "cell").selectExpr(*columns, f"{party} as party").groupBy("cell", "party")
+
+    return (
+        in_parties(visitors, "pmod(xxhash64(id), n_parties)"),
+        in_parties(searched.select("cell", "id", *axes), "explode(sequence(0L, n_parties - 1))"),
+    )
+
+
 ship_with_tasks(__name__)

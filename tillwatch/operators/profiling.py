@@ -13,6 +13,7 @@ from tillwatch.plans.ordering import before, overall, scan, upto
 from tillwatch.plans.quantiles import exact_quantiles
 from tillwatch.plans.reshape import side_by_side, summarize_columns
 from tillwatch.schema import LABEL, RAW_COLUMNS
+from tillwatch.sources.tables import small_table
 
 OUTLIER_DEVIATIONS = 3
 MAX_CATEGORY_SHARE = 0.5
@@ -101,7 +102,9 @@ def summary_by_label(transactions: DataFrame) -> DataFrame:
     levels = {"amount_q25": 0.25, "amount_median": 0.5, "amount_q75": 0.75}
     quartiles = exact_quantiles(rows, ["label_group"], F.col("amount"), levels)
     leading = [name for name in figures.columns if name != "amount_max"]
-    return side_by_side(["label_group"], figures, quartiles).select(*leading, *levels, "amount_max")
+    whole_table = small_table(transactions.sparkSession, [("all",)], "label_group string")
+    summaries = side_by_side(["label_group"], figures, quartiles, whole_table).fillna(0, ["n_rows", "n_amounts"])
+    return summaries.select(*leading, *levels, "amount_max")
 
 
 def value_shares(rows: DataFrame, column: str) -> DataFrame:

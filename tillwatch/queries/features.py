@@ -12,7 +12,7 @@ from tillwatch.operators.scaling import fit_scaler
 from tillwatch.operators.velocity import distinct_payments, with_velocity
 from tillwatch.queries.periods import history_and_latest_week
 from tillwatch.schema import LABEL, RAW_NUMBERS, RAW_TEXTS, REQUEST_FLAGS
-from tillwatch.sources.storage import scratch_folder
+from tillwatch.sources.storage import scratch_folder, store
 from tillwatch.sources.tables import load
 
 _NEIGHBOUR_TOLERANCE = 0.5
@@ -43,10 +43,8 @@ def engineer_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_label_encoders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store a code for every value of every text column, ids and names included."""
-    table = fit_encoders(load(spark, sf_dir, "card_transactions"), RAW_TEXTS).table
-    folder = scratch_folder(spark, "encoders")
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    encoders = fit_encoders(load(spark, sf_dir, "card_transactions"), RAW_TEXTS)
+    return store(encoders.table, scratch_folder(spark, "encoders"))
 
 
 def scale_standard(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillwatch.sources.partitions import read_partitions, replace_partitions
 from tillwatch.sources.reference import DEFAULT_CAPACITY, RollingReference
 from tillwatch.sources.requests import parse_requests
 from tillwatch.sources.retention import PredictionArchive
-from tillwatch.sources.storage import scratch_folder
+from tillwatch.sources.storage import scratch_folder, store
 from tillwatch.sources.tables import load, small_table
 from tillwatch.streaming.feed import cut_into_deliveries
 
@@ -83,7 +83,7 @@ def sort_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish all transactions in one total time order, and give each row's rank in it."""
     order = [F.asc_nulls_last("ts"), "row_id"]
     ranked = numbered(load(spark, sf_dir, "card_transactions"), [], order, "time_rank")
-    return _published(ranked, "sorted").select("row_id", "time_rank", "ts", "transaction_id")
+    return store(ranked, scratch_folder(spark, "sorted")).select("row_id", "time_rank", "ts", "transaction_id")
 
 
 def preview_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def preview_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect and store the last hour's predictions, the current data of a drift check."""
-    current = _published(predictions.recent_predictions(load(spark, sf_dir, "prediction_log")), "current")
+    recent = predictions.recent_predictions(load(spark, sf_dir, "prediction_log"))
+    current = store(recent, scratch_folder(spark, "current"))
     return current.select("prediction_id", "transaction_id", "scored_at", "age_seconds", PROBABILITY, "prediction")
 
 
@@ -142,9 +143,3 @@ def _exported(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'export')}/{name}"
     write_table(load(spark, sf_dir, "card_transactions"), path)
     return read_table(spark, path, TABLES["card_transactions"])
-
-
-def _published(rows: DataFrame, purpose: str) -> DataFrame:
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

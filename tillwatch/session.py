@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 REQUIRED_CONF = {
-    # The JVM only interprets a longer method, which would make the wide projections ten times slower.
+    # The wide projections would generate a longer method, which the JVM interprets and never compiles.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stored times are UTC wall-clock values.
     "spark.sql.session.timeZone": "UTC",

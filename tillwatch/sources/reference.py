@@ -102,5 +102,6 @@ def _totals_through_positions(rows: DataFrame, positions: Sequence[int]) -> dict
 
     in_block = Window.partitionBy("batch_date", "block").orderBy("row_id")
     running = {name: or_zero(f"{name}_before") + F.expr(sql).over(in_block) for name, sql in _TOTALS.items()}
+    # There is one wanted block per position.
     found = keyed.join(F.broadcast(wanted.drop(*_TOTALS)), ["batch_date", "block"]).withColumns(running)
     return {row.n_rows: row for row in found.where(F.col("n_rows").isin(list(positions))).collect()}

@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a new Parquet folder, and give them as read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -105,6 +113,20 @@ class OwnFolder:
                 file_system.delete(status.getPath(), True)
 
 
+@contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as Parquet in the shared folder, for as long as the block runs.
+
+    Unlike with :func:`materialize`, each of many narrow passes then reads only the columns it needs.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "working-copy")
+    try:
+        yield store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

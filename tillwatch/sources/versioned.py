@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.storage import OwnFolder, children, exists, read_document, write_document
+from tillwatch.sources.storage import OwnFolder, children, exists, read_document, store, write_document
 
 _MARKER = "_committed.json"
 _VERSIONS_KEPT = 3
@@ -52,10 +52,10 @@ class VersionedTable:
         """Replace the table by these rows, which may be derived from its current version."""
         version, notes = self.next_version(), notes or {}
         target = OwnFolder(self.spark, self.folder, f"v{version:012d}")
-        rows.write.parquet(target.path)
+        stored = store(rows, target.path)
         marker = {"version": version, "schema": rows.schema.jsonValue(), "notes": notes}
         write_document(self.spark, f"{target.path}/{_MARKER}", marker)
         self._written.append(target)
         if len(self._written) > _VERSIONS_KEPT:
             self._written.pop(0).remove()
-        return Snapshot(version, self.spark.read.schema(rows.schema).parquet(target.path), notes)
+        return Snapshot(version, stored, notes)
