@@ -27,6 +27,7 @@ from tillwatch.operators.preprocessing import Preprocessor
 from tillwatch.operators.sampling import balanced_weight, fixed_weight, label_counts, labelled
 from tillwatch.operators.thresholds import best_thresholds
 from tillwatch.plans.parallel import run_together
+from tillwatch.plans.reshape import computed_once
 from tillwatch.policy import DECISION_THRESHOLD, SEED
 from tillwatch.schema import LABEL, PROBABILITY, REQUEST_FIELDS, REQUEST_FLAGS
 from tillwatch.sources.storage import exists, materialize, read_document, write_document
@@ -92,7 +93,7 @@ class FraudModel:
         carried = rows.drop(name).select(F.struct("*").alias("_row"), *REQUEST_FIELDS)
         inputs = _model_inputs(self.preprocessor, carried, "_row")
         scored = self.classifier.transform(_as_vectors(inputs, self.preprocessor, "_row"))
-        return scored.select("_row.*", vector_to_array(F.col("probability"))[1].alias(name))
+        return scored.select("_row.*", computed_once(vector_to_array(F.col("probability"))[1]).alias(name))
 
     def predict(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add the probability and ``prediction``, which is 1 from the threshold up."""

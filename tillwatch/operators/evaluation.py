@@ -13,6 +13,7 @@ from tillwatch.functions.numbers import double_sql, is_finite
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.ordering import overall, scan, upto
 from tillwatch.plans.quantiles import even_cuts_sql, place_among_cuts
+from tillwatch.plans.reshape import computed_once
 from tillwatch.policy import DECISION_THRESHOLD
 from tillwatch.schema import LABEL, PROBABILITY
 
@@ -34,9 +35,10 @@ def score_levels(rows: DataFrame, by: Sequence[str], score: str = PROBABILITY) -
     ``frauds`` and ``legits`` have exactly that score, ``tp`` and ``fp`` at least that score, and
     ``n_frauds``, ``n_legits`` and ``n_levels`` describe the whole group.
     """
+    scores = rows.select(*by, LABEL, computed_once(F.col(score).cast("double")).alias("threshold"))
     counts = (
-        usable_scores(rows, score)
-        .groupBy(*by, F.col(score).cast("double").alias("threshold"))
+        usable_scores(scores, "threshold")
+        .groupBy(*by, "threshold")
         .agg(F.expr(f"count_if({LABEL} = 1) as frauds"), F.expr(f"count_if({LABEL} = 0) as legits"))
     )
     return scan(

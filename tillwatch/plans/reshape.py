@@ -1,14 +1,23 @@
-"""Turning columns into rows, and several summaries into one."""
+"""Shaping plans: columns into rows, several summaries into one, and costly values computed once."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quoted
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for a ``select``, in a form that later filters cannot be pushed into.
+
+    Spark pushes a filter below a projection by copying in the projection's formula, so each comparison
+    with a model's score would run the model again. A generator's output is never substituted that way.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of the tables; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
