@@ -8,22 +8,17 @@ from tillwatch.jobs.scoring import train_scoring_model
 from tillwatch.session import build_session
 from tillwatch.sources.tables import load
 
-# The tables are tiny, so a quick start matters more than peak speed.
-JVM_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-)
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
 
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[4]", conf)
     session.sparkContext.setLogLevel("ERROR")

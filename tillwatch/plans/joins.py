@@ -5,6 +5,7 @@ table is usually a fresh aggregate on the join key, which rules that out, so hot
 In all these joins null is a key value like any other.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from tillwatch.sources.storage import materialize
 
 _MOST_SALTED_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# Salts land in partitions at random, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 
 
 def lookup(
@@ -62,41 +65,41 @@ def fits_broadcast(rows: DataFrame, table_bytes: int | None) -> bool:
     return (table_bytes or 0) <= tuning(rows.sparkSession, BROADCAST_BYTES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with very many rows, estimated from a sample.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys with very many rows, hottest first, each with the number of salts it needs.
 
-    They only steer salting: a key that is not listed is still joined exactly. The list is bounded, and
-    a key that misses it holds no more than a thousandth of the rows.
+    They are estimated from a sample and only steer salting: a key that is not listed is still joined exactly.
+    The list is bounded, and a key that misses it holds no more than a thousandth of the rows.
     """
     limit = tuning(rows.sparkSession, HOT_KEY_ROWS)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(_MOST_SALTED_KEYS)]
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    return {key: _SALTS_PER_TASK * min(math.ceil(count / fraction / limit), n_partitions) for key, count in hottest}
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    hot: list[int],
+    hot: dict[int, int],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads each of the :func:`hot_keys` over all partitions.
+    """A shuffle join that spreads each of the :func:`hot_keys` over as many tasks as its size calls for.
 
     A row's salt is a hash of ``spread_by`` (all columns by default), so a retried task sends it to the
     same place. Only the hot keys' table rows are repeated.
     """
     if not hot:
         return join_on(rows, table, keys, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(hot)
-    row_salt = F.pmod(F.hash(*map(quoted, spread_by or rows.columns)), F.lit(salts))
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    hashes, salts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    n_salts = F.expr(f"if({key_hash} in ({hashes}), map_from_arrays(array({hashes}), array({salts}))[{key_hash}], 1)")
     return join_on(
-        rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0)),
-        table.withColumn("_salt", F.explode(table_salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, spread_by or rows.columns)), n_salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")

@@ -31,6 +31,14 @@ def without_repeats(stream: DataFrame, key: str, time: str, allowance_seconds: i
     )
 
 
+def is_replay(state: Snapshot | None, number: int) -> bool:
+    """Whether the state already holds this delivery. Only the last one may come again."""
+    last = state.notes["delivery"] if state else -1
+    if last > number:
+        raise RuntimeError(f"The stored state is at delivery {last} but the stream's checkpoint is at {number}")
+    return last == number
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its output below one folder. Any streaming source can feed it."""
 
@@ -97,12 +105,12 @@ class CarryingJob(StreamJob):
         """The results that are still open, given that nothing more will come."""
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        state = self.state.latest()
         if delivery.isEmpty():
             return
+        state = self.state.latest()
         if state and state.notes.get("closed"):
             raise RuntimeError(f"The stream in {self.folder} was closed and takes no more rows")
-        if state is None or state.notes["delivery"] < number:
+        if not is_replay(state, number):
             self._commit(self.advance(delivery, state), number)
 
     def close(self) -> None:

@@ -11,7 +11,7 @@ from tillwatch.schema import LABEL
 from tillwatch.sources.partitions import read_partitions, replace_partitions
 from tillwatch.sources.tables import small_table
 from tillwatch.sources.versioned import VersionedTable
-from tillwatch.streaming.base import StreamJob
+from tillwatch.streaming.base import StreamJob, is_replay
 
 # Each count with its condition on a prediction and its label.
 _CELLS = {
@@ -46,7 +46,7 @@ class DailyConfusion(StreamJob):
 
     def take(self, delivery: DataFrame, number: int) -> None:
         counts = self._counts.latest()
-        if counts and counts.notes["delivery"] >= number:
+        if is_replay(counts, number):
             return
         events, log_folder = delivery.withColumn("delivery", F.lit(number).cast("bigint")), f"{self.folder}/events"
         replace_partitions(events.distinct(), log_folder, ["delivery"])

@@ -27,3 +27,9 @@ def advance_clock(delivery: DataFrame, state: Snapshot | None) -> int:
 def settled_until(clock: int) -> int:
     """The payment time before which every payment that is not late has arrived."""
     return clock - LATE_AFTER_SECONDS * MICROS
+
+
+def punctual(delivery: DataFrame, state: Snapshot | None) -> DataFrame:
+    """The payments that came in time. One that the feed held back until its time was settled is late too."""
+    in_time = delivery.where(F.col("ts").isNotNull() & ~is_late())
+    return in_time.where(micros("ts") >= settled_until(state.notes["clock"])) if state else in_time

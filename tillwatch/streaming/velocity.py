@@ -9,7 +9,7 @@ from tillwatch.operators.velocity import distinct_payments, with_velocity
 from tillwatch.sources.tables import small_table
 from tillwatch.sources.versioned import Snapshot, VersionedTable
 from tillwatch.streaming.base import CarryingJob, Step, StreamJob
-from tillwatch.streaming.lateness import advance_clock, is_late, settled_until
+from tillwatch.streaming.lateness import advance_clock, punctual, settled_until
 
 _PAYMENT = ["auth_id", "cardholder_no", "ts", "amount"]
 _VELOCITY = "transactions_last_24h bigint, total_amount_last_24h double, transactions_last_1h bigint"
@@ -29,7 +29,7 @@ class PaymentVelocity(CarryingJob):
 
     def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
         clock = advance_clock(delivery, state)
-        payments = _merged(delivery.where(~is_late()), state)
+        payments = _merged(punctual(delivery, state), state)
         settled = micros("ts") < settled_until(clock)
         needed = payments.where(micros("ts") > settled_until(clock) - DAY * MICROS)
         return Step(needed, {"clock": clock}, self._unreported(payments.where(settled), state))

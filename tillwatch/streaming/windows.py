@@ -9,7 +9,7 @@ from tillwatch.policy import LATE_AFTER_SECONDS
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.versioned import Snapshot
 from tillwatch.streaming.base import CarryingJob, Step, without_repeats
-from tillwatch.streaming.lateness import advance_clock, is_late, settled_until
+from tillwatch.streaming.lateness import advance_clock, punctual, settled_until
 
 
 class HourlyTotals(CarryingJob):
@@ -27,7 +27,7 @@ class HourlyTotals(CarryingJob):
 
     def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
         clock = advance_clock(delivery, state)
-        payments = delivery.where(F.col("ts").isNotNull() & ~is_late()).select(
+        payments = punctual(delivery, state).select(
             window_start("ts", HOUR).alias("window_start"),
             "merchant_category",
             F.lit(1).alias("n_payments"),
