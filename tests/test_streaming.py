@@ -1,13 +1,14 @@
 """Streams give the same result wherever deliveries are cut, also when they stop at the worst moment."""
 
 import random
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, run_sql, stopping_at
+from tests.support import Stop, assert_same_rows, run_sql, stopping_at, table_of
 from tillwatch.jobs.scoring import run_batch_scoring
 from tillwatch.queries import streams_sql
 from tillwatch.sources import versioned
@@ -102,6 +103,20 @@ def test_velocity_history_expires_and_a_stop_between_results_and_state_repeats_n
         inbox.replay([third], job.start)
 
 
+def test_a_payment_held_back_by_the_feed_does_not_reopen_its_window(spark, tmp_path):
+    def delivery(auth_id, hour):
+        at = datetime(2025, 3, 3, hour)
+        return table_of(spark, "card_auths", [{"auth_id": auth_id, "received_at": at, "ts": at}])
+
+    job = HourlyTotals(spark, str(tmp_path))
+    for number, hour in enumerate((8, 12, 8)):
+        job.take(delivery(number, hour), number)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.take(delivery(9, 13), 0)
+    job.close()
+    assert sorted((row.window_start.hour, row.n_payments) for row in job.results().collect()) == [(8, 1), (12, 1)]
+
+
 def test_drift_blocks_do_not_depend_on_the_cuts(spark, awkward_tables, tmp_path):
     job = BlockDrift(spark, str(tmp_path), load(spark, awkward_tables, "card_transactions"), block_size=100)
     deliveries = deliveries_of(spark, awkward_tables, "prediction_log", "prediction_id")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. Only fitted ones store anything."""
+"""Transformations from DataFrames to DataFrames."""

@@ -3,7 +3,7 @@
 Types always come from a declaration. Inferring them would turn ``card_last4`` into a number.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +17,8 @@ from tillwatch.sources.storage import exists
 from tillwatch.sources.tables import small_table
 
 FORMATS = ("csv", "json", "parquet")
-KNOWN_TYPES = {name: kind for columns in TABLES.values() for name, kind in columns.items()}
+
+_KNOWN_TYPES = {name: kind for columns in TABLES.values() for name, kind in columns.items()}
 
 # Standard CSV: quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 _CSV_OPTIONS = {
@@ -64,11 +65,11 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     raise ValueError(f"Unsupported file format {file_format!r}; choose from {FORMATS}")
 
 
-def read_table(spark: SparkSession, source: DataFrame | str, types: Mapping[str, str] = KNOWN_TYPES) -> DataFrame:
+def read_table(spark: SparkSession, source: DataFrame | str, types: dict[str, str] | None = None) -> DataFrame:
     """A table given as itself or as a path. Text that is not of its column's type fails the read.
 
-    CSV columns are found by the header, in any order; those without a declared type are text. From JSON
-    exactly the columns in ``types`` are read.
+    CSV columns are found by the header, in any order. They get their type from ``types``, by default from the
+    declared tables, and are otherwise text. JSON has no header, so ``types`` must list its columns.
     """
     if isinstance(source, DataFrame):
         return source
@@ -78,7 +79,10 @@ def read_table(spark: SparkSession, source: DataFrame | str, types: Mapping[str,
     if file_format == "parquet":
         return spark.read.parquet(source)
     if file_format == "json":
+        if not types:
+            raise ValueError(f"Reading {source} needs its columns and their types")
         return spark.read.json(source, ddl(types), multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    types = _KNOWN_TYPES if types is None else types
     declared = {name: types.get(name, "string") for name in csv_reader(spark).load(source).columns}
     return csv_reader(spark).schema(ddl(declared)).options(enforceSchema=False, mode="FAILFAST").load(source)
 
