@@ -132,8 +132,11 @@ def test_retraining_needs_severe_drift_and_registers_one_version_per_day(spark,
     latest = max(run_sql(medium_tables, drift_sql.DATASET_DRIFT_SCORE).to_pylist(), key=lambda day: day["scored_date"])
     assert first == second and first[:3] == (latest["scored_date"], pytest.approx(latest["drift_score"]), True)
     assert first.promoted == (first.candidate_ap > first.current_ap) and first.candidate_ap > 0.3
-    stages = [row.model_stage for row in registry.versions().orderBy("model_version").collect()]
-    assert stages == (["Archived", "Production"] if first.promoted else ["Production", "Staging"])
+    (candidate,) = registry.versions().where("run_key is not null").collect()
+    (production,) = registry.versions().where("model_stage = 'Production'").collect()
+    archived = registry.stage_changes().where("old_stage = 'Production' and new_stage = 'Archived'")
+    assert (candidate == production) == (archived.count() == 1) == first.promoted
+    assert candidate.model_version == 1 + tables[1].agg(F.max("model_version")).first()[0]
 
 
 def test_the_command_line_runs_queries_and_flows_and_gives_exit_codes(spark, awkward_tables, tmp_path, capsys):

@@ -129,6 +129,13 @@ def test_appending_many_batches_at_once_equals_appending_them_in_turn(spark, bat
     assert sorted(reference.read().collect()) == kept
 
 
+def test_a_batch_that_comes_late_takes_its_place_in_date_order(spark, batches, tmp_path):
+    reference = RollingReference(spark, str(tmp_path), capacity=12)
+    reference.append(batches.where("day(batch_date) != 5"))
+    reference.append(batches)
+    assert sorted(reference.read().collect()) == sorted(batches.collect())[-12:]
+
+
 def test_a_stop_during_an_append_leaves_the_old_reference(spark, batches, tmp_path):
     reference = RollingReference(spark, str(tmp_path), capacity=6)
     reference.append(batches.where("day(batch_date) = 3"))

@@ -6,18 +6,18 @@ Below the output folder: ``candidates`` with the saved models, and ``registry``.
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.classifier import TrainingSet
-from tillwatch.models.registry import PRODUCTION, STAGING, ModelRegistry
+from tillwatch.models.registry import ARCHIVED, PRODUCTION, STAGING, ModelRegistry
 from tillwatch.operators.drift import Reference, drift_scores
 from tillwatch.operators.evaluation import evaluate, usable_scores
 from tillwatch.operators.labels import with_labels
 from tillwatch.operators.predictions import distinct_predictions
 from tillwatch.plans.parallel import run_together
 from tillwatch.policy import DRIFT, DriftPolicy
-from tillwatch.schema import LABEL, PROBABILITY, REQUEST_FIELDS
+from tillwatch.schema import LABEL, REQUEST_FIELDS
 from tillwatch.sources.storage import materialize, unique_name
 from tillwatch.sources.tables import small_table
 
@@ -44,35 +44,49 @@ def run_retraining(
     run_date = run_date or log.agg(F.to_date(F.max("scored_at"))).first()[0]
     if run_date is None:
         return small_table(spark, [], _RESULT)
-    that_day = distinct_predictions(log.where(F.to_date("scored_at") == run_date))
-    columns = [LABEL, *REQUEST_FIELDS]
-    test_rows = materialize(usable_scores(with_labels(that_day, verdicts, "inner")).select(PROBABILITY, *columns))
-    checks = (
-        lambda: drift_scores(Reference.of(transactions, REQUEST_FIELDS).test(that_day, [], policy), [], policy).first(),
-        lambda: evaluate(test_rows, []).first(),
-    )
+    scored_date = F.to_date("scored_at")
+    that_day = materialize(distinct_predictions(log.where(scored_date == run_date)))
+    test_rows = usable_scores(with_labels(that_day, verdicts, "inner"))
+    checks = (lambda: _drift(transactions, that_day, policy), lambda: evaluate(test_rows, []).first())
     drift, current = run_together(spark, checks)
 
     candidate_ap, promoted = None, False
     if drift.severe_drift:
         registry, run_key = ModelRegistry(spark, f"{output}/registry"), f"retraining of {run_date}"
+        if registry.versions().isEmpty():
+            registry.adopt(_versions_in(log, run_date))
         if registry.find(run_key) is None:
-            earlier = with_labels(distinct_predictions(log.where(F.to_date("scored_at") < run_date)), verdicts, "inner")
-            examples = materialize(transactions.select(*columns).unionByName(earlier.select(*columns)))
+            examples = _examples(transactions, log.where(scored_date < run_date), verdicts)
             candidate, path = TrainingSet.of(examples).fit(kind), f"{output}/candidates/{unique_name(kind)}"
             candidate.save(spark, path)
-            registry.adopt(_serving_version(log))
-            registry.register(kind, path, evaluate(candidate.score(test_rows), []).first().asDict(), run_key)
+            metrics = evaluate(candidate.score(test_rows), []).first()
+            registry.register(kind, path, metrics.asDict(), run_key)
         candidate_ap, promoted = _promote_if_better(registry, run_key, current.average_precision)
 
     outcome = (drift.severe_drift, current.n_rows or 0, current.average_precision, candidate_ap, promoted)
     return small_table(spark, [(run_date, drift.drift_score, *outcome)], _RESULT)
 
 
-def _serving_version(log: DataFrame) -> DataFrame:
-    """The highest version that has served, for a registry that has not heard of it."""
-    highest = log.agg(F.max("model_version").alias("model_version"), F.min("scored_at").alias("registered_at"))
-    return highest.where("model_version is not null").withColumn("model_stage", F.lit(PRODUCTION))
+def _drift(transactions: DataFrame, predictions: DataFrame, policy: DriftPolicy) -> Row:
+    tests = Reference.of(transactions, REQUEST_FIELDS).test(predictions, policy=policy)
+    return drift_scores(tests, policy=policy).first()
+
+
+def _examples(transactions: DataFrame, log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    columns = [LABEL, *REQUEST_FIELDS]
+    live = with_labels(distinct_predictions(log), verdicts, "inner")
+    return materialize(transactions.select(*columns).unionByName(live.select(*columns)))
+
+
+def _versions_in(log: DataFrame, run_date: date) -> DataFrame:
+    """The versions that have served, to start a new registry. The day's busiest one is in production."""
+    served = (
+        log.where("model_version is not null")
+        .groupBy("model_version")
+        .agg(F.min("scored_at").alias("registered_at"), F.count_if(F.to_date("scored_at") == run_date).alias("calls"))
+    )
+    is_busiest = F.row_number().over(Window.orderBy(F.desc("calls"), F.desc("model_version"))) == 1
+    return served.withColumn("model_stage", F.when(is_busiest, PRODUCTION).otherwise(ARCHIVED)).drop("calls")
 
 
 def _promote_if_better(registry: ModelRegistry, run_key: str, current_ap: float | None) -> tuple[float | None, bool]:

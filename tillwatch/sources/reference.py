@@ -1,10 +1,9 @@
 """The drift reference: a stored table of the most recently delivered transactions."""
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
@@ -55,40 +54,58 @@ class RollingReference:
         merged = batches.where(~F.col("batch_date").isin(list(history)))
         if stored is not None:
             merged = stored.unionByName(merged)
-        ends = _totals_through_each_date(merged)
-
-        spans = {}
-        for day in sorted(ends.keys() - history.keys()):
-            end = ends[max([day, *history])]
-            is_first = not history and not spans
-            spans[day] = (0 if is_first else max(0, end.n_rows - self.capacity), end)
-        if not spans:
+        ends = _marks_after_each_date(merged)
+        new_dates = sorted(ends.keys() - history.keys())
+        if not new_dates:
             return
 
-        dropped = _totals_through_positions(merged, [n_dropped for n_dropped, _ in spans.values() if n_dropped])
-        for day, (n_dropped, end) in spans.items():
-            n_rows, n_labels, label_sum = (end[c] - (dropped[n_dropped][c] if n_dropped else 0) for c in _TOTALS)
-            history[day] = ReferenceState(n_rows, label_sum / n_labels if n_labels else None)
-        if dropped:
-            last, day = dropped[max(dropped)], F.col("batch_date")
-            merged = merged.where((day > last.batch_date) | (day == last.batch_date) & (F.col("row_id") > last.row_id))
-        self._table.write(merged.hint("rebalance"), {str(day): state for day, state in history.items()})
+        # After each append the reference is a stretch of the merged rows. It ends with the newest batch so far.
+        end_after = {day: ends[max([day, *history])] for day in new_dates}
+        n_dropped = {day: max(0, end.n_rows - self.capacity) for day, end in end_after.items()}
+        if not history:
+            n_dropped[new_dates[0]] = 0
+        starts = {0: _Mark(), **_marks_after_rows(merged, sorted(set(n_dropped.values()) - {0}))}
+        history |= {day: end_after[day].since(starts[n_dropped[day]]) for day in new_dates}
 
+        kept = merged.where(starts[n_dropped[new_dates[-1]]].lies_before_row())
+        self._table.write(kept.hint("rebalance"), {str(day): state for day, state in history.items()})
 
-def _totals() -> list:
+
+class _Mark(NamedTuple):
+    """A place in the order of rows: the totals up to there, and the key of the row just before it."""
+
+    n_rows: int = 0
+    n_labels: int = 0
+    label_sum: int = 0
+    batch_date: date | None = None
+    row_id: int | None = None
+
+    def since(self, start: "_Mark") -> ReferenceState:
+        n_labels = self.n_labels - start.n_labels
+        fraud_rate = (self.label_sum - start.label_sum) / n_labels if n_labels else None
+        return ReferenceState(self.n_rows - start.n_rows, fraud_rate)
+
+    def lies_before_row(self) -> Column:
+        if self.row_id is None:
+            return F.lit(True)
+        day = F.col("batch_date")
+        return (day > self.batch_date) | ((day == self.batch_date) & (F.col("row_id") > self.row_id))
+
+
+def _totals() -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in _TOTALS.items()]
 
 
-def _totals_through_each_date(rows: DataFrame) -> dict[date, Row]:
-    running, ends = dict.fromkeys(_TOTALS, 0), {}
-    for batch in sorted(rows.groupBy("batch_date").agg(*_totals()).collect()):
+def _marks_after_each_date(rows: DataFrame) -> dict[date, _Mark]:
+    running, marks = dict.fromkeys(_TOTALS, 0), {}
+    for batch in sorted(rows.groupBy("batch_date").agg(*_totals(), F.max("row_id").alias("row_id")).collect()):
         running = {name: total + batch[name] for name, total in running.items()}
-        ends[batch.batch_date] = Row(**running)
-    return ends
+        marks[batch.batch_date] = _Mark(**running, batch_date=batch.batch_date, row_id=batch.row_id)
+    return marks
 
 
-def _totals_through_positions(rows: DataFrame, positions: Sequence[int]) -> dict[int, Row]:
-    """The key of the row at each position, with the totals up to it.
+def _marks_after_rows(rows: DataFrame, positions: list[int]) -> dict[int, _Mark]:
+    """The mark after the row at each position, counted from 1.
 
     Only blocks of ids are put in order; rows are sorted just in the one block that holds each position.
     """
@@ -98,10 +115,11 @@ def _totals_through_positions(rows: DataFrame, positions: Sequence[int]) -> dict
     blocks = keyed.groupBy("batch_date", "block").agg(*_totals())
     placed = scan(blocks, [], ["batch_date", "block"], **{f"{name}_before": before(name) for name in _TOTALS})
     start = F.col("n_rows_before")
-    wanted = placed.where(F.exists(F.lit(list(positions)), lambda at: at.between(start + 1, start + F.col("n_rows"))))
+    wanted = placed.where(F.exists(F.lit(positions), lambda at: at.between(start + 1, start + F.col("n_rows"))))
 
     in_block = Window.partitionBy("batch_date", "block").orderBy("row_id")
     running = {name: or_zero(f"{name}_before") + F.expr(sql).over(in_block) for name, sql in _TOTALS.items()}
     # There is one wanted block per position.
     found = keyed.join(F.broadcast(wanted.drop(*_TOTALS)), ["batch_date", "block"]).withColumns(running)
-    return {row.n_rows: row for row in found.where(F.col("n_rows").isin(list(positions))).collect()}
+    marks = found.where(F.col("n_rows").isin(positions)).select(*_Mark._fields)
+    return {row.n_rows: _Mark(*row) for row in marks.collect()}
