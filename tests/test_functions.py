@@ -57,6 +57,7 @@ def test_ids_are_padded_but_never_cut(spark):
 
 
 def test_csv_lines_are_split_strictly(spark):
+    # The damaged lines are made up for the test.
     cases = {
         'a,"b,""c""",\\': ["a", 'b,"c"', "\\"],
         ',"", ': ["", "", " "],

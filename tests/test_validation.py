@@ -19,6 +19,7 @@ def sound_batch(spark):
 
 
 def test_each_fault_breaks_exactly_its_rules(spark):
+    # The faulty values are made up for the test.
     faults = [
         ({}, set()),
         ({"transaction_id": "TXN00000000"}, {("transaction_id", "unique")}),
