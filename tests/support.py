@@ -4,7 +4,9 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -96,6 +98,10 @@ def table_of(spark, name, records):
     return small_table(spark, rows, ddl(TABLES[name]))
 
 
+def data_files(folder):
+    return set(Path(urlparse(str(folder)).path).rglob("part-*"))
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for table in TABLES:

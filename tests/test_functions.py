@@ -1,4 +1,5 @@
 import math
+from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
@@ -7,12 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import support
 from tillwatch.functions.numbers import dollars, fraction_key, millionths
 from tillwatch.functions.space import nearest
 from tillwatch.functions.tails import chi_square_sf, kolmogorov_tail, normal_two_sided_tail
 from tillwatch.functions.text import csv_fields_sql, typed_sql
+from tillwatch.functions.times import from_micros, micros, to_micros
 from tillwatch.operators.features import padded_id
-from tillwatch.sources.tables import small_table
+from tillwatch.sources.tables import load, small_table
 
 
 def evaluated(spark, values, kind, expression):
@@ -97,3 +100,14 @@ def test_the_search_within_a_task_equals_brute_force(seed, n_points, n_values):
         for distance, neighbour in sorted(zip(np.sqrt((((points - query) / scale) ** 2).sum(axis=1)), ids))[:5]
     ]
     assert list(zip(*nearest(ids, points, queries, np.full(20, np.inf), scale, 5))) == expected
+
+
+def test_times_ignore_the_sessions_zone_and_loading_leaves_it_alone(spark, small_tables):
+    # The first time does not exist on the clocks of that zone.
+    times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1500, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
+    own = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.codegen.hugeMethodLimit": "9000"}
+    with support.settings(spark, own):
+        load(spark, small_tables, "card_auths")
+        assert {key: spark.conf.get(key) for key in own} == own
+        assert evaluated(spark, times, "timestamp_ntz", micros("x")) == list(map(to_micros, times))
+        assert evaluated(spark, times, "timestamp_ntz", from_micros(micros("x"))) == times

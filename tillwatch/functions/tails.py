@@ -45,6 +45,11 @@ def normal_two_sided_tail(z: Column) -> Column:
     return chi_square_tail(z * z, F.lit(1))
 
 
+def normal_upper_tail(z: Column) -> Column:
+    """The chance that a standard normal variable exceeds ``z``."""
+    return _floored(F.when(z > 0, 0).otherwise(1) + F.when(z > 0, 0.5).otherwise(-0.5) * normal_two_sided_tail(z))
+
+
 def chi_square_sf(statistic: float, dof: int) -> float:
     """The upper chi-square tail of one number.
 

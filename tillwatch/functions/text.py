@@ -16,6 +16,11 @@ _ZERO = r"[+-]?[0.]++(?:[eE].*)?"
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
+def text_sql(value: str) -> str:
+    """A text constant, whatever characters it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches_sql(text: str, pattern: str) -> str:
     """Whether the whole text matches the regular expression."""
     return rf"{text} rlike r'\A(?:{pattern})\z'"

@@ -1,4 +1,4 @@
-"""Time arithmetic in whole microseconds. All timestamps are UTC and carry no zone."""
+"""Time arithmetic in whole microseconds. All timestamps are UTC and carry no zone; the session's is ignored."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -9,10 +9,13 @@ MICROS = 1_000_000
 HOUR = 3600
 DAY = 86_400
 
+_EPOCH = "timestamp_ntz'1970-01-01'"
+_MICROSECOND = "interval '0.000001' second"
+
 
 def micros(name: str) -> Column:
     """Microseconds since 1970 of a timestamp column."""
-    return F.unix_micros(F.col(name).cast("timestamp"))
+    return F.call_function("div", F.col(name) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def to_micros(moment: datetime) -> int:
@@ -21,14 +24,30 @@ def to_micros(moment: datetime) -> int:
     return (aware - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
 
 
-def from_micros(value: Column | str) -> Column:
+def from_micros(value: Column) -> Column:
     """The timestamp at so many microseconds since 1970."""
-    return F.timestamp_micros(value).cast("timestamp_ntz")
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * value
+
+
+def at_micros(value: int) -> Column:
+    """A constant timestamp. Comparing a stored column with it is a filter that reaches the scan."""
+    return from_micros(F.lit(value))
+
+
+def from_until(name: str, start: int | None, end: int | None) -> Column:
+    """Whether the timestamp is at or after the start and before the end, in microseconds. None is an open end."""
+    from_start = F.lit(True) if start is None else F.col(name) >= at_micros(start)
+    return from_start if end is None else from_start & (F.col(name) < at_micros(end))
+
+
+def window_micros(name: str, seconds: int) -> Column:
+    """The start, in microseconds, of the clock-aligned window of this length that holds the timestamp."""
+    return micros(name) - F.pmod(micros(name), F.lit(seconds * MICROS))
 
 
 def window_start(name: str, seconds: int) -> Column:
     """The start of the clock-aligned window of this length that holds the timestamp."""
-    return from_micros(micros(name) - F.pmod(micros(name), F.lit(seconds * MICROS)))
+    return from_micros(window_micros(name, seconds))
 
 
 def seconds_between(start: str, end: str) -> Column:

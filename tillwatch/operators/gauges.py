@@ -46,7 +46,7 @@ def sustained_alerts(
     fired = F.min(F.when(at - F.col("since") >= for_seconds * MICROS, at))
     return (
         scan(starts, ["replica_name"], ["at"], since=upto("start", F.max))
-        .groupBy("replica_name", from_micros("since").alias("started_at"))
+        .groupBy("replica_name", from_micros(F.col("since")).alias("started_at"))
         .agg(
             from_micros(fired).alias("fired_at"),
             from_micros(F.max(at)).alias("ended_at"),

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR, MICROS, from_micros, micros, to_micros
+from tillwatch.functions.numbers import finite_sql
+from tillwatch.functions.times import HOUR, MICROS, at_micros, micros, to_micros
+from tillwatch.schema import PROBABILITY
 
 SPIKE_SHARE = 0.10
 
@@ -21,7 +23,7 @@ def recent_predictions(log: DataFrame, run_time: datetime | None = None, seconds
     The run time defaults to that of the latest prediction. If none is recent, there are no rows.
     """
     now = to_micros(run_time) if run_time else log.agg(F.max(micros("scored_at"))).first()[0] or 0
-    oldest, newest = from_micros(F.lit(now - seconds * MICROS + 1)), from_micros(F.lit(now))
+    oldest, newest = at_micros(now - seconds * MICROS + 1), at_micros(now)
     recent = log.where(F.col("scored_at").between(oldest, newest)).dropDuplicates(["prediction_id"])
     return recent.withColumn("age_seconds", (F.lit(now) - micros("scored_at")) / MICROS)
 
@@ -42,3 +44,27 @@ def flagged_share(log: DataFrame) -> DataFrame:
             "is_spike": share >= SPIKE_SHARE,
         }
     )
+
+
+def confidence_distribution(log: DataFrame) -> DataFrame:
+    """Per day and model version, the predictions in each tenth of probability and the share flagged there.
+
+    Band -1 is for predictions without a finite probability. Empty bands are listed too, so that days line up.
+    """
+    by = ["scored_date", "model_version"]
+    edges_passed = " + ".join(f"int({finite_sql(PROBABILITY)} >= 0.{tenth}d)" for tenth in range(1, 10))
+    banded = distinct_predictions(log).withColumn("band", F.expr(f"coalesce({edges_passed}, -1)"))
+    bands = ", ".join(
+        f"struct({band} as band, count_if(band = {band}) as n, count_if(band = {band} and prediction = 1) as n_flagged)"
+        for band in range(-1, 10)
+    )
+    counts = banded.groupBy(*by).agg(F.count("*").alias("total"), F.expr(f"array({bands})").alias("bands"))
+    return counts.selectExpr(*by, "total", "inline(bands)").selectExpr(
+        *by,
+        "band",
+        "case when band = -1 then 'none' when band between 2 and 7 then 'medium' else 'high' end as confidence",
+        "n as n_predictions",
+        "n / total as band_share",
+        "n_flagged",
+        "try_divide(n_flagged, n) as flagged_share",
+    )

@@ -3,6 +3,9 @@
 LABEL = "is_fraud"
 PROBABILITY = "fraud_probability"
 
+# The stages of a model version.
+STAGING, PRODUCTION, ARCHIVED = "Staging", "Production", "Archived"
+
 RAW_TYPES = {
     "transaction_id": "string",
     "ts": "timestamp_ntz",

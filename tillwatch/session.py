@@ -5,22 +5,23 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-REQUIRED_CONF = {
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+DEFAULT_CONF = {
     # The wide projections would generate a longer method, which the JVM interprets and never compiles.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Stored times are UTC wall-clock values.
-    "spark.sql.session.timeZone": "UTC",
     # A key given twice is legal JSON; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 RECOMMENDED_CONF = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # A job's many small plans recur, and compiling them again costs more than running them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -44,13 +45,14 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     builder = SparkSession.builder.appName("tillwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **REQUIRED_CONF, **(conf or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_CONF, **DEFAULT_CONF, **(conf or {})}).getOrCreate()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library depends on to a session started elsewhere."""
-    for key, value in REQUIRED_CONF.items():
-        spark.conf.set(key, value)
+    """Give a session started elsewhere the library's defaults. What its owner has set stays as it is."""
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -37,9 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to a new Parquet folder, and give them as read from there."""
-    rows.write.parquet(folder)
+def store(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows to a new Parquet folder, partitioned ``by`` some columns, and give them as read from there."""
+    rows.write.partitionBy(*by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -88,6 +88,25 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def add_document(spark: SparkSession, folder: str, document: dict[str, Any]) -> None:
+    """Write the next of a folder's numbered documents."""
+    last = max((int(name.removesuffix(".json")) for name in _documents(spark, folder)), default=0)
+    write_document(spark, f"{folder}/{last + 1:012d}.json", document)
+
+
+def latest_document(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """What :func:`add_document` last wrote to the folder, if anything."""
+    names = _documents(spark, folder)
+    return read_document(spark, f"{folder}/{names[-1]}") if names else None
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a file or folder, from its time, number of files and size."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return f"{file_system.getFileStatus(location).getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+
+
 class OwnFolder:
     """A folder newly made by this run, and the only kind that the library removes anything from."""
 
@@ -100,6 +119,11 @@ class OwnFolder:
         """Where the folder is."""
         return self._path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.rpartition("/")[2]
+
     def remove(self) -> None:
         """Remove the folder with all that this run wrote to it."""
         file_system, location = _locate(self._spark, self._path)
@@ -114,7 +138,7 @@ class OwnFolder:
 
 
 @contextmanager
-def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def working_copy(rows: DataFrame, by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """The rows as Parquet in the shared folder, for as long as the block runs.
 
     Unlike with :func:`materialize`, each of many narrow passes then reads only the columns it needs.
@@ -122,11 +146,15 @@ def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "working-copy")
     try:
-        yield store(rows, folder.path)
+        yield store(rows, folder.path, by)
     finally:
         folder.remove()
 
 
+def _documents(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in children(spark, folder) if name.endswith(".json")]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,7 @@ from tillwatch.sources.storage import exists
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a declared table with its declared schema, and put the session on UTC."""
+    """Read a declared table with its declared schema."""
     return configure(spark).read.schema(ddl(TABLES[table])).parquet(f"{folder}/{table}.parquet")
 
 
