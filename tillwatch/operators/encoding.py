@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quoted
@@ -32,25 +32,36 @@ class Encoders:
     by: Sequence[str] = ()
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add each text column's codes. Unseen texts get -1."""
-        key_of = {name: f"_text_{index}" for index, name in enumerate(self.sizes)}
-        texts = coded = rows.selectExpr("*", *[f"{_text_sql(name)} as {key}" for name, key in key_of.items()])
-        # Small encoders come first, so that texts not needed later are gone before any shuffle.
-        for name in sorted(self.sizes, key=self.sizes.get):
-            keys = [*self.by, key_of[name]]
+        """Add each text column's codes. Unseen texts get -1. The rows are shuffled at most once."""
+        large = [name for name, size in self.sizes.items() if not fits_broadcast(rows, size)]
+        coded = rows.withColumn("_tag", self._tag(rows, large)) if large else rows
+        # Small encoders come first, so that texts not needed later are gone before the shuffle.
+        for index, name in enumerate(name for name in self.sizes if name not in large):
             entries = self.table.where(F.col("column_name") == name).selectExpr(
-                *self.by, f"text_value as {key_of[name]}", f"code as {quoted(encoded_name(name))}"
+                *self.by, f"text_value as _text_{index}", f"code as {quoted(encoded_name(name))}"
             )
-            if fits_broadcast(rows, self.sizes[name]):
-                coded = join_on(coded, F.broadcast(entries), keys)
-            else:
-                coded = salted_join(coded, entries, keys, hot_keys(texts, keys), spread_by=self._untouched(rows))
+            texts = coded.selectExpr("*", f"{_text_sql(name)} as _text_{index}")
+            coded = join_on(texts, F.broadcast(entries), [*self.by, f"_text_{index}"])
+        if large:
+            coded = coded.join(self._codes_by_tag(rows, large), "_tag", "left")
         codes = [quoted(encoded_name(name)) for name in self.sizes]
         filled = [f"coalesce({code}, {UNSEEN_CODE}) as {code}" for code in codes]
         return coded.selectExpr(*map(quoted, rows.columns), *filled)
 
-    def _untouched(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name not in self.sizes]
+    def _tag(self, rows: DataFrame, columns: Sequence[str]) -> Column:
+        """A digest that rows share only if they get the same codes. Their ``row_id``, if any, spreads equal rows."""
+        identity = [*self.by, *columns, *({"row_id"} & set(rows.columns))]
+        return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, identity))), 224))
+
+    def _codes_by_tag(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The codes of all the columns, from one join in which a row is just a tag and one text."""
+        tagged = rows.withColumn("_tag", self._tag(rows, columns))
+        texts = to_long(tagged, [*self.by, "_tag"], {name: _text_sql(name) for name in columns}, "column_name")
+        keys = [*self.by, "column_name", "value"]
+        entries = self.table.where(F.col("column_name").isin(columns)).withColumnRenamed("text_value", "value")
+        found = salted_join(texts, entries, keys, hot_keys(texts, keys), "inner", spread_by=["_tag"])
+        wide = found.groupBy("_tag").pivot("column_name", list(columns)).agg(F.max("code"))
+        return wide.toDF("_tag", *map(encoded_name, columns))
 
 
 def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Encoders:

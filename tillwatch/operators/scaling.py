@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import double_sql, finite_sql, quoted
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.quantiles import exact_quantiles
-from tillwatch.plans.reshape import to_long
+from tillwatch.plans.reshape import summarize_columns, to_long
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.tables import small_table
 
@@ -69,22 +69,25 @@ def fit_scaler(
     if method == "none" or not columns:
         nothing = rows.selectExpr(*by, "'' as column_name", "0d as centre", "1d as scale").where("false")
         return Scaler(nothing, [], by)
-    values = to_long(rows, by, {name: finite_sql(quoted(name)) for name in columns}, "column_name")
-    table = (_by_moments if method == "standard" else _by_quartiles)(values, [*by, "column_name"])
+    values = {name: finite_sql(quoted(name)) for name in columns}
+    table = (_by_moments if method == "standard" else _by_quartiles)(rows, by, values)
     if by:
         return Scaler(materialize(table), columns, by)
     return Scaler(small_table(rows.sparkSession, table.collect(), table.schema), columns)
 
 
-def _by_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _by_moments(rows: DataFrame, by: Sequence[str], values: dict[str, str]) -> DataFrame:
     # The extremes tell a constant column, whose computed deviation can be rounding noise instead of 0.
-    is_constant = "min(value) = max(value)"
-    return values.groupBy(*keys).agg(
-        F.expr(f"if({is_constant}, min(value), avg(value)) as centre"),
-        F.expr(f"if({is_constant} or stddev_pop(value) = 0, 1d, stddev_pop(value)) as scale"),
+    figures = {"low": "min({0})", "high": "max({0})", "mean": "avg({0})", "deviation": "stddev_pop({0})"}
+    return summarize_columns(rows, by, values, figures, "column_name").selectExpr(
+        *by,
+        "column_name",
+        "if(low = high, low, mean) as centre",
+        "if(low = high or deviation = 0, 1d, deviation) as scale",
     )
 
 
-def _by_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    quartiles = exact_quantiles(values, keys, F.col("value"), {"q1": 0.25, "centre": 0.5, "q3": 0.75})
+def _by_quartiles(rows: DataFrame, by: Sequence[str], values: dict[str, str]) -> DataFrame:
+    keys, levels = [*by, "column_name"], {"q1": 0.25, "centre": 0.5, "q3": 0.75}
+    quartiles = exact_quantiles(to_long(rows, by, values, "column_name"), keys, F.col("value"), levels)
     return quartiles.selectExpr(*keys, "centre", "if(q3 = q1, 1d, q3 - q1) as scale")

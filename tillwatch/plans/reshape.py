@@ -49,6 +49,9 @@ def summarize_columns(
     def summary(value: str) -> str:
         return "struct(" + ", ".join(f"{sql.format(value)} as {out}" for out, sql in figures.items()) + ")"
 
-    wide = rows.groupBy(*by).agg(*[F.expr(summary(sql)).alias(column) for column, sql in values.items()])
+    # Projected first, each value is computed once per row and not once per aggregate.
+    names = {column: f"_value_{index}" for index, column in enumerate(values)}
+    projected = rows.select(*by, *[F.expr(values[column]).alias(alias) for column, alias in names.items()])
+    wide = projected.groupBy(*by).agg(*[F.expr(summary(alias)).alias(column) for column, alias in names.items()])
     long = wide.unpivot(list(by), [quoted(column) for column in values], name, "_figures")
     return long.select(*by, name, "_figures.*")
