@@ -1,16 +1,18 @@
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sound_transaction, table_of
+from tests.support import run_sql, settings, sound_transaction, table_of
 from tillwatch.errors import SchemaError
-from tillwatch.jobs.validate_files import validate_path
+from tillwatch.jobs.validate_files import FileChecks, validate_path
 from tillwatch.operators.profiling import duplicate_groups, outliers
 from tillwatch.operators.rules import failure_counts, violations
 from tillwatch.operators.validation import validation_report
 from tillwatch.schema import RAW_COLUMNS
 from tillwatch.sources.files import write_table
+from tillwatch.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,42 @@ def test_a_missing_file_another_suffix_and_an_unknown_schema_are_errors(spark, t
         validate_path(spark, f"{tmp_path}/batch.json")
     with pytest.raises(ValueError, match="Unknown schema"):
         validate_path(spark, f"{tmp_path}/batch.csv", "cooked")
+
+
+def test_a_file_on_disk_gets_the_verdict_and_findings_of_its_lines(spark, small_tables, tmp_path):
+    checks = FileChecks.of_lines(load(spark, small_tables, "landing_lines"))
+    verdicts, findings = checks.verdicts().collect(), checks.findings().collect()
+    joined = "string_agg(coalesce(line_text, '') || chr(10), '' order by line_no)"
+    files = run_sql(small_tables, f"select file_name, {joined} from landing_lines group by all")
+    texts = dict(zip(*files.to_pydict().values()))
+
+    def compare(expected):
+        path = tmp_path / expected.file_name.replace("/", "-")
+        path.write_text(texts[expected.file_name], newline="")
+        report = validate_path(spark, str(path)).first()
+        assert report[1:-1] == pytest.approx(expected[1:])
+        assert set(report.findings) == {row[1:] for row in findings if row.file_name == expected.file_name}
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}), ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, [verdict for verdict in verdicts if verdict.verdict != "unsupported"]))
+
+
+def test_stray_quotes_loader_columns_and_line_breaks_pass_only_by_option(spark, sound_batch, tmp_path):
+    def findings(name, **options):
+        report = validate_path(spark, f"{tmp_path}/{name}", **options).first()
+        return report.verdict, [row[:4] for row in report.findings][:2]
+
+    write_table(sound_batch.select(RAW_COLUMNS).coalesce(1), f"{tmp_path}/plain.csv")
+    text = next(tmp_path.glob("plain.csv/part-*")).read_bytes()
+    # Deliberately corrupted for the test.
+    (tmp_path / "quote.csv").write_bytes(text.replace(b"Test Shop", b'Joe"s Bar', 1).replace(b"\n", b"\r\n"))
+    (tmp_path / "bytes.csv").write_bytes(text.replace(b"Test Shop", b"Caf\xe9", 2))
+    (tmp_path / "empty.csv").touch()
+    assert findings("quote.csv") == ("unreadable", [("malformed", None, 1, 2)])
+    assert findings("bytes.csv") == ("unreadable", [("malformed", None, 2, 2)])
+    assert findings("empty.csv")[0] == "bad_columns"
+
+    write_table(sound_batch.drop("batch_date").withColumn("merchant_name", F.lit("A\nB")), f"{tmp_path}/own.csv")
+    assert findings("own.csv") == ("bad_columns", [("extra_column", "row_id", None, None)])
+    assert findings("own.csv", loader_columns=True)[0] == "unreadable"
+    assert findings("own.csv", loader_columns=True, multiline=True) == ("passed", [])

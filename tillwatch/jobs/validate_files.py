@@ -1,90 +1,180 @@
-"""Validating delivered files, from their text to a verdict and an exit code."""
+"""Validating delivered files, from their text to a verdict, an exit code and the reasons for a refusal."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.errors import SchemaError
 from tillwatch.functions.numbers import quoted
 from tillwatch.operators.rules import LOADER_COLUMNS
-from tillwatch.operators.validation import CHECKS, require_columns, require_schema_name, validation_report
-from tillwatch.plans.reshape import side_by_side
-from tillwatch.schema import LABEL, RAW_COLUMNS, RAW_TYPES, ddl
-from tillwatch.sources.files import csv_reader, format_of, read_table
-from tillwatch.sources.landing import IS_CSV, file_headers, parse_records, with_declared_types
-from tillwatch.sources.storage import materialize
+from tillwatch.operators.validation import (
+    CHECKS,
+    FINDING_TYPES,
+    require_schema_name,
+    validation_findings,
+    validation_report,
+)
+from tillwatch.plans.joins import lookup
+from tillwatch.plans.reshape import side_by_side, union_all
+from tillwatch.schema import LABEL, RAW_TYPES, TABLES, ddl
+from tillwatch.sources.files import csv_reader, format_of, read_lines
+from tillwatch.sources.landing import (
+    COLUMN_FAULTS,
+    IS_CSV,
+    file_headers,
+    judge_headers,
+    parse_records,
+    with_declared_types,
+)
+from tillwatch.sources.storage import exists, materialize
 from tillwatch.sources.tables import small_table
 
 _PER_FILE = ["file_name"]
+_PROCESSED_TYPES = {"transaction_id": "string", LABEL: "int"}
 # Processed numbers are scaled, so those that the checks look at are doubles.
-_TYPES = {"raw": RAW_TYPES, "processed": {LABEL: "int", "amount": "double", "transactions_last_24h": "double"}}
+_SCALED_TYPES = {"amount": "double", "transactions_last_24h": "double"}
 _BAD_RECORD = "_bad_record"
 
+_TypesFor = Callable[[list[str]], dict[str, str]]
+
+
+@dataclass(frozen=True)
+class FileChecks:
+    """Files that have been parsed once: a row for each, and the ``records``, with ``row_id`` and ``status``."""
+
+    files: DataFrame
+    records: DataFrame
+    schema: str = "raw"
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "FileChecks":
+        """All the files of a table of lines, each to be judged on its own against the raw schema."""
+        records = parse_records(lines.where(IS_CSV)).withColumnRenamed("line_no", "row_id").drop("bad_fields")
+        return cls(file_headers(lines).withColumn("is_supported", F.expr(IS_CSV)), materialize(records))
+
+    def verdicts(self) -> DataFrame:
+        """Each file's verdict: the first that applies of 'unsupported', 'bad_columns', 'unreadable', 'failed' and
+        'passed'. The four checks and their figures are given for the last two.
+        """
+        files = self.files.select(*_PER_FILE, "is_supported", "columns_ok", "total_rows")
+        readable = self.records.groupBy(*_PER_FILE).agg(F.expr("every(status = 'ok') as is_readable"))
+        reports = validation_report(self.records.drop("status"), _PER_FILE, self.schema).drop("total_rows")
+        verdict = """case when not is_supported then 'unsupported' when not columns_ok then 'bad_columns'
+            when not is_readable then 'unreadable' when overall_valid then 'passed' else 'failed' end"""
+        # A file without records has no report: nothing is null or repeated, and its fraud rate is undefined.
+        without_records = {"null_columns": "0", "duplicates": "0", "fraud_rate": "null"}
+        without_records |= dict(zip(CHECKS, ("false", "true", "true", "false")))
+        return side_by_side(_PER_FILE, files, readable, reports).selectExpr(
+            "file_name",
+            f"{verdict} as verdict",
+            "total_rows",
+            *[
+                f"if(verdict in ('failed', 'passed'), coalesce({name}, {default}), null) as {name}"
+                for name, default in without_records.items()
+            ],
+            "if(verdict = 'passed', 0, 1) as exit_code",
+        )
+
+    def findings(self) -> DataFrame:
+        """What gave each refused file its verdict: one row per file, finding and column."""
+        unsupported = self.files.where("not is_supported").selectExpr("file_name", "'unsupported' as finding")
+        files = self.files.where("is_supported")
+        faults = files.unpivot(_PER_FILE, list(COLUMN_FAULTS), "fault", "names")
+        columns = faults.selectExpr("file_name", "fault || '_column' as finding", "explode(names) as column_name")
+        empty = files.where("columns_ok and total_rows = 0").selectExpr("file_name", "'warn_fraud_rate' as finding")
+        unread = materialize(
+            self.records.where("status != 'ok'")
+            .groupBy(*_PER_FILE, F.col("status").alias("finding"))
+            .agg(F.count("*").alias("failures"), F.min("row_id").alias("first_row"))
+        )
+        readable = lookup(self.records, unread.select(*_PER_FILE).distinct(), _PER_FILE, "left_anti", ["row_id"])
+        failed = validation_findings(readable.drop("status"), _PER_FILE, self.schema)
+        return union_all(failed, unsupported, columns, empty, unread)
+
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Validate all the files of a table of lines at once, each on its own, against the raw schema.
+    """The :meth:`FileChecks.verdicts` on all the files of a table of lines."""
+    return FileChecks.of_lines(lines).verdicts()
 
-    The verdict is the first that applies of 'unsupported', 'bad_columns', 'unreadable', 'failed' and
-    'passed'. The four checks and their figures are given for the last two.
-    """
-    files = file_headers(lines).selectExpr("file_name", f"{IS_CSV} as is_supported", "columns_ok", "total_rows")
-    records = parse_records(lines).selectExpr("file_name", "status = 'ok' as is_readable", *RAW_COLUMNS)
-    return _verdicts(files, records, "raw")
 
+def validate_path(
+    spark: SparkSession, path: str, schema: str = "raw", loader_columns: bool = False, multiline: bool = False
+) -> DataFrame:
+    """Validate one CSV or Parquet file, or a folder of them as one data set, against the 'raw' or 'processed' schema.
 
-def validate_path(spark: SparkSession, path: str, schema: str = "raw") -> DataFrame:
-    """Validate one CSV or Parquet data set against the 'raw' or 'processed' schema; gives one row.
+    Gives one row of :meth:`FileChecks.verdicts` with a list of its ``findings``. Lines are numbered on through a
+    folder's files in name order. A missing file, another suffix or an unknown schema name is an error.
 
-    A missing file, another suffix or an unknown schema name is an error rather than a verdict.
+    CSV is parsed strictly and line by line, so a file of any size is shared among tasks. ``multiline`` allows line
+    breaks inside values, at the price of one task per file and of Spark's parser, which forgives stray quotes.
+    ``loader_columns`` allows ``row_id`` and ``batch_date`` beside the raw columns.
     """
     require_schema_name(schema)
     is_csv = format_of(path, ("csv", "parquet")) == "csv"
-    rows = read_table(spark, path, types={})
-    columns = rows.columns
-    if is_csv:
-        as_text = ddl(dict.fromkeys([*columns, _BAD_RECORD], "string"))
-        rows = csv_reader(spark).schema(as_text).option("columnNameOfCorruptRecord", _BAD_RECORD).load(path)
-    try:
-        require_columns(columns, schema, besides=LOADER_COLUMNS)
-    except SchemaError:
-        columns_ok, records = False, small_table(spark, [], ddl({"is_readable": "boolean", **RAW_TYPES}))
-    else:
-        types = {name: kind for name, kind in _TYPES[schema].items() if name in columns}
-        columns_ok, records = True, _from_text(rows, types) if is_csv else _coerced(rows, types)
-    header = "file_name string, is_supported boolean, columns_ok boolean, total_rows bigint"
-    files = small_table(spark, [(path, True, columns_ok, rows.count())], header)
-    return _verdicts(files, records.withColumn("file_name", F.lit(path)), schema)
-
-
-def _from_text(texts: DataFrame, types: dict[str, str]) -> DataFrame:
-    typed = with_declared_types(texts, types)
-    is_readable = F.expr(f"bad_fields = 0 and {_BAD_RECORD} is null")
-    return typed.withColumn("is_readable", is_readable).drop("bad_fields", _BAD_RECORD)
-
-
-def _coerced(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    read = _read_parquet if not is_csv else _read_multiline_csv if multiline else _read_csv
+    headers, records = read(spark, path, lambda names: _expected_types(names, schema, loader_columns))
+
+    whole = headers.agg(
+        F.expr("every(columns_ok) as columns_ok"),
+        F.expr("sum(total_rows) as total_rows"),
+        *[F.expr(f"array_distinct(flatten(collect_set({fault}))) as {fault}") for fault in COLUMN_FAULTS],
+    )
+    files = materialize(whole.withColumns({"file_name": F.lit(path), "is_supported": F.lit(True)}))
+    records = records.where(F.lit(files.first().columns_ok)).withColumn("file_name", F.lit(path))
+    checks = FileChecks(files, materialize(records.drop("bad_fields")), schema)
+    verdict = materialize(checks.verdicts())
+    listed = F.sort_array(F.collect_list(F.struct(*FINDING_TYPES))).alias("findings")
+    findings = checks.findings() if verdict.first().exit_code else small_table(spark, [], ddl(FINDING_TYPES))
+    return materialize(side_by_side([], verdict, findings.agg(listed)))
+
+
+def _expected_types(names: list[str], schema: str, loader_columns: bool) -> dict[str, str]:
+    """The columns that a data set with this header must have, no more and no fewer, with their types."""
+    if schema == "processed":
+        return {name: _SCALED_TYPES.get(name, "string") for name in names} | _PROCESSED_TYPES
+    allowed = [name for name in LOADER_COLUMNS if loader_columns and name in names]
+    return RAW_TYPES | {name: TABLES["card_transactions"][name] for name in allowed}
+
+
+def _read_csv(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple[DataFrame, DataFrame]:
+    lines = read_lines(spark, path)
+    first = file_headers(lines.where("overall_line_no = 1")).first()
+    types = types_for(first.names if first else [])
+    headers = file_headers(lines, list(types)) if first else _header(spark, [], 0, types)
+    records = parse_records(lines, types).withColumn("row_id", F.col("overall_line_no"))
+    return headers, records.drop("line_no", "overall_line_no")
+
+
+def _read_multiline_csv(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple[DataFrame, DataFrame]:
+    names = csv_reader(spark).load(path).columns
+    as_text = csv_reader(spark).schema(ddl(dict.fromkeys([*names, _BAD_RECORD], "string")))
+    texts = materialize(as_text.option("columnNameOfCorruptRecord", _BAD_RECORD).load(path))
+    return _converted(texts, types_for(names))
+
+
+def _read_parquet(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple[DataFrame, DataFrame]:
+    rows = spark.read.parquet(path)
+    return _converted(rows.withColumn(_BAD_RECORD, F.lit(None)), types_for(rows.columns))
+
+
+def _converted(rows: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Columns stored with another type go through their text, so 3.0 is an integer and 7.5 is not."""
-    stored = dict(rows.dtypes)
-    differing = {name: kind for name, kind in types.items() if stored[name] != kind}
-    texts = rows.withColumns({name: F.expr(f"string({quoted(name)})") for name in differing})
-    return _from_text(texts.withColumn(_BAD_RECORD, F.lit(None)), differing)
-
-
-def _verdicts(files: DataFrame, records: DataFrame, schema: str) -> DataFrame:
-    records = materialize(records)
-    readable = records.groupBy(*_PER_FILE).agg(F.every("is_readable").alias("is_readable"))
-    reports = validation_report(records.drop("is_readable"), _PER_FILE, schema).drop("total_rows")
-    verdict = """case when not is_supported then 'unsupported' when not columns_ok then 'bad_columns'
-        when not is_readable then 'unreadable' when overall_valid then 'passed' else 'failed' end"""
-    # A file without records has no report: nothing is null or repeated, and its fraud rate is undefined.
-    without_records = {"null_columns": "0", "duplicates": "0", "fraud_rate": "null"}
-    without_records |= dict(zip(CHECKS, ("false", "true", "true", "false")))
-    return side_by_side(_PER_FILE, files, readable, reports).selectExpr(
-        "file_name",
-        f"{verdict} as verdict",
-        "total_rows",
-        *[
-            f"if(verdict in ('failed', 'passed'), coalesce({name}, {default}), null) as {name}"
-            for name, default in without_records.items()
-        ],
-        "if(verdict = 'passed', 0, 1) as exit_code",
+    stored = dict(rows.drop(_BAD_RECORD).dtypes)
+    headers = _header(rows.sparkSession, list(stored), rows.count(), types)
+    differing = {name: kind for name, kind in types.items() if stored.get(name) != kind}
+    # Columns whose type the schema leaves open stay as they are, so that a NaN in one is still missing.
+    differing = {name: kind for name, kind in differing.items() if kind != "string" or RAW_TYPES.get(name) == kind}
+    texts = {name: F.expr(f"string({quoted(name) if name in stored else 'null'})") for name in differing}
+    typed = with_declared_types(rows.withColumns(texts), differing)
+    status = f"case when {_BAD_RECORD} is not null then 'malformed' when bad_fields > 0 then 'bad_type' else 'ok' end"
+    row_id = F.expr("try_cast(row_id as bigint)") if "row_id" in stored else F.monotonically_increasing_id() + 1
+    return headers, typed.withColumns({"row_id": row_id, "status": F.expr(status)}).select(
+        *map(quoted, dict.fromkeys(["row_id", "status", *types]))
     )
+
+
+def _header(spark: SparkSession, names: list[str], n_rows: int, types: dict[str, str]) -> DataFrame:
+    return judge_headers(small_table(spark, [(names, n_rows)], "names array<string>, total_rows bigint"), list(types))

@@ -1,6 +1,6 @@
 """The rules that a raw transaction must keep, and the rows that break them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import SchemaError
 from tillwatch.functions.numbers import finite_sql, quoted
-from tillwatch.functions.text import matches_sql
+from tillwatch.functions.text import matches_sql, text_sql
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.reshape import union_all
 from tillwatch.schema import LABEL, RAW_COLUMNS, RAW_TYPES
@@ -116,18 +116,30 @@ def require_raw_columns(columns: Iterable[str], besides: Iterable[str] = LOADER_
 
 
 def violations(transactions: DataFrame) -> DataFrame:
-    """One row per ``row_id``, column and broken rule. All single-row rules share one pass."""
+    """One row per ``row_id``, column and broken rule of the raw schema."""
     require_raw_columns(transactions.columns)
+    column, rule = UNIQUE_RULE
+    resent = repeating_rows(transactions.where("transaction_id is not null"))
+    not_unique = resent.selectExpr("row_id", f"'{column}' column_name", f"'{rule}' rule_name")
+    return broken_rules(transactions, ROW_RULES).unionByName(not_unique)
+
+
+def broken_rules(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, ``row_id``, column and broken rule. All the rules share one pass."""
     breaches = ", ".join(
-        f"if({rule.broken}, struct('{rule.column}' as column_name, '{rule.name}' as rule_name), null)"
-        for rule in ROW_RULES
+        f"if({rule.broken}, struct({text_sql(rule.column)} as column_name, '{rule.name}' as rule_name), null)"
+        for rule in rules
     )
-    within_rows = transactions.where(breaks_a_rule()).selectExpr(
-        "row_id", f"inline(array_compact(array({breaches})))"
-    )
-    column, rule = UNIQUE_RULE
-    resent = _resent_rows(transactions).selectExpr("row_id", f"'{column}' column_name", f"'{rule}' rule_name")
-    return within_rows.unionByName(resent)
+    broken = rows.where(" or ".join(rule.broken for rule in rules))
+    return broken.selectExpr(*by, "row_id", f"inline(array_compact(array({breaches})))")
+
+
+def repeating_rows(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose transaction id, null being one, already occurs at a lower ``row_id`` of their group."""
+    keys = [*by, "transaction_id"]
+    ids = transactions.select(*keys, "row_id")
+    copies = ids.groupBy(*keys).agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+    return lookup(ids, copies.where("copies > 1"), keys, "inner").where("row_id > first_row_id").select(*ids.columns)
 
 
 def failure_counts(transactions: DataFrame) -> DataFrame:
@@ -140,14 +152,3 @@ def failure_counts(transactions: DataFrame) -> DataFrame:
         .agg(F.count("row_id").alias("failures"), F.min("row_id").alias("first_row_id"))
         .withColumn("passed", F.col("failures") == 0)
     )
-
-
-def _resent_rows(transactions: DataFrame) -> DataFrame:
-    """Rows whose transaction id already occurs at a lower ``row_id``."""
-    ids = transactions.select("row_id", "transaction_id").where("transaction_id is not null")
-    repeated = (
-        ids.groupBy("transaction_id")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return lookup(ids, repeated, ["transaction_id"], "inner").where("row_id > first_row_id")

@@ -11,15 +11,32 @@ from pyspark.sql import functions as F
 from tillwatch.errors import SchemaError
 from tillwatch.functions.numbers import finite, finite_sql, holds, or_zero, sample_std_sql
 from tillwatch.operators.profiling import MAX_CATEGORY_SHARE, is_outlier
-from tillwatch.operators.rules import LOADER_COLUMNS, breaks_a_rule, missing_sql, require_raw_columns
+from tillwatch.operators.rules import (
+    LOADER_COLUMNS,
+    ROW_RULES,
+    UNIQUE_RULE,
+    Rule,
+    breaks_a_rule,
+    broken_rules,
+    missing_sql,
+    repeating_rows,
+    require_raw_columns,
+)
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.quantiles import exact_quantiles
-from tillwatch.plans.reshape import side_by_side
+from tillwatch.plans.reshape import side_by_side, union_all
 from tillwatch.schema import LABEL, RAW_TYPES
 
 SCHEMA_NAMES = ("raw", "processed")
 PROCESSED_COLUMNS = ("transaction_id", LABEL)
 CHECKS = ("schema_ok", "nulls_ok", "duplicates_ok", "distributions_ok")
+FINDING_TYPES = {
+    "finding": "string",
+    "column_name": "string",
+    "failures": "bigint",
+    "first_row": "bigint",
+    "observed": "double",
+}
 
 # Warning limits of the distribution check.
 FRAUD_RATE_RANGE = (0.001, 0.05)
@@ -27,7 +44,13 @@ MAX_OUTLIER_SHARE = 0.05
 MAX_MEAN_VELOCITY = 50
 
 _DISTRIBUTION_INPUTS = ("amount", "transactions_last_24h", "merchant_category")
-_WARNINGS = ("warn_fraud_rate", "warn_outliers", "warn_velocity", "warn_category")
+# Each warning with the figure that raises it.
+_WARNINGS = {
+    "warn_fraud_rate": "fraud_rate",
+    "warn_outliers": "amount_outliers",
+    "warn_velocity": "velocity_mean",
+    "warn_category": "top_share",
+}
 
 
 def distribution_report(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,17 +79,14 @@ def validation_report(transactions: DataFrame, by: Sequence[str], schema: str =
     transaction ids and labels of 0 or 1; its result is always given as ``processed_schema_ok``.
     """
     require_columns(transactions.columns, schema, besides=(*LOADER_COLUMNS, *by))
-    data_columns = [(name, kind) for name, kind in transactions.dtypes if name not in (*LOADER_COLUMNS, *by)]
-    null_columns = " + ".join(f"int(count_if({missing_sql(*column)}) > 0)" for column in data_columns)
+    null_columns = " + ".join(f"int(count_if({rule.broken}) > 0)" for rule in _null_rules(transactions, by))
     row_checks = [
         F.expr(null_columns).alias("null_columns"),
         F.expr(f"count_if(transaction_id is null or ({LABEL} in (0, 1)) is not true) as unusable_rows"),
     ]
     if schema == "raw":
         row_checks.append(F.count_if(breaks_a_rule()).alias("broken_rows"))
-    absent = [name for name in _DISTRIBUTION_INPUTS if name not in transactions.columns]
-    rows = transactions.withColumns({name: F.lit(None).cast(RAW_TYPES[name]) for name in absent})
-
+    rows = _with_distribution_inputs(transactions)
     figures = side_by_side(by, _figures(rows, by, row_checks), _top_category(rows, by), _duplicates(rows, by))
     processed_ok = "unusable_rows = 0 and duplicates = 0"
     raw_ok = "broken_rows = 0 and duplicates = 0 and not warn_fraud_rate"
@@ -85,6 +105,31 @@ def validation_report(transactions: DataFrame, by: Sequence[str], schema: str =
     )
 
 
+def validation_findings(transactions: DataFrame, by: Sequence[str], schema: str = "raw") -> DataFrame:
+    """Why :func:`validation_report` refuses each group that it does: one row per group, finding and column.
+
+    A broken rule, or 'duplicates', comes with its ``failures`` and the lowest ``row_id`` among them, and a warning with
+    the figure ``observed``.
+    """
+    require_columns(transactions.columns, schema, besides=(*LOADER_COLUMNS, *by))
+    label_rules = [rule for rule in ROW_RULES if (rule.column, rule.name) == (LABEL, "allowed")]
+    rules = ROW_RULES if schema == "raw" else [*_null_rules(transactions, by), *label_rules]
+    column, unique = UNIQUE_RULE
+    both_names = f"stack(2, null, 'duplicates', '{column}', '{unique}') as (column_name, rule_name)"
+    repeats = repeating_rows(transactions, by).selectExpr("*", both_names)
+    counts = (
+        union_all(broken_rules(transactions, rules, by), repeats.where(f"column_name is null or {column} is not null"))
+        .groupBy(*by, F.col("rule_name").alias("finding"), "column_name")
+        .agg(F.count("*").alias("failures"), F.min("row_id").alias("first_row"))
+    )
+    rows = _with_distribution_inputs(transactions)
+    each = ", ".join(f"'{warning}', {warning}, double({figure})" for warning, figure in _WARNINGS.items())
+    warnings = _with_warnings(side_by_side(by, _figures(rows, by), _top_category(rows, by))).selectExpr(
+        *by, f"stack({len(_WARNINGS)}, {each}) as (finding, raised, observed)"
+    )
+    return union_all(counts, warnings.where("raised").drop("raised"))
+
+
 def require_schema_name(schema: str) -> None:
     """Raise ``ValueError`` for a schema that is not known."""
     if schema not in SCHEMA_NAMES:
@@ -102,6 +147,16 @@ def require_columns(columns: Sequence[str], schema: str, besides: Sequence[str]
         raise SchemaError(f"Not the processed schema: missing {missing}")
 
 
+def _null_rules(rows: DataFrame, by: Sequence[str]) -> list[Rule]:
+    data_columns = [(name, kind) for name, kind in rows.dtypes if name not in (*LOADER_COLUMNS, *by)]
+    return [Rule(name, "not_null", missing_sql(name, kind)) for name, kind in data_columns]
+
+
+def _with_distribution_inputs(rows: DataFrame) -> DataFrame:
+    absent = [name for name in _DISTRIBUTION_INPUTS if name not in rows.columns]
+    return rows.withColumns({name: F.lit(None).cast(RAW_TYPES[name]) for name in absent})
+
+
 def _figures(rows: DataFrame, by: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
     """A narrow pass for the amounts' moments, then one pass for everything else."""
     moments = rows.groupBy(*by).agg(

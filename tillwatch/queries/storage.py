@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero
+from tillwatch.functions.text import joined_names
 from tillwatch.functions.times import seconds_between
 from tillwatch.operators import predictions
 from tillwatch.plans.ordering import numbered
@@ -13,7 +14,7 @@ from tillwatch.schema import LABEL, PROBABILITY, TABLES
 from tillwatch.sources.files import read_table, write_table
 from tillwatch.sources.inventory import list_files, store_files
 from tillwatch.sources.labelled import LabelledPredictions
-from tillwatch.sources.landing import file_headers, parse_records
+from tillwatch.sources.landing import COLUMN_FAULTS, IS_CSV, file_headers, parse_records
 from tillwatch.sources.partitions import read_partitions, replace_partitions
 from tillwatch.sources.reference import DEFAULT_CAPACITY, RollingReference
 from tillwatch.sources.requests import parse_requests
@@ -28,12 +29,14 @@ _REFERENCE_CAPACITIES = (DEFAULT_CAPACITY, 1000)
 
 def check_file_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered file's header against the raw schema: missing, extra and repeated columns."""
-    return file_headers(load(spark, sf_dir, "landing_lines")).drop("names", "total_rows")
+    faults = [joined_names(F.col(fault)).alias(f"{fault}_columns") for fault in COLUMN_FAULTS]
+    headers = file_headers(load(spark, sf_dir, "landing_lines"))
+    return headers.select("file_name", F.size("names").alias("n_columns"), *faults, "columns_ok")
 
 
 def ingest_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered CSV files as typed transactions, marking lines and values that could not be read."""
-    return parse_records(load(spark, sf_dir, "landing_lines"))
+    return parse_records(load(spark, sf_dir, "landing_lines").where(IS_CSV))
 
 
 def validate_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

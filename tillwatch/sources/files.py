@@ -3,22 +3,24 @@
 Types always come from a declaration. Inferring them would turn ``card_last4`` into a number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite
+from tillwatch.errors import SchemaError
+from tillwatch.functions.numbers import finite, or_zero, quoted
+from tillwatch.plans.joins import lookup
+from tillwatch.plans.ordering import before, scan
 from tillwatch.schema import TABLES, ddl
 from tillwatch.session import configure, ship_with_tasks
-from tillwatch.sources.storage import exists
+from tillwatch.sources.storage import exists, materialize, unique_name
 from tillwatch.sources.tables import small_table
 
 FORMATS = ("csv", "json", "parquet")
-
-_KNOWN_TYPES = {name: kind for columns in TABLES.values() for name, kind in columns.items()}
+KNOWN_TYPES = {name: kind for columns in TABLES.values() for name, kind in columns.items()}
 
 # Standard CSV: quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 _CSV_OPTIONS = {
@@ -43,8 +45,8 @@ def format_of(path: str, allowed: tuple[str, ...] = FORMATS) -> str:
 def write_table(rows: DataFrame, path: str) -> None:
     """Write the rows to a new folder of files.
 
-    CSV has one mark for missing, which nulls, empty texts and NaN share. JSON files each hold one array
-    of records, with null for NaN and infinity.
+    In CSV, nulls and NaN are empty fields, and an empty text is a pair of quotes. JSON files each hold one
+    array of records, with null for NaN and infinity.
     """
     file_format = format_of(path)
     if file_format == "json":
@@ -57,7 +59,7 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer of CSV, Parquet or JSON lines that keeps every digit and character."""
     if file_format == "csv":
         no_nan = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in _floating(rows)})
-        return no_nan.write.format("csv").options(**_CSV_OPTIONS, emptyValue="", timestampNTZFormat=_TIME_FORMAT)
+        return no_nan.write.format("csv").options(**_CSV_OPTIONS, timestampNTZFormat=_TIME_FORMAT)
     if file_format == "json":
         return rows.write.format("json").options(ignoreNullFields=False, timestampNTZFormat=_TIME_FORMAT)
     if file_format == "parquet":
@@ -65,26 +67,71 @@ def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     raise ValueError(f"Unsupported file format {file_format!r}; choose from {FORMATS}")
 
 
-def read_table(spark: SparkSession, source: DataFrame | str, types: dict[str, str] | None = None) -> DataFrame:
-    """A table given as itself or as a path. Text that is not of its column's type fails the read.
+def read_table(
+    spark: SparkSession,
+    source: DataFrame | str,
+    types: dict[str, str] | None = None,
+    columns: Sequence[str] = (),
+    keep_empty_texts: bool = False,
+) -> DataFrame:
+    """A table, or some of its columns, given as itself or as a path. Text not of its column's type fails the read.
 
     CSV columns are found by the header, in any order. They get their type from ``types``, by default from the
-    declared tables, and are otherwise text. JSON has no header, so ``types`` must list its columns.
+    declared tables, and asking for any other is an error. An empty field is null, and so is a pair of quotes unless
+    ``keep_empty_texts`` is set. JSON has no header, so ``types`` must list its columns.
     """
     if isinstance(source, DataFrame):
-        return source
-    file_format = format_of(source)
-    if not exists(configure(spark), source):
-        raise FileNotFoundError(source)
-    if file_format == "parquet":
-        return spark.read.parquet(source)
-    if file_format == "json":
+        rows = source
+    elif (file_format := _stored_format(spark, source)) == "parquet":
+        rows = spark.read.parquet(source)
+    elif file_format == "json":
         if not types:
             raise ValueError(f"Reading {source} needs its columns and their types")
-        return spark.read.json(source, ddl(types), multiLine=True, mode="FAILFAST", encoding="UTF-8")
-    types = _KNOWN_TYPES if types is None else types
-    declared = {name: types.get(name, "string") for name in csv_reader(spark).load(source).columns}
-    return csv_reader(spark).schema(ddl(declared)).options(enforceSchema=False, mode="FAILFAST").load(source)
+        rows = spark.read.json(source, ddl(types), multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    else:
+        types, header = types or KNOWN_TYPES, stored_columns(spark, source)
+        if unknown := [name for name in columns or header if name not in types]:
+            raise SchemaError(f"Reading {source} needs the types of {unknown}")
+        reader = csv_reader(spark).schema(ddl({name: types.get(name, "string") for name in header}))
+        # With a null mark that no file holds, only a field with nothing in it is null.
+        null_mark = unique_name("null") if keep_empty_texts else ""
+        rows = reader.options(enforceSchema=False, mode="FAILFAST", nullValue=null_mark).load(source)
+    if missing := [name for name in columns if name not in rows.columns]:
+        raise SchemaError(f"No such columns: {missing}")
+    return rows.select(*map(quoted, columns)) if columns else rows
+
+
+def stored_columns(spark: SparkSession, source: DataFrame | str) -> list[str]:
+    """The column names of a table, or of the CSV or Parquet data set at a path."""
+    is_csv = isinstance(source, str) and _stored_format(spark, source) == "csv"
+    return (csv_reader(spark).load(source) if is_csv else read_table(spark, source)).columns
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a path as ``file_name``, ``line_no``, ``overall_line_no`` and ``line_text``.
+
+    A large file is read by many tasks and its lines stay where they are: they are numbered from the line counts of the
+    splits before theirs. A line that is not UTF-8 becomes a lone quote, which no CSV parser accepts.
+    """
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(path)
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path as file_name",
+            "_metadata.file_block_start as split",
+            "monotonically_increasing_id() as serial",
+            r"""if(is_valid_utf8(value), trim(trailing '\r' from value), '"') as line_text""",
+        )
+    )
+    keys = ["file_name", "split"]
+    splits = lines.groupBy(*keys).agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = scan(splits, [], keys, overall=before("n")).withColumn("in_file", or_zero(F.sum("n").over(earlier)))
+    return lookup(lines, starts, keys, "inner", spread_by=["serial"]).selectExpr(
+        "file_name",
+        "in_file + serial - first_serial + 1 as line_no",
+        "overall + serial - first_serial + 1 as overall_line_no",
+        "line_text",
+    )
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -93,6 +140,13 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_CSV_OPTIONS, multiLine=True, charToEscapeQuoteEscaping='"')
 
 
+def _stored_format(spark: SparkSession, path: str) -> str:
+    file_format = format_of(path)
+    if not exists(configure(spark), path):
+        raise FileNotFoundError(path)
+    return file_format
+
+
 def _floating(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("float", "double")]
 

@@ -4,75 +4,70 @@ Lines are parsed where they lie. Each looks up its file's column order, so no fi
 one task, and a bad line affects nothing but itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.text import csv_fields_sql, joined_names, typed_sql
+from tillwatch.functions.numbers import quoted
+from tillwatch.functions.text import csv_fields_sql, typed_sql
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.parallel import over_all_cores
 from tillwatch.schema import RAW_COLUMNS, RAW_TYPES
 
 IS_CSV = "endswith(file_name, '.csv')"
+COLUMN_FAULTS = ("missing", "extra", "repeated")
 
 _IS_RECORD = "line_no > 1 and line_text != ''"
-_RAW_NAMES = f"array{tuple(RAW_COLUMNS)}"
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's ``names``, how they differ from the raw schema, and ``total_rows``."""
+def file_headers(lines: DataFrame, expected: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per file: its header's ``names``, as :func:`judge_headers` finds them, and ``total_rows``."""
     files = lines.groupBy("file_name").agg(
         F.expr("max(if(line_no = 1, line_text, null)) as header"), F.expr(f"count_if({_IS_RECORD}) as total_rows")
     )
-    names, raw_names = F.col("names"), F.expr(_RAW_NAMES)
-    missing = F.array_except(raw_names, names)
-    repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return files.withColumn("names", F.expr(f"coalesce({csv_fields_sql('header')}, array())")).select(
-        "file_name",
-        F.size(names).alias("n_columns"),
-        joined_names(missing).alias("missing_columns"),
-        joined_names(F.array_except(names, raw_names)).alias("extra_columns"),
-        joined_names(repeated).alias("repeated_columns"),
-        ((F.size(names) == len(RAW_COLUMNS)) & (F.size(missing) == 0)).alias("columns_ok"),
-        "names",
-        "total_rows",
-    )
+    names = f"coalesce({csv_fields_sql('header')}, array()) as names"
+    return judge_headers(files.selectExpr("file_name", names, "total_rows"), expected)
+
 
+def judge_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Add a list of ``names`` for each of the ``COLUMN_FAULTS``, and ``columns_ok`` if all are empty."""
+    names, wanted = F.col("names"), F.lit(list(expected))
+    repeated = F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
+    faults = dict(zip(COLUMN_FAULTS, (F.array_except(wanted, names), F.array_except(names, wanted), repeated)))
+    return headers.withColumns(faults).withColumn("columns_ok", F.size(F.concat(*COLUMN_FAULTS)) == 0)
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """The typed records of the CSV files whose header is sound, each with a ``status``.
+
+def parse_records(lines: DataFrame, types: dict[str, str] = RAW_TYPES) -> DataFrame:
+    """The typed records of the files whose header is sound, each with a ``status``.
 
     'malformed' lines could not be split into the right number of fields. In 'bad_type' lines,
     ``bad_fields`` values were not of their column's type and became null.
     """
-    csv_lines = lines.where(IS_CSV)
-    layouts = (
-        file_headers(csv_lines.where("line_no = 1"))
-        .where("columns_ok")
-        .selectExpr("file_name", f"transform({_RAW_NAMES}, name -> int(array_position(names, name))) as places")
-    )
-    records = over_all_cores(csv_lines.where(_IS_RECORD), "file_name", "line_no")
+    places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int"))
+    headers = file_headers(lines.where("line_no = 1"), list(types))
+    layouts = headers.where("columns_ok").select("file_name", places.alias("places"))
+    records = over_all_cores(lines.where(_IS_RECORD), "file_name", "line_no")
+    whereabouts = lines.drop("line_text").columns
     split = lookup(records, layouts, ["file_name"], "inner", spread_by=["line_no"]).selectExpr(
-        "file_name",
-        "line_no",
+        *whereabouts,
         "places",
         f"{csv_fields_sql('line_text')} as fields",
-        f"array_size(fields) <=> {len(RAW_COLUMNS)} as well_formed",
+        f"array_size(fields) <=> {len(types)} as well_formed",
     )
     texts = split.selectExpr(
-        "file_name",
-        "line_no",
+        *whereabouts,
         "well_formed",
         *[
-            f"if(well_formed, nullif(try_element_at(fields, places[{index}]), ''), null) as {name}"
-            for index, name in enumerate(RAW_COLUMNS)
+            f"if(well_formed, nullif(try_element_at(fields, places[{index}]), ''), null) as {quoted(name)}"
+            for index, name in enumerate(types)
         ],
     )
-    return with_declared_types(texts, RAW_TYPES).selectExpr(
-        "file_name",
-        "line_no",
+    return with_declared_types(texts, types).selectExpr(
+        *whereabouts,
         "case when not well_formed then 'malformed' when bad_fields > 0 then 'bad_type' else 'ok' end as status",
         "if(well_formed, bad_fields, null) as bad_fields",
-        *RAW_COLUMNS,
+        *map(quoted, types),
     )
 
 
@@ -82,6 +77,6 @@ def with_declared_types(texts: DataFrame, types: dict[str, str]) -> DataFrame:
     both = texts.selectExpr("*", *[f"{typed_sql(name, kind)} as _typed_{name}" for name, kind in converted.items()])
     failures = [f"int({name} is not null and _typed_{name} is null)" for name in converted]
     return both.selectExpr(
-        *[f"_typed_{name} as {name}" if name in converted else f"`{name}`" for name in texts.columns],
+        *[f"_typed_{name} as {name}" if name in converted else quoted(name) for name in texts.columns],
         f"{' + '.join(['0', *failures])} as bad_fields",
     )
