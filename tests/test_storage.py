@@ -2,15 +2,14 @@ import csv
 import json
 import random
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, sound_transaction, stopping_at, table_of
+from tests.support import assert_same_rows, data_files, run_sql, sound_transaction, stopping_at, table_of
+from tillwatch.queries import storage_sql
 from tillwatch.sources import versioned
 from tillwatch.sources.files import read_table, write_table
 from tillwatch.sources.inventory import list_files, store_files
@@ -23,10 +22,6 @@ from tillwatch.sources.tables import load, small_table
 from tillwatch.sources.versioned import VersionedTable
 
 
-def data_files(folder):
-    return {path for path in Path(urlparse(str(folder)).path).rglob("part-*")}
-
-
 @pytest.fixture(scope="module")
 def noisy_texts(spark):
     # Made-up runs of the characters that file formats treat specially.
@@ -89,6 +84,14 @@ def test_files_are_stored_in_line_order_across_blocks(spark, tmp_path):
     assert list_files(spark, f"{tmp_path}/root", "absent").isEmpty()
 
 
+def test_empty_files_are_listed_and_helper_files_are_not(spark, tmp_path):
+    for name, text in {"raw/a b/c/none.csv": "", "raw/x": "123", "raw/_SUCCESS": "", "other/y.csv": "1"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    listed = list_files(spark, str(tmp_path), "raw").collect()
+    assert sorted(listed) == [("raw/a b/c/none.csv", "csv", 0), ("raw/x", "", 3)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -169,3 +172,16 @@ def test_verdicts_may_come_in_any_order_and_again(spark, awkward_tables, tmp_pat
     backwards.upsert_verdicts(verdicts)
     assert data_files(backwards.folder) == files
     assert_same_rows(backwards.read().toArrow(), at_once.read().toArrow())
+
+
+def test_a_verdict_waits_for_its_prediction_and_no_delivery_rewrites_a_file(spark, small_tables, tmp_path):
+    log, verdicts = load(spark, small_tables, "prediction_log"), load(spark, small_tables, "fraud_labels")
+    table = LabelledPredictions(spark, str(tmp_path))
+    table.add_predictions(log.where("prediction_id % 10 > 0"))
+    files = data_files(tmp_path)
+    table.upsert_verdicts(verdicts)
+    table.add_predictions(log.where("prediction_id % 10 = 0"))
+    columns = ["prediction_id", "is_fraud", "labeled_at"]
+    expected = run_sql(small_tables, storage_sql.MERGE_DELAYED_LABELS).select(columns)
+    assert files < data_files(tmp_path)
+    assert_same_rows(table.read().select(columns).toArrow(), expected)

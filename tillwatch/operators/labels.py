@@ -12,10 +12,14 @@ from tillwatch.schema import LABEL
 VERDICT_COLUMNS = ["labeled_at", "label_id", LABEL]
 
 
+def decided(verdicts: DataFrame) -> DataFrame:
+    """The verdicts that name a transaction and say 0 or 1."""
+    return labelled(verdicts).where("transaction_id is not null")
+
+
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each transaction's latest verdict of 0 or 1, by time and then by id."""
-    decided = labelled(verdicts).where("transaction_id is not null")
-    latest = decided.groupBy("transaction_id").agg(F.max(F.struct(*VERDICT_COLUMNS)).alias("verdict"))
+    latest = decided(verdicts).groupBy("transaction_id").agg(F.max(F.struct(*VERDICT_COLUMNS)).alias("verdict"))
     return latest.select("transaction_id", "verdict.*")
 
 
@@ -24,8 +28,8 @@ def with_labels(predictions: DataFrame, verdicts: DataFrame, how: str = "left")
     return lookup(predictions, latest_verdicts(verdicts), ["transaction_id"], how, spread_by=["prediction_id"])
 
 
-def outcomes(log: DataFrame, verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per labelled transaction: its verdict, and the decision and columns of its last prediction."""
+def outcomes(log: DataFrame, verdicts: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Each transaction's verdict, and the decision and columns of its last prediction; 'left' keeps the unlabelled."""
     last = F.max(F.struct("scored_at", "prediction_id", "prediction", *columns)).alias("last")
     decisions = log.groupBy("transaction_id").agg(last).select("transaction_id", "last.*")
-    return decisions.join(latest_verdicts(verdicts), "transaction_id")
+    return decisions.join(latest_verdicts(verdicts), "transaction_id", how)

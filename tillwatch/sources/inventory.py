@@ -7,16 +7,19 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import matches_sql
+from tillwatch.plans.reshape import union_all
 from tillwatch.session import ship_with_tasks
-from tillwatch.sources.storage import exists, qualified
+from tillwatch.sources.storage import exists, materialize, qualified
+from tillwatch.sources.tables import small_table
 
 # Names come from outside. These can neither leave the root folder nor be hidden.
 _SAFE_NAME = r"([a-z0-9]{1,50}/){0,9}[a-z0-9][a-z0-9_]{0,99}\.[a-z]{1,9}"
+_ENTRIES = "file_path string, size_bytes bigint"
 
 
 def store_files(lines: DataFrame, root: str) -> None:
@@ -35,7 +38,7 @@ def store_files(lines: DataFrame, root: str) -> None:
         .repartition("file_name")
         .sortWithinPartitions("file_name", "block")
     )
-    uri = qualified(lines.sparkSession, root).replace("s3a://", "s3://", 1)
+    uri = _uri(lines.sparkSession, root)
     stored = blocks.mapInArrow(lambda batches: _write_files(uri, batches), "file_name string")
     stored.write.format("noop").mode("append").save()
 
@@ -43,17 +46,30 @@ def store_files(lines: DataFrame, root: str) -> None:
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Path relative to ``root``, suffix and size of the files at any depth below ``root/prefix``.
 
-    No content is read. Like every Spark source, this skips empty files and names that start with a dot or
-    an underscore.
+    No content is read. Folders are listed a level at a time, each by one of many tasks. Names that start with a dot
+    or an underscore are the storage's own helpers and are skipped.
     """
-    root = qualified(spark, root)
-    folder = posixpath.join(root, prefix)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([folder] if exists(spark, folder) else []).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.regexp_extract("path", r"\.([^./]*)\z", 1).alias("suffix"),
-        F.col("length").alias("size_bytes"),
-    )
+    uri = _uri(spark, root)
+    levels = [small_table(spark, [(prefix.strip("/"), None)], _ENTRIES)]
+    while not (folders := levels[-1].where("size_bytes is null")).isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        levels.append(materialize(dealt.mapInArrow(lambda batches: _list_folders(uri, batches), _ENTRIES)))
+    files = union_all(*levels).where("size_bytes is not null")
+    return files.select("file_path", F.regexp_extract("file_path", r"\.([^./]*)\z", 1).alias("suffix"), "size_bytes")
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    return qualified(spark, path).replace("s3a://", "s3://", 1)
+
+
+def _list_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder; a subfolder has no size."""
+    file_system, root = FileSystem.from_uri(root_uri)
+    for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        listed = file_system.get_file_info(FileSelector(posixpath.join(root, folder), allow_not_found=True))
+        shown = [entry for entry in listed if not entry.base_name.startswith((".", "_"))]
+        paths = pa.array([posixpath.join(folder, entry.base_name) for entry in shown], pa.string())
+        yield pa.record_batch({"file_path": paths, "size_bytes": pa.array([entry.size for entry in shown], pa.int64())})
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,46 +1,53 @@
 """The stored table of predictions with their latest verdicts, which performance monitoring reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.labels import VERDICT_COLUMNS, latest_verdicts
+from tillwatch.operators.labels import decided, with_labels
 from tillwatch.operators.predictions import distinct_predictions
 from tillwatch.plans.joins import lookup
 from tillwatch.schema import TABLES, ddl
-from tillwatch.sources.partitions import append_new, partition_values, read_partitions, replace_partitions
+from tillwatch.sources.partitions import append_new, read_partitions
 
-_VERDICT_TYPES = {name: TABLES["fraud_labels"][name] for name in VERDICT_COLUMNS}
-_TYPES = {**TABLES["prediction_log"], **_VERDICT_TYPES, "scored_date": "date"}
+_PREDICTIONS = {**TABLES["prediction_log"], "scored_date": "date"}
+_VERDICTS = {**TABLES["fraud_labels"], "labeled_date": "date"}
 
 
 class LabelledPredictions:
-    """One row per prediction, stored by ``scored_date``. Replaying any call changes nothing."""
+    """Predictions and verdicts, delivered in any order and any number of times.
+
+    Both are only ever appended, each by its own date, and matched when they are read. A delivery therefore reads
+    just the ids of its own dates, rewrites nothing, and cannot damage what is stored if it stops half way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def read(self) -> DataFrame:
-        """The predictions; the verdict columns are null until a verdict comes."""
-        return read_partitions(self.spark, self.folder, ddl(_TYPES))
-
     def add_predictions(self, log: DataFrame) -> None:
-        """Add the predictions not stored yet, without a label."""
-        unlabelled = {name: F.lit(None).cast(kind) for name, kind in _VERDICT_TYPES.items()}
-        rows = distinct_predictions(log).withColumns(unlabelled).select(*_TYPES)
-        append_new(rows, self.folder, ["prediction_id"], "scored_date")
+        """Add the predictions not stored yet."""
+        rows = distinct_predictions(log).select(*_PREDICTIONS)
+        append_new(rows, f"{self.folder}/predictions", ["prediction_id"], "scored_date")
 
     def upsert_verdicts(self, verdicts: DataFrame) -> None:
-        """Apply a delivery of verdicts where they are newer than the stored ones.
-
-        Only dates on which a label changes are rewritten. Verdicts for unknown transactions are ignored.
-        """
-        incoming = latest_verdicts(verdicts).select("transaction_id", F.struct(*VERDICT_COLUMNS).alias("incoming"))
-        matched = lookup(self.read(), incoming, ["transaction_id"], spread_by=["prediction_id"])
-        # A struct of nulls sorts before every verdict.
-        stored = F.struct(*VERDICT_COLUMNS)
-        changed_dates = partition_values(matched.where(F.col("incoming") > stored), "scored_date")
-        if changed_dates:
-            newest = F.greatest("incoming", stored)
-            updated = matched.withColumns({name: newest[name] for name in VERDICT_COLUMNS}).select(*_TYPES)
-            replace_partitions(updated.where(F.col("scored_date").isin(changed_dates)), self.folder, ["scored_date"])
+        """Take a delivery of verdicts. Each counts while it is its transaction's latest, even if that comes later."""
+        rows = decided(verdicts).dropDuplicates(["label_id"]).withColumn("labeled_date", F.to_date("labeled_at"))
+        append_new(rows.select(*_VERDICTS), f"{self.folder}/verdicts", ["label_id"], "labeled_date")
+
+    def predictions(self) -> DataFrame:
+        """Every prediction once, without its verdict."""
+        return read_partitions(self.spark, f"{self.folder}/predictions", ddl(_PREDICTIONS))
+
+    def verdicts(self, on: DataFrame | None = None) -> DataFrame:
+        """Every verdict of 0 or 1 once, or just those on the transactions of some predictions."""
+        stored = read_partitions(self.spark, f"{self.folder}/verdicts", ddl(_VERDICTS))
+        if on is None:
+            return stored
+        return lookup(stored, on.select("transaction_id").distinct(), ["transaction_id"], "left_semi", ["label_id"])
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The predictions, or those that meet a condition; the verdict columns are null until a verdict comes."""
+        if where is None:
+            return with_labels(self.predictions(), self.verdicts())
+        chosen = self.predictions().where(where)
+        return with_labels(chosen, self.verdicts(on=chosen))
