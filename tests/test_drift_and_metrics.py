@@ -1,20 +1,23 @@
 """Drift tests and model metrics on cases small enough to work out by hand."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from tests.support import table_of
+from tests.support import assert_same_rows, table_of
 from tillwatch.errors import SchemaError
-from tillwatch.jobs.drift_report import write_drift_report
+from tillwatch.jobs.drift_report import write_drift_report, write_feature_drift_report
+from tillwatch.operators.canary import compare_with_production
 from tillwatch.operators.drift import Reference
 from tillwatch.operators.evaluation import evaluate
-from tillwatch.operators.predictions import recent_predictions
+from tillwatch.operators.predictions import confidence_distribution, recent_predictions
+from tillwatch.operators.preprocessing import Preprocessor
 from tillwatch.operators.thresholds import best_thresholds, cheapest_threshold
 from tillwatch.policy import DriftPolicy
 from tillwatch.sources.files import write_table
-from tillwatch.sources.tables import small_table
+from tillwatch.sources.tables import load, small_table
 
 
 def scored(spark, *rows):
@@ -72,6 +75,67 @@ def test_a_drift_report_takes_paths_and_tests_only_common_columns(spark, transac
     assert (document["drift_score"], document["severe_drift"], len(document["columns"])) == (0.5, True, 2)
 
 
+@pytest.mark.parametrize("write_report", [write_drift_report, write_feature_drift_report])
+def test_csv_and_parquet_give_the_report_of_the_tables(spark, small_tables, transactions, tmp_path, write_report):
+    if write_report is write_drift_report:
+        processed = Preprocessor().fit_transform(transactions)
+        sides = processed, processed.withColumn("velocity_ratio", processed.velocity_ratio + 5)
+    else:
+        sides = transactions.replace("grocery", ""), load(spark, small_tables, "prediction_log")
+    expected = write_report(spark, *sides, f"{tmp_path}/tables.json").toArrow()
+    for suffix in ("csv", "parquet"):
+        paths = [f"{tmp_path}/{name}.{suffix}" for name in ("old", "new")]
+        for rows, path in zip(sides, paths):
+            write_table(rows, path)
+        assert_same_rows(write_report(spark, *paths, f"{tmp_path}/{suffix}.json").toArrow(), expected)
+    columns = {column["feature"]: column for column in json.loads((tmp_path / "csv.json").read_text())["columns"]}
+    assert columns["velocity_ratio"]["test_name"] == "kolmogorov_smirnov" and columns["velocity_ratio"]["cur_std"] > 0
+
+
+def test_a_csv_column_of_unknown_type_is_refused_until_it_is_declared(spark, tmp_path):
+    paths = [f"{tmp_path}/old.csv", f"{tmp_path}/new.csv"]
+    for start, path in zip((0, 100), paths):
+        write_table(spark.range(start, start + 50).toDF("basket_size"), path)
+    with pytest.raises(SchemaError, match="basket_size"):
+        write_drift_report(spark, *paths, f"{tmp_path}/report.json")
+    report = write_drift_report(spark, *paths, f"{tmp_path}/report.json", types={"basket_size": "int"}).first()
+    assert (report.statistic, report.ref_mean, report.cur_mean, report.drifted) == (1, 24.5, 124.5, True)
+
+
+def test_a_canary_is_compared_only_on_shared_days(spark):
+    # Version, day, label and decision, with the number of such transactions.
+    served = {(2, 1, 1, 1): 9, (2, 1, 1, 0): 1, (2, 1, 0, 1): 1, (2, 1, 0, 0): 3, (2, 1, None, 0): 2}
+    served |= {(1, 1, 1, 1): 5, (1, 1, 1, 0): 5, (1, 1, 0, 0): 2, (1, 2, 1, 1): 30, (3, 3, 1, 1): 4}
+    rows = [
+        {"prediction_id": n, "label_id": n, "transaction_id": f"T{n}", "model_version": version, "prediction": flag}
+        | {"is_fraud": label, "scored_at": datetime(2025, 4, day), "labeled_at": datetime(2025, 5, 1)}
+        for n, (version, day, label, flag) in enumerate(Counter(served).elements())
+    ]
+    tables = table_of(spark, "prediction_log", rows), table_of(spark, "fraud_labels", rows)
+    stages = [(0, "Production"), (1, "Production"), (2, "Staging"), (3, "Staging"), (4, "staging")]
+    versions = small_table(spark, stages, "model_version bigint, model_stage string")
+    better, unshared = sorted(compare_with_production(*tables, versions).collect())
+    assert better == pytest.approx((2, 1, 1, 14, 12, 10, 10, 0.9, 0.5, 0.25, 0, 1.9518, 0.02548, True), abs=1e-4)
+    assert unshared == (3, 1, 0, 0, 0, 0, 0, *[None] * 6, False)
+    assert compare_with_production(*tables, versions.where("model_version > 1")).isEmpty()
+
+
+def test_confidence_bands_begin_at_their_edges(spark):
+    answers = [(0.3, 0), (0.39, 1), (0.29999, 0), (7.0, 1), (float("nan"), 1)]
+    rows = [
+        {"prediction_id": n, "scored_at": datetime(2025, 4, 1), "fraud_probability": probability, "prediction": flag}
+        for n, (probability, flag) in enumerate(answers)
+    ]
+    bands = sorted(row[2:] for row in confidence_distribution(table_of(spark, "prediction_log", rows * 2)).collect())
+    assert len(bands) == 11 and bands[1] == (0, "high", 0, 0, 0, None)
+    assert [band for band in bands if band[2]] == [
+        (-1, "none", 1, 0.2, 1, 1),
+        (2, "medium", 1, 0.2, 0, 0),
+        (3, "medium", 2, 0.4, 1, 0.5),
+        (9, "high", 1, 0.2, 1, 1),
+    ]
+
+
 def test_drift_needs_columns_and_ordered_thresholds(spark, transactions, tmp_path):
     with pytest.raises(SchemaError, match="in common"):
         write_drift_report(spark, transactions.select("amount"), transactions.select("ts"), f"{tmp_path}/r.json")

@@ -1,16 +1,20 @@
-"""A full drift report between two tables."""
+"""Full drift reports between two tables, with the figures that show how each column has moved."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.drift import Reference, common_columns, with_drift_score
+from tillwatch.operators.encoding import encoded_name
+from tillwatch.operators.features import ENGINEERED, with_engineered_features
 from tillwatch.policy import DRIFT, DriftPolicy
-from tillwatch.sources.files import read_table
+from tillwatch.schema import RAW_TEXTS, REQUEST_FIELDS
+from tillwatch.sources.files import KNOWN_TYPES, format_of, read_table, stored_columns
 from tillwatch.sources.storage import write_document
 from tillwatch.sources.tables import small_table
 
 _VERDICT = ("drift_score", "drift_detected", "severe_drift")
+_PROCESSED_TYPES = dict.fromkeys([*ENGINEERED, *map(encoded_name, RAW_TEXTS)], "double")
 
 
 def write_drift_report(
@@ -20,13 +24,46 @@ def write_drift_report(
     path: str,
     ignore: Sequence[str] = (),
     policy: DriftPolicy = DRIFT,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Test every column that both sides have, write the result as a JSON document, and return it.
 
-    Each side is a table or the path of a CSV or Parquet data set. The result has one row per column.
+    Each side is a table or the path of a CSV or Parquet data set. The result has one row per column. A CSV column
+    gets its type from ``types``, else from the other side, else from the declared and the processed tables. Any other
+    is an error, since a number tested as text would hide its drift.
     """
-    reference, current = read_table(spark, reference), read_table(spark, current)
-    tests = Reference.of(reference, common_columns(reference, current, ignore)).test(current, policy=policy)
+    sides = _typed_sides(spark, (reference, current), types or {}, ignore=ignore)
+    return _write_report(*sides, path, policy)
+
+
+def write_feature_drift_report(
+    spark: SparkSession, reference: DataFrame | str, current: DataFrame | str, path: str, policy: DriftPolicy = DRIFT
+) -> DataFrame:
+    """Like :func:`write_drift_report`, for what a model sees: the request fields and the features derived from them."""
+    sides = _typed_sides(spark, (reference, current), {}, columns=REQUEST_FIELDS)
+    return _write_report(*map(with_engineered_features, sides), path, policy)
+
+
+def _typed_sides(
+    spark: SparkSession,
+    sides: Sequence[DataFrame | str],
+    types: Mapping[str, str],
+    columns: Sequence[str] = (),
+    ignore: Sequence[str] = (),
+) -> list[DataFrame]:
+    columns = columns or common_columns(*(stored_columns(spark, side) for side in sides), ignore)
+    known = KNOWN_TYPES | _PROCESSED_TYPES
+    for side in sides:
+        if isinstance(side, DataFrame) or format_of(side) != "csv":
+            known |= read_table(spark, side).dtypes
+    # Whole numbers may have been scaled, and the tests take every number as a double anyway.
+    known = {name: "double" if kind.endswith("int") else kind for name, kind in known.items()}
+    return [read_table(spark, side, {**known, **types}, columns, keep_empty_texts=True) for side in sides]
+
+
+def _write_report(reference: DataFrame, current: DataFrame, path: str, policy: DriftPolicy) -> DataFrame:
+    spark = reference.sparkSession
+    tests = Reference.of(reference, reference.columns).report(current, policy=policy)
     report = with_drift_score(tests, policy=policy)
     rows = sorted(report.collect())
     document = {

@@ -5,8 +5,8 @@ current side (days, hours, blocks), are then tested together. The reference is n
 group, so a year of hourly tests costs one pass over it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,25 +16,35 @@ from tillwatch.errors import SchemaError
 from tillwatch.functions.numbers import finite_sql, holds, quoted, sample_std_sql
 from tillwatch.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from tillwatch.functions.text import joined_names
-from tillwatch.plans.joins import join_on
+from tillwatch.plans.joins import join_on, lookup
 from tillwatch.plans.ordering import overall, scan, upto
-from tillwatch.plans.reshape import summarize_columns, to_long, union_all
+from tillwatch.plans.parallel import run_together
+from tillwatch.plans.reshape import side_by_side, summarize_columns, to_long, union_all
 from tillwatch.policy import DRIFT, DriftPolicy
 from tillwatch.schema import PROBABILITY
 from tillwatch.sources.storage import materialize
 from tillwatch.sources.tables import small_table
+from tillwatch.sources.versioned import VersionedTable
 
-_TEST_COLUMNS = ["feature", "test_name", "n_ref", "n_cur", "statistic", "p_value", "drifted"]
+REPORT_FIGURES = {
+    **dict.fromkeys(("ref_mean", "cur_mean", "ref_std", "cur_std"), "double"),
+    **dict.fromkeys(("ref_categories", "cur_categories"), "bigint"),
+}
+
+_SIZES = ["feature", "test_name", "n_ref", "n_cur"]
+_VERDICT = ["statistic", "p_value", "drifted"]
+_TABLES = ("number_counts", "category_counts", "moments")
 
 
 @dataclass(frozen=True)
 class Reference:
-    """The reference side as value counts: numbers and booleans in one table, all other types in another."""
+    """The reference side in summary: value counts of numbers and booleans, those of all other types, and moments."""
 
     numbers: list[str]
     categories: list[str]
     number_counts: DataFrame | None
     category_counts: DataFrame | None
+    moments: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Reference":
@@ -47,29 +57,54 @@ class Reference:
             categories,
             number_counts(rows, numbers) if numbers else None,
             category_counts(rows, categories) if categories else None,
+            _moments(rows, numbers, "ref") if numbers else None,
         )
 
     def materialized(self) -> "Reference":
         """The same reference, computed once for a caller that will test against it repeatedly."""
-        tables = [t if t is None else materialize(t) for t in (self.number_counts, self.category_counts)]
-        return Reference(self.numbers, self.categories, *tables)
+        return self._with_tables(lambda _, table: materialize(table))
+
+    def kept_in(self, folder: str) -> "Reference":
+        """The same reference, computed only if no earlier run left it in this folder, which is for it alone."""
+
+        def stored(name: str, table: DataFrame) -> DataFrame:
+            kept = VersionedTable(table.sparkSession, f"{folder}/{name}")
+            return (kept.latest() or kept.write(table)).rows
+
+        return self._with_tables(stored)
 
     def test(self, current: DataFrame, by: Sequence[str] = (), policy: DriftPolicy = DRIFT) -> DataFrame:
         """One row per group and column, with the test that suits the column's type."""
+        return self._tests(current, by, policy).select(*by, *_SIZES, *_VERDICT)
+
+    def report(self, current: DataFrame, by: Sequence[str] = (), policy: DriftPolicy = DRIFT) -> DataFrame:
+        """The tests with the ``REPORT_FIGURES``: means and deviations of numbers, and counts of categories."""
+        tests = self._tests(current, by, policy)
+        if self.numbers:
+            both = with_per_feature(_moments(current, self.numbers, "cur", by), self.moments)
+            tests = side_by_side([*by, "feature"], tests, both)
+        absent = {name: F.lit(None).cast(kind) for name, kind in REPORT_FIGURES.items() if name not in tests.columns}
+        return tests.withColumns(absent).select(*by, *_SIZES, *REPORT_FIGURES, *_VERDICT)
+
+    def _tests(self, current: DataFrame, by: Sequence[str], policy: DriftPolicy) -> DataFrame:
         _require(current, [*self.numbers, *self.categories])
         tests = []
         if self.numbers:
-            counts = number_counts(current, self.numbers, by)
-            tests.append(kolmogorov_smirnov(self.number_counts, counts, by, policy))
+            numbers = number_counts(current, self.numbers, by)
+            tests.append(lambda: kolmogorov_smirnov(self.number_counts, numbers, by, policy))
         if self.categories:
-            counts = category_counts(current, self.categories, by)
-            tests.append(chi_square(self.category_counts, counts, by, policy))
-        return union_all(*[test.select(*by, *_TEST_COLUMNS) for test in tests])
+            categories = category_counts(current, self.categories, by)
+            tests.append(lambda: chi_square(self.category_counts, categories, by, policy))
+        return union_all(*run_together(current.sparkSession, tests))
 
+    def _with_tables(self, change: Callable[[str, DataFrame], DataFrame]) -> "Reference":
+        tables = {name: table for name in _TABLES if (table := getattr(self, name)) is not None}
+        return replace(self, **{name: change(name, table) for name, table in tables.items()})
 
-def common_columns(reference: DataFrame, current: DataFrame, ignore: Sequence[str] = ()) -> list[str]:
-    """The columns that both sides have, in the reference's order. Having none is an error."""
-    common = [name for name in reference.columns if name in current.columns and name not in ignore]
+
+def common_columns(reference: Sequence[str], current: Sequence[str], ignore: Sequence[str] = ()) -> list[str]:
+    """The column names that both sides have, in the reference's order. Having none is an error."""
+    common = [name for name in reference if name in current and name not in ignore]
     if not common:
         raise SchemaError("The reference and the current data have no column in common")
     return common
@@ -109,7 +144,8 @@ def chi_square(
     """
     totals = reference.groupBy("feature").agg(F.sum("n").alias("n_ref"), F.count("value").alias("ref_categories"))
     known = reference.where("n > 0").withColumnRenamed("n", "a")
-    cells = join_on(current.withColumnRenamed("n", "b"), known, ["feature", "value"])
+    # With groups, a common value has a row in every one of them, which makes it a hot key.
+    cells = (lookup if by else join_on)(current.withColumnRenamed("n", "b"), known, ["feature", "value"])
     sums = cells.groupBy(*by, "feature").agg(
         F.expr("sum(b) as n_cur"),
         F.expr("count(value) as cur_categories"),
@@ -171,17 +207,6 @@ def score_drift(holdout: DataFrame, live: DataFrame, by: Sequence[str], policy:
     return tests.withColumnRenamed("feature", "model_version").drop("test_name")
 
 
-def moments(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Both sides' mean and sample deviation of each column's finite values."""
-    values = {name: finite_sql(quoted(name)) for name in columns}
-
-    def of(rows: DataFrame, side: str) -> DataFrame:
-        figures = {f"{side}_mean": "avg({0})", f"{side}_std": sample_std_sql("{0}")}
-        return summarize_columns(rows, [], values, figures, "feature")
-
-    return with_per_feature(of(reference, "ref"), of(current, "cur"))
-
-
 def align_categories(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value's count and share on both sides, and whether it is 'new', 'gone' or on 'both'."""
     aligned = _aligned(category_counts(reference, columns), category_counts(current, columns))
@@ -219,6 +244,12 @@ def with_per_feature(rows: DataFrame, per_feature: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(per_feature), "feature")
 
 
+def _moments(rows: DataFrame, columns: Sequence[str], side: str, by: Sequence[str] = ()) -> DataFrame:
+    """The mean and sample deviation of each column's finite values."""
+    figures = {f"{side}_mean": "avg({0})", f"{side}_std": sample_std_sql("{0}")}
+    return summarize_columns(rows, by, {name: finite_sql(quoted(name)) for name in columns}, figures, "feature")
+
+
 def _graded(scores: DataFrame, policy: DriftPolicy) -> DataFrame:
     score = F.col("drift_score")
     return scores.withColumns(

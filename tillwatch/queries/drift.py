@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs.drift_report import write_drift_report
+from tillwatch.jobs.drift_report import write_drift_report, write_feature_drift_report
 from tillwatch.operators import drift
 from tillwatch.operators.drift_size import estimate_distances, stability_index
 from tillwatch.operators.predictions import distinct_predictions
@@ -20,11 +20,8 @@ _VERDICT = ["statistic", "p_value", "drifted"]
 def drift_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each numeric and boolean request field, with both sides' moments."""
     history, live = _sides(spark, sf_dir)
-    columns = [*REQUEST_NUMBERS, *REQUEST_FLAGS]
-    tests = drift.Reference.of(history, columns).test(live)
-    return side_by_side(["feature"], tests, drift.moments(history, live, columns)).select(
-        "feature", "n_ref", "n_cur", "ref_mean", "cur_mean", "ref_std", "cur_std", *_VERDICT
-    )
+    report = drift.Reference.of(history, [*REQUEST_NUMBERS, *REQUEST_FLAGS]).report(live)
+    return report.drop("test_name", "ref_categories", "cur_categories")
 
 
 def drift_categorical(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +44,13 @@ def drift_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full drift report of the latest week of transactions against the weeks before it."""
     history, latest_week = history_and_latest_week(load(spark, sf_dir, "card_transactions"))
     path = f"{scratch_folder(spark, 'drift')}/report.json"
-    return write_drift_report(spark, history, latest_week, path, ignore=["row_id", "batch_date", "ts", LABEL])
+    report = write_drift_report(spark, history, latest_week, path, ignore=["row_id", "batch_date", "ts", LABEL])
+    return report.drop(*drift.REPORT_FIGURES)
+
+
+def model_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drift of all 25 model features from history to live traffic, with their means, deviations and category counts."""
+    return write_feature_drift_report(spark, *_sides(spark, sf_dir), f"{scratch_folder(spark, 'drift')}/report.json")
 
 
 def dataset_drift_score(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The drift queries in DuckDB SQL. Each group is set against a full copy of the reference."""
 
+from tillwatch.queries.features_sql import ENGINEERED, ENGINEERED_LIST
 from tillwatch.queries.shared_sql import (
     FLAG_COLUMNS,
     MEASURED_FIELDS,
@@ -21,7 +22,7 @@ _VERDICT = "case when tail < 1e-12 then 0 else tail end as p_value, coalesce(tai
 _GRADES = "drift_score >= 0.15 as drift_detected, drift_score >= 0.20 as severe_drift"
 
 
-def _chi_square_tail(statistic: str, dof: str) -> str:
+def chi_square_tail(statistic: str, dof: str) -> str:
     """One minus the series of the lower incomplete gamma function."""
     x, order = f"({statistic} / 2)", f"({dof} / 2 + i)"
     term = f"exp({order} * ln({x}) - {x} - lgamma({order} + 1))"
@@ -87,7 +88,7 @@ def _chi_square(reference: str, current: str, columns: list[str]) -> str:
         ) group by grp, feature, n_ref, n_cur
     )
     select *, 'chi_square' as test_name, {_VERDICT}
-    from (select *, {_chi_square_tail("statistic", "dof")} as tail from statistics))"""
+    from (select *, {chi_square_tail("statistic", "dof")} as tail from statistics))"""
 
 
 def _all_tests(reference: str, current: str, numbers: list[str], texts: list[str]) -> str:
@@ -133,7 +134,7 @@ with shares as (
         using (feature)
 )
 select scored_date, feature, n_ref, n_cur, ref_share, cur_share, z_score, {_VERDICT}
-from (select *, {_chi_square_tail("(z_score * z_score)", "1")} as tail from shares)"""
+from (select *, {chi_square_tail("(z_score * z_score)", "1")} as tail from shares)"""
 
 CATEGORY_ALIGNMENT = f"""
 select feature, x as text_value, a as n_ref, b as n_cur, {ratio("a", "c.n_ref")} as ref_share,
@@ -180,3 +181,14 @@ select grp as scored_date, feature, n_ref, n_cur,
     case when stability_index >= 0.25 then 'major' when stability_index >= 0.1 then 'moderate' else 'stable' end
         as shift
 from shares group by grp, feature, n_ref, n_cur"""
+
+_MODEL_NUMBERS = [*_NUMERIC_FIELDS, *ENGINEERED]
+
+MODEL_FEATURE_DRIFT = f"""
+with history as materialized (select *, {ENGINEERED_LIST} from card_transactions),
+    live as materialized (select *, {ENGINEERED_LIST} from {_ALL_PREDICTIONS})
+select feature, test_name, n_ref, n_cur, ref_mean, cur_mean, ref_std, cur_std, ref_categories, cur_categories,
+    statistic, p_value, drifted
+from {_all_tests("history", "live", _MODEL_NUMBERS, _TEXT_FIELDS)}
+left join {_per_feature("history", _MODEL_NUMBERS, "avg({0}) ref_mean, stddev_samp({0}) ref_std")} using (feature)
+left join {_per_feature("live", _MODEL_NUMBERS, "avg({0}) cur_mean, stddev_samp({0}) cur_std")} using (feature)"""

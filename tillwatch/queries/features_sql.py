@@ -13,7 +13,7 @@ from tillwatch.queries.shared_sql import (
 )
 
 _AMOUNT = finite("amount")
-_ENGINEERED = {
+ENGINEERED = {
     "amount_squared": finite(f"pow({_AMOUNT}, 2)"),
     "amount_cubed": finite(f"pow({_AMOUNT}, 3)"),
     "amount_sqrt": f"case when amount >= 0 then sqrt({_AMOUNT}) end",
@@ -29,7 +29,7 @@ _ENGINEERED = {
     "velocity_x_amount": finite("amount * transactions_last_24h"),
     "distance_x_amount": finite("amount * distance_from_home"),
 }
-_ENGINEERED_LIST = ", ".join(f"{sql} as {name}" for name, sql in _ENGINEERED.items())
+ENGINEERED_LIST = ", ".join(f"{sql} as {name}" for name, sql in ENGINEERED.items())
 
 
 def _standardized(name: str, fitted_on: str = "true") -> str:
@@ -53,7 +53,7 @@ def _encoders(fitted_on: str) -> str:
 
 
 def _preprocessed(fitted_on: str, applied_to: str) -> str:
-    numbers = [*NUMBER_COLUMNS, *_ENGINEERED]
+    numbers = [*NUMBER_COLUMNS, *ENGINEERED]
     codes = ", ".join(
         f"""coalesce((select code from codes where column_name = '{name}'
             and text_value = coalesce({name}, 'nan')), -1) as {name}_encoded"""
@@ -62,7 +62,7 @@ def _preprocessed(fitted_on: str, applied_to: str) -> str:
     return f"""
     with codes as ({_encoders(fitted_on)}), scaled as (
         select row_id, {", ".join(_standardized(name, fitted_on) for name in numbers)}
-        from (select *, {_ENGINEERED_LIST} from card_transactions)
+        from (select *, {ENGINEERED_LIST} from card_transactions)
     )
     select scaled.*, {codes}, is_online, is_weekend, is_fraud
     from scaled join card_transactions using (row_id) where {applied_to}"""
@@ -87,7 +87,7 @@ from (
     from {AUTHS} a left join cardholders c on a.cardholder_no = c.cardholder_no
 )"""
 
-ENGINEER_FEATURES = f"select row_id, {_ENGINEERED_LIST} from card_transactions"
+ENGINEER_FEATURES = f"select row_id, {ENGINEERED_LIST} from card_transactions"
 
 FIT_LABEL_ENCODERS = _encoders("true")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import decisions, gauges, performance, predictions, service
+from tillwatch.operators import canary, decisions, gauges, performance, predictions, service
 from tillwatch.sources.tables import load
 
 
@@ -22,6 +22,16 @@ def flagged_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.flagged_share(load(spark, sf_dir, "prediction_log"))
 
 
+def confidence_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Day by day, how each version's predictions spread over confidence levels, and the share flagged at each."""
+    return predictions.confidence_distribution(load(spark, sf_dir, "prediction_log"))
+
+
+def version_ab_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each staged version catches significantly more fraud than production on the days they share."""
+    return canary.compare_with_production(*_log_and_verdicts(spark, sf_dir), load(spark, sf_dir, "model_versions"))
+
+
 def track_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each serving model measured on its labelled live predictions, with a flag for degradation."""
     return performance.performance_by_version(*_log_and_verdicts(spark, sf_dir))

@@ -1,5 +1,6 @@
 """The service monitoring queries in DuckDB SQL."""
 
+from tillwatch.queries.drift_sql import chi_square_tail
 from tillwatch.queries.shared_sql import LABELLED, LIVE_SCORE, PREDICTIONS, count_where, finite, ranking, ratio
 
 CONFUSION_COUNTS = f"""{count_where("is_fraud = 1 and prediction = 1")} as true_positives,
@@ -167,3 +168,52 @@ select metric_name, date_trunc('hour', scraped_at) as hour_start, {count_where("
     count(distinct replica_name) filter (where grade = 2) as critical_replicas,
     ['ok', 'warning', 'critical'][max(grade) + 1] as worst_band
 from graded group by metric_name, hour_start"""
+
+CONFIDENCE_DISTRIBUTION = f"""
+with banded as (
+    select *, case when isfinite(fraud_probability)
+        then len([edge for edge in range(1, 10) if edge / 10 <= fraud_probability]) else -1 end as own_band
+    from {PREDICTIONS}
+)
+select scored_date, model_version, band::int as band,
+    case when band = -1 then 'none' when band in (0, 1, 8, 9) then 'high' else 'medium' end as confidence,
+    {count_where("own_band = band")} as n_predictions, n_predictions / count(*) as band_share,
+    {count_where("own_band = band and prediction = 1")} as n_flagged,
+    {ratio("n_flagged", "n_predictions")} as flagged_share
+from banded, range(-1, 10) bands (band) group by scored_date, model_version, bands.band"""
+
+
+def _both_sides(name: str, aggregate: str, condition: str) -> str:
+    return ", ".join(
+        f"{aggregate} filter (where model_version = {side}_version and {condition}) as {side}_{name}"
+        for side in ("canary", "production")
+    )
+
+
+VERSION_AB_TEST = f"""
+with served as (
+    from {LABELLED}
+    qualify row_number() over (partition by transaction_id order by scored_at desc, prediction_id desc) = 1
+), pairs as (
+    select model_version as canary_version,
+        (select max(model_version) from model_versions where model_stage = 'Production') as production_version
+    from model_versions where model_stage = 'Staging' and 'Production' in (select model_stage from model_versions)
+), shared as (
+    from pairs join served on model_version in (canary_version, production_version)
+    qualify count(distinct model_version) over (partition by canary_version, scored_date) = 2
+), tested as (
+    select canary_version, production_version, count(distinct scored_date) as shared_days,
+        {_both_sides("labeled", "count(*)", "is_fraud is not null")},
+        {_both_sides("frauds", "count(*)", "is_fraud = 1")},
+        {_both_sides("catch_rate", "avg((prediction = 1)::int)", "is_fraud = 1")},
+        {_both_sides("false_positive_rate", "avg((prediction = 1)::int)", "is_fraud = 0")},
+        avg((prediction = 1)::int) filter (where is_fraud = 1) as p,
+        (canary_catch_rate - production_catch_rate)
+            / nullif(sqrt(p * (1 - p) * (1 / nullif(canary_frauds, 0) + 1 / nullif(production_frauds, 0))), 0) z_score
+    from pairs left join shared using (canary_version, production_version) group by canary_version, production_version
+), tails as (
+    select *, ({chi_square_tail("(z_score * z_score)", "1")}) / 2 as half, if(z_score > 0, half, 1 - half) as tail
+    from tested
+)
+select * exclude (p, half, tail), if(tail < 1e-12, 0, tail) as p_value, coalesce(tail < 0.05, false) as canary_better
+from tails"""
