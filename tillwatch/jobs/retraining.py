@@ -1,6 +1,6 @@
 """Closing the loop: on severe drift, retrain, and promote the new model only if it does better.
 
-Below the output folder: ``candidates`` with the saved models, and ``registry``.
+Below the output folder: ``candidates`` with the saved models, and ``registry``, unless another is given.
 """
 
 import json
@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.classifier import TrainingSet
-from tillwatch.models.registry import ARCHIVED, PRODUCTION, STAGING, ModelRegistry
+from tillwatch.models.registry import ModelRegistry
 from tillwatch.operators.drift import Reference, drift_scores
 from tillwatch.operators.evaluation import evaluate, usable_scores
 from tillwatch.operators.labels import with_labels
 from tillwatch.operators.predictions import distinct_predictions
 from tillwatch.plans.parallel import run_together
 from tillwatch.policy import DRIFT, DriftPolicy
-from tillwatch.schema import LABEL, REQUEST_FIELDS
+from tillwatch.schema import ARCHIVED, LABEL, PRODUCTION, REQUEST_FIELDS, STAGING
 from tillwatch.sources.storage import materialize, unique_name
 from tillwatch.sources.tables import small_table
 
@@ -33,6 +33,7 @@ def run_retraining(
     run_date: date | None = None,
     kind: str = "logistic",
     policy: DriftPolicy = DRIFT,
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
     """Check one day of predictions, by default the latest, for drift, and retrain if it is severe.
 
@@ -52,7 +53,7 @@ def run_retraining(
 
     candidate_ap, promoted = None, False
     if drift.severe_drift:
-        registry, run_key = ModelRegistry(spark, f"{output}/registry"), f"retraining of {run_date}"
+        registry, run_key = registry or ModelRegistry(spark, f"{output}/registry"), f"retraining of {run_date}"
         if registry.versions().isEmpty():
             registry.adopt(_versions_in(log, run_date))
         if registry.find(run_key) is None:
@@ -60,7 +61,7 @@ def run_retraining(
             candidate, path = TrainingSet.of(examples).fit(kind), f"{output}/candidates/{unique_name(kind)}"
             candidate.save(spark, path)
             metrics = evaluate(candidate.score(test_rows), []).first()
-            registry.register(kind, path, metrics.asDict(), run_key)
+            registry.register(kind, path, metrics.asDict(), run_key, candidate.params, f"labels before {run_date}")
         candidate_ap, promoted = _promote_if_better(registry, run_key, current.average_precision)
 
     outcome = (drift.severe_drift, current.n_rows or 0, current.average_precision, candidate_ap, promoted)

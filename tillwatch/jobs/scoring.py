@@ -7,7 +7,9 @@ with the faults of the requests that were not accepted. A request is logged once
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import from_micros
 from tillwatch.models.classifier import FraudModel, TrainingSet
+from tillwatch.models.registry import ModelRegistry
 from tillwatch.operators.decisions import REPORTED_DECIMALS, risk_level
 from tillwatch.plans.parallel import run_together
 from tillwatch.schema import LABEL, PROBABILITY, REQUEST_NUMBERS, REQUEST_TYPES, ddl
@@ -24,6 +26,7 @@ _PREDICTION_TYPES = {
     PROBABILITY: "double",
     LABEL: "int",
     "risk_level": "string",
+    "model_version": "bigint",
     "scored_at": "timestamp_ntz",
     "received_date": "date",
 }
@@ -34,10 +37,15 @@ def train_scoring_model(transactions: DataFrame, folder: str, kind: str = "logis
     TrainingSet.of(transactions).fit(kind).save(transactions.sparkSession, folder)
 
 
-def run_batch_scoring(requests: DataFrame, model_folder: str, output: str) -> DataFrame:
-    """Score the requests with the saved model, and give all predictions logged so far."""
+def serving_model(spark: SparkSession, source: str | ModelRegistry) -> FraudModel:
+    """The model saved in a folder, or the one that a registry has in production."""
+    return source.production_model() if isinstance(source, ModelRegistry) else FraudModel.load(spark, source)
+
+
+def run_batch_scoring(requests: DataFrame, model: str | ModelRegistry, output: str) -> DataFrame:
+    """Score the requests with the :func:`serving_model`, and give all predictions logged so far."""
     spark = requests.sparkSession
-    score_and_log(FraudModel.load(spark, model_folder), requests, output)
+    score_and_log(serving_model(spark, model), requests, output)
     return logged_predictions(spark, output)
 
 
@@ -49,7 +57,8 @@ def score_and_log(model: FraudModel, requests: DataFrame, output: str) -> None:
         PROBABILITY: F.round(score, REPORTED_DECIMALS),
         LABEL: (score > model.threshold).cast("int"),
         "risk_level": risk_level(score),
-        "scored_at": F.localtimestamp(),
+        "model_version": F.lit(model.version).cast("bigint"),
+        "scored_at": from_micros(F.unix_micros(F.current_timestamp())),
         "received_date": F.to_date("received_at"),
     }
     predictions = model.score(accepted_items(parsed), "score").withColumns(answers).select(*_PREDICTION_TYPES)
@@ -62,5 +71,5 @@ def score_and_log(model: FraudModel, requests: DataFrame, output: str) -> None:
 
 
 def logged_predictions(spark: SparkSession, output: str) -> DataFrame:
-    """The stored predictions, with their request fields and scoring time."""
+    """The stored predictions, with their request fields, model version and scoring time."""
     return read_partitions(spark, f"{output}/predictions", ddl(_PREDICTION_TYPES))

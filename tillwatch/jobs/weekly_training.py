@@ -5,6 +5,7 @@ record of parameters and metrics for each.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -13,31 +14,64 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.classifier import BOOSTED_KINDS
 from tillwatch.models.experiment import Experiment
+from tillwatch.models.registry import ModelRegistry
+from tillwatch.operators.evaluation import METRICS
 from tillwatch.operators.sampling import with_split
 from tillwatch.sources.partitions import read_partitions, replace_partitions
 
 
+@dataclass(frozen=True)
+class WeeklyRun:
+    """One run date's stored ``split``, whose folder is its ``data_version``, and the models trained on it."""
+
+    run_date: date
+    data_version: str
+    split: DataFrame
+    experiment: Experiment
+
+    @classmethod
+    def of(cls, transactions: DataFrame, output: str, run_date: date | None = None) -> "WeeklyRun":
+        """Split and store the labelled transactions, unless a model was already trained on that date's."""
+        spark = transactions.sparkSession
+        run_date = run_date or transactions.agg(F.max("batch_date")).first()[0]
+        if run_date is None:
+            raise ValueError("There are no transactions to train on")
+        experiment, folder = Experiment(spark, f"{output}/experiments/{run_date}"), f"{output}/training_data"
+
+        split = with_split(transactions).withColumn("run_date", F.lit(run_date))
+        if not experiment.records():
+            replace_partitions(split, folder, ["run_date"], arranged=True)
+        stored = read_partitions(spark, folder, split.schema).where(F.col("run_date") == run_date)
+        return cls(run_date, f"{folder}/run_date={run_date}", stored, experiment)
+
+    def train(self, kinds: Sequence[str] = BOOSTED_KINDS, overrides: Mapping[str, dict] | None = None) -> None:
+        """Train the kinds not finished yet. Only the training side is balanced with synthetic rows."""
+        self.experiment.run(self.split, kinds, balance=True, overrides=overrides)
+
+    def stage_best(self, registry: ModelRegistry) -> int:
+        """Register the model with the best test average precision for staging, once; gives its version."""
+        kind = self.experiment.best_kind()
+        record = self.experiment.records()[kind]
+        path, metrics = f"{self.experiment.folder}/{record['model_path']}", {name: record[name] for name in METRICS}
+        run_key = f"weekly training of {self.run_date}"
+        return registry.register(kind, path, metrics, run_key, record["params"], self.data_version)
+
+
 def run_weekly_training(
     transactions: DataFrame,
     output: str,
     run_date: date | None = None,
     kinds: Sequence[str] = BOOSTED_KINDS,
     overrides: Mapping[str, dict[str, Any]] | None = None,
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
-    """Train on the labelled transactions and give each model's test metrics.
+    """Train on the labelled transactions, give each model's test metrics, and stage the best in the registry, if any.
 
-    Only the training side is balanced with synthetic rows. The run date defaults to the latest batch's. A
-    retry keeps the models that were finished, and trains the others on the same stored data.
+    The run date defaults to the latest batch's. A retry keeps the models that were finished, and trains the others on
+    the same stored data.
     """
-    spark = transactions.sparkSession
-    run_date = run_date or transactions.agg(F.max("batch_date")).first()[0]
-    if run_date is None:
-        raise ValueError("There are no transactions to train on")
-    experiment, folder = Experiment(spark, f"{output}/experiments/{run_date}"), f"{output}/training_data"
-
-    split = with_split(transactions).withColumn("run_date", F.lit(run_date))
-    if not experiment.records():
-        replace_partitions(split, folder, ["run_date"])
-    stored = read_partitions(spark, folder, split.schema).where(F.col("run_date") == run_date)
-    experiment.run(stored, kinds, balance=True, overrides=overrides)
-    return experiment.results()
+    week = WeeklyRun.of(transactions, output, run_date)
+    week.train(kinds, overrides)
+    if registry:
+        week.stage_best(registry)
+    return week.experiment.results()

@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import NotFittedError
@@ -58,12 +58,12 @@ _KINDS = {
 }
 MODEL_KINDS = tuple(_KINDS)
 BOOSTED_KINDS = ("boosted_weighted", "boosted_balanced")
+# In standard deviations: far outside any real value, but too small to overflow a score.
+LARGEST_INPUT = 1e12
 
 _MANIFEST = "model.json"
 # Training makes hundreds of passes, so on small data fewer tasks are faster.
 _LEAST_ROWS_PER_TASK = 10_000
-# Inputs are capped here, far outside any real value, so that an absurd one cannot overflow a score.
-_LARGEST_INPUT = 1e12
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -75,13 +75,18 @@ def require_kind(kind: str) -> None:
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A trained classifier with its preprocessor, parameters and decision threshold."""
+    """A trained classifier with its preprocessor, parameters and decision threshold.
+
+    Scaled inputs are clamped to ``largest_input`` either way. ``version`` is 0 unless a registry loaded the model.
+    """
 
     kind: str
     params: dict[str, Any]
     preprocessor: Preprocessor
     classifier: Model
     threshold: float = DECISION_THRESHOLD
+    largest_input: float = LARGEST_INPUT
+    version: int = 0
 
     @property
     def feature_names(self) -> list[str]:
@@ -90,10 +95,13 @@ class FraudModel:
 
     def score(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
         """Add the fraud probability. Rows with missing fields or unseen categories are scored too."""
-        carried = rows.drop(name).select(F.struct("*").alias("_row"), *REQUEST_FIELDS)
-        inputs = _model_inputs(self.preprocessor, carried, "_row")
-        scored = self.classifier.transform(_as_vectors(inputs, self.preprocessor, "_row"))
-        return scored.select("_row.*", computed_once(vector_to_array(F.col("probability"))[1]).alias(name))
+        return self._with_output(rows, name, "probability")
+
+    def with_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a logistic model's log-odds of fraud, which keep their digits where the probability is all but 1."""
+        if self.kind != "logistic":
+            raise ValueError(f"A {self.kind} model gives no log-odds")
+        return self._with_output(rows, name, "rawPrediction")
 
     def predict(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
         """Add the probability and ``prediction``, which is 1 from the threshold up."""
@@ -114,7 +122,7 @@ class FraudModel:
             lambda: self.classifier.save(f"{folder}/classifier"),
         )
         run_together(spark, parts)
-        manifest = {"kind": self.kind, "params": self.params, "threshold": self.threshold}
+        manifest = {name: getattr(self, name) for name in ("kind", "params", "threshold", "largest_input")}
         write_document(spark, f"{folder}/{_MANIFEST}", manifest)
 
     @classmethod
@@ -129,6 +137,12 @@ class FraudModel:
             **manifest,
         )
 
+    def _with_output(self, rows: DataFrame, name: str, output: str) -> DataFrame:
+        carried = rows.drop(name).select(F.struct("*").alias("_row"), *REQUEST_FIELDS)
+        inputs = _model_inputs(self.preprocessor, self.largest_input, carried, "_row")
+        scored = self.classifier.transform(_as_vectors(inputs, self.preprocessor, "_row"))
+        return scored.select("_row.*", computed_once(vector_to_array(F.col(output))[1]).alias(name))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -137,9 +151,10 @@ class TrainingSet:
     preprocessor: Preprocessor
     vectors: DataFrame
     label_counts: dict[int, int]
+    largest_input: float = LARGEST_INPUT
 
     @classmethod
-    def of(cls, rows: DataFrame, balance: bool = False) -> "TrainingSet":
+    def of(cls, rows: DataFrame, balance: bool = False, largest_input: float = LARGEST_INPUT) -> "TrainingSet":
         """Fit the preprocessor on the labelled rows; ``balance`` adds synthetic rows of the rarer label."""
         rows = labelled(rows)
         counts, preprocessor = run_together(
@@ -149,30 +164,33 @@ class TrainingSet:
         if not counts:
             raise ValueError("There are no rows labelled 0 or 1 to train on")
         if balance and len(counts) == 2 and min(counts.values()) > 1:
-            inputs = materialize(_model_inputs(preprocessor, rows, "row_id", LABEL))
+            inputs = materialize(_model_inputs(preprocessor, largest_input, rows, "row_id", LABEL))
             inputs = oversample(inputs, _input_names(preprocessor), minority=min(counts, key=counts.get))
             counts = dict.fromkeys(counts, max(counts.values()))
         else:
-            inputs = _model_inputs(preprocessor, rows, LABEL)
-        return cls(preprocessor, for_training(_as_vectors(inputs, preprocessor, LABEL), counts), counts)
+            inputs = _model_inputs(preprocessor, largest_input, rows, LABEL)
+        return cls(preprocessor, for_training(_as_vectors(inputs, preprocessor, LABEL), counts), counts, largest_input)
 
     @property
     def n_rows(self) -> int:
         """The number of rows that a model is fitted on, synthetic ones included."""
         return sum(self.label_counts.values())
 
+    def weight(self, kind: str) -> Column:
+        """A row's weight in training: fixed for 'boosted_weighted', and otherwise such that the classes balance."""
+        return balanced_weight(self.label_counts) if _KINDS[kind].is_balanced else fixed_weight()
+
     def fit(self, kind: str, **overrides: Any) -> FraudModel:
         """Train one of :data:`MODEL_KINDS`. Keywords override the MLlib estimator's parameters."""
         require_kind(kind)
-        estimator, _, defaults, is_balanced = _KINDS[kind]
+        estimator, _, defaults, _ = _KINDS[kind]
         # MLlib averages the loss, so this penalty adds half the squared coefficients to the summed loss.
         penalty = {"regParam": 1 / self.n_rows} if kind == "logistic" else {}
         params = {**defaults, **penalty, **overrides}
-        weight = balanced_weight(self.label_counts) if is_balanced else fixed_weight()
         classifier = estimator(labelCol=LABEL, weightCol="weight", **params).fit(
-            self.vectors.withColumn("weight", weight)
+            self.vectors.withColumn("weight", self.weight(kind))
         )
-        return FraudModel(kind, params, self.preprocessor, classifier)
+        return FraudModel(kind, params, self.preprocessor, classifier, largest_input=self.largest_input)
 
 
 def for_training(vectors: DataFrame, counts: dict[int, int]) -> DataFrame:
@@ -187,10 +205,10 @@ def _input_names(preprocessor: Preprocessor) -> list[str]:
     return [*preprocessor.feature_names, *REQUEST_FLAGS]
 
 
-def _model_inputs(preprocessor: Preprocessor, rows: DataFrame, *kept: str) -> DataFrame:
+def _model_inputs(preprocessor: Preprocessor, largest: float, rows: DataFrame, *kept: str) -> DataFrame:
     """The features as doubles. A missing number becomes 0, which after scaling is the training mean."""
     filled = [
-        f"least(greatest(coalesce(double({name}), 0), -{_LARGEST_INPUT}d), {_LARGEST_INPUT}d) as {name}"
+        f"least(greatest(coalesce(double({name}), 0), -{largest}d), {largest}d) as {name}"
         for name in _input_names(preprocessor)
     ]
     return preprocessor.transform(rows.select(*kept, *REQUEST_FIELDS)).selectExpr(*kept, *filled)

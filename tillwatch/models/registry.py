@@ -1,6 +1,7 @@
 """The registry of model versions, and the gate that a version must pass to reach production."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -12,17 +13,16 @@ from tillwatch.functions.numbers import holds
 from tillwatch.models.classifier import FraudModel
 from tillwatch.operators.evaluation import AVERAGE_PRECISION_SQL, score_levels
 from tillwatch.operators.thresholds import operating_point_figures
-from tillwatch.schema import TABLES, ddl
+from tillwatch.schema import ARCHIVED, PRODUCTION, STAGING, TABLES, ddl
 from tillwatch.sources.tables import small_table
 from tillwatch.sources.versioned import VersionedTable
 
-STAGING, PRODUCTION, ARCHIVED = "Staging", "Production", "Archived"
-
 # A version passes the gate with figures above these.
 GATE_AVERAGE_PRECISION = 0.85
 GATE_RECALL_AT_PRECISION = 0.80
 
-_TYPES = {**TABLES["model_versions"], "run_key": "string", "model_path": "string", "metrics": "string"}
+_DETAILS = ("run_key", "model_path", "metrics", "params", "data_version")
+_TYPES = TABLES["model_versions"] | dict.fromkeys(_DETAILS, "string") | {"replaced_version": "bigint"}
 _CHANGES = "model_version bigint, old_stage string, new_stage string, reason string, changed_at string"
 
 
@@ -91,18 +91,66 @@ class ModelRegistry:
         """The version that a run has registered, if any."""
         return self.versions().where(F.col("run_key") == run_key).first()
 
-    def register(self, kind: str, model_path: str, metrics: dict[str, Any], run_key: str) -> int:
+    def entry(self, version: int) -> Row:
+        """All that is recorded of a version."""
+        if (found := self.versions().where(F.col("model_version") == version).first()) is None:
+            raise KeyError(f"No model version {version}")
+        return found
+
+    def register(
+        self,
+        kind: str,
+        model_path: str,
+        metrics: dict[str, Any],
+        run_key: str,
+        params: dict[str, Any] | None = None,
+        data_version: str | None = None,
+    ) -> int:
         """Stage a saved model as the next version. The same run registers only once."""
         if existing := self.find(run_key):
             return existing.model_version
         entries = self._entries()
         version = 1 + max((entry["model_version"] for entry in entries), default=0)
-        entry = dict(zip(_TYPES, (version, kind, STAGING, _now(), run_key, model_path, json.dumps(metrics))))
+        details = (run_key, model_path, json.dumps(metrics), json.dumps(params or {}), data_version)
+        entry = dict(zip(_TYPES, (version, kind, STAGING, _now(), *details)))
         self._commit([*entries, entry], [(version, None, STAGING, f"registered by {run_key}")])
         return version
 
     def promote(self, version: int, reason: str) -> None:
         """Make this the only production version, archiving the others."""
+        self._put_in_production(version, reason, replaced_version=self.production_version())
+
+    def roll_back(self, version: int) -> None:
+        """If this version is in production, put back the one that it replaced."""
+        entry = self.entry(version)
+        if entry.model_stage != PRODUCTION:
+            return
+        if entry.replaced_version is None or self.entry(entry.replaced_version).model_path is None:
+            raise NotFittedError(f"Version {version} replaced no stored model")
+        self._put_in_production(entry.replaced_version, f"rollback of version {version}")
+
+    def production_version(self) -> int | None:
+        """The highest version in production, if any."""
+        return self.versions().where(F.col("model_stage") == PRODUCTION).agg(F.max("model_version")).first()[0]
+
+    def has_production_model(self) -> bool:
+        """Whether :meth:`production_model` has something to load."""
+        version = self.production_version()
+        return version is not None and self.entry(version).model_path is not None
+
+    def production_model(self) -> FraudModel:
+        """Load the model of the highest production version."""
+        if (version := self.production_version()) is None:
+            raise NotFittedError("No model is in production")
+        return self.model(version)
+
+    def model(self, version: int) -> FraudModel:
+        """Load a version's model."""
+        if (path := self.entry(version).model_path) is None:
+            raise NotFittedError(f"Version {version} has no stored model")
+        return replace(FraudModel.load(self.spark, path), version=version)
+
+    def _put_in_production(self, version: int, reason: str, **details: Any) -> None:
         entries, changes = self._entries(), []
         if version not in {entry["model_version"] for entry in entries}:
             raise KeyError(f"No model version {version}")
@@ -110,18 +158,11 @@ class ModelRegistry:
             old = entry["model_stage"]
             new = PRODUCTION if entry["model_version"] == version else ARCHIVED if old == PRODUCTION else old
             if new != old:
-                entry["model_stage"] = new
+                entry.update(details if new == PRODUCTION else {}, model_stage=new)
                 changes.append((entry["model_version"], old, new, reason))
         if changes:
             self._commit(entries, changes)
 
-    def production_model(self) -> FraudModel:
-        """Load the model of the highest production version."""
-        current = self.versions().where(F.col("model_stage") == PRODUCTION).orderBy(F.desc("model_version")).first()
-        if current is None or current.model_path is None:
-            raise NotFittedError("No stored model is in production")
-        return FraudModel.load(self.spark, current.model_path)
-
     def _entries(self) -> list[dict[str, Any]]:
         return [row.asDict() for row in self.versions().collect()]
 

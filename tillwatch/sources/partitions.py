@@ -1,35 +1,29 @@
 """Data sets stored in one folder per date, written so that a repeated run doubles nothing."""
 
+import datetime
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.sources.files import writer
-from tillwatch.sources.storage import exists
+from tillwatch.sources.storage import children, exists
 
 
 def replace_partitions(
-    rows: DataFrame,
-    folder: str,
-    by: Sequence[str],
-    file_format: str = "parquet",
-    order: Sequence[str | Column] = (),
+    rows: DataFrame, folder: str, by: Sequence[str], file_format: str = "parquet", arranged: bool = False
 ) -> None:
     """Store the rows by ``by``, replacing the partitions they fall in and no other.
 
-    A large partition is split over many tasks and a small one makes a single file. With ``order``, each
-    partition's files hold consecutive runs of that order.
+    A large partition is split over many tasks and a small one makes a single file. Rows that are already
+    ``arranged``, with few partitions in each task, are written where they lie.
     """
     if not by:
         raise ValueError("Without a partition column the write would replace the whole folder")
-    if order:
-        arranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    else:
-        arranged = rows.hint("rebalance", *by)
-    replacing = writer(arranged, file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    placed = rows if arranged else rows.hint("rebalance", *by)
+    replacing = writer(placed, file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     replacing.partitionBy(*by).save(folder)
 
 
@@ -62,3 +56,8 @@ def read_partitions(
 def partition_values(rows: DataFrame, column: str) -> list[Any]:
     """The sorted dates or hours that occur. The calendar bounds their number, not the size of the data."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
+def stored_dates(spark: SparkSession, folder: str) -> list[datetime.date]:
+    """The sorted dates of a data set that is partitioned by one, from the names of its folders."""
+    return [datetime.date.fromisoformat(name.partition("=")[2]) for name in children(spark, folder) if "=" in name]

@@ -2,22 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs.scoring import logged_predictions, score_and_log
-from tillwatch.models.classifier import FraudModel
+from tillwatch.jobs.scoring import logged_predictions, score_and_log, serving_model
+from tillwatch.models.registry import ModelRegistry
 from tillwatch.streaming.base import StreamJob
 
 
 class RequestScoring(StreamJob):
-    """Runs the batch scoring step on each delivery, with a model that is loaded once.
+    """Runs the batch scoring step on each delivery, with a saved model or with a registry's production model.
 
-    A bad payload is logged with its faults and never stops the stream.
+    The model is loaded once, and again when a promotion or rollback changes it. A bad payload is logged with its
+    faults and never stops the stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: str | ModelRegistry) -> None:
         super().__init__(spark, folder)
-        self.model = FraudModel.load(spark, model_folder)
+        self._registry = model if isinstance(model, ModelRegistry) else None
+        self.model = serving_model(spark, model)
 
     def take(self, delivery: DataFrame, number: int) -> None:
+        if self._registry and self._registry.production_version() != self.model.version:
+            self.model = self._registry.production_model()
         score_and_log(self.model, delivery, self.folder)
 
     def results(self) -> DataFrame:
