@@ -3,15 +3,19 @@
 import json
 from bisect import bisect
 from datetime import date, datetime
+from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, stopping_at
+from tests.support import assert_same_rows, data_files, run_sql, sound_transaction, stopping_at, table_of
 from tillwatch.cli import main
 from tillwatch.errors import NotFittedError
-from tillwatch.jobs import daily_data, hourly_monitoring
-from tillwatch.jobs.daily_data import load_preprocessor, run_daily_data
+from tillwatch.functions.times import micros
+from tillwatch.jobs import analyst_review, daily_data, hourly_monitoring
+from tillwatch.jobs.analyst_review import review_queue, reviewed_training_rows, run_analyst_review
+from tillwatch.jobs.daily_data import load_preprocessor, refusal_findings, run_daily_data
 from tillwatch.jobs.hourly_monitoring import run_hourly_monitoring, stored_alerts
 from tillwatch.jobs.raw_transactions import publish_raw_transactions
 from tillwatch.jobs.retraining import run_retraining
@@ -20,11 +24,15 @@ from tillwatch.jobs.weekly_training import run_weekly_training
 from tillwatch.models import experiment
 from tillwatch.models.experiment import Experiment
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.operators.drift import Reference
+from tillwatch.plans.reshape import union_all
 from tillwatch.policy import DriftPolicy
 from tillwatch.queries import drift_sql, jobs_sql, storage_sql
+from tillwatch.schema import REQUEST_FIELDS
 from tillwatch.sources.files import read_table
 from tillwatch.sources.reference import RollingReference
 from tillwatch.sources.tables import load
+from tillwatch.streaming.feed import cut_into_deliveries
 
 
 def test_the_daily_flow_publishes_accepted_batches_once(spark, awkward_tables, tmp_path):
@@ -51,6 +59,28 @@ def test_the_daily_flow_publishes_accepted_batches_once(spark, awkward_tables, t
         load_preprocessor(spark, output, date(2025, 3, 21))
 
 
+def test_a_refused_batch_says_why_and_is_published_once_when_corrected_or_grown(spark, tmp_path):
+    day, next_day, output = date(2025, 3, 3), date(2025, 3, 4), str(tmp_path)
+
+    def run(n_rows, **fault):
+        rows = [sound_transaction(n, is_fraud=int(n == 0), **(fault if n == 7 else {})) for n in range(n_rows)]
+        rows += [sound_transaction(100 + n, is_fraud=int(n == 0), batch_date=next_day) for n in range(20)]
+        runs = sorted(run_daily_data(table_of(spark, "card_transactions", rows), output).collect())
+        return [(one.validation_status, one.processed_rows) for one in runs]
+
+    assert run(20, card_last4="12") == [("failed", 0), ("passed", 20)]
+    assert refusal_findings(spark, output).collect() == [(day, "pattern", "card_last4", 1, 7, None)]
+    other_date = data_files(tmp_path / f"processed/batch_date={next_day}")
+    for n_rows in (20, 25):
+        assert run(n_rows) == [("passed", n_rows), ("passed", 20)]
+        reference = RollingReference(spark, f"{output}/reference").read()
+        for stored in (spark.read.parquet(f"{output}/processed"), reference):
+            assert sorted(row.row_id for row in stored.collect()) == [*range(n_rows), *range(100, 120)]
+    files = data_files(tmp_path)
+    run(25)
+    assert other_date < files == data_files(tmp_path) and refusal_findings(spark, output).isEmpty()
+
+
 def test_the_weekly_flow_balances_only_the_training_side_and_survives_a_stop(spark, transactions, tmp_path):
     options = {"kinds": ["boosted_weighted"], "overrides": {"boosted_weighted": {"maxIter": 2}}}
     runs = Experiment(spark, f"{tmp_path}/experiments/2025-03-30")
@@ -71,7 +101,7 @@ def test_the_weekly_flow_balances_only_the_training_side_and_survives_a_stop(spa
 def test_the_hourly_flow_repeats_no_record_after_a_stop(spark, awkward_tables, tmp_path):
     names = ("prediction_log", "card_transactions", "fraud_labels")
     log, history, verdicts = (load(spark, awkward_tables, name) for name in names)
-    with stopping_at(hourly_monitoring, "append_new", call=5):
+    with stopping_at(hourly_monitoring, "append_new", call=4):
         run_hourly_monitoring(log, str(tmp_path), history, verdicts, first_hour=datetime(2025, 3, 31, 1))
     assert not stored_alerts(spark, str(tmp_path)).isEmpty() and not (tmp_path / "reports").exists()
     run_hourly_monitoring(log, str(tmp_path), history, verdicts)
@@ -84,6 +114,60 @@ def test_the_hourly_flow_repeats_no_record_after_a_stop(spark, awkward_tables, t
     assert spark.read.parquet(f"{tmp_path}/predictions").count() == log.distinct().count()
 
 
+@pytest.mark.parametrize("only_new_rows", [False, True])
+def test_hourly_runs_on_growing_tables_end_like_one_run(spark, small_tables, tmp_path, only_new_rows):
+    names = ("prediction_log", "card_transactions", "fraud_labels")
+    log, history, verdicts = (load(spark, small_tables, name) for name in names)
+    logs = [*cut_into_deliveries(log, F.col("prediction_id")), log.where("false")]
+    early, *later = cut_into_deliveries(verdicts, micros("labeled_at"), 4)
+    feeds = [logs, [early.union(later[0]), verdicts.where("false"), *later[1:]]]
+    reference = Reference.of(history, REQUEST_FIELDS).kept_in(f"{tmp_path}/reference")
+    for logged, judged in zip(*(feeds if only_new_rows else [accumulate(feed, union_all) for feed in feeds])):
+        reports = run_hourly_monitoring(logged, str(tmp_path), reference, judged)
+
+    assert_same_rows(reports.toArrow(), run_sql(small_tables, jobs_sql.HOURLY_MONITORING_JOB))
+    alerted = [row.hour_start for row in stored_alerts(spark, str(tmp_path)).collect()]
+    drifted = {row.hour_start for row in reports.where("drift_detected").collect()}
+    assert len(alerted) == len(set(alerted)) and drifted and drifted <= set(alerted)
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == log.distinct().count()
+
+
+def test_an_open_hour_waits_and_a_late_prediction_revises_only_its_own(spark, transactions, tmp_path):
+    def run(now, *hours):
+        rows = [{"prediction_id": n, "scored_at": datetime(2025, 4, 1, hour), "prediction": 0} for n, hour in hours]
+        reports = run_hourly_monitoring(table_of(spark, "prediction_log", rows), str(tmp_path), transactions, now=now)
+        return {report.hour_start.hour: report.predictions_analyzed for report in reports.collect()}
+
+    assert run(datetime(2025, 4, 1, 17, 5), (1, 16), (2, 17)) == {16: 1}
+    assert run(datetime(2025, 4, 1, 18)) == {16: 1, 17: 1}
+    assert run(datetime(2025, 4, 1, 19), (1, 16), (2, 17), (3, 16)) == {16: 2, 17: 1}
+    files = data_files(tmp_path)
+    assert run(datetime(2025, 4, 1, 20), (1, 16), (2, 17), (3, 16)) == {16: 2, 17: 1}
+    assert data_files(tmp_path) == files and spark.read.json(f"{tmp_path}/reports").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/field_drift").where("ref_mean is not null").count() == 3 * 9
+
+
+def test_a_kept_reference_is_not_read_again(transactions, tmp_path):
+    Reference.of(transactions, REQUEST_FIELDS).kept_in(str(tmp_path))
+    kept = Reference.of(transactions.where("raise_error('read again') is null"), REQUEST_FIELDS).kept_in(str(tmp_path))
+    assert kept.report(transactions).agg(F.max("statistic"), F.count("ref_std")).first() == pytest.approx((0, 9))
+
+
+def test_the_analyst_loop_does_not_depend_on_how_the_tables_are_cut(spark, medium_tables, tmp_path):
+    log, verdicts = load(spark, medium_tables, "prediction_log"), load(spark, medium_tables, "fraud_labels")
+    run_analyst_review(log.where("prediction_id % 2 = 1"), verdicts.where("label_id % 3 > 0"), str(tmp_path))
+    rest = log.where("prediction_id % 2 = 0"), verdicts.where("label_id % 3 = 0")
+    with stopping_at(analyst_review, "numbered"):
+        run_analyst_review(*rest, str(tmp_path))
+    cases = run_analyst_review(*rest, str(tmp_path))
+
+    assert_same_rows(cases.toArrow(), run_sql(medium_tables, jobs_sql.ANALYST_REVIEW_JOB))
+    queue, examples = review_queue(spark, str(tmp_path)), reviewed_training_rows(spark, str(tmp_path))
+    assert queue.count() == cases.where("status = 'open'").count() > 0 and set(REQUEST_FIELDS) < set(queue.columns)
+    reviewed = cases.where("status = 'reviewed'").join(log.distinct(), ["transaction_id", "prediction_id"])
+    assert_same_rows(examples.toArrow(), reviewed.selectExpr(*examples.columns[:-1], "decision as is_fraud").toArrow())
+
+
 def test_the_hourly_flow_skips_checks_whose_input_is_missing(spark, awkward_tables, tmp_path):
     hour = datetime(2025, 3, 31, 1)
     log = load(spark, awkward_tables, "prediction_log")
@@ -112,14 +196,29 @@ def test_raw_transactions_are_published_in_time_order_and_replaced_by_a_rerun(sp
     tables = load(spark, small_tables, "card_auths"), load(spark, small_tables, "cardholders")
     with pytest.raises(ValueError, match="Unsupported"):
         publish_raw_transactions(*tables, str(tmp_path), ["json"])
-    for _ in range(2):
-        raw = publish_raw_transactions(*tables, str(tmp_path))
+    raw = publish_raw_transactions(*tables, str(tmp_path))
+    assert 0 < publish_raw_transactions(*tables, str(tmp_path)).count() < raw.count() / 10
 
     as_csv, as_parquet = (read_table(spark, f"{tmp_path}/transactions.{suffix}") for suffix in ("csv", "parquet"))
     assert as_csv.dtypes == as_parquet.dtypes and as_csv.count() == as_parquet.count() == raw.count()
-    files = sorted(tmp_path.glob("transactions.parquet/batch_date=2025-03-30/part-*"))
-    times = [row.ts for path in files for row in spark.read.parquet(str(path)).collect()]
-    assert times == sorted(times) and len(times) == raw.count()
+    for batch in tmp_path.glob("transactions.parquet/batch_date=*"):
+        times = [time for path in sorted(batch.glob("part-*")) for time in pq.read_table(path)["ts"].to_pylist()]
+        assert times and times == sorted(times)
+
+
+def test_daily_raw_builds_store_each_id_once_with_the_velocity_of_all_history(spark, small_tables, tmp_path):
+    auths, cardholders = load(spark, small_tables, "card_auths"), load(spark, small_tables, "cardholders")
+    publish_raw_transactions(auths.where("received_at < '2025-03-29 12:00'"), cardholders, str(tmp_path), ["parquet"])
+    before = data_files(tmp_path)
+    later = publish_raw_transactions(auths, cardholders, str(tmp_path), ["parquet"])
+    assert {path.parent.name for path in before - data_files(tmp_path)} == {"batch_date=2025-03-29"}
+    publish_raw_transactions(auths, cardholders, str(tmp_path), ["parquet"], date(2025, 3, 10))
+
+    arrived_later = "auth_id in (select auth_id from card_auths where received_at >= '2025-03-29')"
+    everything = f"from ({jobs_sql.BUILD_RAW_TRANSACTIONS})"
+    assert_same_rows(later.toArrow(), run_sql(small_tables, f"{everything} where {arrived_later}"))
+    stored = spark.read.parquet(f"{tmp_path}/transactions.parquet").toArrow()["row_id"]
+    assert sorted(stored.to_pylist()) == sorted(run_sql(small_tables, everything)["auth_id"].to_pylist())
 
 
 def test_retraining_needs_severe_drift_and_registers_one_version_per_day(spark, medium_tables, tmp_path):
@@ -146,7 +245,8 @@ def test_the_command_line_runs_queries_and_flows_and_gives_exit_codes(spark, awk
     assert run(f"query category_shares --tables {awkward_tables} --save {tmp_path}/shares.csv") == 0
     assert "grocery" in capsys.readouterr().out
     assert run(f"validate-file {tmp_path}/shares.csv") == 1
-    assert "bad_columns" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "bad_columns" in printed and "missing_column" in printed
     assert run(f"validate-file {tmp_path}/absent.csv") == 1
     assert "FileNotFoundError" in capsys.readouterr().err
 
@@ -156,3 +256,8 @@ def test_the_command_line_runs_queries_and_flows_and_gives_exit_codes(spark, awk
     load(spark, awkward_tables, "card_auths").write.parquet(f"{tmp_path}/card_auths.parquet")
     assert run(f"stream velocity-store --tables {tmp_path} --output {tmp_path}/store --close") == 0
     assert "last_ts" in capsys.readouterr().out
+    assert run(f"analyst-review --tables {awkward_tables} --output {tmp_path}/review") == 0
+    assert run(f"daily-data --tables {awkward_tables} --output {tmp_path} --first 2025-03-21 --last 2025-03-21") == 0
+    assert "not_null" in capsys.readouterr().out
+    assert run(f"score --tables {awkward_tables} --output {tmp_path}/scores --registry {tmp_path}/registry") == 1
+    assert "No model is in production" in capsys.readouterr().err

@@ -5,9 +5,13 @@ from datetime import datetime
 
 import pytest
 
+from tests.support import SPREAD_OUT, settings
+from tillwatch.jobs.raw_transactions import raw_transactions
 from tillwatch.models.classifier import FraudModel
+from tillwatch.operators.encoding import fit_encoders
 from tillwatch.operators.predictions import recent_predictions
 from tillwatch.queries import features, monitoring
+from tillwatch.schema import RAW_TEXTS
 from tillwatch.sources.tables import load
 
 
@@ -37,3 +41,14 @@ def test_a_filter_on_the_score_does_not_run_the_model_again(spark, saved_model,
     scored = FraudModel.load(spark, saved_model).score(transactions)
     filtered = scored.where("fraud_probability between 0.4 and 0.6")
     assert plan_of(filtered).count("UDF") == plan_of(scored).count("UDF") > 0
+
+
+def test_large_encoders_shuffle_the_whole_rows_once(spread_out, transactions, plan_of):
+    encoded = fit_encoders(transactions, RAW_TEXTS).transform(transactions).drop(*RAW_TEXTS)
+    assert len(re.findall(r"\) Exchange\nInput .*distance_from_home", plan_of(encoded))) == 1
+
+
+def test_raw_transactions_shuffle_their_long_texts_once(spark, small_tables, plan_of):
+    raw = raw_transactions(load(spark, small_tables, "card_auths"), load(spark, small_tables, "cardholders"))
+    with settings(spark, SPREAD_OUT):
+        assert len(re.findall(r"\) Exchange\nInput \[\d\d+\]", plan_of(raw))) == 1

@@ -3,22 +3,24 @@
 Each batch is judged and preprocessed on its own rows, but all pending batches go through each step
 together, so catching up on a month takes as many Spark jobs as one day.
 
-Below the output folder: ``landed.csv``, ``processed`` and ``quality_reports`` by batch date,
-``preprocessors``, ``reference``, and ``runs``, whose row for a date is written last and marks it done.
+Below the output folder: ``landed.csv``, ``processed``, ``quality_reports`` and ``findings`` by batch date,
+``preprocessors``, ``reference``, and ``runs``. A date's row there is written last, with a checksum of the
+batch, so a batch that is corrected or grows afterwards is noticed and taken again.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import NotFittedError
 from tillwatch.operators.preprocessing import Preprocessor
-from tillwatch.operators.validation import CHECKS, validation_report
+from tillwatch.operators.validation import CHECKS, FINDING_TYPES, validation_findings, validation_report
 from tillwatch.plans.parallel import run_together
 from tillwatch.schema import LABEL, REQUEST_FLAGS, TABLES, ddl
 from tillwatch.sources.files import csv_reader
-from tillwatch.sources.partitions import append_new, partition_values, read_partitions, replace_partitions
+from tillwatch.sources.partitions import append_new, read_partitions, replace_partitions
 from tillwatch.sources.reference import DEFAULT_CAPACITY, ReferenceState, RollingReference
 from tillwatch.sources.storage import unique_name, working_copy
 from tillwatch.sources.tables import small_table
@@ -26,7 +28,14 @@ from tillwatch.sources.tables import small_table
 _PER_BATCH = ["batch_date"]
 _RUNS = """batch_date date, total_samples bigint, fraud_rate double, validation_status string,
     processed_rows bigint, encoder_entries bigint, reference_rows bigint, reference_fraud_rate double,
-    preprocessor_path string"""
+    preprocessor_path string, checksum bigint, attempt int"""
+
+
+class _Delivery(NamedTuple):
+    """A batch that has to be processed: its checksum, and how many times its date has come."""
+
+    checksum: int
+    attempt: int
 
 
 def run_daily_data(
@@ -36,55 +45,85 @@ def run_daily_data(
     last_date: date = date.max,
     reference_capacity: int = DEFAULT_CAPACITY,
 ) -> DataFrame:
-    """Process the batches in the date range that are not done yet, and report on all in the range.
+    """Process the batches in the date range that are new or have changed, and report on all in the range.
 
-    A batch that fails validation publishes nothing and leaves the reference alone; later ones still run.
+    A batch that fails validation publishes nothing and leaves the reference alone, and with it any earlier accepted
+    version of its date; later batches still run. :func:`refusal_findings` says why it failed.
     """
     spark = transactions.sparkSession
     in_range = F.expr(f"batch_date between date'{first_date}' and date'{last_date}'")
-    done = partition_values(_runs(spark, output), "batch_date")
-    pending = transactions.where(in_range & ~F.col("batch_date").isin(done))
-    if dates := partition_values(pending, "batch_date"):
-        with working_copy(_land(pending, dates, f"{output}/landed.csv")) as landed:
-            _process(landed, output, RollingReference(spark, f"{output}/reference", reference_capacity))
-    return _runs(spark, output).where(in_range).drop("preprocessor_path")
+    batches = transactions.where(in_range).select(*TABLES["card_transactions"])
+    pending, is_by_date = _survey(batches, _latest_runs(spark, output))
+    if pending:
+        with working_copy(_land(batches, list(pending), f"{output}/landed.csv", is_by_date)) as landed:
+            _process(landed, pending, output, RollingReference(spark, f"{output}/reference", reference_capacity))
+    return _latest_runs(spark, output).where(in_range).drop("preprocessor_path", "checksum", "attempt")
+
+
+def refusal_findings(spark: SparkSession, output: str) -> DataFrame:
+    """The broken rules, duplicates and warnings of each batch that stands refused."""
+    refused = _latest_runs(spark, output).where("validation_status = 'failed'")
+    stored = read_partitions(spark, f"{output}/findings", ddl({"batch_date": "date", **FINDING_TYPES}))
+    return stored.join(refused, _PER_BATCH, "left_semi")
 
 
 def load_preprocessor(spark: SparkSession, output: str, batch_date: date) -> Preprocessor:
-    """The preprocessor that the flow fitted on one accepted batch."""
-    run = _runs(spark, output).where(F.col("batch_date") == batch_date).first()
-    if run is None or run.preprocessor_path is None:
+    """The preprocessor that the flow fitted on the published batch of a date."""
+    runs = read_partitions(spark, f"{output}/runs", _RUNS).where(F.col("batch_date") == batch_date)
+    run = runs.where("preprocessor_path is not null").orderBy(F.desc("attempt")).first()
+    if run is None:
         raise NotFittedError(f"No batch of {batch_date} was accepted")
     return Preprocessor.load(spark, f"{output}/{run.preprocessor_path}").for_group(batch_date=batch_date)
 
 
-def _runs(spark: SparkSession, output: str) -> DataFrame:
-    return read_partitions(spark, f"{output}/runs", _RUNS)
+def _latest_runs(spark: SparkSession, output: str) -> DataFrame:
+    runs = read_partitions(spark, f"{output}/runs", _RUNS)
+    return runs.groupBy(*_PER_BATCH).agg(F.max_by(F.struct(*runs.columns), "attempt").alias("run")).select("run.*")
 
 
-def _land(batches: DataFrame, dates: list[date], folder: str) -> DataFrame:
-    """Write the batches as CSV and read them back; every later step works on what was landed."""
-    types = TABLES["card_transactions"]
-    replace_partitions(batches.select(*types), folder, _PER_BATCH, "csv")
-    stored = csv_reader(batches.sparkSession).schema(ddl(types)).option("mode", "FAILFAST").load(folder)
-    return stored.where(F.col("batch_date").isin(dates)).select(*types)
+def _survey(batches: DataFrame, runs: DataFrame) -> tuple[dict[date, _Delivery], bool]:
+    """The batches that differ from their date's last run, and whether their tasks hold about one date each."""
+    task = F.spark_partition_id().alias("task")
+    pieces = batches.select("batch_date", task, F.hash(*batches.columns).alias("hash")).groupBy("batch_date", "task")
+    totals = pieces.agg(F.sum("hash").alias("hash")).groupBy("batch_date")
+    surveys = (totals.agg(F.sum("hash"), F.count("*"), F.max("task")).collect, runs.collect)
+    found, done = run_together(batches.sparkSession, surveys)
+    last = {run.batch_date: _Delivery(run.checksum, run.attempt) for run in done}
+    pending, n_pieces, n_tasks = {}, 0, 0
+    for day, checksum, own_pieces, last_task in found:
+        if day not in last or last[day].checksum != checksum:
+            pending[day] = _Delivery(checksum, last[day].attempt + 1 if day in last else 1)
+            n_pieces, n_tasks = n_pieces + own_pieces, max(n_tasks, last_task + 1)
+    return pending, n_pieces <= 2 * n_tasks
 
 
-def _process(landed: DataFrame, output: str, reference: RollingReference) -> None:
+def _land(batches: DataFrame, dates: list[date], folder: str, is_by_date: bool) -> DataFrame:
+    """Write the dates' batches as CSV and read them back; every later step works on what was landed."""
+    replace_partitions(batches.where(F.col("batch_date").isin(dates)), folder, _PER_BATCH, "csv", is_by_date)
+    reader = csv_reader(batches.sparkSession).schema(ddl(TABLES["card_transactions"]))
+    stored = reader.options(mode="FAILFAST", basePath=folder).load([f"{folder}/batch_date={day}" for day in dates])
+    return stored.select(*batches.columns)
+
+
+def _process(landed: DataFrame, pending: dict[date, _Delivery], output: str, reference: RollingReference) -> None:
     spark = landed.sparkSession
     reports = validation_report(landed, _PER_BATCH)
     verdicts = sorted(reports.collect())
     passed = [verdict for verdict in verdicts if verdict.overall_valid]
-    accepted = landed.where(F.col("batch_date").isin([verdict.batch_date for verdict in passed]))
+    passed_dates = [verdict.batch_date for verdict in passed]
+    is_accepted = F.col("batch_date").isin(passed_dates)
+    accepted = landed.where(is_accepted)
 
-    preprocessor_path, published = f"preprocessors/{unique_name('fit')}", {}
+    preprocessor_path, published, steps = f"preprocessors/{unique_name('fit')}", {}, []
     if passed:
-        steps = (
-            lambda: _publish(accepted, f"{output}/processed", f"{output}/{preprocessor_path}"),
-            lambda: reference.append(accepted),
+        steps += [
+            lambda: published.update(_publish(accepted, f"{output}/processed", f"{output}/{preprocessor_path}")),
+            lambda: reference.append(accepted, revised=passed_dates),
             lambda: _write_quality_reports(small_table(spark, passed, reports.schema), f"{output}/quality_reports"),
-        )
-        published, *_ = run_together(spark, steps)
+        ]
+    if len(passed) < len(verdicts):
+        steps.append(lambda: _write_findings(landed.where(~is_accepted), f"{output}/findings"))
+    run_together(spark, steps)
 
     history, runs = reference.history(), []
     for verdict in verdicts:
@@ -93,8 +132,12 @@ def _process(landed: DataFrame, output: str, reference: RollingReference) -> Non
         state = history.get(last_append, ReferenceState(0, None))
         outcome = ("passed", *published[day]) if verdict.overall_valid else ("failed", 0, 0)
         path = preprocessor_path if verdict.overall_valid else None
-        runs.append((day, verdict.total_rows, verdict.fraud_rate, *outcome, *state, path))
-    append_new(small_table(spark, runs, _RUNS), f"{output}/runs", _PER_BATCH)
+        runs.append((day, verdict.total_rows, verdict.fraud_rate, *outcome, *state, path, *pending[day]))
+    append_new(small_table(spark, runs, _RUNS), f"{output}/runs", [*_PER_BATCH, "attempt"])
+
+
+def _write_findings(refused: DataFrame, folder: str) -> None:
+    replace_partitions(validation_findings(refused, _PER_BATCH), folder, _PER_BATCH)
 
 
 def _publish(accepted: DataFrame, folder: str, preprocessor_folder: str) -> dict[date, tuple[int, int]]:

@@ -1,101 +1,165 @@
 """The hourly monitoring flow: collect, test drift, check performance, alert, report, request retraining.
 
-All pending hours go through each step together. Below the output folder: ``predictions`` and
-``field_drift`` as Parquet, and ``alerts``, ``retraining_requests`` and ``reports`` as JSON lines. An hour's
-report is written last and marks it done; the other outputs skip records that they already hold.
+A run may be given the whole tables or only their new rows. It finds the hours in which either has changed by a count
+and a checksum of ids, and all further work is on those hours, together. Late predictions and labels revise an hour's
+report; its alert and its retraining request are raised once.
+
+Below the output folder: ``predictions``, ``verdicts`` and ``field_drift`` as Parquet; ``alerts``,
+``retraining_requests`` and ``reports`` as JSON lines; and ``progress``, which is written last. Nothing is overwritten:
+an hour's current report is that of its highest ``revision``.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import holds
-from tillwatch.functions.times import HOUR, from_micros, to_micros, window_start
+from tillwatch.functions.numbers import holds, or_zero
+from tillwatch.functions.times import HOUR, MICROS, at_micros, to_micros, window_micros, window_start
 from tillwatch.operators.drift import Reference, drift_scores
-from tillwatch.operators.labels import with_labels
 from tillwatch.operators.performance import is_degraded, live_auc
 from tillwatch.operators.predictions import distinct_predictions
+from tillwatch.plans.joins import lookup
 from tillwatch.plans.parallel import run_together
-from tillwatch.plans.reshape import side_by_side
+from tillwatch.plans.reshape import side_by_side, union_all
 from tillwatch.policy import DRIFT, DriftPolicy
-from tillwatch.schema import REQUEST_FIELDS
-from tillwatch.sources.partitions import append_new, read_partitions
-from tillwatch.sources.storage import materialize
+from tillwatch.schema import REQUEST_FIELDS, TABLES, ddl
+from tillwatch.sources.labelled import LabelledPredictions
+from tillwatch.sources.partitions import append_new, partition_values, read_partitions
+from tillwatch.sources.storage import add_document, latest_document, materialize
 from tillwatch.sources.tables import small_table
 
 _PER_HOUR = ["hour_start"]
 _DRIFT = """hour_start timestamp_ntz, drifted_features string, drift_score double, drift_detected boolean,
     severe_drift boolean"""
-_PERFORMANCE = "hour_start timestamp_ntz, auc_roc double"
 _ALERTS = "hour_start timestamp_ntz, severity string, drift_score double, drifted_features string, action string"
 _REPORTS = """hour_start timestamp_ntz, predictions_analyzed bigint, drifted_features string,
     drift_score double, drift_detected boolean, severity string, retrain boolean, current_auc double,
-    performance_degraded boolean, status string"""
+    performance_degraded boolean, status string, revision int"""
 
 
 def run_hourly_monitoring(
     log: DataFrame,
     output: str,
-    reference: DataFrame | None = None,
+    reference: DataFrame | Reference | None = None,
     verdicts: DataFrame | None = None,
     first_hour: datetime = datetime.min,
     last_hour: datetime = datetime.max,
     policy: DriftPolicy = DRIFT,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Monitor the hours that start in the range and have no report yet; gives all reports in the range.
+    """Bring the reports of the hours that start in the range up to date, and give them.
 
-    Without a reference the drift check is skipped, and without verdicts the performance check. An hour is
-    reported once, so name only hours that are over.
+    An hour that is not over by ``now``, the present by default, waits for a later run. Without a reference the drift
+    check is skipped, and without verdicts the performance check.
     """
     spark = log.sparkSession
-    first, last = (from_micros(F.lit(to_micros(moment))) for moment in (first_hour, last_hour))
-    in_range = F.col("hour_start").between(first, last)
-
-    def reports() -> DataFrame:
-        return read_partitions(spark, f"{output}/reports", _REPORTS, "json")
-
-    # The filter on the raw time reaches the scan. Reports are one row per hour, so they can be broadcast.
-    nearby = log.where(F.col("scored_at").between(first, last + F.expr("interval 1 hour")))
-    hourly = nearby.withColumn("hour_start", window_start("scored_at", HOUR)).where(in_range)
-    pending = hourly.join(F.broadcast(reports().select(*_PER_HOUR)), _PER_HOUR, "left_anti")
-    collected = materialize(distinct_predictions(pending))
-    if not collected.isEmpty():
-        steps = (
-            lambda: _check_drift(collected, reference, output, policy),
-            lambda: _check_performance(collected, verdicts),
-            lambda: append_new(collected, f"{output}/predictions", ["prediction_id"], "scored_date"),
-        )
-        drift, performance, _ = run_together(spark, steps)
-        findings = side_by_side(_PER_HOUR, collected.groupBy(*_PER_HOUR).count(), drift, performance)
-        _record(materialize(_as_reports(findings)), output)
-    return reports().where(in_range)
+    first, last = at_micros(to_micros(first_hour)), at_micros(to_micros(last_hour))
+    # The filter on the raw time reaches the scan.
+    log = log.where(F.col("scored_at").between(first, last + F.expr("interval 1 hour")))
+    log = log.where(window_start("scored_at", HOUR).between(first, last))
+    if verdicts is None:
+        verdicts = small_table(spark, [], ddl(TABLES["fraud_labels"]))
+
+    seen = latest_document(spark, f"{output}/progress") or {"log": {}, "verdicts": {}, "waiting": []}
+    marking = (lambda: _marks(log, "scored_at", "prediction_id"), lambda: _marks(verdicts, "labeled_at", "label_id"))
+    marks = dict(zip(("log", "verdicts"), run_together(spark, marking)))
+    grown, judged = ({int(hour) for hour, _ in marks[name].items() - seen[name].items()} for name in marks)
+    pending = grown | set(seen["waiting"])
+    due = {hour for hour in pending if hour + HOUR * MICROS <= to_micros(now or datetime.now(UTC))}
+
+    if grown or judged or due:
+        arrivals = log.where(_in_hours("scored_at", grown)), verdicts.where(_in_hours("labeled_at", judged))
+        _monitor(*arrivals, due, reference, output, policy)
+        progress = {name: seen[name] | marks[name] for name in marks}
+        add_document(spark, f"{output}/progress", {**progress, "waiting": sorted(pending - due)})
+    return _latest_reports(spark, output).where(F.col("hour_start").between(first, last)).drop("revision")
 
 
 def stored_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The alerts that the flow has raised: one for each drifted hour."""
+    """The alerts that the flow has raised: one for each hour, when it was first found to have drifted."""
     return read_partitions(spark, f"{output}/alerts", _ALERTS, "json")
 
 
-def _check_drift(collected: DataFrame, reference: DataFrame | None, output: str, policy: DriftPolicy) -> DataFrame:
-    if reference is None:
-        return small_table(collected.sparkSession, [], _DRIFT)
-    tests = materialize(Reference.of(reference, REQUEST_FIELDS).test(collected, _PER_HOUR, policy))
-    append_new(tests, f"{output}/field_drift", [*_PER_HOUR, "feature"])
-    return drift_scores(tests, _PER_HOUR, policy)
+def _marks(rows: DataFrame, time: str, key: str) -> dict[str, str]:
+    """For each hour, named by its start in microseconds, a text that changes when its rows do."""
+    mark = F.concat_ws(":", F.count("*"), F.sum(F.hash(key)))
+    return dict(rows.groupBy(window_micros(time, HOUR).cast("string")).agg(mark).collect())
 
 
-def _check_performance(collected: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    if verdicts is None:
-        return small_table(collected.sparkSession, [], _PERFORMANCE)
-    return live_auc(with_labels(collected, verdicts, "inner"), _PER_HOUR)
+def _in_hours(time: str, hours: Collection[int], date: str | None = None) -> Column:
+    """Whether the time falls in one of the hours, with bounds that let a scan skip files and date partitions."""
+    if not hours:
+        return F.lit(False)
+    first, end = at_micros(min(hours)), at_micros(max(hours) + HOUR * MICROS)
+    inside = F.col(time).between(first, end) & window_micros(time, HOUR).isin(list(hours))
+    return inside & F.col(date).between(F.to_date(first), F.to_date(end)) if date else inside
+
+
+def _latest_reports(spark: SparkSession, output: str) -> DataFrame:
+    stored = read_partitions(spark, f"{output}/reports", _REPORTS, "json")
+    newest = F.max("revision").over(Window.partitionBy(*_PER_HOUR))
+    return stored.withColumn("newest", newest).where("revision = newest").drop("newest")
+
+
+def _monitor(
+    log: DataFrame,
+    verdicts: DataFrame,
+    due: set[int],
+    reference: DataFrame | Reference | None,
+    output: str,
+    policy: DriftPolicy,
+) -> None:
+    """Store what arrived, analyze the hours that are due, and measure anew those whose labels changed."""
+    spark = log.sparkSession
+    store, earlier = LabelledPredictions(spark, output), _latest_reports(spark, output)
+    known = store.predictions().where(_in_hours("scored_at", due, "scored_date"))
+    arrived = materialize(distinct_predictions(union_all(log, known)))
+    collected = arrived.where(_in_hours("scored_at", due)).withColumn("hour_start", window_start("scored_at", HOUR))
+    sizes = collected.groupBy(*_PER_HOUR).agg(F.count("*").alias("predictions_analyzed"))
+    relabelled = _hours_judged_by(verdicts, store) - due
+
+    def check_performance() -> DataFrame:
+        run_together(spark, (lambda: store.add_predictions(arrived), lambda: store.upsert_verdicts(verdicts)))
+        labelled = store.read(_in_hours("scored_at", due | relabelled, "scored_date"))
+        return live_auc(labelled.withColumn("hour_start", window_start("scored_at", HOUR)), _PER_HOUR)
+
+    checks = run_together(spark, (lambda: _check_drift(collected, sizes, reference, output, policy), check_performance))
+    standing = earlier.where(_in_hours("hour_start", relabelled)).withColumnRenamed("retrain", "severe_drift")
+    findings = side_by_side(_PER_HOUR, sizes, standing, *checks).where("predictions_analyzed is not null")
+    revised = _as_reports(findings).subtract(earlier.drop("revision"))
+    numbered = revised.join(earlier.select(*_PER_HOUR, "revision"), _PER_HOUR, "left")
+    _record(materialize(numbered.withColumn("revision", or_zero("revision") + 1)), output)
+
+
+def _hours_judged_by(verdicts: DataFrame, store: LabelledPredictions) -> set[int]:
+    """The hours of the stored predictions that the verdicts are about."""
+    stored = store.predictions().withColumn("hour", window_micros("scored_at", HOUR))
+    if not stored.inputFiles():
+        return set()
+    judged = verdicts.select("transaction_id").distinct()
+    return set(partition_values(lookup(stored, judged, ["transaction_id"], "left_semi", ["prediction_id"]), "hour"))
+
+
+def _check_drift(
+    collected: DataFrame, sizes: DataFrame, reference: DataFrame | Reference | None, output: str, policy: DriftPolicy
+) -> DataFrame:
+    """The hours' drift scores. An hour's latest field results are those with the most ``predictions_analyzed``."""
+    if reference is None or collected.isEmpty():
+        return small_table(collected.sparkSession, [], _DRIFT)
+    if isinstance(reference, DataFrame):
+        reference = Reference.of(reference, REQUEST_FIELDS)
+    tests = materialize(reference.report(collected, _PER_HOUR, policy).join(sizes, _PER_HOUR))
+    append_new(tests, f"{output}/field_drift", [*_PER_HOUR, "feature", "predictions_analyzed"])
+    return drift_scores(tests, _PER_HOUR, policy)
 
 
 def _as_reports(findings: DataFrame) -> DataFrame:
     detected, severe, degraded = holds(F.col("drift_detected")), holds(F.col("severe_drift")), is_degraded("auc_roc")
     return findings.select(
         "hour_start",
-        F.col("count").alias("predictions_analyzed"),
+        "predictions_analyzed",
         F.coalesce("drifted_features", F.lit("")).alias("drifted_features"),
         "drift_score",
         detected.alias("drift_detected"),
@@ -108,8 +172,8 @@ def _as_reports(findings: DataFrame) -> DataFrame:
 
 
 def _record(reports: DataFrame, output: str) -> None:
-    def append(records: DataFrame, name: str) -> None:
-        append_new(records, f"{output}/{name}", _PER_HOUR, file_format="json")
+    def append(records: DataFrame, name: str, *keys: str) -> None:
+        append_new(records, f"{output}/{name}", [*_PER_HOUR, *keys], file_format="json")
 
     findings = ("hour_start", "drift_score", "drifted_features")
     action = "if(retrain, 'retrain', 'watch') as action"
@@ -118,4 +182,4 @@ def _record(reports: DataFrame, output: str) -> None:
         lambda: append(reports.where("retrain").select(*findings), "retraining_requests"),
     )
     run_together(reports.sparkSession, consequences)
-    append(reports, "reports")
+    append(reports, "reports", "revision")

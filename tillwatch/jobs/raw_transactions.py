@@ -7,32 +7,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.times import DAY, MICROS, at_micros, micros
 from tillwatch.operators.features import device_fingerprint, padded_id, with_calendar, with_home
-from tillwatch.operators.velocity import distinct_payments, with_velocity
+from tillwatch.operators.velocity import PAYMENT_COLUMNS, distinct_payments, with_velocity
+from tillwatch.plans.joins import lookup
 from tillwatch.plans.parallel import run_together
 from tillwatch.schema import RAW_COLUMNS
 from tillwatch.sources.files import format_of
-from tillwatch.sources.partitions import replace_partitions
+from tillwatch.sources.partitions import replace_partitions, stored_dates
 from tillwatch.sources.storage import materialize
 
 OUTPUT_FORMATS = ("csv", "parquet")
 MINIMUM_AMOUNT = 1.0
 
+_ORDER = ["batch_date", "ts", "row_id"]
 
-def raw_transactions(auths: DataFrame, cardholders: DataFrame) -> DataFrame:
-    """The raw columns, and ``auth_id``, of each authorization that has a cardholder and a time.
 
-    Amounts are raised to a dollar and rounded to cents before anything is derived from them.
+def raw_transactions(auths: DataFrame, cardholders: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The raw columns, with ``auth_id`` and ``received_at``, of each authorization that has a cardholder and a time.
+
+    Amounts are raised to a dollar and rounded to cents before anything is derived from them. Velocity counts the
+    payments of ``history``, which must include the authorizations, and is by default just them.
     """
     amount = F.when(is_finite("amount"), F.round(F.greatest("amount", F.lit(MINIMUM_AMOUNT)), 2))
-    payments = with_home(distinct_payments(auths), cardholders, with_name=True).withColumn("amount", amount)
+    counted = distinct_payments((auths if history is None else history).select(*PAYMENT_COLUMNS))
+    velocity = with_velocity(counted.withColumn("amount", amount)).drop("cardholder_no", "ts", "amount")
+    # Dropping repeats leaves the wide rows partitioned by id, so this join does not move them again.
+    payments = distinct_payments(with_home(auths, cardholders, with_name=True)).join(velocity, "auth_id")
     derived = {
         "transaction_id": padded_id("TXN", "auth_id", 8),
         "cardholder_id": padded_id("CH", "cardholder_no", 6),
         "device_fingerprint": device_fingerprint(),
-        "amount_log": F.log1p("amount"),
+        "amount": amount,
+        "amount_log": F.log1p(amount),
     }
-    return with_calendar(with_velocity(payments)).withColumns(derived).select("auth_id", *RAW_COLUMNS)
+    return with_calendar(payments).withColumns(derived).select("auth_id", "received_at", *RAW_COLUMNS)
 
 
 def publish_raw_transactions(
@@ -42,19 +51,34 @@ def publish_raw_transactions(
     formats: Sequence[str] = OUTPUT_FORMATS,
     batch_date: date | None = None,
 ) -> DataFrame:
-    """Write the raw table in time order to ``output/transactions.FORMAT``, and return it.
+    """Write raw transactions in time order to ``output/transactions.FORMAT``, and return those written.
 
-    The rows form the batch of ``batch_date``, by default the day of the latest arrival, and ``auth_id``
-    becomes their ``row_id``. A rerun replaces that date and no other.
+    An authorization belongs to the batch of the day it arrived, and ``auth_id`` becomes its ``row_id``. A run writes
+    the batch of ``batch_date``; by default the last one published, which may have grown, and all after it. It replaces
+    those dates and no other, and reads only the history that their velocity needs.
     """
-    paths = [f"{output}/transactions.{name}" for name in formats]
-    targets = [(path, format_of(path, OUTPUT_FORMATS)) for path in paths]
-    batch_date = batch_date or auths.agg(F.to_date(F.max("received_at"))).first()[0]
-    raw = materialize(raw_transactions(auths, cardholders))
-    batch = raw.withColumnRenamed("auth_id", "row_id").withColumn("batch_date", F.lit(batch_date).cast("date"))
+    spark = auths.sparkSession
+    targets = {(path := f"{output}/transactions.{name}"): format_of(path, OUTPUT_FORMATS) for name in formats}
+    first = batch_date or min(max(stored_dates(spark, path), default=date.min) for path in targets)
+    if first == date.min:
+        raw = raw_transactions(auths, cardholders)
+    else:
+        days = f"timestamp_ntz'{first}' and timestamp_ntz'{batch_date or date.max} 23:59:59.999999'"
+        arrivals = auths.where(f"received_at between {days}")
+        raw = raw_transactions(arrivals, cardholders, _history_of(arrivals, auths))
+
+    batches = raw.selectExpr("auth_id as row_id", *RAW_COLUMNS, "to_date(received_at) as batch_date")
+    ordered = materialize(batches.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER))
+
+    def write(path: str) -> None:
+        replace_partitions(ordered.sortWithinPartitions(*_ORDER), path, ["batch_date"], targets[path], arranged=True)
+
+    run_together(spark, [lambda path=path: write(path) for path in targets])
+    return ordered.selectExpr("row_id as auth_id", *RAW_COLUMNS)
 
-    def write(path: str, file_format: str) -> None:
-        replace_partitions(batch, path, ["batch_date"], file_format, order=["ts", "row_id"])
 
-    run_together(auths.sparkSession, [lambda target=target: write(*target) for target in targets])
-    return raw
+def _history_of(arrivals: DataFrame, auths: DataFrame) -> DataFrame:
+    """The payments of the arrivals' cardholders, from a day before the earliest arrival's time to the latest's."""
+    earliest, latest = (value or 0 for value in arrivals.agg(F.min(micros("ts")), F.max(micros("ts"))).first())
+    nearby = auths.where(F.col("ts").between(at_micros(earliest - DAY * MICROS), at_micros(latest)))
+    return lookup(nearby, arrivals.select("cardholder_no").distinct(), ["cardholder_no"], "left_semi", ["auth_id"])

@@ -7,10 +7,13 @@ from tillwatch.functions.numbers import dollars, millionths
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.plans.trailing import Trailing, trailing_sums
 
+PAYMENT_COLUMNS = ["auth_id", "cardholder_no", "ts", "amount"]
+IS_PAYMENT = "cardholder_no is not null and ts is not null"
+
 
 def distinct_payments(auths: DataFrame) -> DataFrame:
     """The authorizations that have a cardholder and a time, each once."""
-    return auths.where("cardholder_no is not null and ts is not null").dropDuplicates(["auth_id"])
+    return auths.where(IS_PAYMENT).dropDuplicates(["auth_id"])
 
 
 def with_velocity(payments: DataFrame) -> DataFrame:

@@ -1,17 +1,24 @@
 """The scheduled flows, each run over the whole of its tables into a new folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.analyst_review import run_analyst_review
 from tillwatch.jobs.daily_data import run_daily_data
 from tillwatch.jobs.hourly_monitoring import run_hourly_monitoring, stored_alerts
+from tillwatch.jobs.model_release import run_model_release
 from tillwatch.jobs.raw_transactions import publish_raw_transactions
 from tillwatch.jobs.retraining import run_retraining
 from tillwatch.jobs.scoring import run_batch_scoring, train_scoring_model
-from tillwatch.jobs.validate_files import validate_lines
+from tillwatch.jobs.validate_files import FileChecks, validate_lines
 from tillwatch.jobs.weekly_training import run_weekly_training
-from tillwatch.operators.validation import CHECKS
+from tillwatch.models.registry import ModelRegistry
+from tillwatch.operators import validation
+from tillwatch.plans.parallel import run_together
+from tillwatch.plans.reshape import union_all
 from tillwatch.schema import LABEL, PROBABILITY
-from tillwatch.sources.storage import scratch_folder
+from tillwatch.sources.storage import scratch_folder, store
 from tillwatch.sources.tables import load
 
 
@@ -32,19 +39,33 @@ def hourly_monitoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch_folder(spark, "hourly"),
         reference=load(spark, sf_dir, "card_transactions"),
         verdicts=load(spark, sf_dir, "fraud_labels"),
+        now=datetime.max,
     )
 
 
 def drift_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts that hourly monitoring raises before any label is known, each with the action to take."""
     folder, history = scratch_folder(spark, "alerts"), load(spark, sf_dir, "card_transactions")
-    run_hourly_monitoring(load(spark, sf_dir, "prediction_log"), folder, reference=history)
+    run_hourly_monitoring(load(spark, sf_dir, "prediction_log"), folder, reference=history, now=datetime.max)
     return stored_alerts(spark, folder)
 
 
 def validate_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict and an exit code for every delivered file."""
-    return validate_lines(load(spark, sf_dir, "landing_lines")).drop(*CHECKS)
+    return validate_lines(load(spark, sf_dir, "landing_lines")).drop(*validation.CHECKS)
+
+
+def validation_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each refused batch or file failed: column faults, unreadable lines, broken rules, duplicates and warnings."""
+    checks = (
+        lambda: validation.validation_findings(load(spark, sf_dir, "card_transactions"), ["batch_date"]),
+        lambda: FileChecks.of_lines(load(spark, sf_dir, "landing_lines")).findings(),
+    )
+    sources = [
+        found.selectExpr(f"'{kind}' as source_kind", f"string({name}) as source_name", *validation.FINDING_TYPES)
+        for found, kind, name in zip(run_together(spark, checks), ("batch", "file"), ("batch_date", "file_name"))
+    ]
+    return store(union_all(*sources), scratch_folder(spark, "findings"))
 
 
 def batch_scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,3 +86,21 @@ def retrain_on_drift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """If the latest day drifted severely, retrain, and promote the candidate if it beats what served."""
     tables = [load(spark, sf_dir, name) for name in ("card_transactions", "prediction_log", "fraud_labels")]
     return run_retraining(*tables, scratch_folder(spark, "retraining"))
+
+
+def model_release_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the week's best model, gate it against a baseline, and score the requests with whichever then serves."""
+    folder = scratch_folder(spark, "release")
+    registry = ModelRegistry(spark, f"{folder}/registry")
+    registry.adopt(load(spark, sf_dir, "model_versions"))
+    transactions, requests = load(spark, sf_dir, "card_transactions"), load(spark, sf_dir, "score_requests")
+    return run_model_release(transactions, requests, registry, folder).select(
+        *("request_id", "item_no", "amount", "model_version", PROBABILITY, LABEL, "risk_level"),
+        *("previous_version", "previous_probability", "previous_ap", "candidate_ap", "candidate_recall", "promoted"),
+    )
+
+
+def analyst_review_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cases that borderline predictions open: those decided, those settled, and the analysts' queue."""
+    log, verdicts = load(spark, sf_dir, "prediction_log"), load(spark, sf_dir, "fraud_labels")
+    return run_analyst_review(log, verdicts, scratch_folder(spark, "review"))

@@ -2,7 +2,7 @@
 
 from tillwatch.queries.drift_sql import drift_scores
 from tillwatch.queries.features_sql import AWAY_FROM_HOME
-from tillwatch.queries.quality_sql import VALIDATION_REPORT, validation
+from tillwatch.queries.quality_sql import VALIDATION_REPORT, distributions, row_violations, validation
 from tillwatch.queries.shared_sql import (
     LABELLED,
     LIVE_SCORE,
@@ -74,3 +74,66 @@ select auth_id, printf('TXN%08d', auth_id) as transaction_id, ts, printf('CH%06d
     distance_from_home, is_fraud
 from adjusted join ({velocity("adjusted")}) using (auth_id, cardholder_no, ts)
 join ({AWAY_FROM_HOME}) using (auth_id) left join cardholders using (cardholder_no)"""
+
+
+def _findings(table: str) -> str:
+    """The findings on each ``source_name`` of a table whose ``row_id`` is a struct of that name and a number."""
+    return f"""
+    select row_id.source_name, rule_name as finding, column_name, count(*) as failures, min(row_id.n) as first_row
+    from (
+        {row_violations(table)}
+        union all (select row_id, 'transaction_id', 'unique' from {table} where transaction_id is not null
+            qualify row_number() over (partition by source_name, transaction_id order by row_id) > 1)
+        union all (select row_id, null, 'duplicates' from {table}
+            qualify row_number() over (partition by source_name, transaction_id order by row_id) > 1)
+    ) group by all
+    union all by name select source_name, finding, observed from (
+        select source_name, unnest([warn_fraud_rate, warn_outliers, warn_velocity, warn_category]) as raised,
+            unnest(['warn_fraud_rate', 'warn_outliers', 'warn_velocity', 'warn_category']) as finding,
+            unnest([fraud_rate, amount_outliers, velocity_mean, top_share]) as observed
+        from ({distributions(table, "source_name")})
+    ) where raised"""
+
+
+VALIDATION_FINDINGS = f"""
+with batches as materialized (
+    select * exclude (row_id), batch_date::varchar as source_name,
+        {{'source_name': batch_date::varchar, 'n': row_id}} as row_id
+    from card_transactions
+), judged_files as materialized (
+    select *, file_name as source_name from ({VALIDATE_FILES_JOB}) join ({CHECK_FILE_COLUMNS}) using (file_name)
+), parsed as materialized (
+    select *, file_name as source_name, {{'source_name': file_name, 'n': line_no}} as row_id from ({INGEST_CSV_FILES})
+), readable as materialized (
+    from parsed where source_name in (select source_name from judged_files where verdict in ('failed', 'passed'))
+)
+select 'batch' as source_kind, * from ({_findings("batches")})
+union all by name select 'file' as source_kind, * from (
+    {_findings("readable")}
+    union all by name select source_name, verdict as finding from judged_files where verdict = 'unsupported'
+    union all by name select source_name, 'warn_fraud_rate' as finding from judged_files
+        where verdict = 'failed' and total_rows = 0
+    union all by name select source_name, status as finding, count(*) as failures, min(line_no) as first_row
+        from parsed where status != 'ok' group by all
+    union all by name select source_name, fault[:-2] as finding, unnest(string_split(listed, ',')) as column_name
+        from (unpivot judged_files on missing_columns, extra_columns, repeated_columns into name fault value listed)
+        where verdict = 'bad_columns' and listed != ''
+)"""
+
+ANALYST_REVIEW_JOB = """
+with opened as (
+    select transaction_id, prediction_id, fraud_probability, scored_at as opened_at from prediction_log
+    where fraud_probability between 0.4 and 0.6
+    qualify row_number() over (partition by transaction_id order by scored_at, prediction_id) = 1
+), decided as (from fraud_labels where is_fraud in (0, 1)), reviews as (
+    select transaction_id, is_fraud as decision, labeled_at as decided_at from decided where label_source = 'analyst'
+    qualify row_number() over (partition by transaction_id order by labeled_at desc, label_id desc) = 1
+), cases as (
+    select opened.*, case when decision is not null then 'reviewed'
+        when transaction_id in (select transaction_id from decided) then 'settled' else 'open' end as status,
+        decision, decided_at
+    from opened left join reviews using (transaction_id)
+)
+select *, if(status = 'open', row_number() over (partition by status order by opened_at, prediction_id), null)
+    as queue_position
+from cases"""

@@ -1,5 +1,6 @@
 """The drift reference: a stored table of the most recently delivered transactions."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -48,12 +49,15 @@ class RollingReference:
         notes = latest.notes if latest else {}
         return {date.fromisoformat(day): ReferenceState(*state) for day, state in notes.items()}
 
-    def append(self, batches: DataFrame) -> None:
-        """Append the batches not taken yet. Any number of them cost one write, with the same outcome."""
-        history, stored = self.history(), self.read()
+    def append(self, batches: DataFrame, revised: Sequence[date] = ()) -> None:
+        """Append the batches not taken yet. Any number of them cost one write, with the same outcome.
+
+        Batches of the ``revised`` dates take the place of what was appended for those dates before.
+        """
+        history, stored = {day: state for day, state in self.history().items() if day not in revised}, self.read()
         merged = batches.where(~F.col("batch_date").isin(list(history)))
         if stored is not None:
-            merged = stored.unionByName(merged)
+            merged = stored.where(F.col("batch_date").isin(list(history))).unionByName(merged)
         ends = _marks_after_each_date(merged)
         new_dates = sorted(ends.keys() - history.keys())
         if not new_dates:
