@@ -1,14 +1,16 @@
 """Streams give the same result wherever deliveries are cut, also when they stop at the worst moment."""
 
 import random
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, run_sql, stopping_at, table_of
+from tests.support import Stop, assert_same_rows, data_files, run_sql, stopping_at, table_of
 from tillwatch.jobs.scoring import run_batch_scoring
 from tillwatch.queries import streams_sql
 from tillwatch.sources import versioned
@@ -66,7 +68,7 @@ def replay_with_a_stop(new_job, inbox, deliveries):
         pytest.param(PaymentVelocity, "card_auths", "received_at", streams_sql.STREAM_VELOCITY, id="velocity"),
         pytest.param(VelocityStore, "card_auths", "received_at", streams_sql.STREAM_VELOCITY_STORE, id="store"),
         pytest.param(HourlyTotals, "card_auths", "received_at", streams_sql.STREAM_WINDOW_TOTALS, id="totals"),
-        pytest.param(RequestRate, "api_calls", "started_at", streams_sql.STREAM_REQUEST_RATE, id="rate"),
+        pytest.param(RequestRate, "api_calls", None, streams_sql.STREAM_REQUEST_RATE, id="rate"),
     ],
 )
 def test_copies_across_cuts_and_a_replayed_delivery_change_nothing(
@@ -115,6 +117,58 @@ def test_a_payment_held_back_by_the_feed_does_not_reopen_its_window(spark, tmp_p
         job.take(delivery(9, 13), 0)
     job.close()
     assert sorted((row.window_start.hour, row.n_payments) for row in job.results().collect()) == [(8, 1), (12, 1)]
+    assert job.rejected().select("auth_id", "reason", "delivery").collect() == [(2, "held_back", 2)]
+
+
+@pytest.mark.parametrize("job_class", [PaymentVelocity, VelocityStore, HourlyTotals])
+def test_a_small_delivery_writes_only_what_it_changes(spark, tmp_path, job_class):
+    def delivery(minute, cardholders):
+        at = datetime(2025, 3, 3, 8, minute)
+        rows = [{"auth_id": 1000 * minute + n, "cardholder_no": n, "received_at": at, "ts": at} for n in cardholders]
+        return table_of(spark, "card_auths", rows)
+
+    job = job_class(spark, str(tmp_path))
+    job.take(delivery(0, range(500)), 0)
+    before = data_files(tmp_path)
+    job.take(delivery(10, [7]), 1)
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) <= 2
+
+
+def test_the_store_is_right_after_every_delivery_and_lets_old_payments_go(spark, tmp_path):
+    job, start, payments = VelocityStore(spark, str(tmp_path)), datetime(2025, 3, 3), []
+    for number, (hours, cardholder) in enumerate([(0, 1), (0.5, 1), (1, 2), (24, 3), (24.5, 3), (60, 2), (61, 2)]):
+        now = start + timedelta(hours=hours)
+        payments.append({"auth_id": number, "cardholder_no": cardholder, "received_at": now, "ts": now})
+        job.take(table_of(spark, "card_auths", payments[-2:]), number)
+        day, hour = (
+            Counter(one["cardholder_no"] for one in payments if now - one["ts"] < timedelta(hours=span))
+            for span in (24, 1)
+        )
+        found = job.results().select("cardholder_no", "transactions_last_24h", "transactions_last_1h").collect()
+        assert sorted(found) == sorted((holder, n, hour[holder]) for holder, n in day.items())
+    assert not list(tmp_path.glob("state/v000000000001-*"))
+
+
+def test_a_prediction_behind_its_block_is_kept_aside(spark, transactions, tmp_path):
+    job = BlockDrift(spark, str(tmp_path), transactions)
+    for number, ids in enumerate([[1, 5], [3, 5, 6]]):
+        job.take(job.prepare(table_of(spark, "prediction_log", [{"prediction_id": n} for n in ids])), number)
+    assert job.rejected().select("prediction_id", "reason").collect() == [(3, "out_of_order")]
+
+
+def test_a_verdict_reads_only_its_own_bucket_of_the_event_log(spark, small_tables, tmp_path):
+    log, verdicts = load(spark, small_tables, "prediction_log"), load(spark, small_tables, "fraud_labels")
+    job, transaction = DailyConfusion(spark, str(tmp_path)), log.first().transaction_id
+    job.take(label_events(log, verdicts.where("false")), 0)
+    for path in data_files(tmp_path / "events"):
+        if transaction not in pq.read_table(path)["transaction_id"].to_pylist():
+            # Deliberately corrupted for the test, so that reading it would fail.
+            path.write_bytes(b"not parquet")
+    verdict = {"label_id": 1, "transaction_id": transaction, "labeled_at": datetime(2025, 5, 1), "is_fraud": 1}
+    job.take(label_events(log.where("false"), table_of(spark, "fraud_labels", [verdict])), 1)
+    n_scored = log.where(F.col("transaction_id") == transaction).distinct().count()
+    assert job.results().agg(F.expr("sum(true_positives + false_negatives)")).first()[0] == n_scored
 
 
 def test_drift_blocks_do_not_depend_on_the_cuts(spark, awkward_tables, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import micros
 from tillwatch.jobs.scoring import train_scoring_model
+from tillwatch.plans.reshape import union_all
 from tillwatch.schema import LABEL, PROBABILITY
 from tillwatch.sources.storage import scratch_folder
 from tillwatch.sources.tables import load
@@ -33,6 +34,14 @@ def stream_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _replayed(PaymentVelocity(spark, scratch_folder(spark, "velocity")), sf_dir, "card_auths")
 
 
+def stream_rejected_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The streamed authorizations that the velocity job could not count, each with the reason."""
+    job = PaymentVelocity(spark, scratch_folder(spark, "velocity"))
+    _replayed(job, sf_dir, "card_auths")
+    nothing = job.prepare(load(spark, sf_dir, "card_auths")).where("false")
+    return union_all(nothing, job.rejected()).drop("delivery").distinct()
+
+
 def stream_velocity_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lookup table of active cardholders' current velocity, as the stream leaves it."""
     return _replayed(VelocityStore(spark, scratch_folder(spark, "velocity-store")), sf_dir, "card_auths")
@@ -80,7 +89,7 @@ def stream_label_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_request_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per second per five minutes, endpoint, method and status, kept current from the access log."""
     job = RequestRate(spark, scratch_folder(spark, "request-rate"))
-    return _replayed(job, sf_dir, "api_calls", micros("started_at"))
+    return _replayed(job, sf_dir, "api_calls", F.col("call_id"))
 
 
 def _replayed(job: StreamJob, sf_dir: str, table: str, order: Column | None = None) -> DataFrame:

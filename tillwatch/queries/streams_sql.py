@@ -65,3 +65,8 @@ select scored_date, {CONFUSION_COUNTS}, {count_where("is_fraud is null")} as n_u
 from {LABELLED} group by scored_date"""
 
 STREAM_REQUEST_RATE = REQUEST_RATE
+
+STREAM_REJECTED_PAYMENTS = """
+select distinct auth_id, cardholder_no, ts, amount, received_at,
+    if(cardholder_no is null or ts is null, 'incomplete', 'late') as reason
+from card_auths where cardholder_no is null or ts is null or received_at > ts + interval 1 hour"""

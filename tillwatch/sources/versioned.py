@@ -1,11 +1,13 @@
-"""A stored table that is replaced as a whole, without ever being unreadable."""
+"""Stored tables that change a version at a time, without ever being unreadable."""
 
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import at_micros, micros
 from tillwatch.sources.storage import OwnFolder, children, exists, read_document, store, write_document
 
 _MARKER = "_committed.json"
@@ -22,40 +24,68 @@ class Snapshot:
 
 
 class VersionedTable:
-    """Each write goes to a new folder and counts once its marker is there.
+    """Each write goes to a new folder, replaces all rows, and counts once its marker is there.
 
     A write that stops half way therefore leaves the previous version in force. The table expects one
-    writer at a time, which removes old versions only if it wrote them itself.
+    writer at a time, which removes old folders only if it wrote them itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._written: list[OwnFolder] = []
+        self._last_needed: dict[OwnFolder, int] = {}
 
     def latest(self) -> Snapshot | None:
         """The newest committed version, or None before the first."""
-        for name in reversed(children(self.spark, self.folder)):
-            path = f"{self.folder}/{name}"
-            if exists(self.spark, f"{path}/{_MARKER}"):
-                marker = read_document(self.spark, f"{path}/{_MARKER}")
-                rows = self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(path)
-                return Snapshot(marker["version"], rows, marker["notes"])
-        return None
-
-    def next_version(self) -> int:
-        """The number that the next write will get."""
-        latest = self.latest()
-        return latest.version + 1 if latest else 1
+        marker = self._marker()
+        return self._snapshot(marker) if marker else None
 
     def write(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> Snapshot:
-        """Replace the table by these rows, which may be derived from its current version."""
-        version, notes = self.next_version(), notes or {}
+        """Commit the next version. The rows may be derived from the current one."""
+        last, notes = self._marker() or {"version": 0, "parts": {}}, notes or {}
+        version = last["version"] + 1
         target = OwnFolder(self.spark, self.folder, f"v{version:012d}")
-        stored = store(rows, target.path)
-        marker = {"version": version, "schema": rows.schema.jsonValue(), "notes": notes}
+        parts = self._parts_after(last["parts"], target.name, store(rows, target.path), notes)
+        marker = {"version": version, "schema": rows.schema.jsonValue(), "notes": notes, "parts": parts}
         write_document(self.spark, f"{target.path}/{_MARKER}", marker)
-        self._written.append(target)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
-        return Snapshot(version, stored, notes)
+
+        self._last_needed |= {own: version for own in self._last_needed if own.name in parts} | {target: version}
+        for own in [own for own, needed in self._last_needed.items() if needed <= version - _VERSIONS_KEPT]:
+            own.remove()
+            del self._last_needed[own]
+        return self._snapshot(marker)
+
+    def _parts_after(self, parts: dict[str, Any], name: str, rows: DataFrame, notes: dict[str, Any]) -> dict[str, Any]:
+        """The folders that make up the table once the named one, with these rows, is written."""
+        return {name: None}
+
+    def _snapshot(self, marker: dict[str, Any]) -> Snapshot:
+        paths = [f"{self.folder}/{name}" for name in marker["parts"]]
+        rows = self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*paths)
+        return Snapshot(marker["version"], rows, marker["notes"])
+
+    def _marker(self) -> dict[str, Any] | None:
+        for name in reversed(children(self.spark, self.folder)):
+            if exists(self.spark, path := f"{self.folder}/{name}/{_MARKER}"):
+                return {"parts": {name: None}, **read_document(self.spark, path)}
+        return None
+
+
+class ExpiringTable(VersionedTable):
+    """A versioned table in which a write adds rows, so it costs what it brings and not what is stored.
+
+    Rows leave once their ``time`` is no later than the note ``expired_until``, in microseconds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, time: str) -> None:
+        super().__init__(spark, folder)
+        self.time = time
+
+    def _parts_after(self, parts: dict[str, Any], name: str, rows: DataFrame, notes: dict[str, Any]) -> dict[str, Any]:
+        newest = {**parts, name: rows.agg(F.max(micros(self.time))).first()[0]}
+        return {part: time for part, time in newest.items() if time is not None and time > notes["expired_until"]}
+
+    def _snapshot(self, marker: dict[str, Any]) -> Snapshot:
+        whole = super()._snapshot(marker)
+        live = whole.rows.where(F.col(self.time) > at_micros(whole.notes["expired_until"]))
+        return Snapshot(whole.version, live, whole.notes)

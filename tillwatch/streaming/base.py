@@ -1,34 +1,24 @@
 """What the streaming jobs share: a folder, a checkpoint, and state carried between deliveries."""
 
+import warnings
 from abc import ABC, abstractmethod
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import MICROS, micros
-from tillwatch.session import configure
+from tillwatch.session import CLEAN_CHECKPOINTS, configure
 from tillwatch.sources.partitions import read_partitions, replace_partitions
-from tillwatch.sources.storage import materialize
+from tillwatch.sources.storage import exists, materialize
+from tillwatch.sources.tables import small_table
 from tillwatch.sources.versioned import Snapshot, VersionedTable
 
 
-def without_repeats(stream: DataFrame, key: str, time: str, allowance_seconds: int) -> DataFrame:
-    """Each row once, with a watermark on its ``event_time``. Copies share their key and their time.
-
-    Streaming deduplication has no map-side step. Copies are therefore dropped per input partition first,
-    so that a flood of them does not land in one task.
-    """
-    # A watermark starts at 1970 and would discard anything dated earlier.
-    event_time = F.timestamp_micros(F.greatest(micros(time), F.lit(MICROS)))
-    timed = stream.withColumns({"event_time": event_time, "_source": F.spark_partition_id()})
-    return (
-        timed.withWatermark("event_time", f"{allowance_seconds} seconds")
-        .dropDuplicates([key, "event_time", "_source"])
-        .drop("_source")
-        .dropDuplicates([key, "event_time"])
-    )
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether the column lies between its least and greatest value in these rows, so that a scan can skip files."""
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))
 
 
 def is_replay(state: Snapshot | None, number: int) -> bool:
@@ -50,6 +40,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query takes what is available and stops, unless it is to run ``every`` so often."""
+        if every and self.spark.sparkContext.getConf().get(CLEAN_CHECKPOINTS, "false").lower() != "true":
+            warnings.warn(f"Without {CLEAN_CHECKPOINTS}, each delivery leaves files in the shared folder", stacklevel=2)
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -74,13 +66,25 @@ class StreamJob(ABC):
     def close(self) -> None:
         """Declare the stream ended, and write any results that were waiting for more rows."""
 
+    def reject(self, rows: DataFrame, number: int) -> None:
+        """Store the rows of a delivery that cannot count, each with its ``reason``."""
+        if not rows.isEmpty():
+            replace_partitions(rows.withColumn("delivery", F.lit(number)), f"{self.folder}/rejected", ["delivery"])
+
+    def rejected(self) -> DataFrame:
+        """Every delivered row that did not count, with its ``reason`` and the number of its ``delivery``."""
+        if exists(self.spark, folder := f"{self.folder}/rejected"):
+            return self.spark.read.parquet(folder)
+        return small_table(self.spark, [], "reason string, delivery int")
+
 
 class Step(NamedTuple):
-    """The effect of a delivery: the rows and facts to carry on, and the results that are now final."""
+    """The effect of a delivery: the rows and facts to carry on, the results now final, and the rows refused."""
 
     carried: DataFrame
     notes: dict[str, Any]
     finished: DataFrame | None = None
+    rejected: DataFrame | None = None
 
 
 class CarryingJob(StreamJob):
@@ -116,7 +120,7 @@ class CarryingJob(StreamJob):
     def close(self) -> None:
         state = self.state.latest()
         if state and not state.notes.get("closed"):
-            last = Step(state.rows.where("false"), {"closed": True}, self.remainder(state))
+            last = Step(state.rows.where("false"), {**state.notes, "closed": True}, self.remainder(state))
             self._commit(last, state.notes["delivery"] + 1)
 
     def results(self) -> DataFrame:
@@ -127,4 +131,6 @@ class CarryingJob(StreamJob):
         if step.finished is not None:
             stamped = step.finished.withColumn("delivery", F.lit(number))
             replace_partitions(stamped, f"{self.folder}/results", ["delivery"])
+        if step.rejected is not None:
+            self.reject(step.rejected, number)
         self.state.write(step.carried, {**step.notes, "delivery": number})

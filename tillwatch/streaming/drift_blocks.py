@@ -19,7 +19,8 @@ _PER_BLOCK = ["block_no"]
 class BlockDrift(CarryingJob):
     """Tests each block when it fills. Predictions must come in ``prediction_id`` order.
 
-    Only the unfinished block is carried, and the reference is summarized once at the start.
+    Only the unfinished block is carried, and the reference is summarized once at the start. A prediction that comes
+    after a higher id, be it new or a repeat, is rejected as 'out_of_order'.
     """
 
     result_schema = """block_no bigint, n_predictions bigint, first_prediction_id bigint,
@@ -35,12 +36,13 @@ class BlockDrift(CarryingJob):
         return stream.select("prediction_id", *REQUEST_FIELDS)
 
     def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
-        seen = state.notes["seen"] if state else 0
-        unseen = delivery.where(F.col("prediction_id") > state.notes["last_id"]) if state else delivery
+        seen, last_seen = (state.notes["seen"], state.notes["last_id"]) if state else (0, None)
+        unseen = delivery.where(F.col("prediction_id") > last_seen) if state else delivery
+        behind = delivery.where(F.col("prediction_id") < last_seen).withColumn("reason", F.lit("out_of_order"))
         fresh = numbered(unseen.dropDuplicates(["prediction_id"]), [], ["prediction_id"], "place")
         n_fresh, last_id = fresh.agg(F.count("*"), F.max("prediction_id")).first()
         if not n_fresh:
-            return Step(state.rows, state.notes)
+            return Step(state.rows, state.notes, rejected=behind)
 
         block_no = F.expr(f"({seen} + place - 1) div {self.block_size} + 1")
         rows = fresh.withColumn("block_no", block_no).drop("place")
@@ -48,7 +50,7 @@ class BlockDrift(CarryingJob):
         n_full = (seen + n_fresh) // self.block_size
         is_full = F.col("block_no") <= n_full
         finished = self._tested(rows.where(is_full)) if n_full > seen // self.block_size else None
-        return Step(rows.where(~is_full), {"seen": seen + n_fresh, "last_id": last_id}, finished)
+        return Step(rows.where(~is_full), {"seen": seen + n_fresh, "last_id": last_id}, finished, behind)
 
     def remainder(self, state: Snapshot) -> DataFrame:
         return self._tested(state.rows)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.labels import VERDICT_COLUMNS
-from tillwatch.operators.sampling import labelled
+from tillwatch.operators.labels import VERDICT_COLUMNS, decided
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.reshape import union_all
 from tillwatch.schema import LABEL
-from tillwatch.sources.partitions import read_partitions, replace_partitions
+from tillwatch.sources.partitions import partition_values, read_partitions
 from tillwatch.sources.tables import small_table
 from tillwatch.sources.versioned import VersionedTable
-from tillwatch.streaming.base import StreamJob, is_replay
+from tillwatch.streaming.base import StreamJob, is_replay, within_range_of
+
+_N_BUCKETS = 32
 
 # Each count with its condition on a prediction and its label.
 _CELLS = {
@@ -28,8 +29,7 @@ def label_events(predictions: DataFrame, verdicts: DataFrame) -> DataFrame:
     scored = predictions.selectExpr(
         "transaction_id", "prediction_id", "to_date(scored_at) as scored_date", "prediction = 1 as is_flagged"
     )
-    decided = labelled(verdicts).where("transaction_id is not null")
-    return union_all(scored, decided.select("transaction_id", F.struct(*VERDICT_COLUMNS).alias("verdict")))
+    return union_all(scored, decided(verdicts).select("transaction_id", F.struct(*VERDICT_COLUMNS).alias("verdict")))
 
 
 class DailyConfusion(StreamJob):
@@ -38,6 +38,9 @@ class DailyConfusion(StreamJob):
     A verdict may come at any time before or after its prediction, so no watermark could bound a
     stream-stream join. Events go to an append-only log instead. A delivery fetches the past of just its own
     transactions from there, and the counts move by the difference that it makes to them.
+
+    Only the hash buckets of those transactions are read, and of those only the files within their range of ids.
+    Ids are issued in order, so that reaches back as far as the delivery's oldest verdict does, however old the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -48,12 +51,16 @@ class DailyConfusion(StreamJob):
         counts = self._counts.latest()
         if is_replay(counts, number):
             return
-        events, log_folder = delivery.withColumn("delivery", F.lit(number).cast("bigint")), f"{self.folder}/events"
-        replace_partitions(events.distinct(), log_folder, ["delivery"])
+        bucket = F.pmod(F.hash("transaction_id"), F.lit(_N_BUCKETS))
+        events = delivery.withColumns({"delivery": F.lit(number).cast("bigint"), "bucket": bucket})
+        log = read_partitions(self.spark, f"{self.folder}/events", events.schema).where(F.col("delivery") < number)
+        # A replay may append its events a second time, which is harmless: copies count once.
+        appended = events.distinct().hint("rebalance", "bucket").write.mode("append").partitionBy("bucket")
+        appended.parquet(f"{self.folder}/events")
         if counts:
-            log = read_partitions(self.spark, log_folder, events.schema).where(F.col("delivery") < number)
+            near = F.col("bucket").isin(partition_values(events, "bucket")) & within_range_of(events, "transaction_id")
             touched = delivery.select("transaction_id").distinct()
-            events = lookup(log, touched, ["transaction_id"], "left_semi").unionByName(events)
+            events = lookup(log.where(near), touched, ["transaction_id"], "left_semi").unionByName(events)
         changes = _changes(events, number)
         totals = (counts.rows.unionByName(changes) if counts else changes).groupBy("scored_date")
         self._counts.write(totals.agg(*[F.sum(name).alias(name) for name in _CELLS]), {"delivery": number})

@@ -4,13 +4,17 @@ Authorizations come in the order of ``received_at``, so the latest arrival is th
 times cannot be the clock: a terminal that runs ahead would make punctual payments look late.
 """
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import holds
 from tillwatch.functions.times import MICROS, micros
 from tillwatch.policy import LATE_AFTER_SECONDS
-from tillwatch.sources.versioned import Snapshot
+from tillwatch.sources.storage import materialize
+from tillwatch.sources.versioned import ExpiringTable, Snapshot
+from tillwatch.streaming.base import CarryingJob, Step, within_range_of
 
 
 def is_late() -> Column:
@@ -29,7 +33,47 @@ def settled_until(clock: int) -> int:
     return clock - LATE_AFTER_SECONDS * MICROS
 
 
-def punctual(delivery: DataFrame, state: Snapshot | None) -> DataFrame:
-    """The payments that came in time. One that the feed held back until its time was settled is late too."""
-    in_time = delivery.where(F.col("ts").isNotNull() & ~is_late())
-    return in_time.where(micros("ts") >= settled_until(state.notes["clock"])) if state else in_time
+def not_yet_stored(payments: DataFrame, state: Snapshot | None) -> DataFrame:
+    """Each payment once, unless the state has it. Copies share their time, so only those times are read."""
+    fresh = payments.dropDuplicates(["auth_id"])
+    if state:
+        fresh = fresh.join(state.rows.where(within_range_of(payments, "ts")), "auth_id", "left_anti")
+    return materialize(fresh)
+
+
+class SettlingJob(CarryingJob):
+    """A job that stores each punctual payment once, and writes results as payment times settle.
+
+    The others are rejected as 'incomplete', as 'late', or as 'held_back' by the feed until their time was settled.
+    """
+
+    columns: list[str]
+    is_complete = "ts is not null"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.state = ExpiringTable(spark, self.state.folder, "ts")
+
+    @abstractmethod
+    def settle(self, payments: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        """The results that become final when the settled time moves so; None is an open end."""
+
+    @abstractmethod
+    def expired_until(self, settled: int) -> int:
+        """The payment time up to which no open result needs a payment."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.columns, "received_at")
+
+    def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
+        clock = advance_clock(delivery, state)
+        since, until = settled_until(state.notes["clock"]) if state else None, settled_until(clock)
+        reason = F.when(~F.expr(self.is_complete), "incomplete").when(is_late(), "late")
+        judged = delivery.withColumn("reason", reason.when(micros("ts") < since, "held_back"))
+        fresh = not_yet_stored(judged.where("reason is null").select(*self.columns), state)
+        finished = self.settle(state.rows.unionByName(fresh) if state else fresh, since, until)
+        notes = {"clock": clock, "expired_until": self.expired_until(until)}
+        return Step(fresh, notes, finished, judged.where("reason is not null"))
+
+    def remainder(self, state: Snapshot) -> DataFrame:
+        return self.settle(state.rows, settled_until(state.notes["clock"]), None)

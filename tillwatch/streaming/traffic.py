@@ -3,36 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import window_start
-from tillwatch.operators.service import WINDOW_SECONDS
-from tillwatch.policy import LATE_AFTER_SECONDS
+from tillwatch.functions.times import HOUR, window_micros
+from tillwatch.operators.service import WINDOW_SECONDS, request_rate
 from tillwatch.schema import ddl
-from tillwatch.sources.partitions import read_partitions, replace_partitions
-from tillwatch.streaming.base import StreamJob, without_repeats
+from tillwatch.sources.partitions import append_new, partition_values, read_partitions, replace_partitions
+from tillwatch.streaming.base import StreamJob
 
 _SERIES = {"endpoint": "string", "http_method": "string", "status_code": "int"}
 
 
 class RequestRate(StreamJob):
-    """A windowed count whose changes are stored after each delivery, so open windows show too.
+    """Counts every call once, however late or often it is logged. Open windows show too.
 
-    A call logged more than an hour behind the newest one is past the watermark and does not count.
+    Calls are stored by the hour they started in, and a delivery recounts just the hours that it adds to.
     """
 
-    output_mode = "update"
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        calls = stream.select("call_id", "started_at", *_SERIES)
-        return (
-            without_repeats(calls, "call_id", "started_at", LATE_AFTER_SECONDS)
-            .withColumn("window_start", window_start("started_at", WINDOW_SECONDS))
-            .groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), "window_start", *_SERIES)
-            .agg(F.count("*").alias("n_calls"))
-            .drop("window")
-        )
+        return stream.select("call_id", "started_at", *_SERIES)
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        replace_partitions(delivery.withColumn("delivery", F.lit(number)), f"{self.folder}/changes", ["delivery"])
+        calls, folder = delivery.withColumn("hour", window_micros("started_at", HOUR)), f"{self.folder}/calls"
+        append_new(calls.dropDuplicates(["call_id"]), folder, ["call_id"], "hour")
+        stored = read_partitions(self.spark, folder, calls.schema)
+        counts = request_rate(stored.where(F.col("hour").isin(partition_values(calls, "hour"))))
+        replace_partitions(counts.withColumn("delivery", F.lit(number)), f"{self.folder}/changes", ["delivery"])
 
     def results(self) -> DataFrame:
         """Counts only grow, so the greatest stored for a window is its latest."""

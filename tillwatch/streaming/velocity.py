@@ -1,86 +1,93 @@
-"""Velocity on the authorization stream: per payment, and as a lookup table per cardholder."""
+"""Velocity on the authorization stream: per payment, and as a lookup table per cardholder.
+
+A payment is stored once and never rewritten. A delivery works only on the cardholders whose figures it changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import dollars, millionths
-from tillwatch.functions.times import DAY, HOUR, MICROS, micros
-from tillwatch.operators.velocity import distinct_payments, with_velocity
+from tillwatch.functions.times import DAY, HOUR, MICROS, from_until, micros
+from tillwatch.operators.velocity import IS_PAYMENT, PAYMENT_COLUMNS, with_velocity
+from tillwatch.plans.joins import lookup
 from tillwatch.sources.tables import small_table
-from tillwatch.sources.versioned import Snapshot, VersionedTable
-from tillwatch.streaming.base import CarryingJob, Step, StreamJob
-from tillwatch.streaming.lateness import advance_clock, punctual, settled_until
+from tillwatch.sources.versioned import ExpiringTable
+from tillwatch.streaming.base import StreamJob, is_replay
+from tillwatch.streaming.lateness import SettlingJob, advance_clock, not_yet_stored
 
-_PAYMENT = ["auth_id", "cardholder_no", "ts", "amount"]
 _VELOCITY = "transactions_last_24h bigint, total_amount_last_24h double, transactions_last_1h bigint"
 _STORE = f"cardholder_no bigint, {_VELOCITY}, last_ts timestamp_ntz"
 
 
-class PaymentVelocity(CarryingJob):
+class PaymentVelocity(SettlingJob):
     """Each punctual payment's velocity, written once no earlier payment can still arrive.
 
-    Late payments neither appear nor count. History is dropped as soon as no open payment can need it.
+    Rejected payments neither appear nor count. History expires as soon as no open payment can need it.
     """
 
+    columns = PAYMENT_COLUMNS
+    is_complete = IS_PAYMENT
     result_schema = f"auth_id bigint, cardholder_no bigint, ts timestamp_ntz, {_VELOCITY}"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_PAYMENT, "received_at")
-
-    def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
-        clock = advance_clock(delivery, state)
-        payments = _merged(punctual(delivery, state), state)
-        settled = micros("ts") < settled_until(clock)
-        needed = payments.where(micros("ts") > settled_until(clock) - DAY * MICROS)
-        return Step(needed, {"clock": clock}, self._unreported(payments.where(settled), state))
+    def settle(self, payments: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        is_due = from_until("ts", since, until)
+        if since is None:
+            return with_velocity(payments.where(is_due)).drop("amount")
+        history = _of_cardholders(payments.where(from_until("ts", since - DAY * MICROS, until)), payments.where(is_due))
+        return with_velocity(history).where(is_due).drop("amount")
 
-    def remainder(self, state: Snapshot) -> DataFrame:
-        return self._unreported(state.rows, state)
-
-    @staticmethod
-    def _unreported(payments: DataFrame, state: Snapshot | None) -> DataFrame:
-        features = with_velocity(payments).drop("amount")
-        return features.where(micros("ts") >= settled_until(state.notes["clock"])) if state else features
+    def expired_until(self, settled: int) -> int:
+        return settled - DAY * MICROS
 
 
 class VelocityStore(StreamJob):
     """Every active cardholder's velocity as of the stream's clock, for the scoring service to look up.
 
-    A payment is live for a day from its own time, however late it came. Idle cardholders expire.
+    A payment is live for a day from its own time, however late it came. A delivery upserts the cardholders who paid,
+    or had a payment leave the hour or the day; their newest row counts. Idle cardholders expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._live = VersionedTable(spark, f"{folder}/state")
-        self._store = VersionedTable(spark, f"{folder}/store")
+        self._live = ExpiringTable(spark, f"{folder}/state", "ts")
+        self._store = ExpiringTable(spark, f"{folder}/store", "last_ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_PAYMENT, "received_at")
+        return stream.select(*PAYMENT_COLUMNS, "received_at")
 
     def take(self, delivery: DataFrame, number: int) -> None:
-        """Live payments are kept by id, so taking a delivery twice counts nothing twice."""
-        if delivery.isEmpty():
-            return
+        """The store goes first. If the job stops before the payments follow, the replay upserts the same rows."""
         state = self._live.latest()
+        if delivery.isEmpty() or is_replay(state, number):
+            return
         clock = advance_clock(delivery, state)
-        live = _merged(delivery, state).where(micros("ts") > clock - DAY * MICROS)
-        totals = (
-            self._live.write(live, {"clock": clock})
-            .rows.groupBy("cardholder_no")
-            .agg(
-                F.count("*").alias("transactions_last_24h"),
-                dollars(F.sum(millionths("amount"))).alias("total_amount_last_24h"),
-                F.count_if(micros("ts") > clock - HOUR * MICROS).alias("transactions_last_1h"),
-                F.max("ts").alias("last_ts"),
+        changes = payments = fresh = not_yet_stored(delivery.where(IS_PAYMENT).select(*PAYMENT_COLUMNS), state)
+        if state:
+            left_hour, left_day = (
+                from_until("ts", state.notes["clock"] - span * MICROS + 1, clock - span * MICROS + 1)
+                for span in (HOUR, DAY)
             )
+            changes, payments = state.rows.where(left_hour | left_day).unionByName(fresh), state.rows.unionByName(fresh)
+
+        notes = {"clock": clock, "expired_until": clock - DAY * MICROS, "delivery": number}
+        live = _of_cardholders(payments.where(micros("ts") > notes["expired_until"]), changes)
+        totals = live.groupBy("cardholder_no").agg(
+            F.count("*").alias("transactions_last_24h"),
+            dollars(F.sum(millionths("amount"))).alias("total_amount_last_24h"),
+            F.count_if(micros("ts") > clock - HOUR * MICROS).alias("transactions_last_1h"),
+            F.max("ts").alias("last_ts"),
         )
-        self._store.write(totals, {"clock": clock})
+        self.reject(delivery.where(f"not ({IS_PAYMENT})").withColumn("reason", F.lit("incomplete")), number)
+        self._store.write(totals.withColumn("delivery", F.lit(number).cast("bigint")), notes)
+        self._live.write(fresh, notes)
 
     def results(self) -> DataFrame:
-        latest = self._store.latest()
-        return latest.rows if latest else small_table(self.spark, [], _STORE)
+        if (latest := self._store.latest()) is None:
+            return small_table(self.spark, [], _STORE)
+        newest = F.max_by(F.struct(*latest.rows.drop("delivery").columns), "delivery")
+        return latest.rows.groupBy("cardholder_no").agg(newest.alias("newest")).select("newest.*")
 
 
-def _merged(delivery: DataFrame, state: Snapshot | None) -> DataFrame:
-    new = delivery.select(*_PAYMENT)
-    return distinct_payments(state.rows.unionByName(new) if state else new)
+def _of_cardholders(payments: DataFrame, others: DataFrame) -> DataFrame:
+    """The payments of the cardholders who made any of the others."""
+    return lookup(payments, others.select("cardholder_no").distinct(), ["cardholder_no"], "left_semi", ["auth_id"])

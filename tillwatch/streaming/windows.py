@@ -4,45 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, or_zero
-from tillwatch.functions.times import HOUR, MICROS, micros, window_start
-from tillwatch.policy import LATE_AFTER_SECONDS
-from tillwatch.sources.storage import materialize
-from tillwatch.sources.versioned import Snapshot
-from tillwatch.streaming.base import CarryingJob, Step, without_repeats
-from tillwatch.streaming.lateness import advance_clock, punctual, settled_until
+from tillwatch.functions.times import HOUR, MICROS, from_until, window_start
+from tillwatch.streaming.lateness import SettlingJob
 
 
-class HourlyTotals(CarryingJob):
-    """Writes each window once, when the allowance for its last payment has run out.
-
-    Only the totals of open windows are carried, not their payments. Late payments don't count.
-    """
+class HourlyTotals(SettlingJob):
+    """Adds up each window once, when the allowance for its last payment has run out. Rejected payments don't count."""
 
+    columns = ["auth_id", "ts", "merchant_category", "is_online", "amount"]
     result_schema = """window_start timestamp_ntz, merchant_category string, n_payments bigint,
         n_online bigint, total_amount double, max_amount double"""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        auths = stream.select("auth_id", "received_at", "ts", "merchant_category", "is_online", "amount")
-        return without_repeats(auths, "auth_id", "received_at", LATE_AFTER_SECONDS)
-
-    def advance(self, delivery: DataFrame, state: Snapshot | None) -> Step:
-        clock = advance_clock(delivery, state)
-        payments = punctual(delivery, state).select(
-            window_start("ts", HOUR).alias("window_start"),
-            "merchant_category",
-            F.lit(1).alias("n_payments"),
-            or_zero(F.col("is_online").cast("int")).alias("n_online"),
-            or_zero(finite("amount")).alias("total_amount"),
-            finite("amount").alias("max_amount"),
-        )
-        sums = [F.sum(name).alias(name) for name in ("n_payments", "n_online", "total_amount")]
-        windows = materialize(
-            (state.rows.unionByName(payments) if state else payments)
-            .groupBy("window_start", "merchant_category")
-            .agg(*sums, F.max("max_amount").alias("max_amount"))
+    def settle(self, payments: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        closing = payments.where(from_until("ts", since and _hour_of(since), until and _hour_of(until)))
+        return closing.groupBy(window_start("ts", HOUR).alias("window_start"), "merchant_category").agg(
+            F.count("*").alias("n_payments"),
+            F.count_if("is_online").alias("n_online"),
+            or_zero(F.sum(finite("amount"))).alias("total_amount"),
+            F.max(finite("amount")).alias("max_amount"),
         )
-        is_final = micros("window_start") + HOUR * MICROS <= settled_until(clock)
-        return Step(windows.where(~is_final), {"clock": clock}, windows.where(is_final))
 
-    def remainder(self, state: Snapshot) -> DataFrame:
-        return state.rows
+    def expired_until(self, settled: int) -> int:
+        return _hour_of(settled) - 1
+
+
+def _hour_of(time: int) -> int:
+    return time - time % (HOUR * MICROS)
