@@ -1,17 +1,18 @@
 import json
+import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, auc, run_sql, sound_transaction, stopping_at, table_of
 from tillwatch.errors import NotFittedError
-from tillwatch.models import incremental
 from tillwatch.models.anomaly import AnomalyModel
-from tillwatch.models.classifier import MODEL_KINDS, FraudModel, TrainingSet
+from tillwatch.models.classifier import BOOSTED_KINDS, MODEL_KINDS, FraudModel, TrainingSet
 from tillwatch.models.experiment import side
 from tillwatch.models.explanation import explain, typical_payment
 from tillwatch.models.importance import feature_importance
@@ -23,6 +24,7 @@ from tillwatch.operators.labels import with_labels
 from tillwatch.operators.sampling import with_split
 from tillwatch.queries import models
 from tillwatch.schema import REQUEST_FIELDS, REQUEST_FLAGS, REQUEST_NUMBERS
+from tillwatch.sources import versioned
 from tillwatch.sources.tables import load
 
 # Boosting makes six Spark jobs per tree, so these tests grow short ensembles.
@@ -67,6 +69,25 @@ def test_missing_unseen_and_absurd_fields_still_get_a_probability(trained, stran
     assert [0 <= row.fraud_probability <= 1 for row in trained[kind].score(strange_payments).collect()] == [True] * 3
 
 
+def test_the_boosted_models_are_trained_with_their_own_weights(training):
+    frauds, legits = training.label_counts[1], training.label_counts[0]
+    # A tree without splits predicts the weighted mean of the labels, taken as -1 and 1.
+    means = {"boosted_weighted": (10 * frauds - legits) / (10 * frauds + legits), "boosted_balanced": 0}
+    for kind, mean in means.items():
+        stump = training.fit(kind, maxIter=1, maxDepth=0, subsamplingRate=1.0).classifier.trees[0]
+        assert stump.predict(training.vectors.first().features) == pytest.approx(mean, abs=1e-9)
+
+
+def test_the_default_tree_settings(training, trained, monkeypatch):
+    forest = trained["random_forest"].classifier
+    assert (len(forest.trees), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (100, 10, 2)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda estimator, _: estimator)
+    for kind in BOOSTED_KINDS:
+        boosting = training.fit(kind).classifier
+        assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (100, 6, 0.1)
+        assert (boosting.getSubsamplingRate(), boosting.getFeatureSubsetStrategy()) == (0.8, "0.8")
+
+
 def test_a_threshold_of_zero_is_a_threshold(trained, split):
     model = replace(trained["logistic"], threshold=2.0)
     assert model.predict(split).agg(F.max("prediction")).first()[0] == 0
@@ -158,6 +179,37 @@ def test_contributions_add_up_and_go_to_the_unusual_fields(spark, split, trained
     assert reasons[2][0].feature == "amount"
 
 
+@pytest.mark.parametrize("kind", ["logistic", "boosted_balanced"])
+def test_contributions_equal_the_shapley_values_over_all_subsets(spark, split, trained, kind):
+    unusual = [900.0, "travel", "Brazil", 2, 6, True, True, 9, 2500.0, 4, 6000.0]
+    own, model, n = dict(zip(REQUEST_FIELDS, unusual)), trained[kind], len(REQUEST_FIELDS)
+    typical = {name: type(own[name])(value) for name, value in typical_payment(split).items()}
+    mixes = [
+        {"row_id": mix, **{name: (own if mix >> bit & 1 else typical)[name] for bit, name in enumerate(own)}}
+        for mix in range(2**n)
+    ]
+    score = model.with_log_odds if kind == "logistic" else model.score
+    worth = dict(score(table_of(spark, "card_transactions", mixes), "worth").select("row_id", "worth").collect())
+
+    def shapley(bit):
+        others = [mix for mix in worth if not mix >> bit & 1]
+        return sum((worth[mix | 1 << bit] - worth[mix]) / math.comb(n - 1, mix.bit_count()) for mix in others) / n
+
+    found = explain(model, table_of(spark, "card_transactions", mixes[-1:]), typical, ["row_id"])
+    expected = {name: shapley(bit) for bit, name in enumerate(own)}
+    assert dict(found.select("feature", "contribution").collect()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_an_unseen_text_never_counts_as_a_known_one(spark, transactions, tmp_path):
+    countries = ["USA", *(f"Country{n}" for n in range(2_000))]
+    records = [sound_transaction(0, merchant_country=country) for country in countries]
+    learner = IncrementalModel(spark, str(tmp_path))
+    learner.learn(transactions.withColumn("batch_date", F.lit(date(2025, 3, 3))))
+    scored = learner.score(AnomalyModel.fit(transactions).score(table_of(spark, "card_transactions", records)))
+    known, unseen = scored.groupBy("anomaly_score", "fraud_evidence").count().orderBy("anomaly_score").collect()
+    assert (known["count"], unseen["count"]) == (1, 2_000) and known.fraud_evidence < unseen.fraud_evidence
+
+
 def test_the_second_stage_makes_the_screens_alerts_more_precise(spark, split, tmp_path):
     TwoStageScreen.fit(side(split, "train")).save(spark, str(tmp_path))
     rows = TwoStageScreen.load(spark, str(tmp_path)).predict(side(split, "test")).toArrow().to_pandas()
@@ -173,8 +225,9 @@ def test_incremental_learning_resumes_and_never_looks_ahead(spark, medium_tables
     model = IncrementalModel(spark, str(tmp_path))
     model.learn(rows.where(F.col("batch_date") < middle))
     next_batch = model.score(rows.where(F.col("batch_date") == middle)).select("is_fraud", "fraud_evidence").collect()
-    with stopping_at(incremental, "write_document", call=3):
+    with stopping_at(versioned, "write_document", call=3):
         model.learn(rows)
+    assert model.history().count() == 16
     model.learn(rows)
 
     history = sorted(model.history().collect())

@@ -2,32 +2,28 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import double_sql
-from tillwatch.models.slots import FIELD_STARTS, N_SLOTS, each_slot, sum_over_slots
+from tillwatch.models.bins import each_bin, with_weight_sum
+from tillwatch.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """How surprising each slot is: 0 for a field's commonest, and greatest for one never seen."""
+    """How familiar each bin is, 0 for one never seen, and the most that a payment's bins can add up to."""
 
-    surprise: list[float]
+    familiarity: DataFrame
+    most: float
 
     @classmethod
     def fit(cls, history: DataFrame) -> "AnomalyModel":
         """Learn from one counting pass over the request fields."""
-        counts = np.ones(N_SLOTS)
-        for slot, count in history.select(each_slot()).groupBy("slot").count().collect():
-            counts[slot] += count
-        fields = [np.log(field.max() / field) for field in np.split(counts, FIELD_STARTS[1:])]
-        most = sum(field.max() for field in fields)
-        return cls((np.concatenate(fields) / (most or 1.0)).tolist())
+        familiarity = materialize(each_bin(history).groupBy("field", "bin").agg(F.log1p(F.count("*")).alias("weight")))
+        commonest = familiarity.groupBy("field").agg(F.max("weight")).collect()
+        return cls(familiarity, sum(weight for _, weight in sorted(commonest)) or 1.0)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, from 0 if every field is at its commonest to 1 if none was ever seen."""
-        surprise = F.expr(f"array({', '.join(map(double_sql, self.surprise))})")
-        score = F.least(sum_over_slots("_surprise"), F.lit(1.0))
-        return payments.withColumn("_surprise", surprise).withColumn("anomaly_score", score).drop("_surprise")
+        summed = with_weight_sum(payments, "anomaly_score", self.familiarity)
+        return summed.withColumn("anomaly_score", F.greatest(1 - F.col("anomaly_score") / self.most, F.lit(0.0)))

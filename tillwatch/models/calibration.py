@@ -12,17 +12,16 @@ from tillwatch.schema import PROBABILITY
 from tillwatch.session import ship_with_tasks
 
 _MAPPING = "model_version bigint, step_starts array<double>, probabilities array<double>"
-_BINS = 2000
 
 
-def fit_calibration(scores: DataFrame) -> DataFrame:
+def fit_calibration(scores: DataFrame, n_bins: int = 2000) -> DataFrame:
     """An isotonic step function for each version that has both classes.
 
-    The scores are first pooled into bins of equal population, so a version's fit sees a bounded number of
-    rows. That costs at most one part in the number of bins in squared error.
+    The scores are first pooled into ``n_bins`` bins of equal population, so a version's fit sees a bounded
+    number of rows. Every score counts, and the pooling costs at most ``1 / n_bins`` in squared error.
     """
     levels = score_levels(scores, ["model_version"]).where("n_frauds > 0 and n_legits > 0")
-    bin_no = F.expr(f"(tp + fp - frauds - legits) * {_BINS} div (n_frauds + n_legits)")
+    bin_no = F.expr(f"(tp + fp - frauds - legits) * {n_bins} div (n_frauds + n_legits)")
     bins = levels.groupBy("model_version", bin_no.alias("bin_no")).agg(
         F.min("threshold").alias("start"), F.sum("frauds").alias("frauds"), F.expr("sum(frauds + legits) as n")
     )
@@ -32,7 +31,8 @@ def fit_calibration(scores: DataFrame) -> DataFrame:
 def calibrate(scores: DataFrame, mappings: DataFrame) -> DataFrame:
     """Add ``calibrated_probability`` to the finite scores of the versions that have a mapping."""
     mapped = lookup(scores.where(is_finite(PROBABILITY)), mappings, ["model_version"], "inner")
-    placed = place_among_cuts(mapped, PROBABILITY, "step_starts", _BINS)
+    most_steps = mappings.agg(F.max(F.size("step_starts"))).first()[0] or 1
+    placed = place_among_cuts(mapped, PROBABILITY, "step_starts", most_steps)
     calibrated = F.expr("probabilities[greatest(cuts_upto - 1, 0)] as calibrated_probability")
     return placed.select(*scores.columns, calibrated)
 

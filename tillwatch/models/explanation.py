@@ -1,25 +1,29 @@
-"""Why a payment got its score: Shapley contributions of its request fields, for any kind of model.
+"""Why a payment got its score: exact Shapley contributions of its request fields, for any kind of model.
 
-A payment is compared with a typical legitimate one. Its fields are swapped in one by one, in several
-random orders, and a field is credited with the mean change in probability that it causes. All these
-mixed payments are rows of one table, scored by the model in one pass. Derived features are recomputed
+A payment is compared with a typical legitimate one, through mixes that take each field from one or the
+other. All mixes are rows of one table, scored by the model in one pass. Derived features are recomputed
 for each, so the credit goes to fields that an analyst can see.
+
+No feature depends on more than two fields. The logistic model's log-odds therefore hold no interaction of
+three, and a field's Shapley value is the mean of what it adds as the first and as the last: 24 mixes.
+The tree models need all 2,048, and are explained in probability.
 """
 
-import random
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import double_sql, finite
 from tillwatch.models.classifier import FraudModel
 from tillwatch.operators.drift import category_counts
-from tillwatch.policy import SEED
 from tillwatch.schema import LABEL, PROBABILITY, REQUEST_FIELDS, REQUEST_FLAGS, REQUEST_NUMBERS, REQUEST_TEXTS
 
+_N_FIELDS = len(REQUEST_FIELDS)
+
 
 def typical_payment(transactions: DataFrame) -> dict[str, Any]:
     """The median of each number and the commonest value of each other field, among legitimate payments."""
@@ -33,17 +37,17 @@ def typical_payment(transactions: DataFrame) -> dict[str, Any]:
     return {**middles.first().asDict(), **dict(commonest.collect())}
 
 
-def explain(
-    model: FraudModel, payments: DataFrame, typical: dict[str, Any], keys: Sequence[str], n_orders: int = 8
-) -> DataFrame:
+def explain(model: FraudModel, payments: DataFrame, typical: dict[str, Any], keys: Sequence[str]) -> DataFrame:
     """One row per payment and field, ranked from the strongest push towards fraud.
 
-    A payment's contributions add up exactly to its probability minus ``baseline_probability``, that of the
-    typical payment. Each of the ``n_orders`` random orders is also used in reverse.
+    On their ``scale``, 'log_odds' or 'probability', a payment's contributions add up to the difference between its
+    score and that of the typical payment, whose probability is ``baseline_probability``.
     """
-    credits = _credits(n_orders)
+    is_linear = model.kind == "logistic"
+    credits = _credits(first_and_last_suffice=is_linear)
+    every_mix = F.expr(f"array({', '.join(map(str, credits))})")
     mixes = payments.select(
-        *keys, F.struct(*REQUEST_FIELDS).alias("own"), F.posexplode(F.lit(list(credits))).alias("mix_no", "mix")
+        *keys, F.struct(*REQUEST_FIELDS).alias("own"), F.posexplode(every_mix).alias("mix_no", "mix")
     ).withColumns(
         {
             name: F.when(F.expr(f"getbit(mix, {bit}) = 1"), F.col(f"own.{name}")).otherwise(typical[name])
@@ -51,7 +55,7 @@ def explain(
         }
     )
 
-    def reason(bit: int, name: str):
+    def reason(bit: int, name: str) -> Column:
         weights = ", ".join(double_sql(credit[bit]) for credit in credits.values())
         return F.struct(
             F.expr(f"sum(array({weights})[mix_no] * score) as contribution"),
@@ -61,12 +65,13 @@ def explain(
         )
 
     reasons = F.array(*[reason(bit, name) for bit, name in enumerate(REQUEST_FIELDS)])
+    probability = 1 / (1 + F.exp(-F.col("score"))) if is_linear else F.col("score")
     explained = (
-        model.score(mixes, "score")
+        (model.with_log_odds if is_linear else model.score)(mixes, "score")
         .groupBy(*keys, "own")
         .agg(
-            F.max_by("score", "mix").alias(PROBABILITY),
-            F.min_by("score", "mix").alias("baseline_probability"),
+            F.max_by(probability, "mix").alias(PROBABILITY),
+            F.min_by(probability, "mix").alias("baseline_probability"),
             F.sort_array(reasons, asc=False).alias("reasons"),
         )
     )
@@ -76,18 +81,18 @@ def explain(
         "baseline_probability",
         *[f"reason.{name}" for name in ("feature", "feature_value", "typical_value", "contribution")],
         (F.col("place") + 1).alias("contribution_rank"),
+        F.lit("log_odds" if is_linear else "probability").alias("scale"),
     )
 
 
-def _credits(n_orders: int) -> dict[int, list[float]]:
+def _credits(first_and_last_suffice: bool) -> dict[int, list[float]]:
     """For each mix (a bit per field that is the payment's own), the weight of its score for each field."""
-    generator, n_fields = random.Random(SEED), len(REQUEST_FIELDS)
-    orders = [generator.sample(range(n_fields), n_fields) for _ in range(n_orders)]
-    credits = defaultdict(lambda: [0.0] * n_fields)
-    for order in (*orders, *map(reversed, orders)):
-        mix = 0
-        for bit in order:
-            credits[mix][bit] -= 0.5 / n_orders
-            mix |= 1 << bit
-            credits[mix][bit] += 0.5 / n_orders
+    sizes = (0, _N_FIELDS - 1) if first_and_last_suffice else range(_N_FIELDS)
+    credits = defaultdict(lambda: [0.0] * _N_FIELDS)
+    for mix in range(2**_N_FIELDS):
+        for bit in range(_N_FIELDS):
+            if mix.bit_count() in sizes and not mix >> bit & 1:
+                weight = 1 / (len(sizes) * math.comb(_N_FIELDS - 1, mix.bit_count()))
+                credits[mix][bit] -= weight
+                credits[mix | 1 << bit][bit] += weight
     return credits

@@ -1,112 +1,73 @@
 """A classifier that is updated with each daily batch instead of being retrained.
 
 It is naive Bayes over binned request fields. The model is a table of counts, so learning a batch is one
-addition, earlier batches are never read again, and a backlog of any length takes two passes.
+addition and earlier batches are never read again.
 """
 
 from datetime import date
-from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import NotFittedError
-from tillwatch.models.slots import FIELD_STARTS, N_SLOTS, each_slot, sum_over_slots
+from tillwatch.models.bins import each_bin, with_weight_sum
 from tillwatch.operators.evaluation import evaluate
 from tillwatch.operators.sampling import labelled
-from tillwatch.plans.joins import lookup
-from tillwatch.schema import LABEL, ddl
-from tillwatch.sources.storage import children, read_document, write_document
+from tillwatch.schema import LABEL, REQUEST_FIELDS
+from tillwatch.sources.storage import working_copy
 from tillwatch.sources.tables import small_table
+from tillwatch.sources.versioned import Snapshot, VersionedTable
 
-_REPORT_TYPES = {"batch_rows": "bigint", "batch_frauds": "bigint", "rows_seen_before": "bigint", "auc_roc": "double"}
+_REPORTS = "batch_date date, batch_rows bigint, batch_frauds bigint, rows_seen_before bigint, auc_roc double"
 
 
 class IncrementalModel:
-    """Saved as one document per learned batch, holding the counts so far and that batch's test result."""
+    """Saved after every batch, as a version of the counts that is committed together with the batch's test result."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self._counts = VersionedTable(spark, folder)
 
     def learn(self, transactions: DataFrame) -> None:
-        """Take the batches after the last one learned, in date order: test on each, then learn from it."""
-        learned = self._learned_dates()
-        rows = labelled(transactions)
-        if learned:
-            rows = rows.where(F.col("batch_date") > learned[-1])
-        batches = _counts_by_batch(rows)
-        if not batches:
-            return
-
-        counts, before = self._counts(learned[-1]) if learned else _no_counts(), {}
-        for day, batch in batches.items():
-            before[day], counts = counts, counts + batch
-        aucs = self._test(rows, {day: counts for day, counts in before.items() if counts.any()})
-        for day, batch in batches.items():
-            legits, frauds = _label_totals(batch)
-            document = {
-                "batch_rows": legits + frauds,
-                "batch_frauds": frauds,
-                "rows_seen_before": sum(_label_totals(before[day])),
-                "auc_roc": aucs.get(day),
-                "counts": (before[day] + batch).tolist(),
-            }
-            write_document(self.spark, f"{self.folder}/{day}.json", document)
+        """Take the batches not learned yet, in date order: test on each, learn from it, and save."""
+        model = self._counts.latest()
+        rows = labelled(transactions).where(~F.col("batch_date").isin(list(_reports(model))))
+        backlog = rows.select(LABEL, *REQUEST_FIELDS, "batch_date")
+        with working_copy(backlog, by=["batch_date"]) as batches:
+            sizes = batches.groupBy("batch_date").agg(F.count("*"), F.sum(LABEL))
+            for day, n_rows, n_frauds in sorted(sizes.collect()):
+                model = self._learn_batch(model, batches.where(F.col("batch_date") == day), day, n_rows, n_frauds)
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add ``fraud_evidence``: how far the payment's fields raise the log-odds of fraud."""
-        learned = self._learned_dates()
-        if not learned:
-            raise NotFittedError(f"No batch has been learned in {self.folder}")
-        model = small_table(self.spark, [(_evidence(self._counts(learned[-1])),)], "evidence array<double>")
-        scored = lookup(payments, model, []).withColumn("fraud_evidence", sum_over_slots("evidence"))
-        return scored.drop("evidence")
+        """Add ``fraud_evidence``: how far the payment's fields raise the log-odds of fraud. Unseen values add 0."""
+        if (model := self._counts.latest()) is None:
+            raise NotFittedError(f"No batch has been learned in {self._counts.folder}")
+        return _with_evidence(payments, model)
 
     def history(self) -> DataFrame:
         """One row per learned batch, with the AUC that the model had on it before learning from it."""
-        documents = {day: self._document(day) for day in self._learned_dates()}
-        rows = [[day, *(document[name] for name in _REPORT_TYPES)] for day, document in documents.items()]
-        return small_table(self.spark, rows, ddl({"batch_date": "date", **_REPORT_TYPES}))
-
-    def _test(self, rows: DataFrame, counts_before: dict[date, np.ndarray]) -> dict[date, float | None]:
-        models = [(day, _evidence(counts)) for day, counts in counts_before.items()]
-        by_date = small_table(self.spark, models, "batch_date date, evidence array<double>")
-        scored = lookup(rows, by_date, ["batch_date"], "inner").withColumn("score", sum_over_slots("evidence"))
-        return dict(evaluate(scored, ["batch_date"], "score").select("batch_date", "auc_roc").collect())
-
-    def _learned_dates(self) -> list[date]:
-        names = children(self.spark, self.folder)
-        return [date.fromisoformat(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-    def _document(self, day: date) -> dict[str, Any]:
-        return read_document(self.spark, f"{self.folder}/{day}.json")
-
-    def _counts(self, day: date) -> np.ndarray:
-        return np.array(self._document(day)["counts"])
-
-
-def _no_counts() -> np.ndarray:
-    return np.zeros((2, N_SLOTS), dtype=np.int64)
-
-
-def _counts_by_batch(rows: DataFrame) -> dict[date, np.ndarray]:
-    """Each batch's rows per label and slot, in date order."""
-    table = rows.select("batch_date", LABEL, each_slot()).groupBy("batch_date", LABEL, "slot").count()
-    batches: dict[date, np.ndarray] = {}
-    for day, label, slot, count in sorted(table.collect()):
-        batches.setdefault(day, _no_counts())[label, slot] = count
-    return batches
-
-
-def _label_totals(counts: np.ndarray) -> list[int]:
-    """Every row falls in exactly one slot of the first field."""
-    return counts[:, : FIELD_STARTS[1]].sum(axis=1).tolist()
-
-
-def _evidence(counts: np.ndarray) -> list[float]:
-    """Each slot's log-odds of fraud relative to the overall odds, shrunk to 0 where rows are few."""
-    legits, frauds = _label_totals(counts)
-    odds = (frauds + 1) / (legits + 1)
-    return np.log((counts[1] + 1) / (counts[0] * odds + 1)).tolist()
+        reports = _reports(self._counts.latest())
+        return small_table(self.spark, [[day, *report] for day, report in reports.items()], _REPORTS)
+
+    def _learn_batch(self, model: Snapshot | None, batch: DataFrame, day: date, n_rows: int, n_frauds: int) -> Snapshot:
+        counts = each_bin(batch, LABEL).selectExpr("field", "bin", f"{LABEL} as frauds", f"1 - {LABEL} as legits")
+        notes, auc = {"n_rows": 0, "n_frauds": 0, "reports": {}}, None
+        if model:
+            notes, counts = model.notes, counts.unionByName(model.rows)
+            auc = evaluate(_with_evidence(batch, model), [], "fraud_evidence").first().auc_roc
+        reports = {**notes["reports"], str(day): [n_rows, n_frauds, notes["n_rows"], auc]}
+        notes = {"n_rows": notes["n_rows"] + n_rows, "n_frauds": notes["n_frauds"] + n_frauds, "reports": reports}
+        totals = counts.groupBy("field", "bin").agg(F.sum("frauds").alias("frauds"), F.sum("legits").alias("legits"))
+        return self._counts.write(totals, notes)
+
+
+def _reports(model: Snapshot | None) -> dict[date, list]:
+    return {date.fromisoformat(day): report for day, report in model.notes["reports"].items()} if model else {}
+
+
+def _with_evidence(payments: DataFrame, model: Snapshot) -> DataFrame:
+    """A bin weighs its log-odds of fraud relative to the overall odds, shrunk to 0 where rows are few."""
+    n_rows, n_frauds = model.notes["n_rows"], model.notes["n_frauds"]
+    odds = (n_frauds + 1) / (n_rows - n_frauds + 1)
+    weight = F.log((F.col("frauds") + 1) / (F.col("legits") * odds + 1))
+    return with_weight_sum(payments, "fraud_evidence", model.rows.withColumn("weight", weight))

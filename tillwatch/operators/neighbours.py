@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import unit_hash
 from tillwatch.functions.space import Boxes, nearest
 from tillwatch.plans.joins import lookup
 from tillwatch.session import BLOCK_ROWS, CELL_POINTS, ship_with_tasks, tuning
@@ -19,6 +20,9 @@ from tillwatch.sources.storage import materialize
 
 _MOST_CELLS = 2**16
 _SAMPLED_POINTS_PER_CELL = 16
+# An approximate result depends on the cells, so their size follows from the data and not from a session setting.
+_LEAST_APPROXIMATE_CELLS = 8
+_MOST_APPROXIMATE_CELL_POINTS = 10_000
 _PAIRS = "id bigint, neighbour bigint, distance double"
 
 
@@ -29,7 +33,8 @@ def nearest_neighbours(
 
     The columns must be finite, and ties go to the lower key. The search is exact by default. With a
     ``tolerance`` it skips cells that could bring a neighbour closer only by a factor below
-    ``1 + tolerance``, which saves most of the visits; the distances returned are still the true ones.
+    ``1 + tolerance``, which saves most of the visits; the distances returned are still the true ones. It then
+    uses several cells at every size, so that a small table shows the accuracy to expect of a large one.
     """
     axes = [f"x{index}" for index in range(len(scales))]
     coordinates = [F.col(name).cast("double").alias(axis) for name, axis in zip(scales, axes)]
@@ -60,14 +65,17 @@ def _pairs_of_later_copies(points: DataFrame, firsts: DataFrame, axes: Sequence[
     return later.select("id", F.explode("ids").alias("neighbour"), F.lit(0.0).alias("distance"))
 
 
-def _cell_splits(points: DataFrame, n_points: int, axes: Sequence[str], scale: np.ndarray) -> Broadcast:
+def _cell_splits(
+    points: DataFrame, n_points: int, axes: Sequence[str], scale: np.ndarray, is_exact: bool
+) -> Broadcast:
     """The cells' bounds, cut from a sample of at most about a million points, whatever the size of the table."""
     spark = points.sparkSession
-    cell_points = max(tuning(spark, CELL_POINTS), n_points // _MOST_CELLS)
+    approximate = min(_MOST_APPROXIMATE_CELL_POINTS, n_points // _LEAST_APPROXIMATE_CELLS + 1)
+    cell_points = max(tuning(spark, CELL_POINTS) if is_exact else approximate, n_points // _MOST_CELLS)
     sample = np.empty((0, len(axes)))
     fraction = min(1.0, _SAMPLED_POINTS_PER_CELL / cell_points)
     if n_points > cell_points:
-        sample = points.select(*axes).sample(fraction, seed=0).toArrow().to_pandas().to_numpy()
+        sample = points.where(unit_hash(F.col("id")) < fraction).select(*axes).toArrow().to_pandas().to_numpy()
     return spark.sparkContext.broadcast(Boxes.around(sample, scale, round(cell_points * fraction)).splits)
 
 
@@ -75,7 +83,7 @@ def _search(
     points: DataFrame, n_points: int, axes: list[str], scale: np.ndarray, k: int, tolerance: float
 ) -> DataFrame:
     """Candidate pairs that include every point's nearest ``k``: at most ``k`` per point and cell."""
-    splits = _cell_splits(points, n_points, axes, scale)
+    splits = _cell_splits(points, n_points, axes, scale, is_exact=not tolerance)
 
     @F.pandas_udf("bigint")
     def cell_of(batch: pd.DataFrame) -> pd.Series:
