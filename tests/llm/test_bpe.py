@@ -2,13 +2,15 @@ import os
 import random
 from itertools import product
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, with_clashing_columns
-from tillwatch.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer, merge_pairs
+from tillwatch.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer
+from tillwatch.llm.merge_trees import GONE, MergeRules
 from tillwatch.sources.tables import small_table
 
 
@@ -22,14 +24,17 @@ def library():
     return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
 
 
-@given(st.lists(st.integers(0, 2), max_size=40), st.permutations(list(product(range(5), repeat=2))))
-def test_the_tree_merges_like_rescanning(tokens, pairs):
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=40)), st.permutations(list(product(range(5), repeat=2))))
+def test_the_trees_merge_like_rescanning(pieces, pairs):
     ranks, merged = {pair: rank for rank, pair in enumerate(pairs[:12])}, [sum(pair) % 5 for pair in pairs]
-    expected = list(tokens)
-    while options := [(ranks[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in ranks]:
-        rank, at = min(options)
-        expected[at : at + 2] = [merged[rank]]
-    assert merge_pairs(tokens, ranks, merged) == expected
+    rules = MergeRules.of(np.array([(*pair, merged[rank]) for pair, rank in ranks.items()]))
+    result = rules.apply(np.array(sum(pieces, []), int), np.array(list(map(len, pieces)), int))
+    for piece in pieces:
+        while options := [(ranks[pair], at) for at, pair in enumerate(zip(piece, piece[1:])) if pair in ranks]:
+            rank, at = min(options)
+            piece[at : at + 2] = [merged[rank]]
+    assert result[result != GONE].tolist() == sum(pieces, [])
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, tokenizer, library):

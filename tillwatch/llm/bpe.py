@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus, with a vocabulary file of the ``tokenizers`` library.
 
-Within a piece of text, a segment tree holds the merge rank of every adjacent pair. Its root is the leftmost pair of the
-lowest rank, and a merge changes three leaves, so even a piece of a million bytes takes ``n log n`` steps. The work is
-per text and needs no shuffle.
+Each task cuts a few megabytes of its texts at a time into pieces, merges every distinct piece once by a segment tree
+over its pair ranks, and puts the texts together from the pieces' tokens. Nothing is shuffled.
 
 Null is encoded as empty, with no tokens. Repeated rows and null ids each get their row, other columns are ignored, and
 no rows give no rows.
@@ -12,9 +11,11 @@ import os
 import re
 import sys
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, pre_tokenizers
 
 from tillwatch.llm.corpus import chunks, texts
+from tillwatch.llm.merge_trees import GONE, MergeRules
 from tillwatch.llm.words import offsets, stretches
 from tillwatch.session import ship_with_tasks
 from tillwatch.sources.storage import read_document
@@ -33,10 +35,10 @@ ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level vocabularies cut a text into pieces, with L for the class of letters and N for that of numbers.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-_REMEMBERED_PIECES = 2**18
-_NO_MERGE = 2**62
+# How byte-level vocabularies cut a text into pieces, and the character classes that the pattern names.
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_CHUNK_BYTES = 2**23
 _ENCODED = "doc_id bigint, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
@@ -68,41 +70,6 @@ class BytePairTokenizer:
         return texts(docs).mapInArrow(lambda batches: _decode(tables, _encode(tables, batches)), _DECODED)
 
 
-def merge_pairs(tokens: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
-    """Merge the leftmost pair of the lowest rank into ``merged[rank]``, until no pair has a rank. Reuses ``tokens``."""
-    n = len(tokens)
-    if n < 2:
-        return tokens
-    # Leaf n + i holds the pair that starts at token i, as rank * n + i, and each parent the lesser of its children.
-    tree = [_NO_MERGE] * (2 * n)
-    for at, rank in enumerate(map(ranks.get, zip(tokens, tokens[1:]))):
-        if rank is not None:
-            tree[n + at] = rank * n + at
-    for node in range(n - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(at: int, rank: int | None) -> None:
-        node, value = n + at, _NO_MERGE if rank is None else rank * n + at
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    previous, following = list(range(-1, n)), list(range(1, n + 1))
-    while tree[1] != _NO_MERGE:
-        rank, left = divmod(tree[1], n)
-        right = following[left]
-        before, after = previous[left], following[right]
-        tokens[left], tokens[right] = merged[rank], -1
-        following[left], previous[after] = after, left
-        update(right, None)
-        if before >= 0:
-            update(before, ranks.get((tokens[before], tokens[left])))
-        update(left, ranks.get((tokens[left], tokens[after])) if after < n else None)
-    return [token for token in tokens if token >= 0]
-
-
 def _tables(document: dict) -> dict:
     model, added = document["model"], document["added_tokens"]
     splitter = document["pre_tokenizer"] or {}
@@ -125,55 +92,72 @@ def _tables(document: dict) -> dict:
     spellings = {token_id: bytes(map(byte_of.get, token)) for token, token_id in ids.items()}
     spellings |= {token["id"]: token["content"].encode() for token in added}
     return {
-        "byte_ids": [ids[char] for char in sorted(byte_of, key=byte_of.get)],
-        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-        "merged": [ids[left + right] for left, right in merges],
+        "byte_ids": np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)], np.int32),
+        "rules": np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], int).reshape(-1, 3),
         "added": {token["content"]: token["id"] for token in added},
         "spellings": [spellings.get(token_id, b"") for token_id in range(max(spellings) + 1)],
-        "too_new": _too_new(),
+        "classes": _character_classes(),
     }
 
 
-def _too_new() -> list[tuple[int, int]]:
-    """Ranges of letters and numbers that the Unicode version of ``tokenizers`` does not know yet."""
+@cache
+def _character_classes() -> dict[str, list[tuple[int, int]]]:
+    """The ranges of code points in each class. They are asked of ``tokenizers``, whose Unicode version decides."""
     every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    assigned = r"[\p{L}\p{N}]+"
-    rest = pre_tokenizers.Split(Regex(assigned), "removed").pre_tokenize_str("".join(regex.findall(assigned, every)))
-    return stretches(np.array([ord(char) for piece, _ in rest for char in piece], np.int64))
+    possible = "".join(regex.findall(f"[{''.join(_CLASSES.values())}]+", every))
+
+    def members(pattern: str) -> np.ndarray:
+        kept = pre_tokenizers.Split(Regex(f"[^{pattern}]+"), "removed").pre_tokenize_str(possible)
+        return np.array([ord(char) for piece, _ in kept for char in piece])
+
+    return {name: stretches(members(pattern)) for name, pattern in _CLASSES.items()}
 
 
-def _splitter(too_new: list[tuple[int, int]]) -> Callable[[str], list[str]]:
-    usual = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}"))
-    if not too_new:
-        return usual.findall
-    # Leaving those code points out slows the pattern, so it is done only for texts that have one.
-    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in too_new)
-    careful = regex.compile(_PIECES.format(L=rf"[\p{{L}}--[{ranges}]]", N=rf"[\p{{N}}--[{ranges}]]"), regex.V1)
-    has_one = re.compile(rf"[^\x00-{chr(too_new[0][0] - 1)}](?<=[{ranges}])").search
-    return lambda text: (careful if has_one(text) else usual).findall(text)
+def _splitter(classes: dict[str, list[tuple[int, int]]]) -> Callable[[str], list[str]]:
+    def pattern_up_to(limit: int) -> re.Pattern:
+        spelled = {
+            name: "".join(f"{chr(first)}-{chr(last)}" for first, last in ranges if first <= limit)
+            for name, ranges in classes.items()
+        }
+        return re.compile(_PIECES.format(**spelled))
+
+    # Ranges beyond the basic plane are searched one by one, so only the texts that need them get them.
+    basic, full, beyond = pattern_up_to(0xFFFF), pattern_up_to(sys.maxunicode), re.compile(r"[^\x00-\uffff]")
+    return lambda text: (full if beyond.search(text) else basic).findall(text)
 
 
 def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables = shared.value
-    byte_ids, ranks, merged, added = (tables[name] for name in ("byte_ids", "ranks", "merged", "added"))
-    pieces = _splitter(tables["too_new"])
+    added, pieces, rules = tables["added"], _splitter(tables["classes"]), MergeRules.of(tables["rules"])
+    added_tokens = pa.array([[token_id] for token_id in added.values()], pa.list_(pa.int32()))
     spelled_out = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
-    @lru_cache(_REMEMBERED_PIECES)
-    def encode_piece(piece: str) -> bytes:
-        return array("i", merge_pairs([byte_ids[byte] for byte in piece.encode()], ranks, merged)).tobytes()
-
-    def encode_text(text: str) -> np.ndarray:
-        packed = []
-        for at, part in enumerate(spelled_out.split(text)):
-            packed += [array("i", [added[part]]).tobytes()] if at % 2 else map(encode_piece, pieces(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+    def encode(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        numbering = defaultdict(count(len(added)).__next__, zip(added, count()))
+        numbers, ends = array("i"), [0]
+        for text in chunk["text"]:
+            for at, part in enumerate(spelled_out.split(text.as_py())):
+                numbers.extend(map(numbering.__getitem__, [part] if at % 2 else pieces(part)))
+            ends.append(len(numbers))
+        merged = _merged([piece.encode() for piece in numbering if piece not in added], tables["byte_ids"], rules)
+        tokens_of = pa.concat_arrays([added_tokens, merged])
+        for rows in chunks(chunk["text"]):
+            bounds = np.array(ends[rows.start : rows.stop + 1])
+            in_order = tokens_of.take(np.frombuffer(numbers, np.int32)[bounds[0] : bounds[-1]])
+            token_ids = pa.ListArray.from_arrays(in_order.offsets.take(bounds - bounds[0]), in_order.values)
+            yield pa.record_batch({"doc_id": chunk["doc_id"][rows], "token_ids": token_ids})
 
     for batch in batches:
-        for chunk in chunks(batch["text"]):
-            tokens = [encode_text(text) for text in batch["text"][chunk].to_pylist()]
-            lists = pa.ListArray.from_arrays(offsets(list(map(len, tokens))), np.concatenate(tokens))
-            yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "token_ids": lists})
+        for rows in chunks(batch["text"], _CHUNK_BYTES, len(batch)):
+            yield from encode(batch[rows])
+
+
+def _merged(pieces: list[bytes], byte_ids: np.ndarray, rules: MergeRules) -> pa.Array:
+    """Each piece's list of tokens."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    tokens = rules.apply(byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], lengths)
+    left = np.flatnonzero(tokens != GONE)
+    return pa.ListArray.from_arrays(np.searchsorted(left, offsets(lengths)), tokens[left])
 
 
 def _decode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,13 +94,13 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     return alone.select("row.*").union(twins.withColumn("turn", turn).where("turn = 1").select("row.*"))
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
+def chunks(values: pa.Array, n_bytes: int = _CHUNK_BYTES, n_rows: int = _CHUNK_ROWS) -> Iterator[slice]:
     """Cut texts into stretches of bounded size; a longer text is a stretch of its own."""
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(values):
-        fitting = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _CHUNK_BYTES))
-        last = min(max(fitting, first + 1), first + _CHUNK_ROWS)
+        fitting = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + n_bytes))
+        last = min(max(fitting, first + 1), first + n_rows)
         yield slice(first, last)
         first = last
 
