@@ -22,7 +22,7 @@ from tillwatch.llm.words import WHITESPACE
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.reshape import union_all
 from tillwatch.session import BLOCK_ROWS, ship_with_tasks, tuning
-from tillwatch.sources.storage import read_document, scratch_folder, store, unique_name, write_document
+from tillwatch.sources.storage import OwnFolder, read_document, shared_folder, store, unique_name, write_document
 
 ship_with_tasks(__name__)
 
@@ -161,15 +161,18 @@ def exact_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """:func:`group_with_snapshots` for a corpus at rest, dealt into batches; their number changes no result.
 
     Null, empty and blank texts are equal. Repeated rows are one document, a null id loses ties, other columns are
-    ignored, and no rows give no rows. The snapshots go to the shared folder.
+    ignored, and no rows give no rows. The snapshots lie in the shared folder while it runs.
     """
-    folder = scratch_folder(docs.sparkSession, "snapshots")
+    folder = OwnFolder(docs.sparkSession, shared_folder(docs.sparkSession), "snapshots")
     batch_no = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
     *sealed, incoming = (docs.where(batch_no == number) for number in range(n_batches))
     snapshots: list[Snapshot] = []
-    for number, batch in enumerate(sealed):
-        snapshots.append(Snapshot.seal(batch, f"{folder}/{number}", snapshots))
-    return group_with_snapshots(incoming, snapshots)
+    try:
+        for number, batch in enumerate(sealed):
+            snapshots.append(Snapshot.seal(batch, f"{folder.path}/{number}", snapshots))
+        return settle(group_with_snapshots(incoming, snapshots))
+    finally:
+        folder.remove()
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

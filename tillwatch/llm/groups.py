@@ -1,6 +1,7 @@
 """Figures per group and connected components, for groups that may hold much of a table. All in DataFrame code."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillwatch.plans.joins import hot_keys, join_on, salted_join
 from tillwatch.sources.storage import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 _SAMPLED_ROWS_PER_PARTITION = 40
 # No group of fewer rows is worth spreading, however small the table.
 _LEAST_CROWD = 100
@@ -17,13 +19,14 @@ _LEAST_CROWD = 100
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder and free the shuffle files behind them, which nothing needs again."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # A plan reads the setting when it is made.
-        releasing = rows.select("*")
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+    with _SETTING_LOCK:
+        before = conf.get(_RELEASE_SHUFFLES)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            # A plan reads the setting when it is made.
+            releasing = rows.select("*")
+        finally:
+            conf.set(_RELEASE_SHUFFLES, before)
     return materialize(releasing)
 
 

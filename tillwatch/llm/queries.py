@@ -58,7 +58,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without its passages of fifty words or more that an earlier document has."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
-    return cleaned.select("*", F.size("passages").cast("long").alias("n_passages"))
+    sources = "sort_array(array_distinct(passages.source_id)) as source_ids"
+    return cleaned.selectExpr("*", "bigint(size(passages)) as n_passages", sources)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
