@@ -5,6 +5,9 @@ rows of those documents unchanged, whatever columns they have. Every stage reads
 as an id that sorts last, and gives no rows for no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm.bpe import BytePairTokenizer
@@ -14,7 +17,9 @@ from tillwatch.llm.exact_dedup import drop_exact_duplicates
 from tillwatch.llm.queries import token_digests, train_quality_classifier
 from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.plans.parallel import over_all_cores
-from tillwatch.sources.storage import scratch_folder, store
+from tillwatch.session import build_session
+from tillwatch.sources.storage import scratch_folder
+from tillwatch.sources.versioned import VersionedTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +56,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and give the tokens.
+
+    Each stage's result is written as Parquet below ``output``, by default a new folder in the shared one, and read from
+    there by the next. Stages that an earlier run finished in that folder are not run again.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = over_all_cores(read_table(spark, sf_dir, "documents"), "doc_id")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = VersionedTable(spark, f"{output}/{name}")
+        docs = (result.latest() or result.write(stage(spark, docs, sf_dir))).rows
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage passed on."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results; name it again to resume")
+    options, spark = parser.parse_args(argv), build_session()
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(name, VersionedTable(spark, f"{options.output}/{name}").latest().rows.count())
+
+
+if __name__ == "__main__":
+    main()
