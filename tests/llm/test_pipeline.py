@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, sentence, with_clashing_columns
 from tests.llm.test_quality import example
+from tests.support import data_files, stopping_at
 from tillwatch.sources.tables import small_table
 
 FILTERS = dict(corpus_pipeline.STAGES[:-1])
 
 
-def test_each_stage_removes_what_it_is_for(spark, tmp_path):
+def test_each_stage_removes_what_it_is_for_and_a_stopped_run_resumes(spark, tmp_path, capsys):
     rows = list(map(example, range(200)))
     # A copy with more spaces, a copy with another case, and a benchmark item.
     rows += [(300, rows[0][1].replace(" ", "  ", 1)), (301, rows[2][1].capitalize())]
@@ -21,7 +22,14 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     }
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    with stopping_at(corpus_pipeline, "drop_near_duplicates"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    finished = data_files(tmp_path / "out/exact_dedup")
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert capsys.readouterr().out.split()[1::2] == ["102", "101", "100", "99", "99"]
+    assert data_files(tmp_path / "out/exact_dedup") == finished
+
+    result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted(row.doc_id for row in result) == [2, *range(6, 200, 2), 300]
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
 
