@@ -73,6 +73,8 @@ def test_equal_amounts_have_no_outliers(sound_batch):
         ("resent.parquet", "raw", {"transaction_id": "'TXN00000001'"}, "failed"),
         ("extra.csv", "raw", {"note": "'x'"}, "bad_columns"),
         ("scaled.csv", "processed", {"note": "'x'", "hour_of_day": "-0.3d"}, "passed"),
+        ("clashing.csv", "processed", {"status": "'x'", "file_name": "'y'"}, "passed"),
+        ("clashing.parquet", "processed", {"status": "double('NaN')"}, "failed"),
     ],
 )
 def test_a_stored_file_gets_its_verdict(spark, sound_batch, tmp_path, name, schema, change, verdict):

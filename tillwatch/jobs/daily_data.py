@@ -53,7 +53,7 @@ def run_daily_data(
     spark = transactions.sparkSession
     in_range = F.expr(f"batch_date between date'{first_date}' and date'{last_date}'")
     batches = transactions.where(in_range).select(*TABLES["card_transactions"])
-    pending, is_by_date = _survey(batches, _latest_runs(spark, output))
+    pending, is_by_date = _pending_batches(batches, _latest_runs(spark, output))
     if pending:
         with working_copy(_land(batches, list(pending), f"{output}/landed.csv", is_by_date)) as landed:
             _process(landed, pending, output, RollingReference(spark, f"{output}/reference", reference_capacity))
@@ -81,13 +81,13 @@ def _latest_runs(spark: SparkSession, output: str) -> DataFrame:
     return runs.groupBy(*_PER_BATCH).agg(F.max_by(F.struct(*runs.columns), "attempt").alias("run")).select("run.*")
 
 
-def _survey(batches: DataFrame, runs: DataFrame) -> tuple[dict[date, _Delivery], bool]:
+def _pending_batches(batches: DataFrame, runs: DataFrame) -> tuple[dict[date, _Delivery], bool]:
     """The batches that differ from their date's last run, and whether their tasks hold about one date each."""
     task = F.spark_partition_id().alias("task")
     pieces = batches.select("batch_date", task, F.hash(*batches.columns).alias("hash")).groupBy("batch_date", "task")
     totals = pieces.agg(F.sum("hash").alias("hash")).groupBy("batch_date")
-    surveys = (totals.agg(F.sum("hash"), F.count("*"), F.max("task")).collect, runs.collect)
-    found, done = run_together(batches.sparkSession, surveys)
+    readings = (totals.agg(F.sum("hash"), F.count("*"), F.max("task")).collect, runs.collect)
+    found, done = run_together(batches.sparkSession, readings)
     last = {run.batch_date: _Delivery(run.checksum, run.attempt) for run in done}
     pending, n_pieces, n_tasks = {}, 0, 0
     for day, checksum, own_pieces, last_task in found:

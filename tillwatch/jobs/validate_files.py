@@ -35,6 +35,7 @@ _PROCESSED_TYPES = {"transaction_id": "string", LABEL: "int"}
 # Processed numbers are scaled, so those that the checks look at are doubles.
 _SCALED_TYPES = {"amount": "double", "transactions_last_24h": "double"}
 _BAD_RECORD = "_bad_record"
+_WORKING_COLUMNS = ("file_name", "line_no", "overall_line_no", "well_formed", "bad_fields", "status")
 
 _TypesFor = Callable[[list[str]], dict[str, str]]
 
@@ -144,8 +145,8 @@ def _read_csv(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple[Dat
     first = file_headers(lines.where("overall_line_no = 1")).first()
     types = types_for(first.names if first else [])
     headers = file_headers(lines, list(types)) if first else _header(spark, [], 0, types)
-    records = parse_records(lines, types).withColumn("row_id", F.col("overall_line_no"))
-    return headers, records.drop("line_no", "overall_line_no")
+    records = parse_records(lines, {_apart(name): kind for name, kind in types.items()}, list(types))
+    return headers, records.withColumn("row_id", F.col("overall_line_no")).drop("line_no", "overall_line_no")
 
 
 def _read_multiline_csv(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple[DataFrame, DataFrame]:
@@ -162,8 +163,10 @@ def _read_parquet(spark: SparkSession, path: str, types_for: _TypesFor) -> tuple
 
 def _converted(rows: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Columns stored with another type go through their text, so 3.0 is an integer and 7.5 is not."""
-    stored = dict(rows.drop(_BAD_RECORD).dtypes)
-    headers = _header(rows.sparkSession, list(stored), rows.count(), types)
+    names = rows.drop(_BAD_RECORD).columns
+    headers = _header(rows.sparkSession, names, rows.count(), types)
+    rows = rows.withColumnsRenamed({name: _apart(name) for name in names})
+    stored, types = dict(rows.dtypes), {_apart(name): kind for name, kind in types.items()}
     differing = {name: kind for name, kind in types.items() if stored.get(name) != kind}
     # Columns whose type the schema leaves open stay as they are, so that a NaN in one is still missing.
     differing = {name: kind for name, kind in differing.items() if kind != "string" or RAW_TYPES.get(name) == kind}
@@ -176,5 +179,10 @@ def _converted(rows: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataF
     )
 
 
+def _apart(name: str) -> str:
+    """A name for a file's column under which it cannot be taken for one of the validator's own."""
+    return f"{name} (column)" if name.lower() in _WORKING_COLUMNS else name
+
+
 def _header(spark: SparkSession, names: list[str], n_rows: int, types: dict[str, str]) -> DataFrame:
     return judge_headers(small_table(spark, [(names, n_rows)], "names array<string>, total_rows bigint"), list(types))

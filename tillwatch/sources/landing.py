@@ -38,14 +38,16 @@ def judge_headers(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     return headers.withColumns(faults).withColumn("columns_ok", F.size(F.concat(*COLUMN_FAULTS)) == 0)
 
 
-def parse_records(lines: DataFrame, types: dict[str, str] = RAW_TYPES) -> DataFrame:
+def parse_records(lines: DataFrame, types: dict[str, str] = RAW_TYPES, header: Sequence[str] = ()) -> DataFrame:
     """The typed records of the files whose header is sound, each with a ``status``.
 
     'malformed' lines could not be split into the right number of fields. In 'bad_type' lines,
-    ``bad_fields`` values were not of their column's type and became null.
+    ``bad_fields`` values were not of their column's type and became null. ``header`` gives the
+    columns' names in the files, if they are not those of ``types``.
     """
-    places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int"))
-    headers = file_headers(lines.where("line_no = 1"), list(types))
+    header = list(header or types)
+    places = F.transform(F.lit(header), lambda name: F.array_position("names", name).cast("int"))
+    headers = file_headers(lines.where("line_no = 1"), header)
     layouts = headers.where("columns_ok").select("file_name", places.alias("places"))
     records = over_all_cores(lines.where(_IS_RECORD), "file_name", "line_no")
     whereabouts = lines.drop("line_text").columns
