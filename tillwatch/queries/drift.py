@@ -50,7 +50,8 @@ def drift_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drift of all 25 model features from history to live traffic, with their means, deviations and category counts."""
-    return write_feature_drift_report(spark, *_sides(spark, sf_dir), f"{scratch_folder(spark, 'drift')}/report.json")
+    report = write_feature_drift_report(spark, *_sides(spark, sf_dir), f"{scratch_folder(spark, 'drift')}/report.json")
+    return report.drop("drift_score", "drift_detected", "severe_drift")
 
 
 def dataset_drift_score(spark: SparkSession, sf_dir: str) -> DataFrame:
