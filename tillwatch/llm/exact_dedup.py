@@ -51,9 +51,10 @@ class Snapshot:
         """Store a batch in a new folder, as the generation after all the earlier snapshots."""
         spark = batch.sparkSession
         members = store(trace(batch, earlier), f"{folder}/members")
+        n_blocks = math.ceil(members.count() / tuning(spark, BLOCK_ROWS))
         layout = {
             "generation": _next_generation(earlier),
-            "n_shards": max(1, math.ceil(members.count() / tuning(spark, BLOCK_ROWS))),
+            "n_shards": max(n_blocks, spark.sparkContext.defaultParallelism),
             "n_buckets": int(spark.conf.get("spark.sql.shuffle.partitions")),
         }
         snapshot = cls(spark, folder, **layout)
