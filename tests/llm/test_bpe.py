@@ -1,6 +1,7 @@
 import os
 import random
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, with_clashing_columns
+from tillwatch.llm import merge_trees
 from tillwatch.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer
 from tillwatch.llm.merge_trees import GONE, MergeRules
 from tillwatch.sources.tables import small_table
@@ -24,12 +26,14 @@ def library():
     return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
 
 
+@pytest.mark.parametrize("tallest_in_step", [0, 10])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=40)), st.permutations(list(product(range(5), repeat=2))))
-def test_the_trees_merge_like_rescanning(pieces, pairs):
+def test_the_trees_merge_like_rescanning(tallest_in_step, pieces, pairs):
     ranks, merged = {pair: rank for rank, pair in enumerate(pairs[:12])}, [sum(pair) % 5 for pair in pairs]
     rules = MergeRules.of(np.array([(*pair, merged[rank]) for pair, rank in ranks.items()]))
-    result = rules.apply(np.array(sum(pieces, []), int), np.array(list(map(len, pieces)), int))
+    with patch.object(merge_trees, "_TALLEST_IN_STEP", tallest_in_step):
+        result = rules.apply(np.array(sum(pieces, []), int), np.array(list(map(len, pieces)), int))
     for piece in pieces:
         while options := [(ranks[pair], at) for at, pair in enumerate(zip(piece, piece[1:])) if pair in ranks]:
             rank, at = min(options)

@@ -21,6 +21,8 @@ GONE = -1
 _NO_MERGE = 2**62
 _LOW = 2**32 - 1
 _FOREST_LEAVES = 2**16
+# Taller trees are rare, and for a few at a time NumPy's calls cost ten times what plain Python does.
+_TALLEST_IN_STEP = 10
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,14 @@ class MergeRules:
     pairs: np.ndarray
     ranks: np.ndarray
     makes: np.ndarray
+    rank_of: dict[int, int]
 
     @classmethod
     def of(cls, rules: np.ndarray) -> "MergeRules":
         """From rows of left, right and merged token, in the order of their ranks."""
         pairs = np.append(rules[:, 0] << 32 | rules[:, 1], _NO_MERGE)
         ranks = np.argsort(pairs, kind="stable")
-        return cls(pairs[ranks], ranks, rules[:, 2])
+        return cls(pairs[ranks], ranks, rules[:, 2], {pair: rank for rank, pair in enumerate(pairs[:-1].tolist())})
 
     def apply(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge within pieces that lie end to end. A merge leaves its token on the left and ``GONE`` on the right."""
@@ -46,11 +49,14 @@ class MergeRules:
             sources, places = starts[chosen][tree] + leaf, tree << height | leaf
             forest = np.full(len(chosen) << height, GONE, np.int64)
             forest[places] = tokens[sources]
-            self._merge_forest(forest, height)
+            if height <= _TALLEST_IN_STEP:
+                self._merge_in_step(forest, height)
+            else:
+                forest = np.concatenate([self._merge_alone(one.tolist()) for one in np.split(forest, len(chosen))])
             result[sources] = forest[places]
         return result
 
-    def _merge_forest(self, tokens: np.ndarray, height: int) -> None:
+    def _merge_in_step(self, tokens: np.ndarray, height: int) -> None:
         places = np.arange(len(tokens))
         previous, following = np.roll(places, 1), np.roll(places, -1)
         levels = [self._leaves(places, tokens, tokens[following])]
@@ -72,6 +78,32 @@ class MergeRules:
                 upper[changed] = least
             roots = levels[-1][left >> height]
 
+    def _merge_alone(self, tokens: list[int]) -> list[int]:
+        size, makes = len(tokens), self.makes.tolist()
+        previous, following = [size - 1, *range(size - 1)], [*range(1, size), 0]
+        tree = [_NO_MERGE] * (2 * size)
+
+        def update(place: int) -> None:
+            rank = self.rank_of.get(tokens[place] << 32 | tokens[following[place]])
+            node, least = size + place, _NO_MERGE if rank is None else rank << 32 | place
+            while node and tree[node] != least:
+                tree[node] = least
+                if tree[node ^ 1] < least:
+                    least = tree[node ^ 1]
+                node >>= 1
+
+        for place in range(size):
+            update(place)
+        while (root := tree[1]) != _NO_MERGE:
+            left = root & _LOW
+            right = following[left]
+            after = following[right]
+            tokens[left], tokens[right] = makes[root >> 32], GONE
+            following[left], previous[after] = after, left
+            for place in (right, previous[left], left):
+                update(place)
+        return tokens
+
     def _leaves(self, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         pairs = lefts << 32 | rights
         found = np.searchsorted(self.pairs, pairs)
