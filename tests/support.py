@@ -104,8 +104,8 @@ def data_files(folder):
 
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"create view {table} as from '{folder}/{table}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"create view {path.stem} as from '{path}'")
         return pa.table(connection.sql(sql))
 
 

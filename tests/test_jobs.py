@@ -261,3 +261,20 @@ def test_the_command_line_runs_queries_and_flows_and_gives_exit_codes(spark, awk
     assert "not_null" in capsys.readouterr().out
     assert run(f"score --tables {awkward_tables} --output {tmp_path}/scores --registry {tmp_path}/registry") == 1
     assert "No model is in production" in capsys.readouterr().err
+
+
+def test_one_commands_output_is_the_next_ones_input(spark, small_tables, tmp_path):
+    def run(line):
+        return main(line.split(), spark)
+
+    raw = f"{tmp_path}/transactions.csv"
+    assert run(f"build-raw --tables {small_tables} --output {tmp_path} --date 2025-03-10 --formats csv") == 0
+    run(f"validate-file {raw} --loader-columns --multiline --save {tmp_path}/verdict.json")
+    (saved,) = json.loads(next(tmp_path.glob("verdict.json/part-*")).read_text())
+    assert saved["verdict"] == ("failed" if saved["findings"] else "passed") and saved["total_rows"] > 0
+
+    assert run(f"drift-report {small_tables}/card_transactions.parquet {raw} {tmp_path}/d.json --model-features") == 0
+    assert len(json.loads((tmp_path / "d.json").read_text())["columns"]) == 25
+    for first in ("2025-04-13T17:00", "2025-04-13T16:00"):
+        assert run(f"hourly-monitoring --tables {small_tables} --output {tmp_path} --first {first}") == 0
+    assert len(list(tmp_path.glob("references/*/number_counts/v*"))) == 1

@@ -13,7 +13,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _MAYBE_WHOLE = rf"[+-]?(?:[0-9]++\.?0*+|\.0++)|(?=.*[eE]){_DECIMAL}"
 _ZERO = r"[+-]?[0.]++(?:[eE].*)?"
-_TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
 def text_sql(value: str) -> str:
@@ -41,8 +42,8 @@ def typed_sql(text: str, kind: str) -> str:
         return text
     if kind == "boolean":
         return f"if({matches_sql(text, '(?i)true|false')}, boolean({text}), null)"
-    if kind == "timestamp_ntz":
-        return f"if({matches_sql(text, _TIMESTAMP)}, try_cast({text} as timestamp_ntz), null)"
+    if pattern := {"date": _DATE, "timestamp_ntz": _TIMESTAMP}.get(kind):
+        return f"if({matches_sql(text, pattern)}, try_cast({text} as {kind}), null)"
     if kind == "double":
         return f"if({matches_sql(text, _DECIMAL)}, double({text}), null)"
     if kind in ("int", "bigint"):
