@@ -2,8 +2,6 @@ import hashlib
 import os
 import zlib
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -13,7 +11,7 @@ from tests.llm.samples import by_id, in_any_order
 from tests.llm.test_line_dedup import normalised
 from tests.llm.test_simhash import plain_simhash
 from tests.llm.test_substring_dedup import exactly_repeated_words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from tillwatch.llm import queries, queries_sql
 from tillwatch.llm.bpe import DEFAULT_VOCABULARY
 
@@ -33,10 +31,7 @@ def texts(medium_tables):
 
 @pytest.mark.parametrize("name", ["exact_dedup", "benchmark_decontamination"])
 def test_query_matches_its_sql(spark, medium_tables, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"create view {table} as from '{medium_tables}/{table}.parquet'")
-        expected = pa.table(connection.sql(getattr(queries_sql, name.upper())))
+    expected = run_sql(medium_tables, getattr(queries_sql, name.upper()))
     assert_same_rows(getattr(queries, name)(spark, medium_tables).toArrow(), expected)
 
 
