@@ -1,4 +1,5 @@
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -65,6 +66,12 @@ def test_filters_stop_new_digests_and_buckets_need_no_shuffle(spark, spread_out,
         Snapshot.seal(corpus(spark, []), snapshot.folder)
 
 
+def test_a_snapshot_may_lie_at_a_relative_path_with_a_space(spark, tmp_path):
+    docs = corpus(spark, [(1, "some text")])
+    snapshot = Snapshot.seal(docs, os.path.relpath(tmp_path / "first batch"))
+    assert (tmp_path / "first batch/buckets").exists() and trace(docs, [snapshot]).first().origin == 0
+
+
 def test_null_ids_and_repeated_rows(spark):
     result = exact_duplicates(corpus(spark, [*UNRULY_ROWS, (30, "")])).select("doc_id", "keep_id", "group_size", "kept")
     alone = [(doc_id, doc_id, 1, True) for doc_id in (None, None, 20, 21, 21)]

@@ -22,7 +22,15 @@ from tillwatch.llm.words import WHITESPACE
 from tillwatch.plans.joins import lookup
 from tillwatch.plans.reshape import union_all
 from tillwatch.session import BLOCK_ROWS, ship_with_tasks, tuning
-from tillwatch.sources.storage import OwnFolder, read_document, shared_folder, store, unique_name, write_document
+from tillwatch.sources.storage import (
+    OwnFolder,
+    qualified,
+    read_document,
+    shared_folder,
+    store,
+    unique_name,
+    write_document,
+)
 
 ship_with_tasks(__name__)
 
@@ -87,13 +95,17 @@ class Snapshot:
         name = _table_name()
         layout = f"clustered by (digest) into {self.n_buckets} buckets"
         self.spark.sql(
-            f"create table {name} ({_BUCKETS}) using parquet {layout} location {{path}}", path=f"{self.folder}/buckets"
+            f"create table {name} ({_BUCKETS}) using parquet {layout} location {{path}}", path=self._bucket_folder()
         )
         try:
             return self.spark.table(name)
         finally:
             _forget(self.spark, name)
 
+    def _bucket_folder(self) -> str:
+        """In full, since the catalog would look for a relative path in the warehouse."""
+        return qualified(self.spark, f"{self.folder}/buckets")
+
     def _write_filters(self, members: DataFrame) -> None:
         shard = F.pmod("digest", F.lit(self.n_shards)).alias("shard")
         digests = members.select(_digest()).distinct().select(shard, "digest")
@@ -104,7 +116,7 @@ class Snapshot:
         # The aggregate's partitions are the buckets, so each is written by one task without another shuffle.
         buckets = contents.groupBy(_digest()).agg(F.collect_set("content").alias("contents"))
         name = _table_name()
-        buckets.write.bucketBy(self.n_buckets, "digest").saveAsTable(name, "parquet", path=f"{self.folder}/buckets")
+        buckets.write.bucketBy(self.n_buckets, "digest").saveAsTable(name, "parquet", path=self._bucket_folder())
         _forget(self.spark, name)
 
 
