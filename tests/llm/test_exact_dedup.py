@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, sentence, with_clashing_columns
+from tests.support import data_files, stopping_at
 from tillwatch.llm import exact_dedup
 from tillwatch.llm.exact_dedup import Snapshot, exact_duplicates, trace
 from tillwatch.llm.fuse_filter import FuseFilter
@@ -69,7 +70,8 @@ def test_filters_stop_new_digests_and_buckets_need_no_shuffle(spark, spread_out,
 def test_a_snapshot_may_lie_at_a_relative_path_with_a_space(spark, tmp_path):
     docs = corpus(spark, [(1, "some text")])
     snapshot = Snapshot.seal(docs, os.path.relpath(tmp_path / "first batch"))
-    assert (tmp_path / "first batch/buckets").exists() and trace(docs, [snapshot]).first().origin == 0
+    assert (tmp_path / "first batch" / snapshot.attempt / "buckets").exists()
+    assert trace(docs, [snapshot]).first().origin == 0
 
 
 def test_null_ids_and_repeated_rows(spark):
@@ -80,3 +82,15 @@ def test_null_ids_and_repeated_rows(spark):
 
 def test_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).collect() == []
+
+
+def test_sealing_can_be_repeated_after_a_stop_but_not_after_it_is_done(spark, tmp_path):
+    with stopping_at(exact_dedup, "write_document"):
+        Snapshot.seal(corpus(spark, [(1, "lost")]), str(tmp_path))
+    Snapshot.seal(corpus(spark, [(2, "sealed")]), str(tmp_path))
+    files = data_files(tmp_path)
+    with pytest.raises(FileExistsError):
+        Snapshot.seal(corpus(spark, [(3, "refused")]), str(tmp_path))
+    assert data_files(tmp_path) == files
+    traced = trace(corpus(spark, [(4, "lost"), (5, "sealed")]), [Snapshot.open(spark, str(tmp_path))])
+    assert sorted(traced.select("doc_id", "origin").collect()) == [(4, 1), (5, 0)]

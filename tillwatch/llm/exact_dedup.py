@@ -24,6 +24,7 @@ from tillwatch.plans.reshape import union_all
 from tillwatch.session import BLOCK_ROWS, ship_with_tasks, tuning
 from tillwatch.sources.storage import (
     OwnFolder,
+    exists,
     qualified,
     read_document,
     shared_folder,
@@ -45,22 +46,26 @@ class Snapshot:
 
     ``members`` lists its documents, each with the ``origin`` of its text: the first generation that held it.
     ``buckets`` has the distinct texts of each 64-bit digest, and ``filters`` one fuse filter per shard of digests.
-    ``snapshot.json`` is written last and marks the folder as complete.
+    They lie in the subfolder of one ``attempt`` at sealing. ``snapshot.json`` is written last and names it.
     """
 
     spark: SparkSession
     folder: str
+    attempt: str
     generation: int
     n_shards: int
     n_buckets: int
 
     @classmethod
     def seal(cls, batch: DataFrame, folder: str, earlier: Sequence["Snapshot"] = ()) -> "Snapshot":
-        """Store a batch in a new folder, as the generation after all the earlier snapshots."""
-        spark = batch.sparkSession
-        members = store(trace(batch, earlier), f"{folder}/members")
+        """Store a batch as the generation after all the earlier snapshots. After a stop, call it again."""
+        spark, attempt = batch.sparkSession, unique_name("attempt")
+        if exists(spark, f"{folder}/snapshot.json"):
+            raise FileExistsError(f"A snapshot already exists in {folder}")
+        members = store(trace(batch, earlier), f"{folder}/{attempt}/members")
         n_blocks = math.ceil(members.count() / tuning(spark, BLOCK_ROWS))
         layout = {
+            "attempt": attempt,
             "generation": _next_generation(earlier),
             "n_shards": max(n_blocks, spark.sparkContext.defaultParallelism),
             "n_buckets": int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -78,7 +83,7 @@ class Snapshot:
 
     def members(self) -> DataFrame:
         """The snapshot's documents, as :func:`trace` described them."""
-        return self.spark.read.schema(_MEMBERS).parquet(f"{self.folder}/members")
+        return self.spark.read.schema(_MEMBERS).parquet(self._part("members"))
 
     def screen(self, digests: DataFrame, n_digests: int) -> DataFrame:
         """Those of the distinct digests that the snapshot may hold. They meet their shard's filter in blocks."""
@@ -86,7 +91,7 @@ class Snapshot:
         blocks = digests.groupBy(F.pmod("digest", F.lit(n_blocks)).alias("block")).agg(
             F.collect_list("digest").alias("digests")
         )
-        filters = self.spark.read.schema(_FILTERS).parquet(f"{self.folder}/filters")
+        filters = self.spark.read.schema(_FILTERS).parquet(self._part("filters"))
         paired = blocks.join(filters, F.col("block") % self.n_shards == F.col("shard"))
         return paired.mapInArrow(_positives, "digest bigint")
 
@@ -95,28 +100,28 @@ class Snapshot:
         name = _table_name()
         layout = f"clustered by (digest) into {self.n_buckets} buckets"
         self.spark.sql(
-            f"create table {name} ({_BUCKETS}) using parquet {layout} location {{path}}", path=self._bucket_folder()
+            f"create table {name} ({_BUCKETS}) using parquet {layout} location {{path}}", path=self._part("buckets")
         )
         try:
             return self.spark.table(name)
         finally:
             _forget(self.spark, name)
 
-    def _bucket_folder(self) -> str:
-        """In full, since the catalog would look for a relative path in the warehouse."""
-        return qualified(self.spark, f"{self.folder}/buckets")
+    def _part(self, name: str) -> str:
+        """The path in full, since the catalog would look for a relative one in the warehouse."""
+        return qualified(self.spark, f"{self.folder}/{self.attempt}/{name}")
 
     def _write_filters(self, members: DataFrame) -> None:
         shard = F.pmod("digest", F.lit(self.n_shards)).alias("shard")
         digests = members.select(_digest()).distinct().select(shard, "digest")
-        digests.groupBy("shard").applyInArrow(_filter_of, _FILTERS).write.parquet(f"{self.folder}/filters")
+        digests.groupBy("shard").applyInArrow(_filter_of, _FILTERS).write.parquet(self._part("filters"))
 
     def _write_buckets(self, batch: DataFrame) -> None:
         contents = texts(batch).select(_content()).withColumn("text_sha256", F.sha2("content", 256))
         # The aggregate's partitions are the buckets, so each is written by one task without another shuffle.
         buckets = contents.groupBy(_digest()).agg(F.collect_set("content").alias("contents"))
         name = _table_name()
-        buckets.write.bucketBy(self.n_buckets, "digest").saveAsTable(name, "parquet", path=self._bucket_folder())
+        buckets.write.bucketBy(self.n_buckets, "digest").saveAsTable(name, "parquet", path=self._part("buckets"))
         _forget(self.spark, name)
 
 
