@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, sentence, with_clashing_columns
 from tests.support import data_files, stopping_at
 from tillwatch.llm import exact_dedup
-from tillwatch.llm.exact_dedup import Snapshot, exact_duplicates, trace
+from tillwatch.llm.exact_dedup import Snapshot, exact_duplicates, new_documents, trace
 from tillwatch.llm.fuse_filter import FuseFilter
 
 COPIES = [
@@ -94,3 +94,14 @@ def test_sealing_can_be_repeated_after_a_stop_but_not_after_it_is_done(spark, tm
     assert data_files(tmp_path) == files
     traced = trace(corpus(spark, [(4, "lost"), (5, "sealed")]), [Snapshot.open(spark, str(tmp_path))])
     assert sorted(traced.select("doc_id", "origin").collect()) == [(4, 1), (5, 0)]
+
+
+def test_a_batch_adds_one_row_of_each_text_that_is_not_sealed(spark, spread_out, tmp_path):
+    snapshot = Snapshot.seal(corpus(spark, [(900, "old text"), (901, None)]), str(tmp_path))
+    added = [(3, "new  text"), (4, "tied"), (None, "no id"), (900, "an id used again")]
+    others = [(1, " old  text "), (2, "new text"), (5, "tied"), (None, "tied"), (6, ""), (7, None), added[0]]
+    batch = with_clashing_columns(corpus(spark, added + others))
+    result = new_documents(batch, [snapshot])
+    assert result.dtypes == batch.dtypes
+    assert in_any_order(row[:2] for row in result.collect()) == in_any_order(added)
+    assert new_documents(corpus(spark, []), [snapshot]).collect() == []

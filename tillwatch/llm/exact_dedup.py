@@ -166,15 +166,21 @@ def group_with_snapshots(batch: DataFrame, snapshots: Sequence[Snapshot]) -> Dat
     equal texts the one with the most code points stays, and of those the smallest id.
     """
     members = union_all(settle(trace(batch, snapshots)), *[one.members() for one in snapshots])
-    merit = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "text_hash")
-    grouped = over_groups(
-        members.withColumn("merit", merit), ["origin", "text_sha256"], best=F.min("merit"), group_size=F.count("*")
-    )
-    return grouped.selectExpr(
+    return _with_best_of_group(members).selectExpr(
         "doc_id", "best.doc_id as keep_id", "group_size", "merit = best as kept", "text_sha256", "text_hash"
     )
 
 
+def new_documents(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """What a batch adds to the corpus: one row, with all its columns, of each text that no snapshot holds.
+
+    A sealed text stays even if the batch has a longer copy. Within the batch, the choice and the treatment of odd
+    rows are those of :func:`exact_duplicates`. The snapshots' members are not read.
+    """
+    members = _with_best_of_group(settle(trace(batch, snapshots)))
+    return without(one_row_each(batch), members.where(f"origin < {_next_generation(snapshots)} or merit != best"))
+
+
 def exact_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """:func:`group_with_snapshots` for a corpus at rest, dealt into batches; their number changes no result.
 
@@ -198,6 +204,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return without(one_row_each(docs), exact_duplicates(docs).where("not kept"))
 
 
+def _with_best_of_group(members: DataFrame) -> DataFrame:
+    """Each member with its ``merit``, the ``best`` merit among equal texts, and their number."""
+    ranked = members.withColumn("merit", F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "text_hash"))
+    return over_groups(ranked, ["origin", "text_sha256"], best=F.min("merit"), group_size=F.count("*"))
+
+
 def _content() -> Column:
     """The bytes that are compared. Plain replacements are several times faster than a regular expression."""
     stripped = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITESPACE, F.col("text"))
