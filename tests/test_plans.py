@@ -93,6 +93,19 @@ def test_a_lookup_broadcasts_only_what_it_measured_as_small(spark, spread_out, s
         assert "Broadcast" not in plan_of(lookup(skewed, long, ["key"]), capsys)
 
 
+@pytest.mark.parametrize(
+    "nested", ["array(text, null)", "struct(text as `a.b`)", "map(1, text)", "array(struct(array(text)), null)"]
+)
+def test_a_lookup_measures_the_texts_inside_nested_values(spark, spread_out, skewed, capsys, nested):
+    def plan_with(size):
+        table = small_table(spark, [("hot", "x" * size), ("a", None)], "key string, text string")
+        return plan_of(lookup(skewed, table.selectExpr("key", f"{nested} as found"), ["key"]), capsys)
+
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        assert "BroadcastHashJoin" in plan_with(10)
+        assert "Broadcast" not in plan_with(5000)
+
+
 @pytest.mark.parametrize("include_now", [False, True])
 def test_trailing_sums_equal_brute_force_even_after_a_huge_value(spark, spread_out, include_now):
     draw, start = random.Random(2), datetime(1969, 12, 31, 23, 50)

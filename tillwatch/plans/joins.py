@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillwatch.functions.numbers import quoted
 from tillwatch.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
@@ -50,14 +51,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def row_bytes_sql(table: DataFrame) -> str:
-    """SQL for the approximate size in memory of one row of the table."""
-    parts = [f"bigint({16 + 8 * len(table.columns)})"]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            parts.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            parts.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
-    return " + ".join(parts)
+    """SQL for the approximate size in memory of one row of the table, nested values included."""
+    return " + ".join(["16L", *(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)])
 
 
 def fits_broadcast(rows: DataFrame, table_bytes: int | None) -> bool:
@@ -103,3 +98,20 @@ def salted_join(
         [*keys, "_salt"],
         how,
     ).drop("_salt")
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """A value takes a slot of eight bytes, and its content besides if that varies in length."""
+    match kind:
+        case StringType() | BinaryType():
+            contents = [f"octet_length({value})"]
+        case StructType():
+            contents = [_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+        case ArrayType():
+            contents = [f"aggregate({value}, 8L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"]
+        case MapType():
+            sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+            contents = [_bytes_sql(f"{side}({value})", ArrayType(item)) for side, item in sides.items()]
+        case _:
+            contents = []
+    return " + ".join(["8L", *(f"coalesce({content}, 0)" for content in contents)])
