@@ -10,15 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.bpe import BytePairTokenizer
-from tillwatch.llm.corpus import read_table
+from tillwatch.llm.bpe import BytePairTokenizer, standard_vocabulary
+from tillwatch.llm.corpus import read_table, table_path
 from tillwatch.llm.decontamination import drop_contaminated
 from tillwatch.llm.exact_dedup import drop_exact_duplicates
 from tillwatch.llm.queries import token_digests, train_quality_classifier
 from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.plans.parallel import over_all_cores
 from tillwatch.session import build_session
-from tillwatch.sources.storage import scratch_folder
+from tillwatch.sources.storage import scratch_folder, stamp
 from tillwatch.sources.versioned import VersionedTable
 
 
@@ -60,13 +60,23 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents, and give the tokens.
 
     Each stage's result is written as Parquet below ``output``, by default a new folder in the shared one, and read from
-    there by the next. Stages that an earlier run finished in that folder are not run again.
+    there by the next. A result of an earlier run in that folder is reused as long as the inputs behind it have the same
+    time, number of files and size. A new benchmark, for one, repeats only the last two stages.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = over_all_cores(read_table(spark, sf_dir, "documents"), "doc_id")
+    first_read_by = {
+        "quality_classifier": [table_path(sf_dir, "documents"), table_path(sf_dir, "labels")],
+        "benchmark_decontamination": [table_path(sf_dir, "benchmark")],
+        "bpe_encoding": [standard_vocabulary()],
+    }
+    docs, inputs = over_all_cores(read_table(spark, sf_dir, "documents"), "doc_id"), {}
     for name, stage in STAGES:
-        result = VersionedTable(spark, f"{output}/{name}")
-        docs = (result.latest() or result.write(stage(spark, docs, sf_dir))).rows
+        inputs |= {path: stamp(spark, path) for path in first_read_by.get(name, [])}
+        results = VersionedTable(spark, f"{output}/{name}")
+        result = results.latest()
+        if result is None or result.notes != inputs:
+            result = results.write(stage(spark, docs, sf_dir), inputs)
+        docs = result.rows
     return docs
 
 

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, corpus, in_any_order, sentence, with_clashing_columns
 from tests.llm.test_quality import example
 from tests.support import data_files, stopping_at
+from tillwatch.llm.bpe import DEFAULT_VOCABULARY
 from tillwatch.sources.tables import small_table
 
 FILTERS = dict(corpus_pipeline.STAGES[:-1])
@@ -34,6 +37,38 @@ def test_each_stage_removes_what_it_is_for_and_a_stopped_run_resumes(spark, tmp_
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
 
 
+def test_a_changed_input_is_taken_up_from_the_first_stage_that_reads_it(spark, tmp_path, monkeypatch):
+    names, called = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def recorded(name, spark, docs, folder):
+        called.append(name)
+        return docs
+
+    def add_row(table, doc_id):
+        corpus(spark, [(doc_id, "text")]).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def stages_and_rows():
+        called.clear()
+        n_rows = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count()
+        return called, n_rows
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(recorded, name)) for name in names])
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    (tmp_path / DEFAULT_VOCABULARY).write_text("{}")
+    for table in ("documents", "labels", "benchmark"):
+        add_row(table, 1)
+    assert stages_and_rows() == (names, 1)
+    assert stages_and_rows() == ([], 1)
+    add_row("documents", 2)
+    assert stages_and_rows() == (names, 2)
+    add_row("labels", 2)
+    assert stages_and_rows() == (names, 2)
+    add_row("benchmark", 2)
+    assert stages_and_rows() == (["benchmark_decontamination", "bpe_encoding"], 2)
+    (tmp_path / DEFAULT_VOCABULARY).write_text("{ }")
+    assert stages_and_rows() == (["bpe_encoding"], 2)
+
+
 @pytest.mark.parametrize(
     "name, dropped",
     [

@@ -51,9 +51,8 @@ class BytePairTokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "BytePairTokenizer":
-        """Read a vocabulary from any file system; by default the standard one in the local ``TOKENIZER_DIR``."""
-        path = path or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
-        return cls(spark.sparkContext.broadcast(_tables(read_document(spark, path))))
+        """Read a vocabulary from any file system; by default the :func:`standard_vocabulary`."""
+        return cls(spark.sparkContext.broadcast(_tables(read_document(spark, path or standard_vocabulary()))))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``token_ids``. No token is added; one that the text spells out is recognised."""
@@ -70,6 +69,11 @@ class BytePairTokenizer:
         return texts(docs).mapInArrow(lambda batches: _decode(tables, _encode(tables, batches)), _DECODED)
 
 
+def standard_vocabulary() -> str:
+    """The path of the default vocabulary in the local ``TOKENIZER_DIR``."""
+    return f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
+
+
 def _tables(document: dict) -> dict:
     model, added = document["model"], document["added_tokens"]
     splitter = document["pre_tokenizer"] or {}

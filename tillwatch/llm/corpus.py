@@ -32,9 +32,14 @@ _CHUNK_BYTES = 2**18
 _CHUNK_ROWS = 2**11
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table folder keeps the named table."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` from a table folder, with all the columns it has."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read a table from a table folder, with all the columns it has."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def whole_text() -> Column:
