@@ -238,6 +238,27 @@ def test_retraining_needs_severe_drift_and_registers_one_version_per_day(spark,
     assert candidate.model_version == 1 + tables[1].agg(F.max("model_version")).first()[0]
 
 
+def test_retraining_is_judged_again_when_the_days_labels_come(spark, medium_tables, saved_model, tmp_path):
+    history, verdicts = load(spark, medium_tables, "card_transactions"), load(spark, medium_tables, "fraud_labels")
+    guessing = load(spark, medium_tables, "prediction_log").withColumn("fraud_probability", F.lit(0.5))
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    serving = registry.register("logistic", saved_model, {}, "serving")
+    registry.promote(serving, "the first model")
+
+    def run(labels):
+        return run_retraining(history, guessing, labels, str(tmp_path)).first()
+
+    assert run(verdicts.where("false"))[2:] == (True, 0, None, None, False)
+    later = registry.register("logistic", saved_model, {}, "later")
+    registry.promote(later, "released in the meantime")
+    outrun = run(verdicts)
+    assert outrun.candidate_ap > outrun.current_ap and not outrun.promoted and registry.production_version() == later
+
+    registry.roll_back(later)
+    assert run(verdicts).promoted and registry.production_version() == serving + 1
+    assert registry.versions().count() == 3
+
+
 def test_the_command_line_runs_queries_and_flows_and_gives_exit_codes(spark, awkward_tables, tmp_path, capsys):
     def run(line):
         return main(line.split(), spark)

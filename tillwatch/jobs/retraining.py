@@ -3,7 +3,6 @@
 Below the output folder: ``candidates`` with the saved models, and ``registry``, unless another is given.
 """
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, Window
@@ -39,7 +38,8 @@ def run_retraining(
 
     The candidate learns from the transactions and from all labelled predictions before that day. It is
     compared with the serving model, by average precision, on the day's labelled predictions. A rerun for
-    the same day reuses the registered candidate.
+    the same day reuses the registered candidate and measures both again, so labels that came since count. It
+    neither undoes a promotion or rollback nor displaces a later version.
     """
     spark = log.sparkSession
     run_date = run_date or log.agg(F.to_date(F.max("scored_at"))).first()[0]
@@ -47,7 +47,7 @@ def run_retraining(
         return small_table(spark, [], _RESULT)
     scored_date = F.to_date("scored_at")
     that_day = materialize(distinct_predictions(log.where(scored_date == run_date)))
-    test_rows = usable_scores(with_labels(that_day, verdicts, "inner"))
+    test_rows = materialize(usable_scores(with_labels(that_day, verdicts, "inner")))
     checks = (lambda: _drift(transactions, that_day, policy), lambda: evaluate(test_rows, []).first())
     drift, current = run_together(spark, checks)
 
@@ -62,7 +62,9 @@ def run_retraining(
             candidate.save(spark, path)
             metrics = evaluate(candidate.score(test_rows), []).first()
             registry.register(kind, path, metrics.asDict(), run_key, candidate.params, f"labels before {run_date}")
-        candidate_ap, promoted = _promote_if_better(registry, run_key, current.average_precision)
+        version = registry.find(run_key).model_version
+        candidate_ap = evaluate(registry.model(version).score(test_rows), []).first().average_precision
+        promoted = _promote_if_better(registry, version, candidate_ap, current.average_precision)
 
     outcome = (drift.severe_drift, current.n_rows or 0, current.average_precision, candidate_ap, promoted)
     return small_table(spark, [(run_date, drift.drift_score, *outcome)], _RESULT)
@@ -90,10 +92,14 @@ def _versions_in(log: DataFrame, run_date: date) -> DataFrame:
     return served.withColumn("model_stage", F.when(is_busiest, PRODUCTION).otherwise(ARCHIVED)).drop("calls")
 
 
-def _promote_if_better(registry: ModelRegistry, run_key: str, current_ap: float | None) -> tuple[float | None, bool]:
-    entry = registry.find(run_key)
-    candidate_ap = json.loads(entry.metrics)["average_precision"]
+def _promote_if_better(
+    registry: ModelRegistry, version: int, candidate_ap: float | None, current_ap: float | None
+) -> bool:
+    """Whether the version has been promoted, by this run or an earlier one."""
+    if registry.entry(version).model_stage != STAGING:
+        return True
     is_better = None not in (candidate_ap, current_ap) and candidate_ap > current_ap
-    if is_better and entry.model_stage == STAGING:
-        registry.promote(entry.model_version, f"average precision {candidate_ap:.4f} against {current_ap:.4f}")
-    return candidate_ap, is_better
+    if not is_better or (registry.production_version() or 0) > version:
+        return False
+    registry.promote(version, f"average precision {candidate_ap:.4f} against {current_ap:.4f}")
+    return True
