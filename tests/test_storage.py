@@ -1,5 +1,6 @@
 import csv
 import json
+import os
 import random
 from datetime import date
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from tillwatch.sources.labelled import LabelledPredictions
 from tillwatch.sources.partitions import replace_partitions
 from tillwatch.sources.reference import RollingReference
 from tillwatch.sources.retention import PredictionArchive
-from tillwatch.sources.storage import shared_folder
+from tillwatch.sources.storage import shared_folder, stamp
 from tillwatch.sources.tables import load, small_table
 from tillwatch.sources.versioned import VersionedTable
 
@@ -185,3 +186,15 @@ def test_a_verdict_waits_for_its_prediction_and_no_delivery_rewrites_a_file(spar
     expected = run_sql(small_tables, storage_sql.MERGE_DELAYED_LABELS).select(columns)
     assert files < data_files(tmp_path)
     assert_same_rows(table.read().select(columns).toArrow(), expected)
+
+
+def test_a_stamp_follows_the_files_at_any_depth_and_not_the_folders_time(spark, tmp_path):
+    part = tmp_path / "year=2025/month 3/part-0"
+    part.parent.mkdir(parents=True)
+    part.write_text("first")
+    before = stamp(spark, str(tmp_path))
+    os.utime(tmp_path, (1, 1))
+    assert stamp(spark, str(tmp_path)) == stamp(spark, str(part)) == before != stamp(spark)
+    part.write_text("other")
+    os.utime(part, (2, 2))
+    assert stamp(spark, str(tmp_path)) != before

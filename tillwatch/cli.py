@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,13 +98,13 @@ def _analyst_review(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _hourly_monitoring(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check drift and performance for the finished hours that are new or have gained predictions or labels."""
-    if path := options.rolling_reference:
-        reference = RollingReference(spark, path).read()
+    if options.rolling_reference:
+        reference = RollingReference(spark, options.rolling_reference).read()
     else:
-        path = f"{options.tables}/card_transactions.parquet"
         reference = load_if_present(spark, options.tables, "card_transactions")
     if reference is not None:
-        reference = Reference.of(reference, REQUEST_FIELDS).kept_in(f"{options.output}/references/{stamp(spark, path)}")
+        version = stamp(spark, *map(unquote, reference.inputFiles()))
+        reference = Reference.of(reference, REQUEST_FIELDS).kept_in(f"{options.output}/references/{version}")
     log = load(spark, options.tables, "prediction_log")
     verdicts = load_if_present(spark, options.tables, "fraud_labels")
     return run_hourly_monitoring(log, options.output, reference, verdicts, options.first, options.last)

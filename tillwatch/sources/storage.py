@@ -100,11 +100,13 @@ def latest_document(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     return read_document(spark, f"{folder}/{names[-1]}") if names else None
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A name for the present content of a file or folder, from its time, number of files and size."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return f"{file_system.getFileStatus(location).getModificationTime()}-{summary.getFileCount()}-{summary.getLength()}"
+def stamp(spark: SparkSession, *paths: str) -> str:
+    """A name for the present content of files or folders, from the path, size and time of every data file in them.
+
+    A folder's own time would miss changes further down, and object stores keep none. No file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 class OwnFolder:
