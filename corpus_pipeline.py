@@ -60,8 +60,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents, and give the tokens.
 
     Each stage's result is written as Parquet below ``output``, by default a new folder in the shared one, and read from
-    there by the next. A result of an earlier run in that folder is reused as long as the inputs behind it have the same
-    time, number of files and size. A new benchmark, for one, repeats only the last two stages.
+    there by the next. A result of an earlier run in that folder is reused as long as the input files behind it have the
+    same paths, sizes and times. A new benchmark, for one, repeats only the last two stages.
     """
     output = output or scratch_folder(spark, "corpus")
     first_read_by = {
