@@ -98,6 +98,24 @@ def test_edited_passages_are_verified_and_others_left_alone(spark):
         assert passage.similarity == pytest.approx(len(own & theirs) / len(own | theirs))
 
 
+def test_an_edited_pair_is_found_behind_a_line_that_many_earlier_documents_hold(spark):
+    pairs, holders = [], []
+    for pair in range(30):
+        line = prose(f"common {pair}", 40)
+        for holder in range(100):
+            around = prose(f"holder {pair} {holder}", 20)
+            holders.append((100 * pair + holder, " ".join(around[:10] + line + around[10:])))
+        words = prose(f"before {pair}", 10) + line + prose(f"after {pair}", 10)
+        pairs += [(5_000 + pair, " ".join(words)), (6_000 + pair, " ".join([*words[:30], "changed", *words[31:]]))]
+
+    def found(rows):
+        result = remove_repeated_passages(corpus(spark, rows)).collect()
+        return {(row.doc_id, passage.source_id) for row in result for passage in row.passages}
+
+    alone = found(pairs)
+    assert len(alone) >= 24 and alone <= found(holders + pairs) <= {(6_000 + at, 5_000 + at) for at in range(30)}
+
+
 def test_null_ids_and_repeated_rows(spark):
     copied = UNRULY_ROWS[0][1]
     result = remove_repeated_passages(corpus(spark, [*UNRULY_ROWS, (30, copied)])).select("doc_id", "text")

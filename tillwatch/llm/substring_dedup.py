@@ -4,8 +4,10 @@
    passages that agree on every min-hash of the band.
 2. Runs with one signature form a group, and each is a candidate against the group's first run. No pairs are listed.
 3. The sources send just the blocks of shingles asked for, and each document verifies its candidates against them.
-4. A candidate that the first run did not bear out may still repeat another member of its group. Those are settled
-   exactly, by grouping the hashes of their passages.
+4. A candidate that the first run did not bear out may still repeat another member of its group. Exact repeats are
+   settled by grouping the hashes of their passages.
+5. For edited ones, the candidates are grouped anew by every shingle that their source lacks, and verified against the
+   first holder of each. So a common line or an old version at the head of a group does not hide the other members.
 
 So every word of an exact repeat of ``min_words`` words is removed, whatever the hashes. An edited repeat becomes a
 candidate with the usual min-hash odds, and is removed only if its similarity is verified.
@@ -34,6 +36,11 @@ _BLOCK_SHINGLES = 64
 _SOURCE = ["source_id", "source_twin"]
 _PASSAGES = "array<struct<first int, end int, source_id bigint, similarity double>>"
 _SPANS = "array<struct<start bigint, end bigint, source_id bigint, similarity double>>"
+_FINDINGS = {
+    "verified": _PASSAGES,
+    **dict.fromkeys(["starts", "hashes", "checks", "places", "shingles"], "array<bigint>"),
+    "unsettled": "array<boolean>",
+}
 
 
 @dataclass(frozen=True)
@@ -67,8 +74,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     as the latest, other columns are ignored, and no rows give no rows.
     """
     documents = distinct_documents(docs)
-    checked = _verify_candidates(documents, _candidates(documents, rule), rule)
-    passages = checked.select(*DOCUMENT, F.inline("verified")).unionByName(_exact_among_unmatched(checked, rule))
+    checked = _verify_candidates(documents, _candidates(documents, rule), rule, list(_FINDINGS))
+    rechecked = _verify_candidates(documents, _regrouped(checked, rule), rule, ["verified"])
+    verified = checked.select(rechecked.columns).union(rechecked).select(*DOCUMENT, F.inline("verified"))
+    passages = verified.unionByName(_exact_among_unmatched(checked, rule))
     found = passages.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*Passage._fields)).alias("passages"))
     schema = f"id bigint, text string, n_removed_words bigint, passages {_SPANS}"
     cleaned = map_chunks(documents.join(found, DOCUMENT, "left"), _cut, schema)
@@ -82,35 +91,51 @@ def _candidates(documents: DataFrame, rule: PassageRule) -> DataFrame:
     with working_copy(map_chunks(documents, partial(_runs, rule), schema)) as runs:
         grouped = over_groups(runs, ["signature"], leader=F.min(run), latest=F.max(F.struct(*DOCUMENT)))
         followers = grouped.where(run != F.col("leader")).where("leader.id != latest.id or leader.twin != latest.twin")
-        blocks = f"sequence(leader.first div {_BLOCK_SHINGLES}, (leader.last + {rule.width - 1}) div {_BLOCK_SHINGLES})"
-        return settle(
-            followers.withColumns({"source_id": F.col("leader.id"), "source_twin": F.col("leader.twin")})
-            .groupBy(*DOCUMENT, *_SOURCE)
-            .agg(
-                F.collect_list("first").alias("firsts"),
-                F.collect_list("last").alias("lasts"),
-                F.array_distinct(F.flatten(F.collect_list(F.expr(blocks)))).alias("blocks"),
-            )
+        return _by_source(followers, rule)
+
+
+def _regrouped(checked: DataFrame, rule: PassageRule) -> DataFrame:
+    """Further candidates: the passages around each shingle that a source lacked, against its first holder."""
+    lacking = checked.select(*DOCUMENT, F.inline(F.arrays_zip("places", "shingles", "unsettled")))
+    bounds = f"int(greatest(places - {rule.width - 1}, 0)) as first", "int(places) as last"
+    runs = lacking.selectExpr(*DOCUMENT, "shingles", "unsettled", *bounds)
+    grouped = over_groups(runs, ["shingles"], leader=F.min(F.struct(*DOCUMENT, "first", "last")))
+    return _by_source(grouped.where("unsettled and (id != leader.id or twin != leader.twin)"), rule)
+
+
+def _by_source(followers: DataFrame, rule: PassageRule) -> DataFrame:
+    blocks = f"sequence(leader.first div {_BLOCK_SHINGLES}, (leader.last + {rule.width - 1}) div {_BLOCK_SHINGLES})"
+    return settle(
+        followers.withColumns({"source_id": F.col("leader.id"), "source_twin": F.col("leader.twin")})
+        .groupBy(*DOCUMENT, *_SOURCE)
+        .agg(
+            F.collect_list("first").alias("firsts"),
+            F.collect_list("last").alias("lasts"),
+            F.array_distinct(F.flatten(F.collect_list(F.expr(blocks)))).alias("blocks"),
         )
+    )
+
 
+def _verify_candidates(documents: DataFrame, candidates: DataFrame, rule: PassageRule, kept: list[str]) -> DataFrame:
+    """Per document with candidates, the ``kept`` ones of its findings.
 
-def _verify_candidates(documents: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document with candidates: its ``verified`` passages, and the starts and hashes of those left unmatched."""
+    These are its ``verified`` passages, the starts and hashes of those left unmatched, and the ``places`` of the
+    ``shingles`` that a source lacks, which are ``unsettled`` while a word of a passage around them stays.
+    """
     foreign = candidates.where("id != source_id or twin != source_twin")
     requests = foreign.select(*DOCUMENT, *_SOURCE, F.explode("blocks").alias("block"))
     wanted = requests.groupBy(*_SOURCE).agg(F.collect_set("block")).toDF(*DOCUMENT, "blocks")
     schema = "source_id bigint, source_twin bigint, block bigint, shingles binary"
     blocks = map_chunks(documents.join(wanted, DOCUMENT), partial(_blocks, rule), schema)
-    delivered = (
+    delivered = settle(
         spread_join(requests, blocks, [*_SOURCE, "block"], "inner")
         .groupBy(*DOCUMENT)
         .agg(F.collect_list(F.struct(*blocks.columns)).alias("blocks"))
     )
     claims = candidates.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*_SOURCE, "firsts", "lasts")).alias("claims"))
     suspects = documents.join(claims.join(delivered, DOCUMENT, "left"), DOCUMENT)
-    unmatched = "starts array<bigint>, hashes array<bigint>, checks array<bigint>"
-    schema = f"id bigint, twin bigint, verified {_PASSAGES}, {unmatched}"
-    return settle(map_chunks(suspects, partial(_verify, rule), schema))
+    schema = "id bigint, twin bigint, " + ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+    return settle(map_chunks(suspects, partial(_verify, rule), schema).select(*DOCUMENT, *kept))
 
 
 def _exact_among_unmatched(checked: DataFrame, rule: PassageRule) -> DataFrame:
@@ -162,39 +187,55 @@ def _blocks(rule: PassageRule, chunk: pa.RecordBatch) -> dict:
 def _verify(rule: PassageRule, chunk: pa.RecordBatch) -> list[dict]:
     words = Words.of(chunk["text"])
     hashes = words.hashes()
-    shingles = gram_hashes(hashes, rule.shingle_words).astype(np.uint32)
+    whole = gram_hashes(hashes, rule.shingle_words).view(np.int64)
+    shingles = whole.astype(np.uint32)
     halves = [gram_hashes(mix(hashes, seed), rule.min_words).view(np.int64) for seed in range(2)]
     rows = []
     for row, first, end in zip(chunk.drop_columns("text").to_pylist(), words.bounds, words.bounds[1:]):
-        verified, starts = _verify_document(rule, shingles[first:end], row["claims"], _excerpts(row["blocks"] or []))
+        own = shingles[first : end - rule.shingle_words + 1]
+        verified, starts, places = _verify_document(rule, own, row["claims"], _excerpts(row["blocks"] or []))
         unmatched = {"starts": starts, "hashes": halves[0][first + starts], "checks": halves[1][first + starts]}
-        rows.append({"id": row["id"], "twin": row["twin"], "verified": verified, **unmatched})
+        unsettled = _near_staying_words(rule, places, verified, end - first)
+        lacking = {"places": places, "shingles": whole[first + places], "unsettled": unsettled}
+        rows.append({"id": row["id"], "twin": row["twin"], "verified": verified, **unmatched, **lacking})
     return rows
 
 
+def _near_staying_words(rule: PassageRule, places: np.ndarray, verified: list[Passage], n_words: int) -> np.ndarray:
+    """Whether any of the shortest passages that hold each shingle has a word outside the verified ones."""
+    stays = np.ones(n_words, bool)
+    for passage in verified:
+        stays[passage.first : passage.end] = False
+    staying = np.flatnonzero(stays)
+    return np.searchsorted(staying, places - rule.width + 1) < np.searchsorted(staying, places + rule.min_words)
+
+
 def _verify_document(
     rule: PassageRule, shingles: np.ndarray, claims: list[dict], sources: dict[tuple, Excerpt]
-) -> tuple[list[Passage], np.ndarray]:
-    """A document's verified passages, and the starts that follow a leader in every band yet equal none.
+) -> tuple[list[Passage], np.ndarray, np.ndarray]:
+    """Verified passages, the starts that follow a leader in every band yet equal none, and the places a leader lacks.
 
     An exact repeat shares all its signatures with its first occurrence. If that leads any of the groups, the repeat is
     verified here; if not, both are among the starts returned.
     """
     passages, matched = [], np.zeros(len(shingles) + 1, bool)
-    band_changes = np.zeros(len(shingles) + 1, np.int64)
+    band_changes, lacking = np.zeros(len(shingles) + 1, np.int64), np.zeros(len(shingles), bool)
     for claim in claims:
         firsts, lasts, source_id = np.array(claim["firsts"]), np.array(claim["lasts"]), claim["source_id"]
+        lasts = np.minimum(lasts, len(shingles) - rule.width)
         np.add.at(band_changes, firsts, 1)
         np.subtract.at(band_changes, lasts + 1, 1)
+        places = covered_places(firsts, lasts + rule.width)
         if source := sources.get((source_id, claim["source_twin"])):
-            places = covered_places(firsts, lasts + rule.width)
             own = Excerpt(places, shingles[places])
             starts = exact_starts(own, source, rule.width)
             matched[starts] = True
             passages += [Passage(first, last + rule.min_words, source_id, 1.0) for first, last in stretches(starts)]
             for first, last, similarity in edited_stretches(own, source, rule.width, rule.min_similarity):
                 passages.append(Passage(first, last + rule.shingle_words, source_id, similarity))
-    return passages, np.flatnonzero((np.cumsum(band_changes) == rule.n_bands) & ~matched)
+            places = places[~np.isin(shingles[places], source.shingles)]
+        lacking[places] = True
+    return passages, np.flatnonzero((np.cumsum(band_changes) == rule.n_bands) & ~matched), np.flatnonzero(lacking)
 
 
 def _excerpts(blocks: list[dict]) -> dict[tuple, Excerpt]:
