@@ -18,6 +18,7 @@ from tests.llm.samples import (
     with_clashing_columns,
 )
 from tillwatch.llm.compact_windows import compact_windows, signature_runs
+from tillwatch.llm.passages import Excerpt, edited_stretches
 from tillwatch.llm.substring_dedup import PassageRule, remove_repeated_passages
 from tillwatch.llm.words import mix
 
@@ -116,6 +117,24 @@ def test_an_edited_pair_is_found_behind_a_line_that_many_earlier_documents_hold(
     assert len(alone) >= 24 and alone <= found(holders + pairs) <= {(6_000 + at, 5_000 + at) for at in range(30)}
 
 
+def test_passages_right_at_the_threshold_are_found_and_followed_to_their_ends(spark):
+    rows = []
+    for pair, n_words in enumerate([50] * 400 + [300] * 50):
+        words = prose(f"threshold {pair}", n_words)
+        edited = ["changed" if at % 50 == 25 else word for at, word in enumerate(words)]
+        rows += [(pair, " ".join(words)), (1_000 + pair, " ".join(edited))]
+    result = by_id(remove_repeated_passages(corpus(spark, rows)))
+    assert sum(result[doc_id].n_removed_words == 50 for doc_id in range(1_000, 1_400)) >= 0.92 * 400
+    assert all(result[doc_id].n_removed_words == 300 for doc_id in range(1_400, 1_450))
+
+
+def test_a_match_across_the_split_of_a_failed_stretch_is_found():
+    places = np.arange(71)
+    edited = np.where((places - 3) % 30 < 5, places + 100, places)
+    found = edited_stretches(Excerpt(places, edited), Excerpt(places, places), 46, 0.8)
+    assert {at for first, last, _ in found for at in range(first, last + 1)} == set(range(8, 63))
+
+
 def test_null_ids_and_repeated_rows(spark):
     copied = UNRULY_ROWS[0][1]
     result = remove_repeated_passages(corpus(spark, [*UNRULY_ROWS, (30, copied)])).select("doc_id", "text")

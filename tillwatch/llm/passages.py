@@ -51,7 +51,8 @@ def edited_stretches(own: Excerpt, source: Excerpt, width: int, threshold: float
     """First shingle, last shingle and Jaccard similarity of stretches that match one of the source despite edits.
 
     A stretch begins and ends with a shared shingle, is at least ``width`` long, and has no gap of over a quarter of
-    that. One that fails is split where the two texts part most, and its parts are tried.
+    that. One that fails is split where the two texts part most, and its parts are tried. A split may cut through a
+    match, so the shortest stretches outside the verified ones are tried last.
     """
     found = _find(own.shingles, source.shingles)
     mine = np.flatnonzero(found >= 0)
@@ -61,20 +62,33 @@ def edited_stretches(own: Excerpt, source: Excerpt, width: int, threshold: float
     jumps = np.maximum(gaps, np.abs(np.diff(there)))
     cuts = [0, *(np.flatnonzero((gaps > width // 4) | (gaps != np.diff(mine))) + 1).tolist(), len(here)]
     verified, pending = [], list(zip(cuts, cuts[1:]))
+
+    def accept(a: int, b: int) -> bool:
+        length, low, high = here[b - 1] - here[a] + 1, theirs[a:b].min(), theirs[a:b].max()
+        if source.places[high] - source.places[low] != high - low or min(b - a, high - low + 1) < threshold * length:
+            return False
+        similarity = _jaccard(own.shingles[mine[a] : mine[b - 1] + 1], source.shingles[low : high + 1])
+        if similarity >= threshold:
+            verified.append((int(here[a]), int(here[b - 1]), similarity))
+            covered[a:b] = True
+        return similarity >= threshold
+
+    covered = np.zeros(len(here), bool)
     while pending:
         a, b = pending.pop()
         length = here[b - 1] - here[a] + 1 if b > a else 0
-        if length < width or length == b - a:
+        if length < width or length == b - a or accept(a, b):
             continue
-        low, high = theirs[a:b].min(), theirs[a:b].max()
-        if source.places[high] - source.places[low] == high - low and min(b - a, high - low + 1) >= threshold * length:
-            similarity = _jaccard(own.shingles[mine[a] : mine[b - 1] + 1], source.shingles[low : high + 1])
-            if similarity >= threshold:
-                verified.append((int(here[a]), int(here[b - 1]), similarity))
-                continue
         widest = np.flatnonzero(jumps[a : b - 1] == jumps[a : b - 1].max())
         middle = a + 1 + widest[len(widest) // 2]
         pending += [(a, middle), (middle, b)]
+    lasts = np.searchsorted(here, here + width - 1)
+    lasts = lasts[lasts < len(here)]
+    firsts = np.arange(len(lasts))
+    reach = here[lasts] - here[firsts]
+    for a in np.flatnonzero((reach == mine[lasts] - mine[firsts]) & (lasts - firsts < reach)):
+        if lasts[a] + 1 - a >= threshold * width and not covered[a : lasts[a] + 1].all():
+            accept(a, lasts[a] + 1)
     return verified
 
 

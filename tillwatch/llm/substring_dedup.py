@@ -4,6 +4,7 @@
    passages that agree on every min-hash of the band.
 2. Runs with one signature form a group, and each is a candidate against the group's first run. No pairs are listed.
 3. The sources send just the blocks of shingles asked for, and each document verifies its candidates against them.
+   Both sides reach a passage's length beyond the runs, so a hit goes on where no band happens to agree.
 4. A candidate that the first run did not bear out may still repeat another member of its group. Exact repeats are
    settled by grouping the hashes of their passages.
 5. For edited ones, the candidates are grouped anew by every shingle that their source lacks, and verified against the
@@ -50,7 +51,7 @@ class PassageRule:
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    n_bands: int = 2
+    n_bands: int = 3
     hashes_per_band: int = 2
 
     def __post_init__(self) -> None:
@@ -104,7 +105,8 @@ def _regrouped(checked: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _by_source(followers: DataFrame, rule: PassageRule) -> DataFrame:
-    blocks = f"sequence(leader.first div {_BLOCK_SHINGLES}, (leader.last + {rule.width - 1}) div {_BLOCK_SHINGLES})"
+    first, last = f"greatest(leader.first - {rule.width}, 0)", f"(leader.last + {2 * rule.width - 1})"
+    blocks = f"sequence({first} div {_BLOCK_SHINGLES}, {last} div {_BLOCK_SHINGLES})"
     return settle(
         followers.withColumns({"source_id": F.col("leader.id"), "source_twin": F.col("leader.twin")})
         .groupBy(*DOCUMENT, *_SOURCE)
@@ -225,9 +227,11 @@ def _verify_document(
         lasts = np.minimum(lasts, len(shingles) - rule.width)
         np.add.at(band_changes, firsts, 1)
         np.subtract.at(band_changes, lasts + 1, 1)
-        places = covered_places(firsts, lasts + rule.width)
+        ends = lasts + rule.width
+        places = covered_places(firsts, ends)
         if source := sources.get((source_id, claim["source_twin"])):
-            own = Excerpt(places, shingles[places])
+            reach = covered_places(np.maximum(firsts - rule.width, 0), np.minimum(ends + rule.width, len(shingles)))
+            own = Excerpt(reach, shingles[reach])
             starts = exact_starts(own, source, rule.width)
             matched[starts] = True
             passages += [Passage(first, last + rule.min_words, source_id, 1.0) for first, last in stretches(starts)]
