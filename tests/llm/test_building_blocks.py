@@ -73,6 +73,13 @@ def test_components_of_a_long_path_a_hub_and_loose_edges(spark):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_size_estimates_stay_short_over_many_steps_around_a_hub(spark):
+    edges = [*((0, spoke) for spoke in range(1, 400)), *((node, node + 1) for node in range(1_000, 1_032))]
+    found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+    assert Counter(row.root for row in found.collect()) == {0: 399, 1_000: 32}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+
 @pytest.mark.parametrize("max_distance", [0, 2])
 def test_close_fingerprints_share_a_bounded_cell(spark, max_distance):
     draw = random.Random(2)
