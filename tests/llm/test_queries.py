@@ -44,7 +44,7 @@ def test_secret_counts_and_digests(spark, medium_tables, texts):
     result = by_id(queries.secret_scan(spark, medium_tables))
     assert any(row.live_spans for row in result.values())
     for doc_id, text in texts.items():
-        found = test_secret_scan.brute_force(text)
+        found = test_secret_scan.brute_force(text, whole_matches=True)
         spans = [":".join(map(str, span)) for span in found]
         counts = [sum(span[0] == kind for span in found) for kind in ("assign", "access", "hex")]
         assert result[doc_id][1:5] == (*counts, sha256(",".join(spans)))

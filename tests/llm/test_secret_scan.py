@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, UNRULY_ROWS, by_id, corpus, in_any_order, runs_python, with_clashing_columns
+from tillwatch.llm.queries import secret_scan
 from tillwatch.llm.secret_scan import find_secrets
 
 
@@ -17,11 +18,11 @@ def access_key(seed):
     return "AKIA" + invented(seed, 16).upper()
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -73,5 +74,13 @@ def test_ownership_separates_examples_from_live_credentials(spark, spread_out):
     assert judged(222) == [("access", "live", 1, 1)]
 
 
+def test_a_listed_span_covers_its_whole_match(spark, tmp_path):
+    text = f'😀 Token = "{invented("a", 24)}" secret=short api_key:{access_key("a")}'
+    corpus(spark, [(1, text, "web")], ", source string").write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = secret_scan(spark, str(tmp_path)).collect()
+    spans = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    assert found[:6] == (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_no_rows(spark):
     assert find_secrets(corpus(spark, []), F.col("doc_id"), F.col("doc_id")).collect() == []
