@@ -3,16 +3,18 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import auc, settings
 from tillwatch.jobs.scoring import run_batch_scoring, train_scoring_model
 from tillwatch.models import classifier
 from tillwatch.models.classifier import TrainingSet, for_training
 from tillwatch.operators.sampling import label_counts
+from tillwatch.queries.models import two_stage_screening
 from tillwatch.sources.tables import load
 
 
@@ -57,6 +59,22 @@ def test_logistic_fits_reach_the_optimum_of_each_penalty_in_few_passes(spark, la
         assert model.classifier.intercept == pytest.approx(expected.classifier.intercept, abs=1e-3)
 
 
+def test_the_forest_scores_and_ranks_features_like_that_of_mllib(large):
+    expected = large.fit("random_forest", numTrees=30, maxDepth=5, bootstrap=True).classifier
+    with only_in_blocks():
+        found = large.fit("random_forest", numTrees=30, maxDepth=5).classifier
+    assert len(found.trees) == 30 and max(tree.depth for tree in found.trees) == 5
+    assert np.abs(probabilities(found, large) - probabilities(expected, large)).mean() < 0.02
+    assert found.featureImportances.toArray()[3:] == pytest.approx(expected.featureImportances.toArray()[3:], abs=0.01)
+
+
+def test_both_screening_stages_are_fitted_in_blocks(spark, medium_tables):
+    with only_in_blocks():
+        rows = two_stage_screening(spark, medium_tables).where("split_name = 'test'").toArrow().to_pandas()
+    assert auc(rows.is_fraud, rows.screen_probability) > 0.8 and rows[rows.is_fraud == 1].alerted.mean() > 0.9
+    assert rows[rows.prediction == 1].is_fraud.mean() > 3 * rows[rows.alerted].is_fraud.mean()
+
+
 def test_requests_are_scored_alike_by_a_model_fitted_in_blocks(spark, small_tables, saved_model, tmp_path):
     with only_in_blocks():
         train_scoring_model(load(spark, small_tables, "card_transactions"), f"{tmp_path}/model")
