@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.classifier import TrainingSet
+from tillwatch.models.classifier import FraudModel, TrainingSet, is_large
 from tillwatch.operators.evaluation import evaluate
 from tillwatch.operators.sampling import with_folds
 from tillwatch.plans.parallel import run_together
@@ -18,6 +18,8 @@ from tillwatch.sources.tables import small_table
 
 PENALTY_WEIGHTS = (1, 10, 100)
 
+# A large fold's rows are cached while it is fitted. With two at a time, one has the cores while the other plans.
+_LARGE_FOLDS_AT_ONCE = 2
 _TRIAL_TYPES = {
     "penalty_weight": "int",
     "fold": "int",
@@ -40,7 +42,8 @@ def tune_penalty(
     spark = transactions.sparkSession
     folded = with_folds(transactions, n_folds)
     folds = [lambda fold=fold: _try_fold(folded, fold, weights) for fold in range(1, n_folds + 1)]
-    trials = [trial for fold_trials in run_together(spark, folds) for trial in fold_trials]
+    at_once = _LARGE_FOLDS_AT_ONCE if is_large(folded.count()) else None
+    trials = [trial for fold_trials in run_together(spark, folds, at_once) for trial in fold_trials]
 
     means = {}
     for weight in weights:
@@ -59,12 +62,12 @@ def tune_penalty(
 def _try_fold(folded: DataFrame, fold: int, weights: Sequence[int]) -> list[dict[str, Any]]:
     """All candidates on one fold. They share a preprocessor, fitted without that fold."""
     training, held_out = TrainingSet.of(folded.where(F.col("fold") != fold)), folded.where(F.col("fold") == fold)
+    models = training.fit_each("logistic", [{"regParam": weight / training.n_rows} for weight in weights])
 
-    def scores(weight: int) -> DataFrame:
-        model = training.fit("logistic", regParam=weight / training.n_rows)
+    def scores(weight: int, model: FraudModel) -> DataFrame:
         return model.score(held_out).select(F.lit(weight).alias("weight"), LABEL, PROBABILITY)
 
-    scored = union_all(*run_together(folded.sparkSession, [lambda w=w: scores(w) for w in weights]))
+    scored = union_all(*map(scores, weights, models))
     metrics = {row.weight: row.asDict() for row in evaluate(scored, ["weight"]).collect()}
     return [
         {
