@@ -59,6 +59,16 @@ def test_logistic_fits_reach_the_optimum_of_each_penalty_in_few_passes(spark, la
         assert model.classifier.intercept == pytest.approx(expected.classifier.intercept, abs=1e-3)
 
 
+@pytest.mark.parametrize("kind", classifier.BOOSTED_KINDS)
+def test_boosting_without_draws_gives_the_scores_of_mllib(large, kind):
+    short = {"maxIter": 3, "maxDepth": 4, "subsamplingRate": 1.0}
+    expected = large.fit(kind, featureSubsetStrategy="all", **short).classifier
+    with only_in_blocks(), patch.dict(classifier._BOOSTING, featureSubsetStrategy="1.0"):
+        found = large.fit(kind, **short).classifier
+    assert found.treeWeights == expected.treeWeights
+    assert probabilities(found, large) == pytest.approx(probabilities(expected, large), abs=1e-6)
+
+
 def test_the_forest_scores_and_ranks_features_like_that_of_mllib(large):
     expected = large.fit("random_forest", numTrees=30, maxDepth=5, bootstrap=True).classifier
     with only_in_blocks():
