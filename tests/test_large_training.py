@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import auc, settings
 from tillwatch.jobs.scoring import run_batch_scoring, train_scoring_model
+from tillwatch.jobs.weekly_training import run_weekly_training
 from tillwatch.models import classifier
 from tillwatch.models.classifier import TrainingSet, for_training
 from tillwatch.operators.sampling import label_counts
@@ -69,6 +70,15 @@ def test_boosting_without_draws_gives_the_scores_of_mllib(large, kind):
     assert probabilities(found, large) == pytest.approx(probabilities(expected, large), abs=1e-6)
 
 
+def test_the_weekly_flow_fits_its_balanced_rows_in_blocks(spark, medium_tables, tmp_path):
+    transactions = load(spark, medium_tables, "card_transactions")
+    short = dict.fromkeys(classifier.BOOSTED_KINDS, {"maxIter": 8})
+    with only_in_blocks():
+        runs = run_weekly_training(transactions, str(tmp_path), overrides=short).collect()
+    assert [run.fitted_rows for run in runs] == [2 * (label_counts(transactions)[0] * 4 // 5)] * 2
+    assert min(run.auc_roc for run in runs) > 0.75
+
+
 def test_the_forest_scores_and_ranks_features_like_that_of_mllib(large):
     expected = large.fit("random_forest", numTrees=30, maxDepth=5, bootstrap=True).classifier
     with only_in_blocks():
