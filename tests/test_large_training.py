@@ -88,6 +88,19 @@ def test_the_forest_scores_and_ranks_features_like_that_of_mllib(large):
     assert found.featureImportances.toArray()[3:] == pytest.approx(expected.featureImportances.toArray()[3:], abs=0.01)
 
 
+def test_boosting_draws_repeatably_frees_its_blocks_and_reloads(spark, large, tmp_path):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with only_in_blocks():
+        models = large.fit_each("boosted_weighted", [{"maxIter": 22, "maxDepth": 1, "seed": n} for n in (1, 1, 2)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    first, again, other = (model.classifier for model in models)
+    again.save(f"{tmp_path}/model")
+    assert (probabilities(first, large) == probabilities(type(again).load(f"{tmp_path}/model"), large)).all()
+    assert (probabilities(first, large) != probabilities(other, large)).any()
+    roots = spark.read.parquet(f"{tmp_path}/model/data").where("nodeData.id = 0").select("nodeData.rawCount")
+    assert [n_drawn / large.n_rows for (n_drawn,) in roots.collect()] == pytest.approx([0.8] * 22, abs=0.005)
+
+
 def test_both_screening_stages_are_fitted_in_blocks(spark, medium_tables):
     with only_in_blocks():
         rows = two_stage_screening(spark, medium_tables).where("split_name = 'test'").toArrow().to_pandas()
