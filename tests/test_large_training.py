@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.support import auc, settings
 from tillwatch.jobs.scoring import run_batch_scoring, train_scoring_model
 from tillwatch.jobs.weekly_training import run_weekly_training
-from tillwatch.models import classifier
-from tillwatch.models.classifier import TrainingSet, for_training
+from tillwatch.models import boosting, classifier
+from tillwatch.models.classifier import FraudModel, TrainingSet, for_training
 from tillwatch.operators.sampling import label_counts
 from tillwatch.queries.models import two_stage_screening
+from tillwatch.schema import LABEL, REQUEST_FIELDS
 from tillwatch.sources.tables import load
 
 
@@ -79,6 +80,13 @@ def test_the_weekly_flow_fits_its_balanced_rows_in_blocks(spark, medium_tables,
     assert min(run.auc_roc for run in runs) > 0.75
 
 
+def test_the_weekly_flow_scores_only_the_columns_that_it_needs(transactions, tmp_path):
+    kind = "boosted_weighted"
+    with only_in_blocks(), patch.object(FraudModel, "score", autospec=True, side_effect=FraudModel.score) as score:
+        run_weekly_training(transactions, str(tmp_path), kinds=[kind], overrides={kind: {"maxIter": 1}})
+    assert score.call_args.args[1].columns == [LABEL, *REQUEST_FIELDS]
+
+
 def test_the_forest_scores_and_ranks_features_like_that_of_mllib(large):
     expected = large.fit("random_forest", numTrees=30, maxDepth=5, bootstrap=True).classifier
     with only_in_blocks():
