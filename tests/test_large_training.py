@@ -125,3 +125,14 @@ def test_requests_are_scored_alike_by_a_model_fitted_in_blocks(spark, small_tabl
         return {(row.request_id, row.item_no): row.fraud_probability for row in scored.collect()}
 
     assert scores(f"{tmp_path}/model", "blocks") == pytest.approx(scores(saved_model, "rows"), abs=0.005)
+
+
+def test_boosting_passes_keep_one_task_per_core_as_the_stored_partitions_grow(spark, large):
+    n_cores = spark.sparkContext.defaultParallelism
+    with patch.object(classifier, "_MOST_ROWS_PER_TASK", large.n_rows // (3 * n_cores)):
+        grown = TrainingSet(None, for_training(large.vectors, large.label_counts), large.label_counts)
+    with patch.object(boosting, "_next_tree", side_effect=boosting._next_tree) as next_tree:
+        grown.fit("boosted_weighted", maxIter=2, maxDepth=1)
+    assert grown.vectors.rdd.getNumPartitions() >= 3 * n_cores
+    assert [call.args[0].getNumPartitions() for call in next_tree.call_args_list] == [n_cores] * 2
+    assert next_tree.call_args.args[0].map(lambda block: len(block[1])).sum() == large.n_rows
