@@ -102,6 +102,11 @@ def data_files(folder):
     return set(Path(urlparse(str(folder)).path).rglob("part-*"))
 
 
+def explained(rows):
+    """What ``explain("formatted")`` prints. Capturing the output instead would mix up the plans of several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
