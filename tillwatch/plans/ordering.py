stream_drift_blocks: shuffle each block's rows and values less often

Symptom: Testing streamed blocks for drift shuffled nearly three times the 38 MB of input.
Evidence: On 330,072 predictions it wrote 107 MB of shuffle and read 143 MB in 170 stages. Rows were shuffled to drop repeats and again to be numbered, and each block's value counts went through five shuffles.
Fix: Repeats are dropped in the shuffle that numbers the rows, unless one id is hot. Small blocks take their running counts in one shuffle, and only values that can hold the widest gap are sorted in among the reference, so the statistics stay exact.
Effect: at 1 GB of input CPU 947 -> 852 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 103 MB; at 6 GB of input CPU 2453 -> 1851 s, shuffle 5.61 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 134 MB; with hot keys, at 1 GB of input CPU 938 -> 520 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 151 -> 103 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import or_zero
-from tillwatch.plans.joins import join_on, lookup
+from tillwatch.plans.joins import hot_keys, join_on, lookup
 from tillwatch.sources.storage import materialize
 
 SLICE = "_slice"
@@ -62,15 +62,21 @@ def sorted_slices(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.repartitionByRange(*keys).withColumn(SLICE, F.spark_partition_id()))
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **outputs: Running) -> DataFrame:
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], small_groups: bool = False, **outputs: Running
+) -> DataFrame:
     """Add running figures, such as ``seen=upto("n")``, within groups ``by`` taken in ``order``.
 
     Rows that tie in ``order`` share a slice, so pre-aggregate ties or end the order with an id.
+    ``small_groups``, whose size is bounded whatever the data, need no slicing and take one shuffle instead of two.
     """
+    if small_groups:
+        whole = _scan_within_slices(rows, by, order, outputs)
+        return whole.select(*rows.columns, *[spec.combine(F.col(name)).alias(name) for name, spec in outputs.items()])
     sliced = sorted_slices(rows, [*by, *order])
     n_slices = max(1, sliced.rdd.getNumPartitions())
     # Each slice goes whole to the partition with its number, so the tasks stay evenly loaded.
-    local = _scan_within_slices(sliced.repartitionById(n_slices, SLICE), by, order, outputs)
+    local = _scan_within_slices(sliced.repartitionById(n_slices, SLICE), [SLICE, *by], order, outputs)
     parts = {name: [F.col(name)] for name in outputs}
     if n_slices > 1:
         local = join_on(local, F.broadcast(_from_other_slices(sliced, by, outputs)), [SLICE, *by])
@@ -79,11 +85,20 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **ou
     return local.select(*rows.columns, *figures)
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, in one shuffle. The result stays in that order."""
+def numbered(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str, distinct: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1 in ``order``, in one shuffle. The result stays in that order.
+
+    With ``distinct``, the order is given by names, and the same shuffle keeps just one of the rows that tie in it.
+    """
     keys = [*by, *order]
+    if distinct and hot_keys(rows, keys):
+        # So many copies must not meet in one task. Here each task drops its own first, at the price of a shuffle.
+        rows = rows.dropDuplicates(keys)
+    ranged = rows.repartitionByRange(*keys)
     sliced = materialize(
-        rows.repartitionByRange(*keys)
+        (ranged.dropDuplicates(keys) if distinct else ranged)
         .sortWithinPartitions(*keys)
         .withColumns({SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
@@ -99,9 +114,9 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column],
 
 
 def _scan_within_slices(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str | Column], outputs: dict[str, Running]
+    sliced: DataFrame, piece_keys: Sequence[str], order: Sequence[str | Column], outputs: dict[str, Running]
 ) -> DataFrame:
-    piece = Window.partitionBy(SLICE, *by)
+    piece = Window.partitionBy(*piece_keys)
     forward = piece.orderBy(*order)
     # Spark recomputes a frame that ends at the last row for every row, so such sums run in reverse.
     backward = piece.orderBy(F.desc("_step")).rowsBetween(_FIRST, -1)

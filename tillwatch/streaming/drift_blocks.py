@@ -29,7 +29,7 @@ class BlockDrift(CarryingJob):
 
     def __init__(self, spark: SparkSession, folder: str, reference: DataFrame, block_size: int = BLOCK_SIZE) -> None:
         super().__init__(spark, folder)
-        self.reference = Reference.of(reference, REQUEST_FIELDS).materialized()
+        self.reference = Reference.of(reference, REQUEST_FIELDS).materialized().for_groups_of(block_size)
         self.block_size = block_size
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class BlockDrift(CarryingJob):
         seen, last_seen = (state.notes["seen"], state.notes["last_id"]) if state else (0, None)
         unseen = delivery.where(F.col("prediction_id") > last_seen) if state else delivery
         behind = delivery.where(F.col("prediction_id") < last_seen).withColumn("reason", F.lit("out_of_order"))
-        fresh = numbered(unseen.dropDuplicates(["prediction_id"]), [], ["prediction_id"], "place")
+        fresh = numbered(unseen, [], ["prediction_id"], "place", distinct=True)
         n_fresh, last_id = fresh.agg(F.count("*"), F.max("prediction_id")).first()
         if not n_fresh:
             return Step(state.rows, state.notes, rejected=behind)
