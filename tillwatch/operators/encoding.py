preprocess_fit_transform: join large encoders without a digest per row

Symptom: Preprocessing shuffled more than six times the 28 MB of input.
Evidence: On 600,000 transactions it wrote 183 MB of shuffle and read 212 MB. Four shuffles, 138 MB together, carried a 28-byte digest per row that does not compress.
Fix: A single large encoder is joined straight on its text, with hot texts salted. Several use row_id in place of the digest once it is found unique and never null, and gather their codes in one shuffle instead of a pivot's two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 526 -> 522 s, shuffle 3.36 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.67 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2204 -> 1855 s, shuffle 29.89 -> 11.19 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 532 -> 493 s, shuffle 3.36 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -34,34 +34,51 @@ class Encoders:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each text column's codes. Unseen texts get -1. The rows are shuffled at most once."""
         large = [name for name, size in self.sizes.items() if not fits_broadcast(rows, size)]
-        coded = rows.withColumn("_tag", self._tag(rows, large)) if large else rows
+        coded = tagged = rows.withColumn("_tag", self._tag(rows, large)) if len(large) > 1 else rows
         # Small encoders come first, so that texts not needed later are gone before the shuffle.
         for index, name in enumerate(name for name in self.sizes if name not in large):
-            entries = self.table.where(F.col("column_name") == name).selectExpr(
-                *self.by, f"text_value as _text_{index}", f"code as {quoted(encoded_name(name))}"
-            )
             texts = coded.selectExpr("*", f"{_text_sql(name)} as _text_{index}")
-            coded = join_on(texts, F.broadcast(entries), [*self.by, f"_text_{index}"])
-        if large:
-            coded = coded.join(self._codes_by_tag(rows, large), "_tag", "left")
+            coded = join_on(texts, F.broadcast(self._entries(name, f"_text_{index}")), [*self.by, f"_text_{index}"])
+        if len(large) == 1:
+            coded = self._joined_on_text(coded, rows, *large)
+        elif large:
+            coded = coded.join(self._codes_by_tag(tagged, large), "_tag", "left")
         codes = [quoted(encoded_name(name)) for name in self.sizes]
         filled = [f"coalesce({code}, {UNSEEN_CODE}) as {code}" for code in codes]
         return coded.selectExpr(*map(quoted, rows.columns), *filled)
 
+    def _entries(self, column: str, text_as: str) -> DataFrame:
+        return self.table.where(F.col("column_name") == column).selectExpr(
+            *self.by, f"text_value as {text_as}", f"code as {quoted(encoded_name(column))}"
+        )
+
+    def _joined_on_text(self, coded: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        """Add the codes of the only large column. The rows' one shuffle goes by its text, so they need no tag."""
+        keys, text = [*self.by, "_text"], F.expr(_text_sql(column))
+        hot, spread_by = hot_keys(rows.withColumn("_text", text), keys), [*keys, *({"row_id"} & set(rows.columns))]
+        texts = coded.withColumn("_text", text)
+        return salted_join(texts, self._entries(column, "_text"), keys, hot, spread_by=spread_by)
+
     def _tag(self, rows: DataFrame, columns: Sequence[str]) -> Column:
-        """A digest that rows share only if they get the same codes. Their ``row_id``, if any, spreads equal rows."""
+        """A value that rows share only if they get the same codes.
+
+        It travels with every text and code, so it is the short ``row_id`` if that tells all rows apart. Otherwise it
+        is a digest, in which the ``row_id``, if any, spreads equal rows.
+        """
+        if _has_unique_row_ids(rows):
+            return F.col("row_id")
         identity = [*self.by, *columns, *({"row_id"} & set(rows.columns))]
         return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, identity))), 224))
 
-    def _codes_by_tag(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _codes_by_tag(self, tagged: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The codes of all the columns, from one join in which a row is just a tag and one text."""
-        tagged = rows.withColumn("_tag", self._tag(rows, columns))
         texts = to_long(tagged, [*self.by, "_tag"], {name: _text_sql(name) for name in columns}, "column_name")
         keys = [*self.by, "column_name", "value"]
         entries = self.table.where(F.col("column_name").isin(columns)).withColumnRenamed("text_value", "value")
         found = salted_join(texts, entries, keys, hot_keys(texts, keys), "inner", spread_by=["_tag"])
-        wide = found.groupBy("_tag").pivot("column_name", list(columns)).agg(F.max("code"))
-        return wide.toDF("_tag", *map(encoded_name, columns))
+        # A pivot would shuffle the codes twice.
+        codes = {encoded_name(name): F.when(F.col("column_name") == name, F.col("code")) for name in columns}
+        return found.groupBy("_tag").agg(*[F.max(code).alias(name) for name, code in codes.items()])
 
 
 def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Encoders:
@@ -81,5 +98,9 @@ def fit_encoders(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return Encoders(table, {name: sizes.get(name, 0) for name in columns}, by)
 
 
+def _has_unique_row_ids(rows: DataFrame) -> bool:
+    return "row_id" in rows.columns and rows.groupBy("row_id").count().where("count > 1 or row_id is null").isEmpty()
+
+
 def _text_sql(name: str) -> str:
     return f"coalesce({quoted(name)}, '{MISSING_TEXT}')"
